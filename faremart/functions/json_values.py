@@ -1,14 +1,51 @@
-"""Giving parsed JSON a declared type, so that a wrongly typed value costs only that value.
+"""Two ways to give JSON text a declared type: a fast, strict one and a forgiving one.
 
-`from_json` can't do this: one bad element nulls its whole array. A cast from VARIANT keeps the
-other elements, but it converts too readily ("12" to 12, 1.5 to 1). So the cast only shapes
-objects, arrays and text, and numbers and booleans are checked one by one afterwards.
+`from_json` reads in one pass and skips what isn't declared, but one bad element would null its
+whole array, so `parse_strictly` takes all or nothing. A cast from VARIANT keeps the other
+elements, but it converts too readily ("12" to 12, 1.5 to 1). So `conform` lets the cast shape only
+objects, arrays and text, and checks numbers and booleans one by one afterwards.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Both parsers stop after the first value. They reach this mark only if nothing trails the text.
+_END_MARK = "end of text"
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_strictly(text: Column | str, declared: T.StructType) -> Column:
+    """The text as `declared`, or null unless it is one complete object without a mistyped value."""
+    element = T.StructType([*declared, T.StructField(_END_MARK, T.BooleanType())])
+    envelope = T.StructType().add("values", T.ArrayType(element)).add("flawed", T.StringType())
+    marked = F.concat(F.lit('{"values":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
+
+    def unwrapped(parsed: Column) -> Column:
+        is_sound = F.isnull(parsed["flawed"]) & F.get(parsed["values"], 1)[_END_MARK]
+        return F.when(is_sound, F.get(parsed["values"], 0).dropFields(f"`{_END_MARK}`"))
+
+    options = {**_STANDARD_JSON, "columnNameOfCorruptRecord": "flawed"}
+    return _apply(unwrapped, F.from_json(marked, envelope, options))
+
+
+def parse_variant(text: Column | str) -> Column:
+    """The text as VARIANT, or null unless it is one complete JSON value."""
+
+    def unwrapped(parsed: Column) -> Column:
+        is_whole = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
+        return F.when(is_whole, F.try_variant_get(parsed, "$[0]", "variant"))
+
+    marked = F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
+    return _apply(unwrapped, F.try_parse_json(marked))
+
+
+def _apply(function: Callable[[Column], Column], value: Column) -> Column:
+    """`function(value)`, with the value computed once however often the function refers to it."""
+    return F.transform(F.array(value), function)[0]
+
 
 def conform(content: Column | str, path: str, declared: T.DataType) -> Column:
     """The value at `path` of a VARIANT as `declared`, null wherever it is missing or mistyped."""

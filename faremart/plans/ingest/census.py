@@ -3,6 +3,7 @@
 import json
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 from typing import Any, NoReturn
 
 import pyarrow as pa
@@ -70,15 +71,24 @@ def _refuse(constant: str) -> NoReturn:
 
 
 def _count_values(document: dict[str, Any]) -> dict[tuple[str, str], int]:
+    """Count by path and type. All values of one path are visited together, not one by one."""
     counts = defaultdict(int)
-    pending = [(f"$.{key}", value) for key, value in document.items()]
+    pending = _members("$", [document])
     while pending:
-        path, value = pending.pop()
-        json_type = _JSON_TYPES[type(value)]
-        counts[path, json_type] += 1
-        if json_type == "object":
-            pending += [(f"{path}.{key}", member) for key, member in value.items()]
-        elif json_type == "array":
-            path += "[]"
-            pending += [(path, element) for element in value]
+        path, values = pending.pop()
+        kinds = set(map(type, values))
+        for kind in kinds:
+            alike = values if len(kinds) == 1 else [v for v in values if type(v) is kind]
+            counts[path, _JSON_TYPES[kind]] += len(alike)
+            if kind is dict:
+                pending += _members(path, alike)
+            elif kind is list:
+                pending.append((f"{path}[]", list(chain.from_iterable(alike))))
     return counts
+
+
+def _members(path: str, objects: list[dict[str, Any]]) -> list[tuple[str, list[Any]]]:
+    by_key = defaultdict(list)
+    for key, value in chain.from_iterable(map(dict.items, objects)):
+        by_key[key].append(value)
+    return [(f"{path}.{key}", values) for key, values in by_key.items()]

@@ -4,64 +4,74 @@ The search service reports a failure as an object with a single key, so a docume
 JSON object with at least two. Everything here works on streams as well.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from faremart.functions.json_values import conform
+from faremart.functions.json_values import conform, parse_strictly, parse_variant
 from faremart.schemas import DOCUMENT, UNKNOWN_CITY
 
 ACCEPTED = "accepted"
 MIN_KEYS = 2
 
-_END_MARK = "end of answer"
+ALL_SECTIONS = tuple(DOCUMENT.names)
+# The two small sections that describe a search as a whole. They are read from every answer.
+SEARCH_SECTIONS = ("search_metadata", "search_parameters")
+OFFER_SECTIONS = ("best_flights", "other_flights")
 
 
-def judge_answers(answers: DataFrame) -> DataFrame:
-    """Parse each `body` once, adding `content` and `verdict`.
+def parse_answers(answers: DataFrame, sections: Collection[str] = ALL_SECTIONS) -> DataFrame:
+    """Add to every answer its `verdict`, the two search sections and the other `sections`.
 
-    `content` is the body as VARIANT, or null unless it is one complete JSON value. `verdict` is
-    `accepted`, `empty`, `malformed` or `too_few_keys`.
+    `verdict` is `accepted`, `empty`, `malformed` or `too_few_keys`. Most bodies have both search
+    sections and no mistyped value, and are read once, strictly. Only the others are read again in
+    the forgiving way, which takes four times as long.
     """
-    # A repeated key is valid JSON (the last value counts), but Spark refuses it by default.
+    declared = StructType([f for f in DOCUMENT if f.name in (*SEARCH_SECTIONS, *sections)])
+    strict = F.col("_strict")
+    is_regular = F.isnotnull(strict["search_metadata"]) & F.isnotnull(strict["search_parameters"])
+    parsed = _computed_once(answers, "_strict", parse_strictly("body", declared))
+    parsed = with_content(parsed, F.when(~is_regular, F.col("body")))
+
+    columns = {"verdict": F.when(is_regular, ACCEPTED).otherwise(_verdict_on_content())}
+    for section in declared:
+        forgiven = conform("content", f"$.{section.name}", section.dataType)
+        columns[section.name] = F.when(is_regular, strict[section.name]).otherwise(forgiven)
+    return parsed.withColumns(columns).drop("_strict", "content")
+
+
+def with_content(answers: DataFrame, text: Column | str = "body") -> DataFrame:
+    """Add `content`: the text as VARIANT, or null unless it is one complete JSON value."""
+    # A repeated key is valid JSON (the last value counts), but only this setting lets it pass.
     answers.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return _computed_once(answers, "content", parse_variant(text))
+
+
+def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column through a generator, so that Spark doesn't repeat it in every filter on it."""
+    return rows.withColumn(name, F.explode(F.array(value)))
 
-    # The parser stops after the first value. It only reaches the mark if nothing trails the body.
-    marked = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get("content", "$[1]", "string") == _END_MARK
-    parsed = _computed_once(answers, "content", marked)
-    parsed = _computed_once(
-        parsed, "content", F.when(is_whole, F.try_variant_get("content", "$[0]", "variant"))
-    )
 
+def _verdict_on_content() -> Column:
     keys = F.array_size(F.map_keys(F.try_variant_get("content", "$", "map<string,variant>")))
-    verdict = (
+    return (
         F.when(keys >= MIN_KEYS, ACCEPTED)
         .when(keys >= 0, "too_few_keys")
         .when(F.col("body").rlike(r"(?U)\S"), "malformed")
         .otherwise("empty")
     )
-    return parsed.withColumn("verdict", verdict)
-
-
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column through a generator, so that Spark doesn't repeat it in every filter on it."""
-    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def is_accepted() -> Column:
-    """Whether a judged answer is a document."""
+    """Whether a parsed answer is a document."""
     return F.col("verdict") == ACCEPTED
 
 
-def parse_answers(answers: DataFrame) -> DataFrame:
-    """Every answer with its `verdict` and one column per section of the declared schema."""
-    sections = {f.name: conform("content", f"$.{f.name}", f.dataType) for f in DOCUMENT}
-    return judge_answers(answers).withColumns(sections).drop("content")
-
-
-def read_documents(answers: DataFrame) -> DataFrame:
-    """The accepted answers, with the declared sections in place of `body`."""
-    return parse_answers(answers).where(is_accepted()).drop("body", "verdict")
+def read_documents(answers: DataFrame, sections: Collection[str] = ALL_SECTIONS) -> DataFrame:
+    """The accepted answers, with their parsed sections in place of `body`."""
+    return parse_answers(answers, sections).where(is_accepted()).drop("body", "verdict")
 
 
 def arrival_city() -> Column:

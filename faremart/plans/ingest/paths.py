@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faremart.functions import times
-from faremart.plans.ingest.documents import judge_answers
+from faremart.plans.ingest.documents import with_content
 
 # Column name: path and type. The service's error, its view of the price, and its top offer.
 ANSWER_HEADLINES = {
@@ -28,7 +28,7 @@ _STRICT_PARSERS = {"date": times.parse_iso_date, "timestamp_ntz": times.parse_is
 def extract_paths(answers: DataFrame, columns: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Add one column per (path, type); it is null where the value is missing or doesn't convert."""
     values = {name: _value_at(path, kind) for name, (path, kind) in columns.items()}
-    return judge_answers(answers).withColumns(values).drop("content", "verdict")
+    return with_content(answers).withColumns(values).drop("content")
 
 
 def _value_at(path: str, kind: str) -> Column:

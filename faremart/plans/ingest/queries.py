@@ -1,10 +1,12 @@
 """The ingest jobs as named queries over the `raw_answers` table of a data folder."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from faremart.plans import DEFAULT_RUN_TIME
 from faremart.plans.ingest import census, cleansing, flatten, landing, metrics, paths
-from faremart.plans.ingest.documents import read_documents
+from faremart.plans.ingest.documents import OFFER_SECTIONS, SEARCH_SECTIONS, read_documents
 from faremart.sources.scratch import scratch_folder
 from faremart.sources.tables import across_cores, read_table, table_location
 
@@ -13,8 +15,8 @@ def _answers(spark: SparkSession, data_dir: str) -> DataFrame:
     return across_cores(read_table(spark, data_dir, "raw_answers"))
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_documents(_answers(spark, data_dir))
+def _documents(spark: SparkSession, data_dir: str, sections: Collection[str]) -> DataFrame:
+    return read_documents(_answers(spark, data_dir), sections)
 
 
 def raw_zone_landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,27 +35,27 @@ def cleanse_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_search_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct metadata rows of the documents."""
-    return flatten.search_metadata(_documents(spark, data_dir)).distinct()
+    return flatten.search_metadata(_documents(spark, data_dir, SEARCH_SECTIONS)).distinct()
 
 
 def flatten_search_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct requests behind the documents."""
-    return flatten.search_parameters(_documents(spark, data_dir)).distinct()
+    return flatten.search_parameters(_documents(spark, data_dir, SEARCH_SECTIONS)).distinct()
 
 
 def flatten_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point of every document's fare history."""
-    return flatten.price_history(_documents(spark, data_dir))
+    return flatten.price_history(_documents(spark, data_dir, ["price_insights"]))
 
 
 def flatten_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leg of every best and other itinerary."""
-    return flatten.flights(_documents(spark, data_dir), DEFAULT_RUN_TIME)
+    return flatten.flights(_documents(spark, data_dir, OFFER_SECTIONS), DEFAULT_RUN_TIME)
 
 
 def flatten_layovers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every layover of every best and other itinerary."""
-    return flatten.layovers(_documents(spark, data_dir))
+    return flatten.layovers(_documents(spark, data_dir, OFFER_SECTIONS))
 
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:

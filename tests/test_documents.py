@@ -2,11 +2,13 @@
 
 from decimal import Decimal
 
+from faremart.functions.json_values import conform, parse_strictly
 from faremart.plans.ingest import flatten
 from faremart.plans.ingest.census import schema_census
-from faremart.plans.ingest.documents import judge_answers, read_documents
+from faremart.plans.ingest.documents import parse_answers, read_documents, with_content
 from faremart.plans.ingest.paths import extract_paths
 from faremart.schemas import DOCUMENT
+from faremart.sources.tables import read_table
 from tests.builders import RUN_TIME, answers, at, document, itinerary, table
 from tests.comparing import assert_same_rows, rows_of
 
@@ -25,6 +27,16 @@ VERDICTS = {
     '{"a": 1, "b": 2}\n{"a": 1, "b": 2}': "malformed",
     "{'a': 1, 'b': 2}": "malformed",
     '{"a": NaN, "b": 2}': "malformed",
+    document() + " trailing": "malformed",
+    document() + "]}": "malformed",
+    document() + "," + document(): "malformed",
+    document()[:-1] + ",}": "malformed",
+    document()[:-1]: "malformed",
+    document(undeclared=float("nan")): "malformed",
+    document(undeclared="tab").replace("tab", "\t"): "malformed",
+    document(undeclared="quotes").replace('"quotes"', "'quotes'"): "malformed",
+    f"[{document()}]": "malformed",
+    '{"search_metadata": {"id": "s1"}}': "too_few_keys",
     "{}": "too_few_keys",
     '{"a": {"b": 1, "c": 2}}': "too_few_keys",
     '{"a": 1, "a": 2}': "too_few_keys",
@@ -39,7 +51,7 @@ def documents(spark, *bodies):
 
 def test_only_one_complete_object_with_two_keys_is_a_document(spark):
     fetched = table(spark, "raw_answers", answers(*VERDICTS))
-    assert dict(rows_of(judge_answers(fetched), "body", "verdict")) == VERDICTS
+    assert dict(rows_of(parse_answers(fetched), "body", "verdict")) == VERDICTS
     assert rows_of(schema_census(fetched).where("path = '$.a'"), "documents") == [(2,)]
 
 
@@ -48,6 +60,16 @@ def test_documents_have_exactly_the_declared_schema(spark):
     assert sections.schema.simpleString() == DOCUMENT.simpleString()
 
 
+def test_strict_and_forgiving_reading_agree_wherever_both_apply(spark, small_dir):
+    both = with_content(read_table(spark, small_dir, "raw_answers")).select(
+        parse_strictly("body", DOCUMENT), conform("content", "$", DOCUMENT)
+    )
+    readings = rows_of(both)
+    regular = [(strict, forgiving) for strict, forgiving in readings if strict]
+    assert 0.8 * len(readings) < len(regular) < len(readings)
+    assert all(strict == forgiving for strict, forgiving in regular)
+
+
 def test_a_wrongly_typed_value_costs_only_that_value(spark):
     odd_leg = {"duration": "90", "often_delayed_by_over_30_min": 1, "departure_airport": "CDG"}
     listed = [

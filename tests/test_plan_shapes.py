@@ -22,6 +22,7 @@ def plan_of(frame):
 def test_each_body_is_scanned_and_parsed_once(spark, tiny_dir, name):
     plan = plan_of(NAMED_QUERIES[name](spark, tiny_dir))
     assert plan.count("FileScan") == plan.count("parseJson") == 1
+    assert plan.count("from_json") <= 1
 
 
 def test_itineraries_take_one_combined_shuffle_and_no_window(spark, tiny_dir):
