@@ -1,6 +1,6 @@
 """The command line: one subcommand per job, for a scheduler to call.
 
-Exit codes: 0 all written, 1 not all tables written, 2 the job failed, 3 settings missing or invalid.
+Exit codes: 0 all written, 1 not all tables written, 2 the job failed, 3 settings missing or wrong.
 """
 
 import argparse
@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime
+from pathlib import Path
 from typing import NoReturn
 
 from pyspark.sql import SparkSession
@@ -18,13 +19,16 @@ from faremart.plans.ingest.cleansing import ExitCode
 from faremart.plans.ingest.landing import land_answers
 from faremart.plans.quality.upkeep import compact_flights
 from faremart.plans.warehouse.end_to_end import run_all_stages
-from faremart.plans.warehouse.load import build_warehouse, refresh_warehouse
+from faremart.plans.warehouse.load import build_warehouse, extend_warehouse, refresh_warehouse
 from faremart.plans.warehouse.reports import ReportScope, write_reports
+from faremart.plans.warehouse.staging import Staging
 from faremart.plans.warehouse.star import Star
 from faremart.session import build_session
 from faremart.sources.raw_zone import stream_raw_zone
 from faremart.sources.table_set import TableSet
+from faremart.sources.tables import stream_table, table_location
 from faremart.streaming.answers import start_cleansing
+from faremart.streaming.catalog import LIVE_TABLES
 
 log = logging.getLogger(__name__)
 
@@ -49,8 +53,8 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Build the star schema from empty, replacing what the warehouse showed before."""
-    build_warehouse(spark, args.cleansed, args.warehouse, args.time)
+    """Build the star schema anew, replacing what the warehouse showed before."""
+    build_warehouse(spark, args.cleansed, args.warehouse, args.time, args.adopt)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -58,6 +62,11 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     refresh_warehouse(spark, args.cleansed, args.warehouse, args.time)
 
 
+def _extend(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add only the searches that the warehouse doesn't have yet, without rewriting its facts."""
+    extend_warehouse(spark, args.cleansed, args.warehouse, args.time, args.since)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the five standard reports from the warehouse."""
     write_reports(Star.open(spark, args.warehouse), TableSet(spark, args.output), _scope(args))
@@ -78,6 +87,35 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     NAMED_QUERIES[args.name](spark, args.data).write.parquet(args.output)
 
 
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a Spark SQL query over the star schema and its staging views, and write it as Parquet."""
+    Star.open(spark, args.warehouse).register_views()
+    if args.cleansed:
+        Staging.over(spark, args.cleansed).register_views()
+    spark.sql(args.file.read_text(encoding="utf-8")).write.parquet(args.output)
+
+
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a live table up to date with newly arrived files, once or at an interval."""
+    table = LIVE_TABLES[args.name]
+    streams = [
+        stream_table(spark, table_location(spark, args.data, name), name, args.max_bytes)
+        for name in table.follows
+    ]
+    table.start(*streams, args.table, args.every).awaitTermination()
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the current rows of a live table as plain Parquet."""
+    LIVE_TABLES[args.name].read(spark, args.table).write.parquet(args.output)
+
+
+def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders of a warehouse, of reports or of a live table that can be expired."""
+    for location in TableSet(spark, args.folder).superseded(args.keep_versions):
+        print(location)
+
+
 def _scope(args: argparse.Namespace) -> ReportScope:
     return ReportScope(**{field.name: getattr(args, field.name) for field in fields(ReportScope)})
 
@@ -96,38 +134,60 @@ def _utc_time(text: str) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
-def _parser() -> argparse.ArgumentParser:
-    timed, formatted, scoped = (_Parser(add_help=False) for _ in range(3))
+def _common_options() -> dict[str, argparse.ArgumentParser]:
+    """The groups of options that several subcommands take."""
+    groups = {name: _Parser(add_help=False) for name in ("time", "format", "scope", "every")}
     now = datetime.now(UTC).isoformat(timespec="seconds")
-    timed.add_argument("--time", type=_utc_time, default=now, help="run time in UTC; default: now")
-    formatted.add_argument("--format", choices=cleansing.INPUT_FORMATS, default="json")
+    groups["time"].add_argument("--time", type=_utc_time, default=now, help="in UTC; default: now")
+    groups["format"].add_argument("--format", choices=cleansing.INPUT_FORMATS, default="json")
+    groups["every"].add_argument("--every", help="keep running at this interval, as '30 minutes'")
     for field in fields(ReportScope):
-        convert = date.fromisoformat if field.type is date else field.type
-        flag = f"--{field.name.replace('_', '-')}"
-        scoped.add_argument(flag, type=convert, default=field.default, help="default: %(default)s")
+        groups["scope"].add_argument(
+            f"--{field.name.replace('_', '-')}",
+            type=date.fromisoformat if field.type is date else field.type,
+            default=field.default,
+            help="default: %(default)s",
+        )
+    return groups
+
 
-    parser = _Parser(prog="faremart", description=__doc__)
+def _parser() -> argparse.ArgumentParser:
+    parser, common = _Parser(prog="faremart", description=__doc__), _common_options()
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, job: Job, locations: str, *options: _Parser) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=job.__doc__, description=job.__doc__, parents=options)
+    def command(name: str, job: Job, locations: str, *options: str) -> argparse.ArgumentParser:
+        groups = [common[option] for option in options]
+        added = commands.add_parser(name, help=job.__doc__, description=job.__doc__, parents=groups)
         for flag in locations.split():
             added.add_argument(flag, required=True, metavar="URI")
         added.set_defaults(job=job)
         return added
 
+    one_of = {"metavar": "NAME", "help": "one of %(choices)s"}
     command("land", _land, "--input --raw-zone --log")
-    command("cleanse", _cleanse, "--input --cleansed", timed, formatted)
-    ingest = command("ingest", _ingest, "--raw-zone --cleansed --checkpoint")
-    ingest.add_argument("--every", help="keep running at this interval, such as '30 minutes'")
+    command("cleanse", _cleanse, "--input --cleansed", "time", "format")
+    ingest = command("ingest", _ingest, "--raw-zone --cleansed --checkpoint", "every")
     ingest.add_argument("--max-files", type=int, help="files per micro-batch")
-    command("build", _build, "--cleansed --warehouse", timed)
-    command("refresh", _refresh, "--cleansed --warehouse", timed)
-    command("report", _report, "--warehouse --output", scoped)
-    command("run", _run, "--input --output", timed, formatted, scoped)
+    build = command("build", _build, "--cleansed --warehouse", "time")
+    build.add_argument("--adopt", metavar="URI", help="start from the stored_* dimensions here")
+    command("refresh", _refresh, "--cleansed --warehouse", "time")
+    extend = command("extend", _extend, "--cleansed --warehouse", "time")
+    extend.add_argument("--since", type=date.fromisoformat, help="read no runs before this day")
+    command("report", _report, "--warehouse --output", "scope")
+    command("run", _run, "--input --output", "time", "format", "scope")
     command("compact", _compact, "--cleansed --output")
     query = command("query", _query, "--data --output")
-    query.add_argument("name", choices=NAMED_QUERIES, metavar="NAME", help="one of %(choices)s")
+    query.add_argument("name", choices=NAMED_QUERIES, **one_of)
+    sql = command("sql", _sql, "--warehouse --output")
+    sql.add_argument("file", type=Path, help="a file with one query")
+    sql.add_argument("--cleansed", metavar="URI", help="also offer the views over this zone")
+    follow = command("follow", _follow, "--data --table", "every")
+    follow.add_argument("name", choices=LIVE_TABLES, **one_of)
+    follow.add_argument("--max-bytes", type=int, help="input per micro-batch")
+    export = command("export", _export, "--table --output")
+    export.add_argument("name", choices=LIVE_TABLES, **one_of)
+    superseded = command("superseded", _superseded, "--folder")
+    superseded.add_argument("--keep-versions", type=int, default=2, help="default: %(default)s")
     return parser
 
 

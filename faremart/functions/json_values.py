@@ -47,9 +47,10 @@ def _apply(function: Callable[[Column], Column], value: Column) -> Column:
     return F.transform(F.array(value), function)[0]
 
 
-def conform(content: Column | str, path: str, declared: T.DataType) -> Column:
-    """The value at `path` of a VARIANT as `declared`, null wherever it is missing or mistyped."""
-    return _checked(F.try_variant_get(content, path, _shape(declared).simpleString()), declared)
+def conform(content: str, path: str, declared: T.DataType) -> Column:
+    """The value at `path` of a VARIANT column as `declared`; null where missing or mistyped."""
+    shaped = f"try_variant_get(`{content}`, '{path}', '{_shape(declared).simpleString()}')"
+    return F.expr(_checked(shaped, declared))
 
 
 def _shape(declared: T.DataType) -> T.DataType:
@@ -61,16 +62,16 @@ def _shape(declared: T.DataType) -> T.DataType:
     return declared if isinstance(declared, T.StringType) else T.VariantType()
 
 
-def _checked(value: Column, declared: T.DataType) -> Column:
+def _checked(value: str, declared: T.DataType) -> str:
+    """The SQL that turns a shaped value into the declared type."""
     if _shape(declared) == declared:
         return value
     if isinstance(declared, T.StructType):
-        fields = [_checked(value[f.name], f.dataType).alias(f.name) for f in declared]
-        return F.when(F.isnotnull(value), F.struct(*fields))
+        fields = [f"'{f.name}', " + _checked(f"{value}.`{f.name}`", f.dataType) for f in declared]
+        return f"if({value} IS NULL, NULL, named_struct({', '.join(fields)}))"
     if isinstance(declared, T.ArrayType):
-        return F.transform(value, lambda element: _checked(element, declared.elementType))
-    # JSON text keeps the quotes of a string, so only a real number or boolean survives the cast.
-    text = F.to_json(value)
+        return f"transform({value}, element -> {_checked('element', declared.elementType)})"
+    # JSON text keeps the quotes of a string, so only a real number or boolean gets through.
     if isinstance(declared, T.BooleanType):
-        text = F.when(text.isin("true", "false"), text)
-    return text.try_cast(declared.simpleString())
+        return f"CASE to_json({value}) WHEN 'true' THEN true WHEN 'false' THEN false END"
+    return f"try_cast(to_json({value}) AS {declared.simpleString()})"

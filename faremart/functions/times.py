@@ -53,6 +53,11 @@ def parse_folder_date(date: Column | str) -> Column:
     return parse_folder_time(date, F.lit("00-00")).cast("date")
 
 
+def sortable_folder_date(date: Column | str) -> Column:
+    """The folder value `dd-MM-yyyy` as the text `yyyyMMdd`. It is cheap, and checks nothing."""
+    return F.concat(F.substring(date, 7, 4), F.substring(date, 4, 2), F.substring(date, 1, 2))
+
+
 def date_folder(timestamp: Column | str) -> Column:
     """The `dd-MM-yyyy` folder value of a timestamp."""
     return F.format_string(

@@ -4,7 +4,10 @@ Each runs until nothing changes, and stores its state on shared storage between
 the plans short and lets a pass survive lost executors.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from itertools import count
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from faremart.operators.skew import attach
@@ -13,6 +16,17 @@ from faremart.sources.scratch import materialize
 _STEPS_PER_PASS = 10
 
 
+def while_improving(state: DataFrame, step: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+    """Apply `step(state, pass_number)` until it marks no row as `improved`."""
+    for pass_number in count(1):
+        progress = Observation()
+        stepped = step(state, pass_number).observe(progress, F.count_if("improved").alias("rows"))
+        state = materialize(stepped)
+        if not progress.get["rows"]:
+            break
+    return state.drop("improved")
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """`node`, `out_weight` and `score` for edges with a positive `weight`; scores sum to 1.
 
@@ -32,17 +46,17 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
 
     ranks = moves.where(is_stay).selectExpr("source", "out_weight", "1D AS score", "0D AS before")
     while True:
-        count, total, linked, change = ranks.agg(
+        size, total, linked, change = ranks.agg(
             F.count("*"),
             F.sum("score"),
             F.sum(F.when(F.col("out_weight") > 0, F.col("score"))),
             F.sum(F.abs(F.col("score") - F.col("before"))),
         ).first()
-        if count == 0 or change <= tolerance * total:
+        if size == 0 or change <= tolerance * total:
             score = F.col("score") / (total or 1.0)
             return ranks.select(F.col("source").alias("node"), "out_weight", score.alias("score"))
 
-        handed_out = (total - damping * linked) / count
+        handed_out = (total - damping * linked) / size
         step = [
             F.max("out_weight").alias("out_weight"),
             (handed_out + F.sum(F.col("score") * F.col("share"))).alias("score"),
@@ -65,8 +79,7 @@ def cheapest_paths(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.agg(F.min("cost").alias("cost")))
     onward = edges.selectExpr("source AS target", "target AS onward", "cost AS onward_cost")
 
-    paths = edges.selectExpr("source", "target", "cost", "1 AS hops", "true AS improved")
-    while not paths.where("improved").isEmpty():
+    def extend(paths: DataFrame, _pass_number: int) -> DataFrame:
         extended = (
             paths.where("improved")
             .join(onward, "target")
@@ -81,9 +94,9 @@ def cheapest_paths(edges: DataFrame) -> DataFrame:
         )
         best = F.min(F.struct("cost", "hops", "improved")).alias("best")
         rivals = paths.withColumn("improved", F.lit(False)).unionByName(extended)
-        paths = rivals.groupBy("source", "target").agg(best).select("source", "target", "best.*")
-        paths = materialize(paths)
-    return paths.drop("improved")
+        return rivals.groupBy("source", "target").agg(best).select("source", "target", "best.*")
+
+    return while_improving(edges.selectExpr("*", "1 AS hops", "true AS improved"), extend)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

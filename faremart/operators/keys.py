@@ -1,18 +1,59 @@
 """Surrogate keys: handing them out without a global sort, and looking them up.
 
-New keys depend on where a row happens to be computed. They are unique, but only settled once the
-rows are written, so always read them back from the written table.
+Except for `DerivedKeys`, new keys depend on where a row happens to be computed. They are unique,
+but only settled once the rows are written, so always read them back from the written table.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from faremart.operators.skew import attach, task_count
+from faremart.sources.scratch import materialize
+from faremart.sources.table_set import TableSet
+
+# Hashed keys use all bits but the sign, which leaves the negative numbers for collisions.
+HASH_BITS = 63
 
 # monotonically_increasing_id() keeps a row's position in its partition in the low 33 bits.
 _POSITION_MASK = (1 << 33) - 1
 
 
+class DerivedKeys:
+    """Unique keys that follow from the `identity` columns, so other tables get them without a join.
+
+    A key is the hash of its identity, and so stays the same from load to load. Among billions of
+    rows a few hashes collide; those rows are found here and get listed, negative keys instead.
+    """
+
+    def __init__(self, rows: DataFrame, identity: Sequence[str], taken: DataFrame) -> None:
+        """Settle the keys of `rows`, a scan with one row per identity.
+
+        The one column of `taken` names the key, and holds the keys that other rows already have.
+        """
+        self._identity, [self._key] = list(identity), taken.columns
+        # Spark's hash skips nulls, and so wouldn't tell (a, null) from (null, a).
+        hashed = F.xxhash64(*identity, *map(F.isnull, identity))
+        self._hash = F.shiftrightunsigned(hashed, 64 - HASH_BITS)
+
+        claims = taken.union(rows.select(self._hash))
+        contested = claims.groupBy(self._key).count().where("count > 1")
+        self._listed = None
+        if not contested.isEmpty():
+            colliding = rows.join(materialize(contested), self._hash == F.col(self._key), "semi")
+            listed_before = taken.select(F.greatest(F.max(-F.col(self._key)), F.lit(0))).scalar()
+            listed = with_keys_above(colliding.select(*identity), "_listed", listed_before)
+            self._listed = materialize(listed)
+
+    def add_to(self, rows: DataFrame) -> DataFrame:
+        """Put the key in front of rows whose identities are among the settled ones."""
+        if self._listed is None:
+            return rows.select(self._hash.alias(self._key), "*")
+        key = F.coalesce(-F.col("_listed"), self._hash).alias(self._key)
+        return attach(rows, self._listed, self._identity, "left").select(key, *rows.columns)
+
+
 def with_new_keys(rows: DataFrame, key: str) -> DataFrame:
     """Put a unique positive key in front of each row of a table that is written in one go."""
     return rows.select((F.monotonically_increasing_id() + 1).alias(key), "*")
@@ -35,6 +76,21 @@ def fill_keys(rows: DataFrame, key: str, highest: Column) -> DataFrame:
     return numbered.withColumn(key, F.coalesce(key, highest + F.col("_turn") + 1)).drop("_turn")
 
 
+def with_keys_above(rows: DataFrame, key: str, highest: Column) -> DataFrame:
+    """Put a unique key above `highest` in front of each row."""
+    return fill_keys(rows.select(F.lit(None).cast("bigint").alias(key), "*"), key, highest)
+
+
+def append_numbered(tables: TableSet, name: str, rows: DataFrame, key: str) -> DataFrame:
+    """Append rows under keys above all earlier ones. The highest is noted, so none is read."""
+    note, written = f"highest_{key}", Observation()
+    highest = tables.notes[note] if name in tables else 0
+    numbered = with_keys_above(rows, key, F.lit(highest)) if highest else with_new_keys(rows, key)
+    added = tables.append(name, numbered.observe(written, F.max(key).alias("highest")))
+    tables.notes[note] = written.get["highest"] or highest
+    return added
+
+
 def look_up(rows: DataFrame, index: DataFrame, **probes: Column) -> DataFrame:
     """Add one column per probe: the `found` value of the index row whose `match` equals it.
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faremart.operators.skew import ROW_ID, attach, split_crowded, task_count, with_row_ids
-from faremart.sources.scratch import checkpoint, materialize
+from faremart.sources.scratch import materialize
 
 MEDIAN = Fraction(1, 2)
 
@@ -62,7 +62,7 @@ def fold_in_order(
 ) -> DataFrame:
     """Add one column per fold, over each group in ascending `order`; ties come in any order.
 
-    Null keys form a group. `rows` is read more than once and should be a scan or a checkpoint.
+    Null keys form a group. `rows` is read more than once and should be a scan.
     """
     ordinary, crowded = split_crowded(rows, keys)
     folded = _fold_by_window(ordinary, keys, order, folds)
@@ -114,7 +114,7 @@ def with_previous(
 ) -> DataFrame:
     """Add `previous`: the `order` and `values` columns of the group's preceding row, or null."""
     previous = max_before(F.struct(*order, *values))
-    return fold_in_order(checkpoint(rows), keys, order, previous=previous)
+    return fold_in_order(materialize(rows), keys, order, previous=previous)
 
 
 def as_of(probes: DataFrame, points: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
@@ -130,7 +130,7 @@ def as_of(probes: DataFrame, points: DataFrame, keys: Sequence[str], at: str) ->
     merged = probes.withColumn("_is_probe", F.lit(True)).unionByName(
         marks, allowMissingColumns=True
     )
-    folded = fold_in_order(checkpoint(merged), keys, [at, "_is_probe"], point=max_before("_point"))
+    folded = fold_in_order(materialize(merged), keys, [at, "_is_probe"], point=max_before("_point"))
     return folded.where("_is_probe").drop("_is_probe", "_point")
 
 
@@ -145,7 +145,7 @@ def exact_quantiles(
     weight = F.sum(copies) if copies else F.count("*")
     counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(weight.alias("_copies"))
     ranked = fold_in_order(
-        checkpoint(counts), keys, [value], _below=sum_before("_copies"), _size=group_sum("_copies")
+        materialize(counts), keys, [value], _below=sum_before("_copies"), _size=group_sum("_copies")
     )
     highest_rank = F.zeroifnull("_below") + F.col("_copies")
 

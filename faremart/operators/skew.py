@@ -4,35 +4,44 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from faremart.sources.scratch import materialize
 
+# The number of rows above which a group is spread over several tasks. No result depends on it.
+# Where it is unset, that is one task's even share of all rows, but at least MIN_CROWD_ROWS.
 CROWD_SETTING = "spark.faremart.crowdedGroupRows"
-DEFAULT_CROWD_ROWS = 20_000
+MIN_CROWD_ROWS = 20_000
 ROW_ID = "_row_id"
 
 
-def crowd_rows(spark: SparkSession) -> int:
-    """The size above which a group is spread over several tasks. No result depends on it."""
-    return int(spark.conf.get(CROWD_SETTING, str(DEFAULT_CROWD_ROWS)))
+def _crowd_rows(spark: SparkSession, even_share: int = 0) -> int:
+    return int(spark.conf.get(CROWD_SETTING, None) or max(MIN_CROWD_ROWS, even_share))
 
 
 def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Separate the rows of ordinary groups from those of crowded ones, if there are any.
 
-    Groups are counted by a hash of their keys, so the count shuffles a few bytes per group.
-    `rows` is read more than once and should be a scan or a checkpoint.
+    Groups are counted by a hash of their keys, so the count shuffles a few bytes per group. Fewer
+    groups than there are tasks can exceed a task's even share, so only that many are looked at.
+    `rows` is read more than once and should be a scan.
     """
-    group = F.xxhash64(*keys)
-    sizes = rows.groupBy(group.alias("_group")).count()
-    crowds = sizes.where(F.col("count") > crowd_rows(rows.sparkSession)).select("_group")
-    if crowds.isEmpty():
+    spark, group, everything = rows.sparkSession, F.xxhash64(*keys), Observation()
+    tasks = task_count(spark)
+    largest = (
+        rows.groupBy(group)
+        .count()
+        .observe(everything, F.sum("count").alias("rows"))
+        .where(F.col("count") > _crowd_rows(spark))
+        .orderBy(F.desc("count"))
+        .take(tasks)
+    )
+    limit = _crowd_rows(spark, everything.get["rows"] // tasks if largest else 0)
+    crowds = [group_hash for group_hash, size in largest if size > limit]
+    if not crowds:
         return rows, None
-    crowds = materialize(crowds)
-    in_crowd = group == F.col("_group")
-    return rows.join(crowds, in_crowd, "left_anti"), rows.join(crowds, in_crowd, "left_semi")
+    return rows.where(~group.isin(crowds)), rows.where(group.isin(crowds))
 
 
 def with_row_ids(rows: DataFrame) -> DataFrame:
@@ -59,8 +68,7 @@ def join_many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     Such a key is cut into a grid of tiles here, and every pair of rows meets in exactly one tile.
     Both sides are read more than once and should be scans.
     """
-    spark = left.sparkSession
-    tile_side = max(crowd_rows(spark) // 10, 1)
+    tile_side = max(_crowd_rows(left.sparkSession) // 10, 1)
     sides = left.select(key, F.lit(True).alias("_is_left")).union(right.select(key, F.lit(False)))
     grids = (
         sides.dropna(subset=key)
@@ -72,10 +80,10 @@ def join_many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         .where("_height > 1 OR _width > 1")
     )
     if grids.isEmpty():
-        return left.join(right, key)
+        return join_in_all_tasks(left, right, [key])
 
     grids = materialize(grids)
-    ordinary = left.join(grids, key, "left_anti").join(right.join(grids, key, "left_anti"), key)
+    ordinary = join_in_all_tasks(left.join(grids, key, "anti"), right.join(grids, key, "anti"), [key])
     grids = grids.where("_height > 0 AND _width > 0")
     left_tiles = with_row_ids(left.join(grids, key)).select(
         *left.columns, _one_of("_height").alias("_row"), _each_of("_width").alias("_column")
@@ -83,12 +91,17 @@ def join_many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     right_tiles = with_row_ids(right.join(grids, key)).select(
         *right.columns, _each_of("_height").alias("_row"), _one_of("_width").alias("_column")
     )
-    # A stated partition count keeps these small inputs from being coalesced into few tasks.
-    tile, tasks = [key, "_row", "_column"], task_count(spark)
-    tiled = left_tiles.repartition(tasks, *tile).join(right_tiles.repartition(tasks, *tile), tile)
+    tiled = join_in_all_tasks(left_tiles, right_tiles, [key, "_row", "_column"])
     return ordinary.unionByName(tiled.drop("_row", "_column"))
 
 
+def join_in_all_tasks(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join that yields far more than it reads, and so must not be sized by its input."""
+    tasks = task_count(left.sparkSession)
+    left, right = (side.repartition(tasks, *keys) for side in (left, right))
+    return left.join(right.hint("merge"), list(keys))
+
+
 def _one_of(count: str) -> Column:
     return F.pmod(F.xxhash64(ROW_ID), count)
 

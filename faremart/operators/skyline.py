@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from faremart.operators.ordered import fold_in_order, min_before
 from faremart.operators.skew import attach, split_crowded
-from faremart.sources.scratch import checkpoint
+from faremart.sources.scratch import materialize
 
 Measures = tuple[str, str, str]
 
@@ -20,9 +20,9 @@ def pareto_front(rows: DataFrame, keys: Sequence[str], measures: Measures) -> Da
 
     Measures are non-null, and the second is a non-negative integer. Every task first drops the
     points that its own rows beat, so little more than the fronts is shuffled. `rows` is read
-    twice and should be a scan or a checkpoint.
+    twice and should be a scan.
     """
-    candidates = checkpoint(_sweep(rows.select(*keys, *measures), keys, measures))
+    candidates = materialize(_sweep(rows.select(*keys, *measures), keys, measures))
     ordinary, crowded = split_crowded(candidates, keys)
     front = _sweep(ordinary.repartition(*keys), keys, measures)
     if crowded is not None:
@@ -43,7 +43,8 @@ def _sweep_batches(
     group, rising, falling = None, [], []
     for batch in batches:
         unbeaten = []
-        columns = [batch[name].to_pylist() for name in (second, third, *keys)]
+        points = batch.select([second, third, *keys]).to_pandas(integer_object_nulls=True)
+        columns = [points[name].tolist() for name in points]
         for across, height, *key in zip(*columns, strict=True):
             if key != group:
                 group, rising, falling = key, [], []
@@ -65,7 +66,7 @@ def _front_by_halving(points: DataFrame, keys: Sequence[str], measures: Measures
     second measure and leaves a running minimum of the third along the first.
     """
     _, second, third = measures
-    points = checkpoint(points.distinct())
+    points = materialize(points.distinct())
     depth = points.agg(F.max(second)).first()[0].bit_length()
     placed = points.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(depth))))
     placed = placed.withColumn("_cell", F.expr(f"shiftright(`{second}`, _level)"))

@@ -1,12 +1,12 @@
 """Summaries in the terms of the star schema, over a warehouse's offers or freshly resolved ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faremart.functions import times
 from faremart.functions.numbers import mean
 from faremart.operators.ordered import fold_in_order, group_sum, sum_before
-from faremart.sources.scratch import checkpoint, materialize
+from faremart.sources.scratch import materialize
 
 
 def fare_rollup(offers: DataFrame) -> DataFrame:
@@ -39,17 +39,34 @@ def fare_rollup(offers: DataFrame) -> DataFrame:
     return totals.select("grain", *facets, *figures)
 
 
+def _fare_figures() -> list[Column]:
+    return [
+        F.count("*").alias("offers"),
+        mean("price_eur").alias("avg_price"),
+        F.min("price_eur").alias("min_price"),
+    ]
+
+
+def departure_day_fares(offers: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Every day of the calendar with the offers that leave on it, so that empty days show too."""
+    days = offers.groupBy(F.col("departure_date_key").alias("date_key")).agg(*_fare_figures())
+    return dim_date.join(days, "date_key", "left").fillna(0, ["offers"])
+
+
+def departure_minute_fares(offers: DataFrame, dim_time: DataFrame) -> DataFrame:
+    """Every minute of the day with the offers that leave in it, at whatever second."""
+    minute = (F.col("departure_time_key") - F.col("departure_time_key") % 100).alias("time_key")
+    minutes = offers.groupBy(minute).agg(*_fare_figures())
+    return dim_time.join(minutes, "time_key", "left").fillna(0, ["offers"])
+
+
 def departure_slot_fares(offers: DataFrame, dim_date: DataFrame, dim_time: DataFrame) -> DataFrame:
     """Fares by quarter, weekday and hour of departure, for departures that both calendars hold."""
     return (
         offers.join(dim_date, F.col("departure_date_key") == F.col("date_key"))
         .join(dim_time, F.col("departure_time_key") == F.col("time_key"))
         .groupBy("year_num", "quarter_num", "day_of_week", "day_name", "is_weekend", "hour_num")
-        .agg(
-            F.count("*").alias("offers"),
-            mean("price_eur").alias("avg_price"),
-            F.min("price_eur").alias("min_price"),
-        )
+        .agg(*_fare_figures())
     )
 
 
@@ -66,17 +83,21 @@ def snapshot_price_gap(offers: DataFrame, observations: DataFrame) -> DataFrame:
         .groupBy(*search, F.col("price_eur").alias("price"))
         .agg(F.count("*").alias("offers"))
     )
-    observed = observations.dropna(subset=["search_id", "snapshot_ts", "price_amount"]).select(
-        "search_id",
-        times.month_key("snapshot_ts").alias("snapshot_month"),
-        F.col("price_amount").alias("price"),
+    observed = (
+        observations.dropna(subset=["search_id", "snapshot_ts", "price_amount"])
+        .groupBy(
+            "search_id",
+            times.month_key("snapshot_ts").alias("snapshot_month"),
+            F.col("price_amount").alias("price"),
+        )
+        .agg(F.count("*").alias("points"))
+        .join(offer_prices.select(*search).distinct(), "search_id")
     )
-    observed = observed.join(offer_prices.select(*search).distinct(), "search_id")
 
     # At an equal price the observation, whose `offers` is null, sorts first: ties aren't cheaper.
     price = F.col("price").cast("double")
     compared = fold_in_order(
-        checkpoint(offer_prices.unionByName(observed, allowMissingColumns=True)),
+        materialize(offer_prices.unionByName(observed, allowMissingColumns=True)),
         search,
         ["price", "offers"],
         cheaper=sum_before("offers"),
@@ -84,12 +105,13 @@ def snapshot_price_gap(offers: DataFrame, observations: DataFrame) -> DataFrame:
         offer_price_sum=group_sum(F.col("offers") * price),
     ).where("offers IS NULL")
 
+    points = F.col("points")
     per_search = compared.groupBy(*search, "snapshot_month").agg(
-        F.sum("search_offers").alias("pairs"),
+        F.sum(points * F.col("search_offers")).alias("pairs"),
         F.max("search_offers").alias("offers"),
-        F.sum(F.col("search_offers") * price).alias("snapshot_price_sum"),
-        F.sum("offer_price_sum").alias("offer_price_sum"),
-        F.sum(F.zeroifnull("cheaper")).alias("cheaper_pairs"),
+        F.sum(points * F.col("search_offers") * price).alias("snapshot_price_sum"),
+        F.sum(points * F.col("offer_price_sum")).alias("offer_price_sum"),
+        F.sum(points * F.zeroifnull("cheaper")).alias("cheaper_pairs"),
     )
     pairs = F.sum("pairs")
     return per_search.groupBy("dest_id", "snapshot_month").agg(

@@ -23,6 +23,7 @@ _OFFER_COLUMNS = {
     "price": "price_euros",
     "duration_min": "total_itinerary_duration",
     "co2": "carbon_emissions",
+    "typical_co2": "typical_carbon_emissions",
     "airline": "airline",
     "cabin": "travel_class",
     "trip_type": "trip_type",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from faremart.functions import times
 from faremart.operators import graph
 from faremart.operators.ordered import MEDIAN, exact_quantiles
-from faremart.operators.skew import attach, task_count
+from faremart.operators.skew import attach, join_in_all_tasks
 from faremart.plans.analytics.entities import ROUTE, dated_flights, distinct_legs, offers, priced
 from faremart.schemas import AMOUNT, ITINERARY_KEY, UNKNOWN_CITY
 from faremart.sources.scratch import materialize
@@ -50,13 +50,10 @@ def self_transfer_connections(
         .withColumn("period", F.explode(F.sequence(period("opens"), period("closes"))))
     )
 
-    # The join yields far more than it reads, so its tasks must not be coalesced by input size.
-    meeting, tasks = ["hub", "period"], task_count(flights.sparkSession)
     in_window = F.filter("board", lambda f: f["departure"].between(F.col("opens"), F.col("closes")))
     onward_flights = F.aggregate("onward.count", F.lit(0).cast("bigint"), lambda a, b: a + b)
     per_day = (
-        landings.repartition(tasks, *meeting)
-        .join(boards, meeting)
+        join_in_all_tasks(landings, boards, ["hub", "period"])
         .where("origin != destination")
         .withColumn("onward", in_window)
         .groupBy("origin", "hub", "destination", "day")
@@ -114,15 +111,14 @@ def earliest_arrival(
     """
     dated = materialize(dated_flights(flights).drop("flight_number"))
     # The journey begins as if by a landing just in time for a departure at `start`.
-    reached = flights.sparkSession.range(1).select(
+    at_origin = flights.sparkSession.range(1, numPartitions=1).select(
         F.lit(origin).alias("airport_id"),
         F.timestamp_add("MINUTE", F.lit(-min_wait), times.moment(start)).alias("landed"),
         F.lit(0).alias("fewest_flights"),
         F.lit(True).alias("improved"),
     )
-    flown = 0
-    while not reached.where("improved").isEmpty():
-        flown += 1
+
+    def fly_on(reached: DataFrame, flown: int) -> DataFrame:
         ready = reached.where("improved").select(
             F.col("airport_id").alias("origin"), _minutes_after("landed", min_wait).alias("ready")
         )
@@ -132,7 +128,7 @@ def earliest_arrival(
             .selectExpr("destination AS airport_id", "arrival", f"{flown} AS fewest_flights")
         )
         known, found = F.min("landed"), F.min("arrival")
-        reached = materialize(
+        return (
             reached.unionByName(landings, allowMissingColumns=True)
             .groupBy("airport_id")
             .agg(
@@ -141,7 +137,8 @@ def earliest_arrival(
                 F.coalesce(found < known, F.isnull(known)).alias("improved"),
             )
         )
-    elsewhere = reached.where(F.col("airport_id") != origin)
+
+    elsewhere = graph.while_improving(at_origin, fly_on).where(F.col("airport_id") != origin)
     return elsewhere.selectExpr("airport_id", "landed AS earliest_arrival", "fewest_flights")
 
 

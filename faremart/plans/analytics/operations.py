@@ -1,4 +1,4 @@
-"""What the offers reveal about how airlines operate: hubs, fleets, amenities and timetables."""
+"""What the offers reveal about how airlines operate: hubs, fleets, amenities, timetables."""
 
 from fractions import Fraction
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faremart.functions import times
-from faremart.functions.numbers import share
+from faremart.functions.numbers import mean, share
 from faremart.operators.ordered import MEDIAN, exact_quantiles
 from faremart.operators.skew import attach, split_crowded
 from faremart.plans.analytics.entities import (
@@ -15,9 +15,10 @@ from faremart.plans.analytics.entities import (
     dated_flights,
     distinct_legs,
     identified,
+    offers,
 )
 from faremart.schemas import ITINERARY_KEY
-from faremart.sources.scratch import checkpoint
+from faremart.sources.scratch import materialize
 
 CENTIMETRES_PER_INCH = 2.54
 
@@ -36,7 +37,7 @@ def hub_layover_profile(layovers: DataFrame) -> DataFrame:
             F.max("is_overnight").alias("is_overnight"),
         )
     )
-    tallies = checkpoint(
+    tallies = materialize(
         waits.where("airport_id IS NOT NULL")
         .groupBy("airport_id", "destination", "minutes")
         .agg(F.count("*").alias("waits"), F.count_if("is_overnight").alias("nights"))
@@ -72,9 +73,23 @@ def airline_fleet_profile(flights: DataFrame) -> DataFrame:
     )
 
 
+def airline_carbon_rating(flights: DataFrame) -> DataFrame:
+    """Per first-leg airline, its offers' carbon against what is typical for their own routes.
+
+    A `carbon_index` below 1 is greener than usual, whether the airline flies long or short hauls.
+    """
+    rated = offers(flights).where("airline IS NOT NULL AND co2 > 0 AND typical_co2 > 0")
+    return rated.groupBy(F.upper("airline").alias("airline")).agg(
+        F.count("*").alias("offers"),
+        mean("co2").alias("avg_co2"),
+        (mean("co2") / mean("typical_co2")).alias("carbon_index"),
+        share(F.col("co2") < F.col("typical_co2")).alias("greener_share"),
+    )
+
+
 def amenity_prevalence(flights: DataFrame) -> DataFrame:
     """Per airline and amenity, the legs that list it and their share of the airline's legs."""
-    counts = checkpoint(
+    counts = materialize(
         _leg_amenities(flights)
         .where("airline IS NOT NULL")
         .groupBy("airline", "amenity")

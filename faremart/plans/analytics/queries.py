@@ -22,21 +22,36 @@ from faremart.sources.table_set import TableSet
 from faremart.sources.tables import read_table, read_tables
 
 
+def _offer_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Staging.over(spark, data_dir).itineraries().select(*facts.offer_figures())
+
+
 def fare_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers by destination, airline and cabin, with every subtotal."""
-    return dashboards.fare_rollup(resolve_offers(read_table(spark, data_dir, "flights")))
+    figures = ["search_id", "stops_count", "price_eur"]
+    return dashboards.fare_rollup(resolve_offers(read_table(spark, data_dir, "flights"), figures))
 
 
 def departure_slot_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fares by quarter, weekday and hour of departure."""
-    offers = Staging.over(spark, data_dir).itineraries().select(*facts.offer_figures())
     dim_date, dim_time = dimensions.dates(spark), dimensions.minutes(spark)
-    return dashboards.departure_slot_fares(offers, dim_date, dim_time)
+    return dashboards.departure_slot_fares(_offer_figures(spark, data_dir), dim_date, dim_time)
+
+
+def departure_day_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole date dimension, with the number and the fares of each day's departures."""
+    return dashboards.departure_day_fares(_offer_figures(spark, data_dir), dimensions.dates(spark))
+
+
+def departure_minute_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole time dimension, with the number and the fares of each minute's departures."""
+    dim_time = dimensions.minutes(spark)
+    return dashboards.departure_minute_fares(_offer_figures(spark, data_dir), dim_time)
 
 
 def snapshot_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer prices against the price snapshots of their searches, per destination and month."""
-    offers = resolve_offers(read_table(spark, data_dir, "flights"))
+    offers = resolve_offers(read_table(spark, data_dir, "flights"), ["search_id", "price_eur"])
     return dashboards.snapshot_price_gap(offers, Staging.over(spark, data_dir).observations())
 
 
@@ -120,6 +135,11 @@ def airline_fleet_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return operations.airline_fleet_profile(read_table(spark, data_dir, "flights"))
 
 
+def airline_carbon_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airline's carbon against what is typical for the routes that it offers."""
+    return operations.airline_carbon_rating(read_table(spark, data_dir, "flights"))
+
+
 def amenity_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amenities that each airline lists, and on what share of its legs."""
     return operations.amenity_prevalence(read_table(spark, data_dir, "flights"))

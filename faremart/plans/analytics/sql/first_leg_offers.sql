@@ -4,7 +4,7 @@ SELECT search_id, departure_token, max(departure_airport_id) AS origin,
     max(search_timestamp) AS seen_ts, max(price_euros) AS price,
     max(total_itinerary_duration) AS duration_min, max(carbon_emissions) AS co2,
     max(airline) AS airline, max(travel_class) AS cabin, max(last_leg) AS stops,
-    bool_or(flight_type = 'best') AS is_best
+    max(typical_carbon_emissions) AS typical_co2, bool_or(flight_type = 'best') AS is_best
 FROM (
     SELECT *, max(leg_number) OVER (PARTITION BY search_id, departure_token) AS last_leg
     FROM flights

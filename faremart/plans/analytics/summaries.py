@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from faremart.functions import times
 from faremart.plans.analytics.entities import ROUTE, quotes
-from faremart.sources.scratch import checkpoint
+from faremart.sources.scratch import materialize
 
 PRICE_BANDS = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 # 2**14 registers: 8 KB a sketch, for a standard error of 0.8%.
@@ -58,6 +58,6 @@ def frequent_flights(flights: DataFrame, one_in: int = 2000) -> DataFrame:
         "flight_number", "departure_airport_id AS origin", "arrival_airport_id AS destination"
     )
     counts = legs.dropna().groupBy("flight_number", *ROUTE)
-    counts = checkpoint(counts.agg(F.count("*").alias("estimated_rows")))
+    counts = materialize(counts.agg(F.count("*").alias("estimated_rows")))
     total = counts.select(F.sum("estimated_rows")).scalar()
     return counts.where(F.col("estimated_rows") * one_in >= total)

@@ -4,8 +4,10 @@ Hashing fixes the size of a model whatever the number of routes or airlines, nee
 vocabulary, and lets an unseen or missing value simply contribute nothing.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -26,53 +28,69 @@ def category(*values: Column | str) -> Column:
     return F.concat_ws("|", *values)
 
 
-def regress(
-    rows: DataFrame, features: Mapping[str, Column], target: Column, trains: Column
-) -> DataFrame:
-    """Fit `target` on the rows where `trains` holds, and return the others with a `prediction`.
+class Examples(NamedTuple):
+    """Hashed `features`: with their `label` for training, with the `shown` columns for scoring."""
 
-    Without training rows the result is empty.
-    """
-    training, scored = _split(rows, features, target, trains)
-    count = training.count()
+    training: DataFrame
+    scored: DataFrame
+    shown: Sequence[str]
+
+
+def examples(
+    rows: DataFrame,
+    shown: Sequence[str],
+    features: Mapping[str, Column],
+    label: Column,
+    trains: Column,
+) -> Examples:
+    """Split rows into those where `trains` holds and the others, whose labels no model sees."""
+    named = {f"_feature_{name}": value for name, value in features.items()}
+    added = {**named, "label": label.cast("double"), "_trains": trains}
+    stored = materialize(rows.withColumns(added).select(*shown, *added))
+    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(named), outputCol="features")
+    hashed = hasher.transform(stored)
+    return Examples(
+        hashed.where("_trains").select("label", "features"),
+        hashed.where("_trains IS NOT TRUE").select(*shown, "features"),
+        shown,
+    )
+
+
+def regress(data: Examples) -> DataFrame:
+    """The scored rows with a `prediction` of their label; none if there are no training rows."""
+    count = data.training.count()
     if count == 0:
-        return _no_predictions(scored, rows)
-    model = LinearRegression(regParam=PRIOR_ROWS / count, **_SOLVER).fit(training)
-    return model.transform(scored).select(*rows.columns, "prediction")
+        return _no_predictions(data)
+    model = _fit(LinearRegression(regParam=PRIOR_ROWS / count, **_SOLVER), data.training)
+    return model.transform(data.scored).select(*data.shown, "prediction")
 
 
-def classify(
-    rows: DataFrame, features: Mapping[str, Column], outcome: Column, trains: Column
-) -> DataFrame:
-    """Like `regress`, with the probability of a boolean `outcome` as the `prediction`.
+def classify(data: Examples) -> DataFrame:
+    """Like `regress`, with the probability of a boolean label as the `prediction`.
 
-    Unless both outcomes occur in the training rows the result is empty.
+    Unless both labels occur in the training rows the result is empty.
     """
-    training, scored = _split(rows, features, outcome, trains)
-    count, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    count, positives = data.training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positives in (0, count):
-        return _no_predictions(scored, rows)
-    model = LogisticRegression(regParam=PRIOR_ROWS / count, **_SOLVER).fit(training)
+        return _no_predictions(data)
+    model = _fit(LogisticRegression(regParam=PRIOR_ROWS / count, **_SOLVER), data.training)
     # A fresh model holds on to the session, which tasks can't always receive; a stored one doesn't.
-    folder = scratch_folder(rows.sparkSession, "model")
-    model.write().session(rows.sparkSession).save(folder)
-    model = LogisticRegressionModel.read().session(rows.sparkSession).load(folder)
+    spark = data.scored.sparkSession
+    folder = scratch_folder(spark, "model")
+    model.write().session(spark).save(folder)
+    model = LogisticRegressionModel.read().session(spark).load(folder)
     probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(scored).select(*rows.columns, probability.alias("prediction"))
+    return model.transform(data.scored).select(*data.shown, probability.alias("prediction"))
 
 
-def _split(
-    rows: DataFrame, features: Mapping[str, Column], label: Column, trains: Column
-) -> tuple[DataFrame, DataFrame]:
-    named = {f"_feature_{name}": value for name, value in features.items()}
-    examples = materialize(
-        rows.withColumns({**named, "label": label.cast("double"), "_trains": trains})
-    )
-    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=list(named), outputCol="features")
-    hashed = hasher.transform(examples)
-    return hashed.where("_trains"), hashed.where("_trains IS NOT TRUE")
+def _fit(estimator: Estimator, training: DataFrame) -> Model:
+    """Fit on cached rows: an estimator reads them three times, and would hash them as often."""
+    try:
+        return estimator.fit(training.persist())
+    finally:
+        training.unpersist()
 
 
-def _no_predictions(scored: DataFrame, rows: DataFrame) -> DataFrame:
+def _no_predictions(data: Examples) -> DataFrame:
     nothing = F.lit(None).cast("double").alias("prediction")
-    return scored.select(*rows.columns, nothing).where("false")
+    return data.scored.select(*data.shown, nothing).where("false")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from faremart.functions import times
 from faremart.operators.skew import attach
 from faremart.plans.analytics.entities import ROUTE, lead_days, offers_with_stops
-from faremart.plans.models.linear import category, classify, regress
+from faremart.plans.models.linear import category, classify, examples, regress
 from faremart.schemas import ITINERARY_KEY
 from faremart.sources.scratch import materialize
 
@@ -29,7 +29,7 @@ def predict_fares(flights: DataFrame, cutoff: datetime) -> DataFrame:
 
     The model is linear in the logarithm of the price, so each feature acts as a factor.
     """
-    offers = offers_with_stops(flights).where("price > 0").drop("co2", "is_best")
+    offers = offers_with_stops(flights).where("price > 0")
     lead_weeks = F.least(F.floor(lead_days() / 7), F.lit(LEAD_WEEKS_THAT_MATTER))
     features = {
         "route": category(*ROUTE),
@@ -44,8 +44,9 @@ def predict_fares(flights: DataFrame, cutoff: datetime) -> DataFrame:
         "weekday": category(F.weekday("departure")),
         "log_duration": F.log(F.col("duration_min") / 480),
     }
-    predicted = regress(offers, features, F.log("price"), _seen_before(cutoff))
-    return predicted.select(*ITINERARY_KEY, "price", F.exp("prediction").alias("predicted_price"))
+    shown = [*ITINERARY_KEY, "price"]
+    predicted = regress(examples(offers, shown, features, F.log("price"), _seen_before(cutoff)))
+    return predicted.select(*shown, F.exp("prediction").alias("predicted_price"))
 
 
 def score_best_offers(flights: DataFrame, cutoff: datetime) -> DataFrame:
@@ -71,9 +72,9 @@ def score_best_offers(flights: DataFrame, cutoff: datetime) -> DataFrame:
         features[f"{name}_over_mean"] = F.col(name) - F.col(f"mean_{name}")
         features[f"{name}_missing"] = F.isnull(name)
 
-    compared = attach(offers, searches, ["search_id"])
-    scored = classify(compared, features, F.col("is_best"), _seen_before(cutoff))
-    return scored.select(*ITINERARY_KEY, "is_best", F.col("prediction").alias("score"))
+    compared, shown = attach(offers, searches, ["search_id"]), [*ITINERARY_KEY, "is_best"]
+    scored = classify(examples(compared, shown, features, F.col("is_best"), _seen_before(cutoff)))
+    return scored.withColumnRenamed("prediction", "score")
 
 
 def score_delay_warnings(flights: DataFrame, cutoff: datetime) -> DataFrame:
@@ -94,5 +95,6 @@ def score_delay_warnings(flights: DataFrame, cutoff: datetime) -> DataFrame:
         "airport": category("departure_airport_id"),
         "hours_after_noon": (F.hour("departure_datetime") - 12) / 12,
     }
-    scored = classify(departures, features, F.col("flagged"), _seen_before(cutoff))
-    return scored.select(*identity, "flagged", F.col("prediction").alias("score"))
+    shown = [*identity, "flagged"]
+    scored = classify(examples(departures, shown, features, F.col("flagged"), _seen_before(cutoff)))
+    return scored.withColumnRenamed("prediction", "score")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from faremart.functions import times
 from faremart.operators.ordered import MEDIAN, exact_quantiles
-from faremart.sources.scratch import checkpoint
+from faremart.operators.skew import attach
+from faremart.plans.ingest.documents import SEARCH_SECTIONS, arrival_city, read_documents
+from faremart.sources.scratch import materialize
 
 SUCCESS = "Success"
 
@@ -50,7 +52,7 @@ def service_health(
     """Per day, the searches that failed, found nothing or were cleansed late, and their speed."""
     cleansed = flights.groupBy("search_id").agg(F.min("search_timestamp").alias("cleansed"))
     due = F.timestamp_add("MINUTE", F.lit(late_after_minutes), "created")
-    searches = checkpoint(
+    searches = materialize(
         _timed_searches(search_metadata)
         .join(cleansed, "search_id", "left")
         .select(
@@ -69,3 +71,23 @@ def service_health(
         searches, ["search_date"], "seconds", median_seconds=MEDIAN, p95_seconds=Fraction(95, 100)
     )
     return counts.join(speeds.drop("value_count"), "search_date", "left")
+
+
+def cleansing_backlog(answers: DataFrame, search_metadata: DataFrame) -> DataFrame:
+    """Per destination, the fetched documents whose search hasn't reached the cleansed zone.
+
+    Documents without a search id can't be traced, and are left out.
+    """
+    fetched = read_documents(answers, SEARCH_SECTIONS).select(
+        F.col("search_metadata.id").alias("search_id"),
+        arrival_city().alias("arrival_city"),
+        "fetched_at",
+    )
+    cleansed = search_metadata.select("search_id").distinct()
+    waiting = attach(fetched.dropna(subset="search_id"), cleansed, ["search_id"], "left_anti")
+    return waiting.groupBy("arrival_city").agg(
+        F.count("*").alias("documents"),
+        F.count_distinct("search_id").alias("searches"),
+        F.min("fetched_at").alias("oldest_fetch"),
+        F.max("fetched_at").alias("newest_fetch"),
+    )

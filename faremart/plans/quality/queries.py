@@ -5,13 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from faremart.plans import DEFAULT_RUN_TIME
-from faremart.plans.quality import audits, monitoring, upkeep
+from faremart.plans.quality import audits, monitoring, profiles, upkeep
 from faremart.plans.warehouse.load import build_warehouse
 from faremart.schemas import CLEANSED_TABLES, ITINERARY_KEY
 from faremart.sources import files
 from faremart.sources.cleansed_zone import write_by_city
 from faremart.sources.scratch import scratch_folder
-from faremart.sources.tables import read_table, read_tables
+from faremart.sources.tables import across_cores, read_table, read_tables
+
+
+def _cleansed_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, data_dir, name) for name in CLEANSED_TABLES}
 
 
 def cleansed_city_read(
@@ -43,8 +47,17 @@ def cleansed_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleansed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five cleansed tables compared search by search."""
-    tables = {name: read_table(spark, data_dir, name) for name in CLEANSED_TABLES}
-    return audits.reconcile_searches(tables)
+    return audits.reconcile_searches(_cleansed_tables(spark, data_dir))
+
+
+def cleansed_column_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values each cleansed column lacks, month by month."""
+    return profiles.column_fill(_cleansed_tables(spark, data_dir))
+
+
+def stray_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The airline, aircraft and cabin names that only spaces set apart from the usual one."""
+    return profiles.stray_spellings(read_table(spark, data_dir, "flights"))
 
 
 def itinerary_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +79,9 @@ def fetch_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failed, empty, slow and late searches per day."""
     return monitoring.service_health(*read_tables(spark, data_dir, "search_metadata", "flights"))
+
+
+def cleansing_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetched searches that still wait to be cleansed, per destination."""
+    answers, search_metadata = read_tables(spark, data_dir, "raw_answers", "search_metadata")
+    return monitoring.cleansing_backlog(across_cores(answers), search_metadata)

@@ -11,11 +11,16 @@ from pyspark.sql import functions as F
 from faremart.functions import times
 from faremart.operators import merge
 from faremart.operators.keys import fill_keys, highest_key
+from faremart.sources.scratch import materialize
 
 CALENDAR_START = date(2023, 1, 1)
 CALENDAR_END = date(2027, 12, 31)
 MINUTES_PER_DAY = 24 * 60
 
+# The two ends of an itinerary, in the order in which their airports are merged.
+_ENDS = ("origin", "dest")
+AIRPORT_COLUMNS = tuple(f"{end}_airport_{value}" for end in _ENDS for value in ("id", "name"))
+
 
 def dates(
     spark: SparkSession, first: date = CALENDAR_START, last: date = CALENDAR_END
@@ -51,19 +56,30 @@ def minutes(spark: SparkSession) -> DataFrame:
     )
 
 
+def airport_names(itineraries: DataFrame) -> DataFrame:
+    """Per airport, whether it `is_origin` and `is_dest`, and its greatest name in either role."""
+    sightings = itineraries.selectExpr(
+        "stack(2, 'origin', origin_airport_id, origin_airport_name,"
+        " 'dest', dest_airport_id, dest_airport_name) AS (role, airport_id, name)"
+    )
+    figures = []
+    for end in _ENDS:
+        in_role = F.col("role") == end
+        figures.append(F.bool_or(in_role).alias(f"is_{end}"))
+        figures.append(F.max(F.when(in_role, F.col("name"))).alias(f"{end}_name"))
+    return sightings.dropna(subset="airport_id").distinct().groupBy("airport_id").agg(*figures)
+
+
 def merge_airports(stored: DataFrame, itineraries: DataFrame, load_time: datetime) -> DataFrame:
     """Merge the origins and then the destinations of the itineraries, closing renamed airports.
 
     A pass that closes a row opens no new one. An airport that the destinations rename therefore
     has no current row until the next load, and the offers that use it stay unresolved.
     """
+    names = materialize(airport_names(itineraries))
     merged = stored
-    for end in ("origin", "dest"):
-        seen = (
-            itineraries.groupBy(F.col(f"{end}_airport_id").alias("airport_id"))
-            .agg(F.max(f"{end}_airport_name").alias("airport_name"))
-            .dropna(subset="airport_id")
-        )
+    for end in _ENDS:
+        seen = names.where(f"is_{end}").selectExpr("airport_id", f"{end}_name AS airport_name")
         merged = merge.close_or_insert(
             merged, seen, "airport_id", "airport_name", times.moment(load_time)
         )

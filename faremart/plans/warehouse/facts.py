@@ -2,13 +2,14 @@
 
 `offers` are the staged itineraries with their `itinerary_offer_key`. A dimension lookup never adds
 or drops a row: what a dimension doesn't know, or knows only as a closed row, gets a null key.
+Legs and snapshots get their own keys when they are written.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faremart.functions import times
-from faremart.operators.keys import look_up, with_new_keys
+from faremart.operators.keys import DerivedKeys, look_up
 from faremart.operators.skew import join_many_to_many
 from faremart.schemas import AMOUNT, ITINERARY_KEY
 
@@ -62,7 +63,10 @@ def itinerary_offers(
     dim_airline: DataFrame,
     dim_cabin: DataFrame,
 ) -> DataFrame:
-    """The offer fact: one row per itinerary, with the airline and the cabin of its first leg."""
+    """The offer fact: one row per itinerary, with the airline and the cabin of its first leg.
+
+    Each file is sorted by day of departure, so a report on a range of days skips the other pages.
+    """
     searches = _index(dim_search, F.col("search_id"), "search_key")
     keyed = look_up(offers, searches, search_key=F.col("search_id"))
     keyed = _with_airport_keys(
@@ -82,20 +86,23 @@ def itinerary_offers(
         "airline_key",
         "cabin_key",
         *offer_figures(),
-    )
+    ).sortWithinPartitions("departure_date_key")
 
 
 def flight_legs(
     legs: DataFrame,
-    offers: DataFrame,
+    offer_keys: DerivedKeys,
     dim_aircraft: DataFrame,
     dim_airport: DataFrame,
     dim_airline: DataFrame,
     dim_cabin: DataFrame,
 ) -> DataFrame:
-    """The leg fact. Legs without a search id or a token belong to no offer and are left out."""
+    """The leg fact. Legs without a search id or a token belong to no offer and are left out.
+
+    The offers were rolled up from these very legs, so each finds its key without a shuffle.
+    """
     keyed = _with_airport_keys(
-        legs,
+        offer_keys.add_to(legs.where("search_id IS NOT NULL AND departure_token IS NOT NULL")),
         dim_airport,
         departure_airport_key="departure_airport_id",
         arrival_airport_key="arrival_airport_id",
@@ -103,9 +110,8 @@ def flight_legs(
     keyed = _with_key_by_name(keyed, dim_aircraft, "airplane_type")
     keyed = _with_key_by_name(keyed, dim_airline, "airline")
     keyed = _with_key_by_name(keyed, dim_cabin, "travel_class")
-    # Names give way to keys before the one large join, which keeps its shuffle narrow.
-    narrow = keyed.select(
-        *ITINERARY_KEY,
+    return keyed.select(
+        OFFER_KEY,
         "leg_number",
         "flight_number",
         "aircraft_key",
@@ -121,21 +127,14 @@ def flight_legs(
         "typical_carbon_emissions",
         F.col("carbon_difference_percent").alias("carbon_diff_percent"),
     )
-    return with_new_keys(_tied_to_offers(narrow, offers), "flight_leg_key")
 
 
 def itinerary_layovers(layovers: DataFrame, offers: DataFrame, dim_airport: DataFrame) -> DataFrame:
     """The bridge from offers to their layovers; layovers without an offer are left out."""
     keyed = _with_airport_keys(layovers, dim_airport, layover_airport_key="layover_airport_id")
-    narrow = keyed.select(
-        *ITINERARY_KEY, "layover_seq", "layover_airport_key", "layover_duration", "is_overnight"
+    return keyed.join(offers.select(OFFER_KEY, *ITINERARY_KEY), list(ITINERARY_KEY)).select(
+        OFFER_KEY, "layover_seq", "layover_airport_key", "layover_duration", "is_overnight"
     )
-    return _tied_to_offers(narrow, offers)
-
-
-def _tied_to_offers(rows: DataFrame, offers: DataFrame) -> DataFrame:
-    joined = rows.join(offers.select(OFFER_KEY, *ITINERARY_KEY), list(ITINERARY_KEY))
-    return joined.select(OFFER_KEY, *rows.drop(*ITINERARY_KEY).columns)
 
 
 def price_snapshots(observations: DataFrame, offers: DataFrame) -> DataFrame:
@@ -149,4 +148,4 @@ def price_snapshots(observations: DataFrame, offers: DataFrame) -> DataFrame:
         "source",
     )
     snapshots = join_many_to_many(offers.select("search_id", OFFER_KEY), keyed, "search_id")
-    return with_new_keys(snapshots.drop("search_id"), "price_snapshot_key")
+    return snapshots.drop("search_id")

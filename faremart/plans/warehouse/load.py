@@ -1,71 +1,115 @@
 """The warehouse job: one load of a cleansed zone into the star schema."""
 
-from collections.abc import Iterable
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime
 from functools import partial
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from faremart.operators.keys import with_new_keys
+from faremart.functions.times import parse_folder_date
+from faremart.operators.keys import DerivedKeys, append_numbered
 from faremart.plans.warehouse import dimensions, facts
 from faremart.plans.warehouse.staging import Staging
-from faremart.plans.warehouse.star import CALENDARS, DIMENSIONS, FACTS, KEYED_ITINERARIES, Star
-from faremart.schemas import MERGED_DIMENSIONS
-from faremart.session import run_together
+from faremart.plans.warehouse.star import CALENDARS, DIMENSIONS, FACTS, STAR_TABLES, Star
+from faremart.schemas import BIGINT, ITINERARY_KEY, MERGED_DIMENSIONS, STORED_DIMENSIONS
+from faremart.session import run_together, shared
+from faremart.sources.scratch import materialize, scratch_scope
 from faremart.sources.table_set import TableSet
-from faremart.sources.tables import empty_table
+from faremart.sources.tables import empty_table, read_table
 
 # The dimensions that each fact looks its keys up in.
-FACT_LOOKUPS = {
+_LOOKUPS = {
     "fact_itinerary_offer": ("dim_search", "dim_airport", "dim_airline", "dim_cabin"),
     "fact_flight_leg": ("dim_aircraft", "dim_airport", "dim_airline", "dim_cabin"),
     "bridge_itinerary_layover": ("dim_airport",),
     "fact_price_snapshot": (),
 }
+_OWN_KEYS = {"fact_flight_leg": "flight_leg_key", "fact_price_snapshot": "price_snapshot_key"}
+# What each table reads of the staged itineraries. The offer fact reads all of their columns.
+_ITINERARY_COLUMNS = {
+    "dim_airport": dimensions.AIRPORT_COLUMNS,
+    "dim_airline": ("airline_name",),
+    "fact_flight_leg": ITINERARY_KEY,
+    "bridge_itinerary_layover": ITINERARY_KEY,
+    "fact_price_snapshot": ITINERARY_KEY,
+}
 
 
 class WarehouseLoad:
-    """Merges the dimensions, reloads the facts, and publishes all of them at once.
+    """Merges the dimensions, loads the facts, and publishes all of them at once.
 
     A load always starts from the last published state. If it stops on the way, readers notice
     nothing, and the next one applies each merge to that same state, hence exactly once.
+
+    A data mart that needs `only` some of the tables gets those and the dimensions behind them.
+    With `keep_facts`, the staged searches must be new ones, and are added to the stored facts.
     """
 
-    def __init__(self, staging: Staging, tables: TableSet, load_time: datetime) -> None:
+    def __init__(
+        self,
+        staging: Staging,
+        tables: TableSet,
+        load_time: datetime,
+        *,
+        only: Collection[str] = STAR_TABLES,
+        keep_facts: bool = False,
+    ) -> None:
+        if unknown := set(only) - set(STAR_TABLES):
+            raise ValueError(f"The star schema has no table {', '.join(sorted(unknown))}")
         self.staging = staging
         self.tables = tables
         self.load_time = load_time
+        self._due = set(only).union(*[_LOOKUPS.get(name, ()) for name in only])
+        if not keep_facts:
+            for name in self._due.intersection(FACTS):
+                tables.drop(name)
         self._adopted: dict[str, DataFrame] = {}
-        self._keyed_offers: DataFrame | None = None
-        self._offers_lock = Lock()
+        self._itineraries = shared(self._roll_up)
+        self._offer_keys = shared(self._settle_offer_keys)
+        self._written = shared(self._write)
 
     def adopt(self, name: str, stored: DataFrame) -> None:
         """Merge into a dimension brought from elsewhere, so that its keys live on here."""
         self._adopted[name] = stored
 
     def run(self) -> Star:
-        """Load and publish all eleven tables."""
-        self.merge_dimensions()
-        self.load_facts()
-        return self.publish()
-
-    def merge_dimensions(self, names: Iterable[str] = DIMENSIONS) -> None:
-        """Write the merged dimensions; the calendars are only filled while they are empty."""
-        due = [name for name in names if name not in CALENDARS or self._is_empty(name)]
-        run_together(self.tables.spark, {name: partial(self._merge, name) for name in due})
-
-    def load_facts(self, names: Iterable[str] = FACTS) -> None:
-        """Write the facts anew from all staged rows, with the keys of the merged dimensions."""
-        run_together(self.tables.spark, {name: partial(self._load, name) for name in names})
-
-    def publish(self) -> Star:
-        """Show readers everything that this load has written."""
+        """Write and publish the tables."""
+        self.write(self._due)
         self.tables.publish(load_time=self.load_time.isoformat())
         return Star(self.tables)
 
-    def _is_empty(self, name: str) -> bool:
-        return name not in self.tables or self.tables.read(name).isEmpty()
+    def write(self, names: Collection[str]) -> None:
+        """Write tables without publishing them. Each starts as soon as what it reads is ready."""
+        run_together(self.tables.spark, {name: partial(self._written, name) for name in names})
+
+    def offers(self) -> DataFrame:
+        """The staged itineraries with the offer keys that all facts of this load carry."""
+        return self._offer_keys().add_to(self._itineraries())
+
+    def _roll_up(self) -> DataFrame:
+        itineraries = self.staging.itineraries()
+        if "fact_itinerary_offer" not in self._due:
+            needed = {column for name in self._due for column in _ITINERARY_COLUMNS.get(name, ())}
+            itineraries = itineraries.select(*sorted(needed))
+        return materialize(itineraries)
+
+    def _settle_offer_keys(self) -> DerivedKeys:
+        if "fact_itinerary_offer" in self.tables:
+            taken = self.tables.read("fact_itinerary_offer").select(facts.OFFER_KEY)
+        else:
+            taken = empty_table(self.tables.spark, StructType().add(facts.OFFER_KEY, BIGINT))
+        return DerivedKeys(self._itineraries(), ITINERARY_KEY, taken)
+
+    def _write(self, name: str) -> DataFrame:
+        if name in CALENDARS and self.tables.row_count(name) > 0:
+            return self.tables.read(name)
+        if name in DIMENSIONS:
+            return self.tables.replace(name, self._dimension(name))
+        if name in _OWN_KEYS:
+            return append_numbered(self.tables, name, self._fact(name), _OWN_KEYS[name])
+        return self.tables.append(name, self._fact(name))
 
     def _stored(self, name: str) -> DataFrame:
         if name in self._adopted:
@@ -74,57 +118,82 @@ class WarehouseLoad:
             return self.tables.read(name)
         return empty_table(self.tables.spark, MERGED_DIMENSIONS[name])
 
-    def _offers(self) -> DataFrame:
-        """The itineraries with their offer keys, rolled up once for the six tables that use them."""
-        with self._offers_lock:
-            if self._keyed_offers is None:
-                keyed = with_new_keys(self.staging.itineraries(), facts.OFFER_KEY)
-                self._keyed_offers = self.tables.replace(KEYED_ITINERARIES, keyed)
-            return self._keyed_offers
-
-    def _merge(self, name: str) -> None:
-        match name:
-            case "dim_date":
-                rows = dimensions.dates(self.tables.spark)
-            case "dim_time":
-                rows = dimensions.minutes(self.tables.spark)
-            case "dim_airport":
-                rows = dimensions.merge_airports(self._stored(name), self._offers(), self.load_time)
-            case "dim_airline":
-                rows = dimensions.merge_airlines(self._stored(name), self._offers(), self.load_time)
-            case "dim_aircraft":
-                rows = dimensions.merge_aircraft(self._stored(name), self.staging.legs())
-            case "dim_cabin":
-                rows = dimensions.merge_cabins(self._stored(name), self.staging.legs())
-            case "dim_search":
-                rows = dimensions.merge_searches(self._stored(name), self.staging.observations())
-            case _:
-                raise ValueError(f"{name} is no dimension")
-        self.tables.replace(name, rows)
-
-    def _load(self, name: str) -> None:
-        lookups = {dimension: self.tables.read(dimension) for dimension in FACT_LOOKUPS[name]}
-        match name:
-            case "fact_itinerary_offer":
-                rows = facts.itinerary_offers(self._offers(), **lookups)
-            case "fact_flight_leg":
-                rows = facts.flight_legs(self.staging.legs(), self._offers(), **lookups)
-            case "bridge_itinerary_layover":
-                rows = facts.itinerary_layovers(self.staging.layovers(), self._offers(), **lookups)
-            case "fact_price_snapshot":
-                rows = facts.price_snapshots(self.staging.observations(), self._offers())
-        self.tables.replace(name, rows)
-
-
-def build_warehouse(spark: SparkSession, cleansed: str, warehouse: str, load_time: datetime) -> Star:
-    """Build the star schema from empty; it replaces whatever the warehouse folder showed before."""
+    def _dimension(self, name: str) -> DataFrame:
+        if name == "dim_date":
+            return dimensions.dates(self.tables.spark)
+        if name == "dim_time":
+            return dimensions.minutes(self.tables.spark)
+        stored = self._stored(name)
+        if name == "dim_airport":
+            return dimensions.merge_airports(stored, self._itineraries(), self.load_time)
+        if name == "dim_airline":
+            return dimensions.merge_airlines(stored, self._itineraries(), self.load_time)
+        if name == "dim_aircraft":
+            return dimensions.merge_aircraft(stored, self.staging.legs())
+        if name == "dim_cabin":
+            return dimensions.merge_cabins(stored, self.staging.legs())
+        return dimensions.merge_searches(stored, self.staging.observations())
+
+    def _fact(self, name: str) -> DataFrame:
+        offers = self.offers()
+        lookups = {dimension: self._written(dimension) for dimension in _LOOKUPS[name]}
+        if name == "fact_itinerary_offer":
+            return facts.itinerary_offers(offers, **lookups)
+        if name == "fact_flight_leg":
+            return facts.flight_legs(self.staging.legs(), self._offer_keys(), **lookups)
+        if name == "bridge_itinerary_layover":
+            return facts.itinerary_layovers(self.staging.layovers(), offers, **lookups)
+        return facts.price_snapshots(self.staging.observations(), offers)
+
+
+def build_warehouse(
+    spark: SparkSession,
+    cleansed: str,
+    warehouse: str,
+    load_time: datetime,
+    adopt_from: str | None = None,
+) -> Star:
+    """Build the star schema anew; it replaces whatever the warehouse folder showed before.
+
+    The dimensions start empty, or as the `stored_*` tables in the folder `adopt_from`.
+    """
     tables = TableSet(spark, warehouse)
     tables.start_over()
-    return WarehouseLoad(Staging.over(spark, cleansed), tables, load_time).run()
+    load = WarehouseLoad(Staging.over(spark, cleansed), tables, load_time)
+    if adopt_from:
+        for name, stored_table in STORED_DIMENSIONS.items():
+            load.adopt(name, read_table(spark, adopt_from, stored_table))
+    with scratch_scope(spark):
+        return load.run()
 
 
 def refresh_warehouse(
     spark: SparkSession, cleansed: str, warehouse: str, load_time: datetime
 ) -> Star:
-    """Load a grown cleansed zone: dimension rows keep their keys and no fact row doubles."""
-    return WarehouseLoad(Staging.over(spark, cleansed), TableSet(spark, warehouse), load_time).run()
+    """Load all of a grown cleansed zone: dimension rows keep their keys and no fact row doubles."""
+    load = WarehouseLoad(Staging.over(spark, cleansed), TableSet(spark, warehouse), load_time)
+    with scratch_scope(spark):
+        return load.run()
+
+
+def extend_warehouse(
+    spark: SparkSession,
+    cleansed: str,
+    warehouse: str,
+    load_time: datetime,
+    since: date | None = None,
+) -> Star:
+    """Add the searches that have no offers in the warehouse yet, from the runs `since` a day.
+
+    This is the cheap load between two refreshes: it rewrites no fact, and of the stored offers it
+    reads two columns. Rows without a search id, and late rows of a loaded search, wait for the
+    next refresh. Facts keep the dimension keys that they were loaded with.
+    """
+    tables = TableSet(spark, warehouse)
+    staging = Staging.over(spark, cleansed).where(F.isnotnull("search_id"))
+    if since:
+        staging = staging.where(parse_folder_date("date") >= since)
+    with scratch_scope(spark):
+        if "fact_itinerary_offer" in tables:
+            staging = staging.without_searches_of(tables.read("fact_itinerary_offer"))
+        return WarehouseLoad(staging, tables, load_time, keep_facts=True).run()

@@ -11,42 +11,35 @@ from faremart.plans import DEFAULT_RUN_TIME
 from faremart.plans.warehouse import reports, staging
 from faremart.plans.warehouse.airport_history import airport_history
 from faremart.plans.warehouse.end_to_end import run_all_stages
-from faremart.plans.warehouse.load import FACT_LOOKUPS, WarehouseLoad, build_warehouse
-from faremart.plans.warehouse.reports import ReportScope
+from faremart.plans.warehouse.load import WarehouseLoad, build_warehouse
+from faremart.plans.warehouse.reports import DEFAULT_SCOPE, ReportScope
 from faremart.plans.warehouse.resolve import resolve_offers
 from faremart.plans.warehouse.staging import Staging
-from faremart.plans.warehouse.star import Star
+from faremart.schemas import STORED_DIMENSIONS
 from faremart.sources.scratch import scratch_folder
 from faremart.sources.table_set import TableSet
 from faremart.sources.tables import read_table, table_location
 
 
-def _scratch_load(spark: SparkSession, data_dir: str) -> WarehouseLoad:
+def _scratch_load(spark: SparkSession, data_dir: str, name: str) -> WarehouseLoad:
     tables = TableSet(spark, scratch_folder(spark, "warehouse"))
-    return WarehouseLoad(Staging.over(spark, data_dir), tables, DEFAULT_RUN_TIME)
+    return WarehouseLoad(Staging.over(spark, data_dir), tables, DEFAULT_RUN_TIME, only=[name])
 
 
-def _merged_into(spark: SparkSession, data_dir: str, stored_table: str, name: str) -> DataFrame:
+def _merged_into(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A dimension merged into a stored table of the folder; `stored_key` is null in new rows."""
-    stored = read_table(spark, data_dir, stored_table)
-    load = _scratch_load(spark, data_dir)
+    stored = read_table(spark, data_dir, STORED_DIMENSIONS[name])
+    load = _scratch_load(spark, data_dir, name)
     load.adopt(name, stored)
-    load.merge_dimensions([name])
     key, *values = stored.columns
     was_stored = F.col(key) <= highest_key(stored, key)
-    merged = load.publish().table(name)
+    merged = load.run().table(name)
     return merged.select(key, F.when(was_stored, F.col(key)).alias("stored_key"), *values)
 
 
-def _star_around(spark: SparkSession, data_dir: str, fact: str) -> Star:
-    load = _scratch_load(spark, data_dir)
-    load.merge_dimensions(FACT_LOOKUPS[fact])
-    load.load_facts([fact])
-    return load.publish()
-
-
-def _offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return resolve_offers(read_table(spark, data_dir, "flights"))
+def _offers(spark: SparkSession, data_dir: str, scope: ReportScope) -> DataFrame:
+    flights = read_table(spark, data_dir, "flights")
+    return resolve_offers(flights, reports.FIGURES, scope.departs_in_range())
 
 
 def stg_flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,27 +64,27 @@ def stg_price_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_airport_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """`stored_airports` after merging the itineraries' origins and destinations."""
-    return _merged_into(spark, data_dir, "stored_airports", "dim_airport")
+    return _merged_into(spark, data_dir, "dim_airport")
 
 
 def dim_airline_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """`stored_airlines` with the first-leg airlines that it didn't know."""
-    return _merged_into(spark, data_dir, "stored_airlines", "dim_airline")
+    return _merged_into(spark, data_dir, "dim_airline")
 
 
 def dim_aircraft_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """`stored_aircraft` with the aircraft types that it didn't know."""
-    return _merged_into(spark, data_dir, "stored_aircraft", "dim_aircraft")
+    return _merged_into(spark, data_dir, "dim_aircraft")
 
 
 def dim_cabin_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """`stored_cabins` with the cabin classes that it didn't know."""
-    return _merged_into(spark, data_dir, "stored_cabins", "dim_cabin")
+    return _merged_into(spark, data_dir, "dim_cabin")
 
 
 def dim_search_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """`stored_searches` after upserting every observed search."""
-    return _merged_into(spark, data_dir, "stored_searches", "dim_search")
+    return _merged_into(spark, data_dir, "dim_search")
 
 
 def dim_airport_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,22 +94,25 @@ def dim_airport_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_itinerary_offer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded offer fact, showing what its keys point to."""
-    return _star_around(spark, data_dir, "fact_itinerary_offer").offers_with_searches()
+    return _scratch_load(spark, data_dir, "fact_itinerary_offer").run().offers_with_searches()
 
 
 def fact_flight_leg(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded leg fact, showing what its keys point to."""
-    return _star_around(spark, data_dir, "fact_flight_leg").legs()
+    load = _scratch_load(spark, data_dir, "fact_flight_leg")
+    return load.run().legs(load.offers())
 
 
 def bridge_itinerary_layover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded layover bridge, showing what its keys point to."""
-    return _star_around(spark, data_dir, "bridge_itinerary_layover").layovers()
+    load = _scratch_load(spark, data_dir, "bridge_itinerary_layover")
+    return load.run().layovers(load.offers())
 
 
 def fact_price_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded snapshot fact, showing the offer that each row belongs to."""
-    return _star_around(spark, data_dir, "fact_price_snapshot").snapshots()
+    load = _scratch_load(spark, data_dir, "fact_price_snapshot")
+    return load.run().snapshots(load.offers())
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +124,7 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def answers_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all stages over `raw_answers`, and return the written airline report."""
     source, output = table_location(spark, data_dir, "raw_answers"), scratch_folder(spark, "mart")
-    written = run_all_stages(spark, source, output, DEFAULT_RUN_TIME, ReportScope(), "parquet")
+    written = run_all_stages(spark, source, output, DEFAULT_RUN_TIME, DEFAULT_SCOPE, "parquet")
     return written.read("airline_price_duration").orderBy(F.asc_nulls_last("avg_price_eur"))
 
 
@@ -142,16 +138,22 @@ def stops_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.stops_impact(stg_itineraries(spark, data_dir))
 
 
-def route_value_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offers of the default route and month by price per minute."""
-    return reports.route_value_ranking(_offers(spark, data_dir), ReportScope())
+def route_value_ranking(
+    spark: SparkSession, data_dir: str, scope: ReportScope = DEFAULT_SCOPE
+) -> DataFrame:
+    """The offers of one route and range of days by price per minute."""
+    return reports.route_value_ranking(_offers(spark, data_dir, scope), scope)
 
 
-def direct_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The non-stop offers of the default month, fastest first."""
-    return reports.direct_offers(_offers(spark, data_dir), ReportScope())
+def direct_offers(
+    spark: SparkSession, data_dir: str, scope: ReportScope = DEFAULT_SCOPE
+) -> DataFrame:
+    """The non-stop offers of a range of days, fastest first."""
+    return reports.direct_offers(_offers(spark, data_dir, scope), scope)
 
 
-def lowest_co2_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty offers of the default month with the lowest summed carbon."""
-    return reports.lowest_co2_offers(_offers(spark, data_dir), ReportScope())
+def lowest_co2_offers(
+    spark: SparkSession, data_dir: str, scope: ReportScope = DEFAULT_SCOPE
+) -> DataFrame:
+    """The offers of a range of days with the lowest summed carbon."""
+    return reports.lowest_co2_offers(_offers(spark, data_dir, scope), scope)

@@ -17,6 +17,16 @@ from faremart.schemas import ITINERARY_KEY
 from faremart.session import run_together
 from faremart.sources.table_set import TableSet
 
+# What the reports read of an offer, besides its resolved names.
+FIGURES = (
+    *ITINERARY_KEY,
+    "departure_date_key",
+    "total_itinerary_duration",
+    "stops_count",
+    "price_eur",
+    "total_co2",
+)
+
 
 @dataclass(frozen=True)
 class ReportScope:
@@ -34,6 +44,9 @@ class ReportScope:
         return F.col("departure_date_key").between(*bounds)
 
 
+DEFAULT_SCOPE = ReportScope()
+
+
 def _duration() -> Column:
     return F.col("total_itinerary_duration").alias("duration_min")
 

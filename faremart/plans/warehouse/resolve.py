@@ -1,37 +1,45 @@
 """Offers as a fresh warehouse would show them, for questions that don't justify building one."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faremart.operators.keys import look_up
 from faremart.operators.merge import spellings
 from faremart.plans.warehouse import facts, staging
+from faremart.plans.warehouse.dimensions import AIRPORT_COLUMNS, airport_names
 from faremart.plans.warehouse.star import summed_carbon
 from faremart.schemas import ITINERARY_KEY
 from faremart.sources.scratch import materialize
 
 
-def resolve_offers(flights: DataFrame) -> DataFrame:
+def resolve_offers(
+    flights: DataFrame, figures: Sequence[str] | None = None, wanted: Column | None = None
+) -> DataFrame:
     """The rows of `Star.offers` after a first load of `flights`, with `total_co2` and no keys.
 
-    Spark drops each lookup whose result a query doesn't use.
+    All offers decide how names resolve, so they are stored in between. That is cheaper for a
+    caller who names the `figures` that it reads besides the resolved names, and the condition on
+    them that its `wanted` offers meet. Spark drops each lookup whose result isn't used.
     """
-    offers = materialize(staging.itineraries(flights, total_co2=summed_carbon()))
-    airports = _current_airports(offers).selectExpr("airport_id AS match", "airport_id AS found")
+    wanted = F.lit(True) if wanted is None else wanted
+    names = [*AIRPORT_COLUMNS, "airline_name", "cabin_name"]
+    itineraries = staging.itineraries(flights, total_co2=summed_carbon())
+    offers = itineraries.select(*names, *ITINERARY_KEY, *facts.offer_figures(), "total_co2")
+    figures = figures or offers.drop(*names).columns
+    kept = [F.when(wanted, F.col(name)).alias(name) for name in figures]
+    offers = materialize(offers.select(*names, *kept, wanted.alias("wanted")))
+
     resolved = look_up(
-        offers, airports, origin_id=F.col("origin_airport_id"), dest_id=F.col("dest_airport_id")
+        offers.where("wanted"),
+        _current_airports(offers),
+        origin_id=F.col("origin_airport_id"),
+        dest_id=F.col("dest_airport_id"),
     )
     resolved = _respelled(resolved, "airline_name", offers)
     resolved = _respelled(resolved, "cabin_name", flights.selectExpr("travel_class AS cabin_name"))
-    return resolved.select(
-        *ITINERARY_KEY,
-        "origin_id",
-        "dest_id",
-        "airline_name",
-        "cabin_name",
-        *facts.offer_figures(),
-        "total_co2",
-    )
+    return resolved.select(*figures, "origin_id", "dest_id", "airline_name", "cabin_name")
 
 
 def _respelled(offers: DataFrame, name: str, source: DataFrame) -> DataFrame:
@@ -40,15 +48,7 @@ def _respelled(offers: DataFrame, name: str, source: DataFrame) -> DataFrame:
 
 
 def _current_airports(itineraries: DataFrame) -> DataFrame:
-    """A first load leaves every airport current unless its names as origin and destination differ."""
-    sightings = itineraries.selectExpr(
-        "stack(2, 'origin', origin_airport_id, origin_airport_name,"
-        " 'dest', dest_airport_id, dest_airport_name) AS (role, airport_id, name)"
-    )
-
-    def name_as(role: str) -> Column:
-        return F.max(F.when(F.col("role") == role, F.nvl("name", F.lit(""))))
-
-    renamed = F.coalesce(name_as("origin") != name_as("dest"), F.lit(False))
-    verdicts = sightings.distinct().groupBy("airport_id").agg(renamed.alias("renamed"))
-    return verdicts.where("NOT renamed").select("airport_id")
+    """A first load closes only the airports whose names as origin and as destination differ."""
+    renamed = F.expr("is_origin AND is_dest AND nvl(origin_name, '') != nvl(dest_name, '')")
+    current = airport_names(itineraries).where(~renamed)
+    return current.selectExpr("airport_id AS match", "airport_id AS found")

@@ -2,8 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cache, partial
-from threading import Lock
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +10,13 @@ from pyspark.sql import functions as F
 from faremart.functions import times
 from faremart.functions.ordering import nulls_last
 from faremart.operators.ordered import fold_in_order, group_sum, sum_before
-from faremart.schemas import AMOUNT, CLEANSED_TABLES, ITINERARY_KEY
+from faremart.schemas import AMOUNT, ITINERARY_KEY
+from faremart.session import shared
+from faremart.sources.scratch import materialize
 from faremart.sources.tables import read_table
 
+# The cleansed tables that the warehouse reads.
+STAGED_TABLES = ("flights", "layovers", "price_history", "search_parameters")
 # The columns of the staged legs, in the view's order.
 LEG_COLUMNS = (
     *ITINERARY_KEY,
@@ -41,6 +44,33 @@ LEG_COLUMNS = (
     "total_itinerary_duration",
     "search_timestamp",
 )
+# The first leg of an itinerary is its least row in these columns, the last its greatest in those.
+_FIRST_LEG = (
+    "leg_number",
+    "departure_datetime",
+    "departure_airport_id",
+    "departure_airport_name",
+    "airline",
+    "travel_class",
+)
+_LAST_LEG = ("leg_number", "arrival_datetime", "arrival_airport_id", "arrival_airport_name")
+# These describe the whole itinerary and are repeated on each of its legs.
+_REPEATED = (
+    "trip_type",
+    "flight_type",
+    "total_itinerary_duration",
+    "price_euros",
+    "itinerary_price",
+    "search_timestamp",
+)
+SUMMARISED_COLUMNS = tuple(dict.fromkeys([*ITINERARY_KEY, *_FIRST_LEG, *_LAST_LEG, *_REPEATED]))
+# What an itinerary keeps of its legs, and how the summaries of any parts of them combine.
+SUMMARY_AGGREGATES = {
+    "first_leg": F.min,
+    "last_leg": F.max,
+    "legs": F.sum,
+    **dict.fromkeys(_REPEATED, F.max),
+}
 
 
 def legs(flights: DataFrame) -> DataFrame:
@@ -66,39 +96,35 @@ def numbered_legs(flights: DataFrame) -> DataFrame:
 def itineraries(flights: DataFrame, **extra_measures: Column) -> DataFrame:
     """One row per search and token: where and when it starts and ends, its stops and its price.
 
-    Null keys group together and repeated rows count as stops. The first and the last leg are
-    picked by `min` and `max`, so this is a single aggregation that also runs on a stream.
+    Null keys group together and repeated rows count as stops.
     """
-    first_leg = nulls_last(
-        "leg_number",
-        "departure_datetime",
-        "departure_airport_id",
-        "departure_airport_name",
-        "airline",
-        "travel_class",
-    )
-    last_leg = nulls_last(
-        "leg_number", "arrival_datetime", "arrival_airport_id", "arrival_airport_name"
+    return as_itineraries(summarise_legs(flights, **extra_measures), *extra_measures)
+
+
+def summarise_legs(flights: DataFrame, **extra_measures: Column) -> DataFrame:
+    """Per search and token, the `SUMMARY_AGGREGATES` of its legs.
+
+    The first and the last leg are picked by `min` and `max`. That takes no window, so each task
+    reduces its own legs before the shuffle, however many an itinerary has.
+    """
+    single_legs = flights.withColumns(
+        {"first_leg": nulls_last(*_FIRST_LEG), "last_leg": nulls_last(*_LAST_LEG), "legs": F.lit(1)}
     )
-    rolled_up = flights.groupBy(*ITINERARY_KEY).agg(
-        F.min(first_leg).alias("first_leg"),
-        F.max(last_leg).alias("last_leg"),
-        F.count("*").alias("legs"),
-        F.max("trip_type").alias("trip_type"),
-        F.max("flight_type").alias("flight_type"),
-        F.max("total_itinerary_duration").alias("total_itinerary_duration"),
-        F.max("price_euros").alias("price_eur"),
-        F.max("itinerary_price").alias("itinerary_price_raw"),
-        F.max("search_timestamp").alias("offer_created_ts"),
-        *[measure.alias(name) for name, measure in extra_measures.items()],
+    measures = {name: aggregate(name) for name, aggregate in SUMMARY_AGGREGATES.items()}
+    return single_legs.groupBy(*ITINERARY_KEY).agg(
+        *[measure.alias(name) for name, measure in (measures | extra_measures).items()]
     )
-    return rolled_up.selectExpr(
+
+
+def as_itineraries(summaries: DataFrame, *extra_columns: str) -> DataFrame:
+    """Summaries of all legs of their itineraries, in the columns of the staging view."""
+    return summaries.selectExpr(
         *ITINERARY_KEY,
         "trip_type",
         "flight_type",
         "total_itinerary_duration",
-        "price_eur",
-        "itinerary_price_raw",
+        "price_euros AS price_eur",
+        "itinerary_price AS itinerary_price_raw",
         "legs - 1 AS stops_count",
         "first_leg.departure_airport_id AS origin_airport_id",
         "first_leg.departure_airport_name AS origin_airport_name",
@@ -108,8 +134,8 @@ def itineraries(flights: DataFrame, **extra_measures: Column) -> DataFrame:
         "last_leg.arrival_datetime AS dest_arrival_ts",
         "first_leg.airline AS airline_name",
         "first_leg.travel_class AS cabin_name",
-        "offer_created_ts",
-        *extra_measures,
+        "search_timestamp AS offer_created_ts",
+        *extra_columns,
     )
 
 
@@ -163,14 +189,18 @@ class Staging:
         A table's files are listed once, on first use, so all views see the same rows even while
         cleansing runs go on appending.
         """
-        scans = cache(partial(read_table, spark, cleansed))
-        locks = {name: Lock() for name in CLEANSED_TABLES}
+        return cls(shared(partial(read_table, spark, cleansed)))
 
-        def table(name: str) -> DataFrame:
-            with locks[name]:
-                return scans(name)
+    def where(self, condition: Column) -> "Staging":
+        """Views over the rows that meet a condition; one on folder values skips other folders."""
+        return Staging(lambda name: self.table(name).where(condition))
 
-        return cls(table)
+    def without_searches_of(self, loaded: DataFrame) -> "Staging":
+        """Views over the searches that `loaded`, which may be far larger, has no row of."""
+        ids = [self.table(name).select("search_id") for name in STAGED_TABLES]
+        staged = materialize(reduce(DataFrame.union, ids).distinct())
+        known = materialize(loaded.select("search_id").join(staged, "search_id", "semi").distinct())
+        return Staging(lambda name: self.table(name).join(known, "search_id", "anti"))
 
     def legs(self) -> DataFrame:
         """One row per leg."""
@@ -189,13 +219,14 @@ class Staging:
         return price_observations(self.table("price_history"), self.table("search_parameters"))
 
     def register_views(self) -> None:
-        """Offer the five views to `spark.sql`."""
+        """Offer the cleansed tables to `spark.sql` as `ext_*`, and the views as `vw_stg_*`."""
         views = {
-            "stg_flight_legs": self.legs(),
-            "stg_itineraries": self.itineraries(),
-            "stg_layovers": self.layovers(),
-            "stg_price_history": history_points(self.table("price_history")),
-            "stg_search_parameters": first_observations(self.table("search_parameters")),
+            **{f"ext_{name}": self.table(name) for name in STAGED_TABLES},
+            "vw_stg_flight_legs": self.legs(),
+            "vw_stg_itineraries": self.itineraries(),
+            "vw_stg_layovers": self.layovers(),
+            "vw_stg_price_history": history_points(self.table("price_history")),
+            "vw_stg_search_parameters": first_observations(self.table("search_parameters")),
         }
         for name, view in views.items():
             view.createOrReplaceTempView(name)

@@ -19,8 +19,7 @@ CONTROL_MEASURES = {
     "fact_price_snapshot": "price_amount",
 }
 FACTS = tuple(CONTROL_MEASURES)
-# The staged itineraries of the load. Offer keys are handed out here, and all facts take them over.
-KEYED_ITINERARIES = "stg_keyed_itineraries"
+STAR_TABLES = (*DIMENSIONS, *FACTS)
 
 
 def summed_carbon() -> Column:
@@ -29,7 +28,11 @@ def summed_carbon() -> Column:
 
 
 class Star:
-    """One consistent version of the warehouse, unaffected by loads that publish later."""
+    """One consistent version of the warehouse, unaffected by loads that publish later.
+
+    Legs, layovers and snapshots take their search and token from the offer fact. A data mart that
+    lacks that table passes the `offers` of its load.
+    """
 
     def __init__(self, tables: TableSet) -> None:
         self._tables = tables
@@ -45,26 +48,20 @@ class Star:
 
     def register_views(self) -> None:
         """Offer the eleven tables to `spark.sql` under their names."""
-        for name in (*DIMENSIONS, *FACTS):
+        for name in STAR_TABLES:
             self.table(name).createOrReplaceTempView(name)
 
     def offers(self) -> DataFrame:
         """The offer fact with its airport codes, its airline and its cabin."""
-        offers = self.table("fact_itinerary_offer")
-        offers = self._show(offers, "dim_airport", "departure_airport_key", origin_id="airport_id")
-        offers = self._show(offers, "dim_airport", "arrival_airport_key", dest_id="airport_id")
-        offers = self._show(offers, "dim_airline", "airline_key", airline_name="airline_name")
-        return self._show(offers, "dim_cabin", "cabin_key", cabin_name="cabin_name")
+        offers, airports = self.table("fact_itinerary_offer"), self.table("dim_airport")
+        offers = _show(offers, "departure_airport_key", airports, origin_id="airport_id")
+        offers = _show(offers, "arrival_airport_key", airports, dest_id="airport_id")
+        return self._show_names(offers, "dim_airline", "dim_cabin")
 
     def offers_with_searches(self) -> DataFrame:
         """`offers` with whether the search dimension knows their search, and since when."""
-        offers = self._show(
-            self.offers(),
-            "dim_search",
-            "search_key",
-            search_known="search_key",
-            search_created_ts="created_ts",
-        )
+        shown = {"search_known": "search_key", "search_created_ts": "created_ts"}
+        offers = _show(self.offers(), "search_key", self.table("dim_search"), **shown)
         return offers.withColumn("search_known", F.isnotnull("search_known"))
 
     def offers_with_carbon(self) -> DataFrame:
@@ -73,33 +70,26 @@ class Star:
         carbon = legs.groupBy(OFFER_KEY).agg(summed_carbon().alias("total_co2"))
         return self.offers().join(carbon, OFFER_KEY)
 
-    def legs(self) -> DataFrame:
+    def legs(self, offers: DataFrame | None = None) -> DataFrame:
         """The leg fact with its offer's search and token and its dimensions' values."""
-        legs = self._with_offer_identity("fact_flight_leg")
-        for end in ("departure", "arrival"):
-            code = {f"{end}_airport_id": "airport_id"}
-            legs = self._show(legs, "dim_airport", f"{end}_airport_key", **code)
-        legs = self._show(legs, "dim_aircraft", "aircraft_key", aircraft_type="aircraft_type")
-        legs = self._show(legs, "dim_airline", "airline_key", airline_name="airline_name")
-        return self._show(legs, "dim_cabin", "cabin_key", cabin_name="cabin_name")
-
-    def layovers(self) -> DataFrame:
+        legs, airports = self._with_offer("fact_flight_leg", offers), self.table("dim_airport")
+        legs = _show(legs, "departure_airport_key", airports, departure_airport_id="airport_id")
+        legs = _show(legs, "arrival_airport_key", airports, arrival_airport_id="airport_id")
+        return self._show_names(legs, "dim_aircraft", "dim_airline", "dim_cabin")
+
+    def layovers(self, offers: DataFrame | None = None) -> DataFrame:
         """The bridge with its offer's search and token and its airport's code and name."""
-        return self._show(
-            self._with_offer_identity("bridge_itinerary_layover"),
-            "dim_airport",
-            "layover_airport_key",
-            layover_airport_id="airport_id",
-            layover_airport_name="airport_name",
-        )
+        layovers = self._with_offer("bridge_itinerary_layover", offers)
+        shown = {"layover_airport_id": "airport_id", "layover_airport_name": "airport_name"}
+        return _show(layovers, "layover_airport_key", self.table("dim_airport"), **shown)
 
-    def snapshots(self) -> DataFrame:
+    def snapshots(self, offers: DataFrame | None = None) -> DataFrame:
         """The snapshot fact with its offer's search and token."""
-        return self._with_offer_identity("fact_price_snapshot")
+        return self._with_offer("fact_price_snapshot", offers)
 
     def control_totals(self) -> DataFrame:
         """Per table its rows, its current rows and its control total, to reconcile a load."""
-        return reduce(DataFrame.union, [self._totals(name) for name in (*DIMENSIONS, *FACTS)])
+        return reduce(DataFrame.union, [self._totals(name) for name in STAR_TABLES])
 
     def _totals(self, name: str) -> DataFrame:
         table, nothing = self.table(name), F.lit(None)
@@ -115,19 +105,25 @@ class Star:
             unresolved.cast("bigint").alias("unresolved_offers"),
         )
 
-    def _with_offer_identity(self, name: str) -> DataFrame:
-        identity = {column: column for column in ITINERARY_KEY}
-        return self._show(self.table(name), KEYED_ITINERARIES, OFFER_KEY, **identity)
-
-    def _show(self, rows: DataFrame, target: str, key: str, **shown: str) -> DataFrame:
-        """Put columns of the current `target` row that `key` points to in the place of the key."""
-        table = self.table(target)
-        if "is_current" in table.columns:
-            table = table.where("is_current")
-        labels = table.select(
-            F.col(table.columns[0]).alias(key),
-            *[F.col(column).alias(name) for name, column in shown.items()],
-        )
-        place = rows.columns.index(key)
-        columns = [*rows.columns[:place], *shown, *rows.columns[place + 1 :]]
-        return rows.join(labels, key, "left").select(*columns)
+    def _with_offer(self, name: str, offers: DataFrame | None) -> DataFrame:
+        offers = self.table("fact_itinerary_offer") if offers is None else offers
+        return _show(self.table(name), OFFER_KEY, offers, **{c: c for c in ITINERARY_KEY})
+
+    def _show_names(self, rows: DataFrame, *dimensions: str) -> DataFrame:
+        """Resolve the keys of dimensions that start with their key and their name."""
+        for dimension in map(self.table, dimensions):
+            key, name = dimension.columns[:2]
+            rows = _show(rows, key, dimension, **{name: name})
+        return rows
+
+
+def _show(rows: DataFrame, key: str, target: DataFrame, **shown: str) -> DataFrame:
+    """Put columns of the current `target` row that `key` points to in the place of the key."""
+    if "is_current" in target.columns:
+        target = target.where("is_current")
+    labels = target.selectExpr(
+        f"{target.columns[0]} AS {key}", *[f"{column} AS {name}" for name, column in shown.items()]
+    )
+    place = rows.columns.index(key)
+    columns = [*rows.columns[:place], *shown, *rows.columns[place + 1 :]]
+    return rows.join(labels, key, "left").select(*columns)

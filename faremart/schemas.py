@@ -146,14 +146,19 @@ MERGED_DIMENSIONS = {
     "dim_search": _struct(search_key=BIGINT, search_id=STRING, created_ts=TIMESTAMP),
 }
 
+# The table under which a data folder holds each of them, as earlier loads left it.
+STORED_DIMENSIONS = {
+    "dim_airport": "stored_airports",
+    "dim_airline": "stored_airlines",
+    "dim_aircraft": "stored_aircraft",
+    "dim_cabin": "stored_cabins",
+    "dim_search": "stored_searches",
+}
+
 TABLES = {
     "raw_answers": _struct(
         fetch_id=BIGINT, departure=STRING, arrival=STRING, fetched_at=TIMESTAMP, body=STRING
     ),
     **CLEANSED_TABLES,
-    "stored_airports": MERGED_DIMENSIONS["dim_airport"],
-    "stored_airlines": MERGED_DIMENSIONS["dim_airline"],
-    "stored_aircraft": MERGED_DIMENSIONS["dim_aircraft"],
-    "stored_cabins": MERGED_DIMENSIONS["dim_cabin"],
-    "stored_searches": MERGED_DIMENSIONS["dim_search"],
+    **{table: MERGED_DIMENSIONS[name] for name, table in STORED_DIMENSIONS.items()},
 }

@@ -1,7 +1,8 @@
 """Creating a Spark session, and running independent jobs on one at the same time."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Hashable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,7 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Both zones consist of small files, of which Spark would give a task no more than 32.
+    "spark.sql.files.openCostInBytes": "512k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -43,6 +45,23 @@ def run_together(
     """
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
         futures = {
-            name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(job))
+            for name, job in jobs.items()
         }
     return {name: future.result() for name, future in futures.items()}
+
+
+def shared(compute: Callable[..., Result]) -> Callable[..., Result]:
+    """Let jobs that run together share a step: the first to ask runs it, and the others wait."""
+    outcomes: dict[tuple[Hashable, ...], Future[Result]] = {}
+
+    def outcome_for(*arguments: Hashable) -> Result:
+        own = Future()
+        if outcomes.setdefault(arguments, own) is own:
+            try:
+                own.set_result(compute(*arguments))
+            except BaseException as error:
+                own.set_exception(error)
+        return outcomes[arguments].result()
+
+    return outcome_for

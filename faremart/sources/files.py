@@ -2,11 +2,13 @@
 
 import json
 import re
+from collections.abc import Sequence
 from typing import Any
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 # The characters that Spark writes as %XX in a partition folder, and its name for an empty value.
 _ESCAPED = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
@@ -19,6 +21,13 @@ def partition_folder(column: str, value: str) -> str:
     return f"{column}={escaped or _NO_VALUE}"
 
 
+def partition_value(path: Column | str, column: str) -> Column:
+    """The value of `column` in a file's path, or null if none of its folders names one."""
+    written = F.nullif(F.regexp_extract(path, f".*/{column}=([^/]*)/", 1), F.lit(""))
+    unescaped = F.try_url_decode(F.replace(written, F.lit("+"), F.lit("%2B")))
+    return F.when(written == _NO_VALUE, "").otherwise(F.coalesce(unescaped, written))
+
+
 def join(folder: str, *names: str) -> str:
     """A path or URI below `folder`."""
     return "/".join([folder.rstrip("/"), *names])
@@ -48,11 +57,20 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in name order."""
+    return [status.getPath().toString() for status in _glob(spark, pattern)]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
     """The last path, in name order, that matches a glob pattern."""
+    found = _glob(spark, pattern)
+    return found[len(found) - 1].getPath().toString() if found else None
+
+
+def _glob(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
     file_system, path = resolve(spark, pattern)
-    matches = file_system.globStatus(path)
-    return matches[len(matches) - 1].getPath().toString() if matches else None
+    return file_system.globStatus(path) or []
 
 
 def read_record(spark: SparkSession, location: str) -> dict[str, Any] | None:

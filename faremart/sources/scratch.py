@@ -1,6 +1,13 @@
-"""Intermediate results in the cluster's shared checkpoint folder, which outlive any executor."""
+"""Intermediate results in the cluster's shared checkpoint folder, which outlive any executor.
+
+Everything lies in one uniquely named folder that the application makes for itself there. Nothing
+outside that folder is ever removed.
+"""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -9,23 +16,24 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from faremart.sources import files
+from faremart.sources.tables import read_counted, write_counted
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _own_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
 _lock = Lock()
+_tables_of_scope: ContextVar[list[str]] = ContextVar("tables_of_scope")
 
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
+    if configured := spark.conf.get(CHECKPOINT_SETTING, None):
+        return configured
+    if not context.getCheckpointDir():
         if context.master.partition("[")[0] != "local":
             raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="faremart-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="faremart-"))
+    return context.getCheckpointDir()
 
 
 def _own_folder(spark: SparkSession) -> str:
@@ -53,12 +61,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a reliable checkpoint; for narrow rows that are read back whole."""
-    with _lock:
-        _shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    _tables_of_scope.get([]).append(folder)
+    return read_counted(spark, rows.schema, [folder], write_counted(rows, folder))
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, drop the tables that `materialize` made inside, so that they don't pile up."""
+    made: list[str] = []
+    outer = _tables_of_scope.set(made)
+    try:
+        yield
+    finally:
+        _tables_of_scope.reset(outer)
+        for folder in made:
+            file_system, path = files.resolve(spark, folder)
+            file_system.delete(path, True)

@@ -2,16 +2,29 @@
 
 Every write goes to a new folder, and a small manifest names the folders that count. A job that
 stops before it publishes has changed nothing. Nothing is overwritten or removed, so queries that
-are running keep their files; folders that no recent manifest names can be expired from outside.
+are running keep their files; `superseded` lists the folders that can be expired from outside.
 """
 
-from typing import Any
+import re
+from collections.abc import Callable
+from typing import Any, NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from faremart.sources import files
+from faremart.sources.tables import read_counted, write_counted
+
+_MANIFESTS = "manifests"
+_PART_NAME = re.compile(r"/v(?P<version>\d+)-[0-9a-f]{32}$")
+
+
+class Part(NamedTuple):
+    """One write to a table: its folder, relative to the set's own, and how many rows it holds."""
+
+    folder: str
+    rows: int
 
 
 class TableSet:
@@ -23,7 +36,7 @@ class TableSet:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        newest = files.last_match(spark, files.join(folder, "manifests", "*.json"))
+        newest = files.last_match(spark, files.join(folder, _MANIFESTS, "*.json"))
         manifest = files.read_record(spark, newest) if newest else {}
         self.version: int = manifest.get("version", 0)
         self.notes: dict[str, Any] = manifest.get("notes", {})
@@ -32,15 +45,19 @@ class TableSet:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
-    def parts(self, name: str) -> list[str]:
-        """The folders, relative to the set's own, that make up a table."""
-        return list(self._tables[name]["parts"]) if name in self else []
+    def parts(self, name: str) -> list[Part]:
+        """The writes that make up a table, oldest first; none if there is no such table."""
+        return [Part(*part) for part in self._tables[name]["parts"]] if name in self else []
+
+    def row_count(self, name: str) -> int:
+        """How many rows a table holds, without reading it."""
+        return sum(part.rows for part in self.parts(name))
 
     def read(self, name: str) -> DataFrame:
         """All rows of a table."""
         if name not in self:
             raise LookupError(f"No table {name} has been published in {self.folder}")
-        return self._scan(self.parts(name), StructType.fromJson(self._tables[name]["schema"]))
+        return self._scan(name, self.parts(name))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Write rows as the table's whole content, and return a scan of them."""
@@ -50,6 +67,15 @@ class TableSet:
         """Add rows to the table, and return a scan of the added rows only."""
         return self._write(name, rows, kept_parts=self.parts(name))
 
+    def rewrite(self, name: str, newest: int, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace that many of the table's newest parts with one that holds their changed rows."""
+        parts = self.parts(name)
+        self._write(name, change(self._scan(name, parts[-newest:])), kept_parts=parts[:-newest])
+
+    def drop(self, name: str) -> None:
+        """Leave a table, if there is one, out of the next version."""
+        self._tables.pop(name, None)
+
     def start_over(self) -> None:
         """Carry none of the present tables into the next version."""
         self._tables = {}
@@ -58,15 +84,34 @@ class TableSet:
         """Make all writes visible at once, as the next version, and update its `notes`."""
         version, notes = self.version + 1, {**self.notes, **notes}
         manifest = {"version": version, "notes": notes, "tables": self._tables}
-        location = files.join(self.folder, "manifests", f"{version:012d}.json")
-        files.create_record(self.spark, location, manifest)
+        files.create_record(self.spark, self._manifest(version), manifest)
         self.version, self.notes = version, notes
 
-    def _write(self, name: str, rows: DataFrame, kept_parts: list[str]) -> DataFrame:
-        part = f"{name}/v{self.version + 1}-{uuid4().hex}"
-        rows.write.parquet(files.join(self.folder, part), compression="snappy")
+    def superseded(self, keep_versions: int = 2) -> list[str]:
+        """The folders that neither the newest versions nor a load that is under way can use."""
+        oldest_kept = min(self.version - keep_versions + 1, self.version)
+        if oldest_kept < 1:
+            return []
+        tables = files.read_record(self.spark, self._manifest(oldest_kept))["tables"]
+        in_use = tuple(Part(*part).folder for table in tables.values() for part in table["parts"])
+        return [
+            location
+            for location in files.matches(self.spark, files.join(self.folder, "*", "v*"))
+            if (written := _PART_NAME.search(location))
+            and int(written["version"]) <= oldest_kept
+            and not location.endswith(in_use)
+        ]
+
+    def _manifest(self, version: int) -> str:
+        return files.join(self.folder, _MANIFESTS, f"{version:012d}.json")
+
+    def _write(self, name: str, rows: DataFrame, kept_parts: list[Part]) -> DataFrame:
+        folder = f"{name}/v{self.version + 1}-{uuid4().hex}"
+        part = Part(folder, write_counted(rows, files.join(self.folder, folder)))
         self._tables[name] = {"parts": [*kept_parts, part], "schema": rows.schema.jsonValue()}
-        return self._scan([part], rows.schema)
+        return self._scan(name, [part])
 
-    def _scan(self, parts: list[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*[files.join(self.folder, p) for p in parts])
+    def _scan(self, name: str, parts: list[Part]) -> DataFrame:
+        schema = StructType.fromJson(self._tables[name]["schema"])
+        folders = [files.join(self.folder, part.folder) for part in parts]
+        return read_counted(self.spark, schema, folders, sum(part.rows for part in parts))

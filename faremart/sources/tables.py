@@ -1,11 +1,17 @@
-"""Reading Parquet tables with their declared schemas."""
+"""Reading and writing Parquet tables. No schema is ever inferred."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from faremart.schemas import TABLES
 from faremart.sources import files
 
+# One task gets through this many rows faster than Spark can set up a shuffle of them.
+FEW_ROWS = 20_000
+
 
 def table_location(spark: SparkSession, folder: str, name: str) -> str:
     """Where a folder keeps a table: `<name>.parquet` if that exists, else `<name>`."""
@@ -36,6 +42,21 @@ def stream_table(
     return reader.parquet(location)
 
 
+def write_counted(rows: DataFrame, location: str) -> int:
+    """Write rows into a new folder, and return how many there were."""
+    written = Observation()
+    rows.observe(written, F.count("*").alias("rows")).write.parquet(location, compression="snappy")
+    return written.get["rows"]
+
+
+def read_counted(
+    spark: SparkSession, schema: StructType, locations: Sequence[str], row_count: int
+) -> DataFrame:
+    """Scan written folders. `FEW_ROWS` come as one partition, which groups without a shuffle."""
+    scan = spark.read.schema(schema).parquet(*locations)
+    return scan.coalesce(1) if row_count <= FEW_ROWS else scan
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, in a form that lets the optimizer drop joins against it."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]

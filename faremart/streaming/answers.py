@@ -8,7 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from faremart.functions import times
 from faremart.plans.ingest.cleansing import cleanse
-from faremart.plans.ingest.documents import is_accepted, itinerary_count, parse_answers
+from faremart.plans.ingest.documents import (
+    OFFER_SECTIONS,
+    is_accepted,
+    itinerary_count,
+    parse_answers,
+)
 from faremart.sources import files
 from faremart.sources.cleansed_zone import CleansingRun, run_record
 from faremart.sources.table_set import TableSet
@@ -17,7 +22,7 @@ from faremart.streaming.sink import KeyedTable, append_batch, for_each_batch, ma
 NO_SEARCH_ID = "no_search_id"
 
 _ANSWERS = "answers"
-_SEARCHES = KeyedTable("searches", ("search_id",))
+_SEARCHES = KeyedTable("searches", ("search_id",), {"earliest": F.min, "copies": F.sum})
 _SLOT_ROUTES = KeyedTable("slot_routes", ("slot_start", "departure", "arrival"))
 
 
@@ -45,11 +50,13 @@ def _run_of_batch(spark: SparkSession, zone: str, checkpoint: str, batch_id: int
     return CleansingRun(spark, zone, run_id, datetime.fromisoformat(started["run_time"]))
 
 
-def start_search_dedup(answers: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def start_search_dedup(
+    answers: DataFrame, folder: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep the earliest answer of every search, and count how many copies came."""
     search_id = F.col("search_metadata.id")
     anonymous = is_accepted() & F.isnull(search_id)
-    judged = parse_answers(answers).select(
+    judged = parse_answers(answers, OFFER_SECTIONS).select(
         *answers.columns,
         search_id.alias("search_id"),
         itinerary_count().alias("itineraries"),
@@ -60,27 +67,25 @@ def start_search_dedup(answers: DataFrame, folder: str, interval: str | None = N
 
 def _keep_earliest(tables: TableSet, batch: DataFrame) -> None:
     # Bodies are written once and never shuffled; the table of searches points to them.
-    kept = ["fetched_at", "fetch_id", "arrival", "itineraries"]
     documents = append_batch(tables, _ANSWERS, batch).where(is_accepted())
-    rivals = documents.select("search_id", *kept, F.lit(1).alias("copies"))
-    if _SEARCHES.name in tables:
-        rivals = rivals.unionByName(_SEARCHES.read_matching(tables, rivals.select("search_id")))
-    merged = rivals.groupBy("search_id").agg(
-        F.min(F.struct(*kept)).alias("earliest"), F.sum("copies").alias("copies")
+    searches = documents.groupBy("search_id").agg(
+        F.min(F.struct("fetched_at", "fetch_id", "arrival", "itineraries")).alias("earliest"),
+        F.count("*").alias("copies"),
     )
-    _SEARCHES.upsert(tables, merged.select("search_id", "earliest.*", "copies"))
+    _SEARCHES.upsert(tables, searches)
 
 
 def read_searches(spark: SparkSession, folder: str) -> DataFrame:
     """One row per search: the fetch that was kept, and how many answers the search had."""
-    searches = _SEARCHES.read(TableSet(spark, folder))
-    return searches.select("search_id", "fetch_id", "fetched_at", "arrival", "itineraries", "copies")
+    kept = _SEARCHES.read(TableSet(spark, folder)).select("search_id", "earliest.*", "copies")
+    return kept.select("search_id", "fetch_id", "fetched_at", "arrival", "itineraries", "copies")
 
 
 def read_kept_answers(spark: SparkSession, folder: str) -> DataFrame:
     """The one answer of each search, with its body, ready to be landed or cleansed."""
     tables = TableSet(spark, folder)
-    return tables.read(_ANSWERS).join(_SEARCHES.read(tables), "fetch_id", "left_semi")
+    kept = _SEARCHES.read(tables).select("earliest.fetch_id")
+    return tables.read(_ANSWERS).join(kept, "fetch_id", "left_semi")
 
 
 def read_quarantined_answers(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +101,7 @@ def start_fetch_monitor(
     due = F.timestamp_add("MINUTE", F.lit(late_after_minutes), created)
     slot_start = times.fetch_slot_start(times.fetch_slot("fetched_at"))
     counts = (
-        parse_answers(answers)
+        parse_answers(answers, OFFER_SECTIONS)
         .groupBy(slot_start.alias("slot_start"), "departure", "arrival")
         .agg(
             F.count("*").alias("answers"),

@@ -14,7 +14,7 @@ from faremart.operators.ordered import with_previous
 from faremart.plans.analytics.entities import ROUTE, quotes
 from faremart.sources.scratch import materialize
 from faremart.sources.table_set import TableSet
-from faremart.streaming.sink import KeyedTable, maintain
+from faremart.streaming.sink import KeyedTable, in_span_of, maintain
 
 _ROUTE_DAY = (*ROUTE, "departure_date")
 
@@ -56,10 +56,12 @@ def read_fare_windows(spark: SparkSession, folder: str) -> DataFrame:
     return _WINDOWS.read(TableSet(spark, folder))
 
 
-def start_fare_board(flights: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def start_fare_board(
+    flights: DataFrame, folder: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep the latest and the lowest fare of every route and day of departure.
 
-    The latest quote is the one seen last, not the one that arrived last; among equals, the cheapest.
+    The latest quote is the one seen last, whenever it arrived; among equals it is the cheapest.
     """
     aged = _dated_quotes(flights).withColumn("age", moment(datetime.max) - F.col("seen_ts"))
     latest = F.min(nulls_last("age", "price", "airline"))
@@ -77,7 +79,9 @@ def read_fare_board(spark: SparkSession, folder: str) -> DataFrame:
     return _BOARD.read(TableSet(spark, folder))
 
 
-def start_price_watch(flights: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+def start_price_watch(
+    flights: DataFrame, folder: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep each sighting of a route and day's lowest fare together with the sighting before it.
 
     A late quote can lower a sighting or come between two, and so raise or withdraw an alert. Each
@@ -94,6 +98,7 @@ def _link_observations(tables: TableSet, batch: DataFrame) -> None:
         return
     state = F.struct("price", "previous")
     stored = _OBSERVATIONS.read_matching(tables, arrived.select(*_ROUTE_DAY))
+    stored = stored.where(in_span_of(arrived, "departure_date"))
     merged = (
         arrived.unionByName(stored.withColumn("stored", state), allowMissingColumns=True)
         .groupBy(*_OBSERVATIONS.keys)

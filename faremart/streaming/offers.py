@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from faremart.functions.times import sortable_folder_date
 from faremart.operators.skew import attach
 from faremart.plans.analytics.entities import TRIP
 from faremart.plans.warehouse import staging
 from faremart.plans.warehouse.facts import OFFER_KEY
 from faremart.schemas import ITINERARY_KEY
 from faremart.sources.table_set import TableSet
-from faremart.streaming.sink import KeyedTable, append_batch, maintain
+from faremart.streaming.sink import KeyedTable, append_batch, in_span_of, maintain
 
-_OFFERS = KeyedTable("offers", ITINERARY_KEY, surrogate_key=OFFER_KEY)
+_OFFERS = KeyedTable("offers", ITINERARY_KEY, staging.SUMMARY_AGGREGATES, OFFER_KEY)
 
 _RUN = ["search_id", "date", "time"]
 _OFFER_VALUES = ["departure_token", "price_euros", "search_timestamp"]
@@ -19,14 +20,25 @@ _ARRIVALS = "arrivals"
 _ENRICHED = "enriched_offers"
 
 
-def start_offer_load(flights: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Roll arriving legs up as the warehouse does, updating offers whose legs come late or again."""
-    return maintain(staging.itineraries(flights), folder, _OFFERS.upsert, interval)
+def start_offer_load(
+    flights: DataFrame, folder: str, interval: str | None = None
+) -> StreamingQuery:
+    """Roll arriving legs up as the warehouse does, updating offers whose legs come late or again.
+
+    There are too many offers to hold them as streaming state for ever. Each batch is summarised on
+    its own instead, and the table combines the summaries.
+    """
+
+    def update(tables: TableSet, batch: DataFrame) -> None:
+        _OFFERS.upsert(tables, staging.summarise_legs(batch))
+
+    return maintain(flights.select(*staging.SUMMARISED_COLUMNS), folder, update, interval)
 
 
 def read_offers(spark: SparkSession, folder: str) -> DataFrame:
     """The staged itineraries of all legs so far, each under a key that never changes."""
-    return _OFFERS.read(TableSet(spark, folder))
+    offers = staging.as_itineraries(_OFFERS.read(TableSet(spark, folder)), OFFER_KEY)
+    return offers.select(OFFER_KEY, *offers.columns[:-1])
 
 
 def start_offer_enrichment(
@@ -40,6 +52,7 @@ def start_offer_enrichment(
     offers = flights.where("leg_number = 0").selectExpr(*_RUN, *_OFFER_VALUES, "true AS is_offer")
     requests = search_parameters.selectExpr(*_RUN, *TRIP, "false AS is_offer")
     arrivals = offers.unionByName(requests, allowMissingColumns=True)
+    arrivals = arrivals.withColumn("run_day", sortable_folder_date("date"))
     return maintain(arrivals, folder, _add_matches, interval)
 
 
@@ -56,7 +69,8 @@ def _add_matches(tables: TableSet, batch: DataFrame) -> None:
     if earlier is None:
         additions = offers.join(requests, _RUN, "left")
     else:
-        same_runs = earlier.join(arrived.select(*_RUN).distinct(), _RUN, "left_semi")
+        same_days = earlier.where(in_span_of(arrived, "run_day"))
+        same_runs = same_days.join(arrived.select(*_RUN).distinct(), _RUN, "left_semi")
         earlier_offers, earlier_requests = _sides(same_runs)
         requests = attach(requests, earlier_requests, requests.columns, "left_anti")
         additions = offers.join(requests.union(earlier_requests), _RUN, "left").union(
@@ -69,7 +83,8 @@ def read_enriched_offers(spark: SparkSession, folder: str) -> DataFrame:
     """Each first leg once per matching request, or once unmatched while it has none."""
     tables = TableSet(spark, folder)
     enriched = tables.read(_ENRICHED)
-    answered = tables.read(_ARRIVALS).where("NOT is_offer AND search_id IS NOT NULL")
-    waiting = attach(enriched.where("NOT matched"), answered.select(*_RUN).distinct(), _RUN, "left_anti")
+    requests = tables.read(_ARRIVALS).where("NOT is_offer AND search_id IS NOT NULL")
+    answered = requests.select(*_RUN).distinct()
+    waiting = attach(enriched.where("NOT matched"), answered, _RUN, "left_anti")
     current = enriched.where("matched").unionByName(waiting)
     return current.select("search_id", *_OFFER_VALUES, "matched", *TRIP)

@@ -1,19 +1,20 @@
 """Applying each micro-batch to stored tables exactly once."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from faremart.operators.keys import fill_keys
+from faremart.operators.keys import append_numbered
 from faremart.operators.skew import attach
 from faremart.sources import files
+from faremart.sources.scratch import scratch_scope
 from faremart.sources.table_set import TableSet
 
-# After this many batches a table is rewritten as one part, which bounds the work of its readers.
-MAX_PARTS = 48
+# Every batch adds a part to a table. Merging them at this number bounds the work of its readers.
+MAX_PARTS = 24
 
 _VERSION = "_version"
 
@@ -53,7 +54,8 @@ def maintain(
     def handle(batch: DataFrame, batch_id: int) -> None:
         tables = TableSet(batch.sparkSession, folder)
         if batch_id > tables.notes.get("batch_id", -1):
-            update(tables, batch)
+            with scratch_scope(batch.sparkSession):
+                update(tables, batch)
             tables.publish(batch_id=batch_id)
         else:
             # The state of an aggregation only moves on if the batch is computed.
@@ -64,55 +66,69 @@ def maintain(
 
 def append_batch(tables: TableSet, name: str, rows: DataFrame) -> DataFrame:
     """Add a batch to a table that only grows, and return a scan of the added rows."""
-    if len(tables.parts(name)) >= MAX_PARTS:
-        tables.replace(name, tables.read(name))
+    _limit_parts(tables, name, lambda parts: parts)
     return tables.append(name, rows)
 
 
+def _limit_parts(tables: TableSet, name: str, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """When a table's parts have become too many, merge the newer half of them.
+
+    An older part joins in only once the newer ones have outgrown it, so a large table is not
+    rewritten for the sake of small batches.
+    """
+    sizes = [part.rows for part in reversed(tables.parts(name))]
+    if len(sizes) >= MAX_PARTS:
+        newest = len(sizes) // 2 + 1
+        while newest < len(sizes) and sizes[newest] <= sum(sizes[:newest]):
+            newest += 1
+        tables.rewrite(name, newest, merge)
+
+
+def in_span_of(batch: DataFrame, day: str) -> Column:
+    """A filter for the range of days in a batch, by which Parquet skips the files of other days."""
+    first, last = batch.agg(F.min(day), F.max(day)).first()
+    return F.col(day).between(first, last)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A stored table with one row per key. An upsert writes only the rows that it changes.
 
-    With a `surrogate_key`, each row also gets a unique number that it keeps for good.
+    A change replaces a value, unless `combined` names the aggregate that folds it into the earlier
+    ones. With a `surrogate_key`, each row also gets a unique number that it keeps for good.
     """
 
     name: str
     keys: tuple[str, ...]
+    combined: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
     surrogate_key: str | None = None
 
     def read(self, tables: TableSet) -> DataFrame:
         """The current row of every key."""
         versions = tables.read(self.name)
-        return versions.drop(_VERSION) if len(tables.parts(self.name)) == 1 else self._newest(versions)
+        current = versions if len(tables.parts(self.name)) == 1 else self._merge(versions)
+        return current.drop(_VERSION)
 
     def read_matching(self, tables: TableSet, wanted: DataFrame) -> DataFrame:
         """The current rows that agree with a row of `wanted`, which has some of the key columns."""
         versions = attach(tables.read(self.name), wanted.distinct(), wanted.columns, "left_semi")
-        return self._newest(versions)
+        return self._merge(versions).drop(_VERSION)
 
     def upsert(self, tables: TableSet, changes: DataFrame) -> None:
-        """Insert or replace rows; `changes` has at most one per key."""
-        version = F.lit(tables.version + 1)
-        if len(tables.parts(self.name)) >= MAX_PARTS:
-            tables.replace(self.name, self.read(tables).withColumn(_VERSION, version - 1))
-        changes = changes.withColumn(_VERSION, version)
+        """Insert or update rows; `changes` has at most one per key."""
+        _limit_parts(tables, self.name, self._merge)
+        changes = changes.withColumn(_VERSION, F.lit(tables.version + 1))
         if self.surrogate_key:
-            self._append_numbered(tables, changes, self.surrogate_key)
+            append_numbered(tables, self.name, changes, self.surrogate_key)
         else:
             tables.append(self.name, changes)
 
-    def _append_numbered(self, tables: TableSet, changes: DataFrame, key: str) -> None:
-        """Every version draws a higher number and a row's first counts, so nothing is looked up."""
-        note = f"highest_{key}"
-        highest = tables.notes.get(note, 0)
-        unnumbered = changes.select(F.lit(None).cast("bigint").alias(key), "*")
-        written = tables.append(self.name, fill_keys(unnumbered, key, F.lit(highest)))
-        tables.notes[note] = written.agg(F.max(key)).first()[0] or highest
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        # A key has at most one version per part.
-        same_key = Window.partitionBy(*self.keys)
-        resolved = {"_is_newest": F.col(_VERSION) == F.max(_VERSION).over(same_key)}
-        if self.surrogate_key:
-            resolved[self.surrogate_key] = F.min(self.surrogate_key).over(same_key)
-        return versions.withColumns(resolved).where("_is_newest").drop("_is_newest", _VERSION)
+    def _merge(self, versions: DataFrame) -> DataFrame:
+        # Every version of a row draws a higher number. Its first counts, so none is looked up.
+        aggregates = {**self.combined, self.surrogate_key: F.min}
+        values = [
+            (aggregates[name](name) if name in aggregates else F.max_by(name, _VERSION)).alias(name)
+            for name in versions.columns
+            if name not in self.keys
+        ]
+        return versions.groupBy(*self.keys).agg(*values).select(*versions.columns)

@@ -1,9 +1,10 @@
 """The jobs as a scheduler would call them. The answers are made up for the tests."""
 
 from faremart.cli import main
+from faremart.plans.warehouse.star import Star
 from faremart.sources.table_set import TableSet
 from faremart.sources.tables import read_table
-from tests.builders import answers, document, write_table
+from tests.builders import answers, document, leg, write_table, write_tables
 from tests.comparing import rows_of
 
 
@@ -13,11 +14,20 @@ def call(spark, folder, command):
 
 
 def test_answers_travel_through_all_jobs_to_the_reports(spark, tmp_path):
-    write_table(tmp_path / "fetched.parquet", "raw_answers", answers(document("a"), document("b"), "{}"))
+    fetched = answers(document("a"), document("b"), "{}")
+    write_table(tmp_path / "fetched.parquet", "raw_answers", fetched)
+    (tmp_path / "legs.sql").write_text(
+        "SELECT D.DAY_NAME, COUNT(*) AS LEGS FROM EXT_FLIGHTS JOIN FACT_ITINERARY_OFFER O"
+        " USING (SEARCH_ID) JOIN DIM_DATE D ON D.DATE_KEY = O.DEPARTURE_DATE_KEY GROUP BY 1;"
+    )
     for command in (
         "land --input @fetched.parquet --raw-zone @raw --log @log",
         "ingest --raw-zone @raw --cleansed @cleansed --checkpoint @checkpoint --max-files 1",
         "build --cleansed @cleansed --warehouse @warehouse",
+        "extend --cleansed @cleansed --warehouse @warehouse --since 2025-01-01",
+        "sql @legs.sql --cleansed @cleansed --warehouse @warehouse --output @legs",
+        "follow fare_board --data @cleansed --table @board",
+        "export fare_board --table @board --output @fares",
         "report --warehouse @warehouse --output @reports --first-day 2025-10-20 --top 1",
         "compact --cleansed @cleansed --output @compacted",
         "query stops_impact --data @compacted --output @stops",
@@ -28,6 +38,31 @@ def test_answers_travel_through_all_jobs_to_the_reports(spark, tmp_path):
     assert reports.read("route_value_ranking").count() == 2
     assert rows_of(reports.read("lowest_co2_offers"), "search_id") == [("a",)]
     assert rows_of(spark.read.parquet(str(tmp_path / "stops"))) == [(1, 2, 100.0, 300.0)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "legs"))) == [("Mon", 4)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "fares")), "lowest_price") == [(100,)]
+
+
+def test_a_build_takes_over_the_keys_of_stored_dimensions(spark, tmp_path):
+    cabins = [{"cabin_key": 41, "cabin_name": "ECONOMY"}]
+    write_tables(tmp_path / "data", flights=[leg()], stored_cabins=cabins)
+    assert call(spark, tmp_path, "build --cleansed @data --adopt @data --warehouse @star") == 0
+    offers = Star.open(spark, str(tmp_path / "star")).table("fact_itinerary_offer")
+    assert rows_of(offers, "cabin_key") == [(41,)]
+
+
+def test_only_folders_that_no_kept_version_uses_are_listed_as_superseded(spark, tmp_path, capsys):
+    tables = TableSet(spark, str(tmp_path / "set"))
+    tables.replace("constant", spark.range(1))
+    folders = []
+    for rows in range(3):
+        tables.replace("changing", spark.range(rows))
+        tables.publish()
+        folders.append(tables.parts("changing")[0].folder)
+    tables.replace("under_way", spark.range(1))
+
+    assert call(spark, tmp_path, "superseded --folder @set --keep-versions 2") == 0
+    assert capsys.readouterr().out.split() == [f"file:{tmp_path}/set/{folders[0]}"]
+    assert tables.superseded(keep_versions=4) == []
 
 
 def test_each_run_adds_its_file_to_the_same_reports(spark, tmp_path):

@@ -3,13 +3,19 @@ from decimal import Decimal
 
 import pytest
 
+from faremart.operators import keys
 from faremart.plans.quality.audits import audit_keys
 from faremart.plans.warehouse import reports, staging
-from faremart.plans.warehouse.load import WarehouseLoad, build_warehouse, refresh_warehouse
+from faremart.plans.warehouse.load import (
+    WarehouseLoad,
+    build_warehouse,
+    extend_warehouse,
+    refresh_warehouse,
+)
 from faremart.plans.warehouse.reports import ReportScope
 from faremart.plans.warehouse.resolve import resolve_offers
 from faremart.plans.warehouse.staging import Staging
-from faremart.plans.warehouse.star import CALENDARS, DIMENSIONS, FACTS, Star
+from faremart.plans.warehouse.star import CALENDARS, DIMENSIONS, FACTS, STAR_TABLES, Star
 from faremart.sources.table_set import TableSet
 from faremart.sources.tables import read_table
 from faremart.sql_text import load_sql
@@ -18,6 +24,7 @@ from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 FIRST_LEGS = [leg("s1", route="CDG-HUB"), leg("s1", number=1, route="HUB-NSI")]
 LATER_LEGS = [leg("s2", airline="New Air", arrival_airport_name="Renamed")]
+KEYED_OFFER = ("itinerary_offer_key", "search_id", "departure_token")
 
 
 @pytest.fixture(scope="module")
@@ -32,15 +39,19 @@ def zones(tmp_path):
     return first, write_tables(tmp_path / "grown", flights=FIRST_LEGS + LATER_LEGS, **others)
 
 
-def test_every_looked_up_key_points_to_exactly_one_row(messy_star):
-    for name in {*DIMENSIONS, *FACTS} - {"bridge_itinerary_layover"}:
-        stored = messy_star.table(name)
+def assert_keys_are_sound(star):
+    for name in {*STAR_TABLES} - {"bridge_itinerary_layover"}:
+        stored = star.table(name)
         assert stored.select(stored.columns[0]).dropna().distinct().count() == stored.count()
-    looked_up = audit_keys(messy_star).where("key_column NOT RLIKE '(date|time)_key'")
+    looked_up = audit_keys(star).where("key_column NOT RLIKE '(date|time)_key'")
     assert looked_up.where("orphan_keys > 0").isEmpty()
-    offers = messy_star.table("fact_itinerary_offer")
+    offers = star.table("fact_itinerary_offer")
     for name in FACTS[1:]:
-        assert messy_star.table(name).join(offers, "itinerary_offer_key", "left_anti").isEmpty()
+        assert star.table(name).join(offers, "itinerary_offer_key", "left_anti").isEmpty()
+
+
+def test_every_looked_up_key_points_to_exactly_one_row(messy_star):
+    assert_keys_are_sound(messy_star)
 
 
 def test_reports_from_the_star_equal_their_sql(messy_star, messy_dir):
@@ -57,7 +68,7 @@ def test_tables_and_staging_views_answer_plain_sql(spark, messy_star, messy_dir)
     messy_star.register_views()
     Staging.over(spark, messy_dir).register_views()
     missing = spark.sql(
-        "SELECT search_id, departure_token, stops_count FROM stg_itineraries"
+        "SELECT search_id, departure_token, stops_count FROM vw_stg_itineraries"
         " EXCEPT SELECT search_id, departure_token, stops_count FROM fact_itinerary_offer"
     )
     assert missing.isEmpty()
@@ -71,8 +82,7 @@ def test_a_stopped_refresh_shows_nothing_and_its_restart_merges_once(spark, zone
     calendar_parts = [TableSet(spark, folder).parts(name) for name in CALENDARS]
 
     stopped = WarehouseLoad(Staging.over(spark, grown), TableSet(spark, folder), RUN_TIME)
-    stopped.merge_dimensions()
-    stopped.load_facts(["fact_flight_leg"])
+    stopped.write([*DIMENSIONS, "fact_flight_leg"])
     assert_same_rows(rows_of(Star.open(spark, folder).control_totals()), totals_before)
 
     after = refresh_warehouse(spark, grown, folder, RUN_TIME)
@@ -80,11 +90,40 @@ def test_a_stopped_refresh_shows_nothing_and_its_restart_merges_once(spark, zone
     airports = rows_of(after.table("dim_airport"), "airport_id", "end_ts")
     assert_same_rows(airports, [("CDG", None), ("NSI", RUN_TIME)])
     assert set(rows_of(before.table("dim_airline"))) < set(rows_of(after.table("dim_airline")))
+    offers_before, offers_after = (rows_of(star.offers(), *KEYED_OFFER) for star in (before, after))
+    assert set(offers_before) < set(offers_after)
     assert [after.table(name).count() for name in FACTS] == [2, 3, 1, 2]
     assert [TableSet(spark, folder).parts(name) for name in CALENDARS] == calendar_parts
     assert_same_rows(rows_of(before.control_totals()), totals_before)
 
 
+def test_extending_adds_each_new_search_once_and_rewrites_no_fact(spark, zones, tmp_path):
+    first, grown = zones
+    folder = str(tmp_path / "warehouse")
+    build_warehouse(spark, first, folder, at("2025-08-01"))
+    first_parts = [TableSet(spark, folder).parts(name) for name in FACTS]
+
+    after_all_runs = extend_warehouse(spark, grown, folder, RUN_TIME, since=date(2025, 7, 2))
+    assert [after_all_runs.table(name).count() for name in FACTS] == [1, 2, 1, 1]
+    for _ in range(2):
+        star = extend_warehouse(spark, grown, folder, RUN_TIME, since=date(2025, 6, 30))
+        assert [star.table(name).count() for name in FACTS] == [2, 3, 1, 2]
+    assert [TableSet(spark, folder).parts(name)[:1] for name in FACTS] == first_parts
+    airlines = rows_of(star.offers(), "search_id", "airline_name")
+    assert_same_rows(airlines, [("s1", "Air Abc"), ("s2", "New Air")])
+
+
+def test_added_offers_never_take_the_keys_of_stored_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keys, "HASH_BITS", 3)
+    flights = [leg(f"s{n}", flight_number=f"s{n}") for n in range(12)]
+    for count in (6, 12):
+        zone = write_tables(tmp_path / f"zone-{count}", flights=flights[:count])
+        star = extend_warehouse(spark, zone, str(tmp_path / "warehouse"), RUN_TIME)
+    assert_keys_are_sound(star)
+    legs = rows_of(star.legs(), "search_id", "flight_number")
+    assert_same_rows(legs, [(f"s{n}", f"s{n}") for n in range(12)])
+
+
 def test_a_rebuild_forgets_what_the_warehouse_held(spark, zones, tmp_path):
     first, grown = zones
     build_warehouse(spark, grown, str(tmp_path / "warehouse"), RUN_TIME)
@@ -102,6 +141,25 @@ def test_ambiguous_adopted_dimensions_multiply_no_fact_rows(spark, zones, tmp_pa
     assert rows_of(load.run().table("fact_flight_leg"), "cabin_key") == [(8,), (8,)]
 
 
+def test_offers_whose_hashes_collide_keep_their_own_rows(spark, messy_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(keys, "HASH_BITS", 10)
+    star = build_warehouse(spark, messy_dir, str(tmp_path), RUN_TIME)
+    offers = assert_matches_sql(star.offers_with_searches(), messy_dir, load_sql(FACTS[0]))
+    assert {key < 0 for key, *_ in offers} == {True, False}
+    assert_matches_sql(star.legs(), messy_dir, load_sql("fact_flight_leg"))
+    assert_matches_sql(star.layovers(), messy_dir, load_sql("bridge_itinerary_layover"))
+    assert_matches_sql(star.snapshots(), messy_dir, load_sql("fact_price_snapshot"))
+
+
+def test_a_data_mart_gets_its_fact_and_the_dimensions_behind_it(spark, zones, tmp_path):
+    views, tables = Staging.over(spark, zones[0]), TableSet(spark, str(tmp_path))
+    WarehouseLoad(views, tables, RUN_TIME, only=["bridge_itinerary_layover"]).run()
+    written = {name: tables.row_count(name) for name in STAR_TABLES if name in tables}
+    assert written == {"dim_airport": 2, "bridge_itinerary_layover": 1}
+    with pytest.raises(ValueError, match="dim_weather"):
+        WarehouseLoad(views, tables, RUN_TIME, only=["dim_weather"])
+
+
 def test_a_second_writer_cannot_publish_the_same_version(spark, tmp_path):
     winner, loser = TableSet(spark, str(tmp_path)), TableSet(spark, str(tmp_path))
     winner.replace("numbers", spark.range(1))
