@@ -88,6 +88,12 @@ def to_epoch(timestamp: Column | str) -> Column:
     return days * SECONDS_PER_DAY + minute_of_day(timestamp) * 60 + F.second(timestamp)
 
 
+def to_micros(name: str) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 on the timestamp's own clock."""
+    seconds = (F.col(name) - moment(datetime(1970, 1, 1))).cast("decimal(19,6)")
+    return (seconds * 1_000_000).cast("bigint")
+
+
 def minute_of_day(timestamp: Column | str) -> Column:
     """Whole minutes since midnight."""
     return F.hour(timestamp) * 60 + F.minute(timestamp)

@@ -16,7 +16,8 @@ MIN_CROWD_ROWS = 20_000
 ROW_ID = "_row_id"
 
 
-def _crowd_rows(spark: SparkSession, even_share: int = 0) -> int:
+def crowd_rows(spark: SparkSession, even_share: int = 0) -> int:
+    """The most rows of one group that a task should get."""
     return int(spark.conf.get(CROWD_SETTING, None) or max(MIN_CROWD_ROWS, even_share))
 
 
@@ -33,11 +34,11 @@ def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
         rows.groupBy(group)
         .count()
         .observe(everything, F.sum("count").alias("rows"))
-        .where(F.col("count") > _crowd_rows(spark))
+        .where(F.col("count") > crowd_rows(spark))
         .orderBy(F.desc("count"))
         .take(tasks)
     )
-    limit = _crowd_rows(spark, everything.get["rows"] // tasks if largest else 0)
+    limit = crowd_rows(spark, everything.get["rows"] // tasks if largest else 0)
     crowds = [group_hash for group_hash, size in largest if size > limit]
     if not crowds:
         return rows, None
@@ -68,7 +69,7 @@ def join_many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     Such a key is cut into a grid of tiles here, and every pair of rows meets in exactly one tile.
     Both sides are read more than once and should be scans.
     """
-    tile_side = max(_crowd_rows(left.sparkSession) // 10, 1)
+    tile_side = max(crowd_rows(left.sparkSession) // 10, 1)
     sides = left.select(key, F.lit(True).alias("_is_left")).union(right.select(key, F.lit(False)))
     grids = (
         sides.dropna(subset=key)
@@ -80,10 +81,10 @@ def join_many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
         .where("_height > 1 OR _width > 1")
     )
     if grids.isEmpty():
-        return join_in_all_tasks(left, right, [key])
+        return _join_in_all_tasks(left, right, [key])
 
     grids = materialize(grids)
-    ordinary = join_in_all_tasks(left.join(grids, key, "anti"), right.join(grids, key, "anti"), [key])
+    ordinary = _join_in_all_tasks(*[side.join(grids, key, "anti") for side in (left, right)], [key])
     grids = grids.where("_height > 0 AND _width > 0")
     left_tiles = with_row_ids(left.join(grids, key)).select(
         *left.columns, _one_of("_height").alias("_row"), _each_of("_width").alias("_column")
@@ -91,11 +92,11 @@ def join_many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     right_tiles = with_row_ids(right.join(grids, key)).select(
         *right.columns, _each_of("_height").alias("_row"), _one_of("_width").alias("_column")
     )
-    tiled = join_in_all_tasks(left_tiles, right_tiles, [key, "_row", "_column"])
+    tiled = _join_in_all_tasks(left_tiles, right_tiles, [key, "_row", "_column"])
     return ordinary.unionByName(tiled.drop("_row", "_column"))
 
 
-def join_in_all_tasks(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _join_in_all_tasks(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join that yields far more than it reads, and so must not be sized by its input."""
     tasks = task_count(left.sparkSession)
     left, right = (side.repartition(tasks, *keys) for side in (left, right))

@@ -1,4 +1,4 @@
-"""The network behind the offers: connections, important airports, ticket chains and alliances."""
+"""The network behind the offers: important airports, ticket chains, journeys and alliances."""
 
 from datetime import datetime
 
@@ -8,68 +8,17 @@ from pyspark.sql import functions as F
 from faremart.functions import times
 from faremart.operators import graph
 from faremart.operators.ordered import MEDIAN, exact_quantiles
-from faremart.operators.skew import attach, join_in_all_tasks
+from faremart.operators.skew import attach
+from faremart.plans.analytics.connections import MIN_TRANSFER_MINUTES
 from faremart.plans.analytics.entities import ROUTE, dated_flights, distinct_legs, offers, priced
 from faremart.schemas import AMOUNT, ITINERARY_KEY, UNKNOWN_CITY
 from faremart.sources.scratch import materialize
 
-MIN_TRANSFER_MINUTES = 60
-MAX_TRANSFER_MINUTES = 360
-
 
 def _minutes_after(timestamp: str, minutes: int) -> Column:
     return F.timestamp_add("MINUTE", F.lit(minutes), timestamp)
 
 
-def self_transfer_connections(
-    flights: DataFrame, min_wait: int = MIN_TRANSFER_MINUTES, max_wait: int = MAX_TRANSFER_MINUTES
-) -> DataFrame:
-    """Per origin, hub and destination, the one-stop connections that the dated flights allow.
-
-    Connections are counted, not listed. A hub's departures are put on one board per destination
-    and period, a period being as long as the transfer window. Each landing then reads just two
-    periods, and a busy hub is spread over as many tasks as it has periods.
-    """
-    dated = materialize(dated_flights(flights).drop("flight_number"))
-
-    def period(timestamp: str) -> Column:
-        return F.floor(times.to_epoch(timestamp) / (60 * max(max_wait - min_wait, 1)))
-
-    boards = (
-        dated.groupBy(F.col("origin").alias("hub"), "destination", "departure")
-        .count()
-        .groupBy("hub", "destination", period("departure").alias("period"))
-        .agg(F.collect_list(F.struct("departure", "count")).alias("board"))
-    )
-    landings = (
-        dated.selectExpr("origin", "destination AS hub", "to_date(departure) AS day", "arrival")
-        .groupBy("origin", "hub", "day", "arrival")
-        .agg(F.count("*").alias("landings"))
-        .withColumn("opens", _minutes_after("arrival", min_wait))
-        .withColumn("closes", _minutes_after("arrival", max_wait))
-        .withColumn("period", F.explode(F.sequence(period("opens"), period("closes"))))
-    )
-
-    in_window = F.filter("board", lambda f: f["departure"].between(F.col("opens"), F.col("closes")))
-    onward_flights = F.aggregate("onward.count", F.lit(0).cast("bigint"), lambda a, b: a + b)
-    per_day = (
-        join_in_all_tasks(landings, boards, ["hub", "period"])
-        .where("origin != destination")
-        .withColumn("onward", in_window)
-        .groupBy("origin", "hub", "destination", "day")
-        .agg(
-            F.sum(F.col("landings") * onward_flights).alias("connections"),
-            F.min(F.array_min("onward.departure") - F.col("arrival")).alias("wait"),
-        )
-        .where("connections > 0")
-    )
-    return per_day.groupBy("origin", "hub", "destination").agg(
-        F.sum("connections").alias("connections"),
-        F.count("*").alias("travel_days"),
-        F.floor(F.min("wait").cast("bigint") / 60).alias("shortest_wait_minutes"),
-    )
-
-
 def airport_pagerank(flights: DataFrame) -> DataFrame:
     """Every airport's PageRank, a route weighing as much as it has dated flights."""
     routes = (

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from faremart.plans.analytics import (
+    connections,
     dashboards,
     history,
     markets,
@@ -152,7 +153,7 @@ def flight_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def self_transfer_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-stop connections that the observed flights allow, offered or not."""
-    return network.self_transfer_connections(read_table(spark, data_dir, "flights"))
+    return connections.self_transfer_connections(read_table(spark, data_dir, "flights"))
 
 
 def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
