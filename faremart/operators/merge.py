@@ -1,4 +1,4 @@
-"""Three kinds of MERGE as joins. Each returns the whole new table; inserted rows have no key yet."""
+"""Three kinds of MERGE as joins. Each returns the whole table; inserted rows have no key yet."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faremart.operators.skew import ROW_ID, attach, split_crowded, task_count, with_row_ids
+from faremart.operators.skew import ROW_ID, attach, split_crowded, task_count
 from faremart.sources.scratch import materialize
 
 MEDIAN = Fraction(1, 2)
@@ -62,7 +62,7 @@ def fold_in_order(
 ) -> DataFrame:
     """Add one column per fold, over each group in ascending `order`; ties come in any order.
 
-    Null keys form a group. `rows` is read more than once and should be a scan.
+    Null keys form a group. `rows` is read more than once, and must be a scan without a shuffle.
     """
     ordinary, crowded = split_crowded(rows, keys)
     folded = _fold_by_window(ordinary, keys, order, folds)
@@ -88,9 +88,11 @@ def _fold_by_window(
 def _fold_by_ranges(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], folds: Mapping[str, Fold]
 ) -> DataFrame:
-    # Several ranges per task, so that hashing them to tasks comes out even.
-    range_count = 4 * task_count(rows.sparkSession)
-    ranged = with_row_ids(rows).repartitionByRange(range_count, *keys, *order, ROW_ID)
+    # Row ids let even wholly equal rows part; a retried scan gives each row the same id again.
+    # There are several ranges per task, so that hashing them to tasks comes out even.
+    tasks = task_count(rows.sparkSession)
+    numbered = rows.withColumn(ROW_ID, F.monotonically_increasing_id())
+    ranged = numbered.repartitionByRange(4 * tasks, *keys, *order, ROW_ID)
     ranged = materialize(ranged.withColumn(_RANGE, F.spark_partition_id()).drop(ROW_ID))
     range_key = [*keys, _RANGE]
 
@@ -102,7 +104,8 @@ def _fold_by_ranges(
     }
     carried = _fold_by_window(summaries, keys, [_RANGE], carries)
     running = {name: fold for name, fold in folds.items() if not fold.whole_group}
-    joined = attach(_fold_by_window(ranged, range_key, order, running), carried, range_key)
+    within_ranges = _fold_by_window(ranged.repartition(tasks, _RANGE), range_key, order, running)
+    joined = attach(within_ranges, carried, range_key)
 
     results = {name: F.col(f"_carried_{name}") for name in folds}
     results |= {name: fold.combine(results[name], F.col(name)) for name, fold in running.items()}

@@ -37,7 +37,9 @@ def least_squares(
     variances = reduce(mul, [matrix[i][i] for i in range(size)])
     unique = F.col("_all_vary") & (determinant > _DEPENDENCE_LIMIT * variances)
     slopes = {
-        name: F.when(unique, _determinant([*matrix[:i], with_target, *matrix[i + 1 :]]) / determinant)
+        name: F.when(
+            unique, _determinant([*matrix[:i], with_target, *matrix[i + 1 :]]) / determinant
+        )
         for i, name in enumerate(features)
     }
     explained = reduce(add, [F.col(name) * F.col(f"_mean_{i}") for i, name in enumerate(features)])
@@ -49,5 +51,6 @@ def _determinant(matrix: list[list[Column]]) -> Column:
     top, *rest = matrix
     if not rest:
         return top[0]
-    terms = [cell * _determinant([row[:j] + row[j + 1 :] for row in rest]) for j, cell in enumerate(top)]
+    minors = [[row[:j] + row[j + 1 :] for row in rest] for j in range(len(top))]
+    terms = [cell * _determinant(minor) for cell, minor in zip(top, minors, strict=True)]
     return reduce(add, [-term if j % 2 else term for j, term in enumerate(terms)])

@@ -45,7 +45,7 @@ def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
     return rows.where(~group.isin(crowds)), rows.where(group.isin(crowds))
 
 
-def with_row_ids(rows: DataFrame) -> DataFrame:
+def _with_row_ids(rows: DataFrame) -> DataFrame:
     """Tell even wholly equal rows apart. The ids are stored, so retried tasks see the same ones."""
     return materialize(rows.withColumn(ROW_ID, F.monotonically_increasing_id()))
 
@@ -86,10 +86,10 @@ def join_many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     grids = materialize(grids)
     ordinary = _join_in_all_tasks(*[side.join(grids, key, "anti") for side in (left, right)], [key])
     grids = grids.where("_height > 0 AND _width > 0")
-    left_tiles = with_row_ids(left.join(grids, key)).select(
+    left_tiles = _with_row_ids(left.join(grids, key)).select(
         *left.columns, _one_of("_height").alias("_row"), _each_of("_width").alias("_column")
     )
-    right_tiles = with_row_ids(right.join(grids, key)).select(
+    right_tiles = _with_row_ids(right.join(grids, key)).select(
         *right.columns, _each_of("_height").alias("_row"), _one_of("_width").alias("_column")
     )
     tiled = _join_in_all_tasks(left_tiles, right_tiles, [key, "_row", "_column"])

@@ -1,4 +1,4 @@
-"""Fare histories: merging the overlapping ones, following their trend, and rating offers by them."""
+"""Fare histories: merging overlapping ones, following their trend, and rating offers by them."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,15 +26,20 @@ def consolidate_histories(price_history: DataFrame, search_parameters: DataFrame
     """
     points = dated_points(price_history).where("search_id IS NOT NULL")
     reach = points.groupBy("search_id").agg(F.max("timestamp").alias("reach"))
-    preference = F.struct(-F.col("timestamp"), -F.col("reach"), "price")
+    search_days = points.groupBy("search_id", "price_date").agg(
+        F.min(F.struct((-F.col("timestamp")).alias("age"), "price")).alias("latest"),
+        F.min("price").alias("low_price"),
+        F.max("price").alias("high_price"),
+    )
+    preference = F.struct("latest.age", -F.col("reach"), "latest.price")
     return (
-        attach(points, with_trips(reach, search_parameters), ["search_id"])
+        attach(search_days, with_trips(reach, search_parameters), ["search_id"])
         .groupBy(*TRIP, "price_date")
         .agg(
             F.min(preference)["price"].alias("price"),
-            F.min("price").alias("low_price"),
-            F.max("price").alias("high_price"),
-            F.count_distinct("search_id").alias("searches"),
+            F.min("low_price").alias("low_price"),
+            F.max("high_price").alias("high_price"),
+            F.count("*").alias("searches"),
         )
     )
 

@@ -1,4 +1,4 @@
-"""Compact summaries of the whole market: price bands, distinct flights and the most seen flights."""
+"""Compact summaries of the market: price bands, distinct flights and the most seen flights."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +40,7 @@ def flight_sketches(flights: DataFrame) -> DataFrame:
 
 
 def distinct_flights(sketches: DataFrame) -> DataFrame:
-    """Estimates per destination and month, per destination, and overall, from the sketches alone."""
+    """Estimates per destination and month, per destination and overall, from sketches alone."""
     totals = sketches.rollup("arrival_city", "search_month").agg(
         F.sum("leg_rows").alias("leg_rows"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_flights"),

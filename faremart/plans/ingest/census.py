@@ -1,4 +1,4 @@
-"""A census of the paths and types in the documents, which shows when the service's format drifts."""
+"""A census of the paths and types in the documents, which shows when their format drifts."""
 
 import json
 from collections import defaultdict

@@ -118,11 +118,12 @@ def level_shifts(
     """
     fares = materialize(fares)
     rise = UsualRise.learn(fares)
-    sides = {"before": _by_day().rangeBetween(-days, -1), "after": _by_day().rangeBetween(0, days - 1)}
+    before, after = _by_day().rangeBetween(-days, -1), _by_day().rangeBetween(0, days - 1)
+    sides = {"before": before, "after": after}
     compared = rise.with_level(fares).withColumns(
         {
             **{name: F.sort_array(F.collect_list("level").over(w)) for name, w in sides.items()},
-            "break": F.abs(F.avg("level").over(sides["after"]) - F.avg("level").over(sides["before"])),
+            "break": F.abs(F.avg("level").over(after) - F.avg("level").over(before)),
         }
     )
 
@@ -133,7 +134,9 @@ def level_shifts(
     noise = sum(quartile(side, 3) - quartile(side, 1) for side in sides) / 2
     well_observed = F.least(F.size("before"), F.size("after")) * 3 >= days * 2
     candidates = compared.where(
-        well_observed & (F.abs(step) >= math.log1p(min_change)) & (F.abs(step) >= min_contrast * noise)
+        well_observed
+        & (F.abs(step) >= math.log1p(min_change))
+        & (F.abs(step) >= min_contrast * noise)
     )
 
     sharpness = F.struct("break", "price_date")

@@ -14,7 +14,7 @@ _CLUSTERING = {"seed": 1, "maxIter": 200, "tol": 0.0}
 
 
 def fare_coefficients(flights: DataFrame, min_offers: int = 50) -> DataFrame:
-    """Per destination, how a stop, an hour of travel and a day of lead move the fare's logarithm."""
+    """Per destination, how a stop, an hour of travel and a day of lead move the log fare."""
     features = {
         "per_stop": F.col("stops"),
         "per_hour": F.col("duration_min") / 60,
@@ -30,7 +30,7 @@ def fare_coefficients(flights: DataFrame, min_offers: int = 50) -> DataFrame:
 
 
 def route_segments(flights: DataFrame, segments: int = 5) -> DataFrame:
-    """Every route with its mean fare, mean travel time, share of non-stop offers and k-means segment."""
+    """Every route with its mean fare and travel time, its non-stop share and k-means segment."""
     routes = materialize(
         priced(offers_with_stops(flights))
         .where("duration_min > 0")

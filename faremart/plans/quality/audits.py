@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from faremart.plans.warehouse.star import DIMENSIONS, Star
 from faremart.schemas import ITINERARY_KEY
 
+_SEARCH_RUN = ("search_id", "date", "time")
 # Each cleansed table and the column that counts its rows.
 _ROW_COUNTS = {
     "search_metadata": "metadata_rows",
@@ -46,7 +47,7 @@ def reconcile_searches(tables: Mapping[str, DataFrame]) -> DataFrame:
     def tagged(name: str) -> DataFrame:
         follows_layover = F.col("leg_number") > 0 if name == "flights" else F.lit(False)
         return tables[name].select(
-            "search_id", "date", "time", F.lit(name).alias("table"), follows_layover.alias("follows")
+            *_SEARCH_RUN, F.lit(name).alias("table"), follows_layover.alias("follows")
         )
 
     counts = {column: F.count_if(F.col("table") == name) for name, column in _ROW_COUNTS.items()}
@@ -54,7 +55,7 @@ def reconcile_searches(tables: Mapping[str, DataFrame]) -> DataFrame:
     searches = (
         reduce(DataFrame.union, map(tagged, _ROW_COUNTS))
         .dropna(subset="search_id")
-        .groupBy("search_id", "date", "time")
+        .groupBy(*_SEARCH_RUN)
         .agg(*[count.alias(name) for name, count in counts.items()])
         .groupBy("search_id")
         .agg(*[F.sum(name).alias(name) for name in counts], F.count("*").alias("runs"))

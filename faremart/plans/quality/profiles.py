@@ -1,4 +1,4 @@
-"""Profiles for whoever looks after the data: how full its columns are, and how names are spelled."""
+"""Profiles of the cleansed data: how full its columns are, and how its names are spelled."""
 
 from collections.abc import Mapping
 from functools import reduce

@@ -29,7 +29,8 @@ def latest_runs(flights: DataFrame) -> DataFrame:
 
 def compact_flights(spark: SparkSession, cleansed: str, target: str) -> DataFrame:
     """Write the `latest_runs` of a zone as the flights table of a new one, and return it."""
-    write_by_city(latest_runs(read_table(spark, cleansed, "flights")), files.join(target, "flights"))
+    flights = read_table(spark, cleansed, "flights")
+    write_by_city(latest_runs(flights), files.join(target, "flights"))
     # Spark reads an empty folder value as null.
     return read_table(spark, target, "flights").fillna("", ["arrival_city"])
 

@@ -44,7 +44,7 @@ def read_offers(spark: SparkSession, folder: str) -> DataFrame:
 def start_offer_enrichment(
     flights: DataFrame, search_parameters: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Give each first leg the trip that its search asked for in the same run, whichever comes first.
+    """Give each first leg the trip that its search asked for in that run, whichever comes first.
 
     Spark's own outer join of streams needs a watermark, which would drop late rows. So both sides
     are stored, and each batch adds only the matches in which one of its rows takes part.

@@ -21,7 +21,11 @@ EXTREMES = {
     "price": [0, -5, 10**17],
     "price_euros": [Decimal("0.00"), Decimal("-1.50"), Decimal("99999999.99"), Decimal("12.35")],
     "total_itinerary_duration": [0, -10, 10**9],
-    "departure_datetime": [at("2026-03-08 02:30"), at("2031-01-01 00:00:30"), at("1969-12-31 23:59")],
+    "departure_datetime": [
+        at("2026-03-08 02:30"),
+        at("2031-01-01 00:00:30"),
+        at("1969-12-31 23:59"),
+    ],
     "search_timestamp": [at("2025-03-09 02:30"), at("2025-07-01 08:00:00.5")],
     "created_at": ["2025-03-09 02:30:00 UTC", "2025-02-30 10:00:00 UTC", ""],
     "date_time": ["2025-03-09 02:30:00", "soon"],
@@ -47,7 +51,9 @@ ODD_BODIES = [
     document(search=None, city=""),
     document(city="a/b=c%"),
     document(city="007", best_flights=None, other_flights=[itinerary(price="250"), None, 5]),
-    document(price_insights={"price_history": [[1], [], None, [2**62, 5, 6], [1_741_487_400, "x"]]}),
+    document(
+        price_insights={"price_history": [[1], [], None, [2**62, 5, 6], [1_741_487_400, "x"]]}
+    ),
     document(),
     document(),
 ]

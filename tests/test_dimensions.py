@@ -76,7 +76,8 @@ def test_airlines_match_current_rows_only_and_ignore_only_case(spark):
     ]
     names = ["AIR ABC", "Air Abc ", "gone", "été", "Été", "Ete", None]
     source = (frame(spark, "airline_name string", [(name,) for name in names]), RUN_TIME)
-    merged = merged_in_turn(table(spark, "stored_airlines", stored), dimensions.merge_airlines, source, source)
+    airlines = table(spark, "stored_airlines", stored)
+    merged = merged_in_turn(airlines, dimensions.merge_airlines, source, source)
     inserted = [name for name, since, *_ in merged if since == RUN_TIME]
     assert sorted(inserted) == ["Air Abc ", "Ete", "gone", "Été"]
 
@@ -87,6 +88,8 @@ def test_searches_take_the_new_time_even_if_it_is_null_or_later(spark):
         [("a", early), ("b", late), ("b", early), ("c", early), (None, early)],
         [("b", None), ("c", late), ("d", late)],
     ]
-    sources = [(frame(spark, "search_id string, snapshot_ts timestamp_ntz", rows),) for rows in loads]
-    merged = merged_in_turn(table(spark, "stored_searches", []), dimensions.merge_searches, *sources, sources[-1])
+    observation = "search_id string, snapshot_ts timestamp_ntz"
+    sources = [(frame(spark, observation, rows),) for rows in loads]
+    searches = table(spark, "stored_searches", [])
+    merged = merged_in_turn(searches, dimensions.merge_searches, *sources, sources[-1])
     assert_same_rows(merged, [("a", early), ("b", None), ("c", late), ("d", late)])

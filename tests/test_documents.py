@@ -100,7 +100,8 @@ def test_an_absent_listing_does_not_hide_the_other(spark):
 
 def test_short_and_odd_history_points_keep_their_row(spark):
     points = [[0, 5, 9], [60], [], None, [10**15, "dear"]]
-    history = flatten.price_history(documents(spark, document(price_insights={"price_history": points})))
+    body = document(price_insights={"price_history": points})
+    history = flatten.price_history(documents(spark, body))
     assert rows_of(history, "timestamp", "price", "date_time") == [
         (0, 5, "1970-01-01 00:00:00"),
         (60, None, "1970-01-01 00:01:00"),
@@ -114,7 +115,9 @@ def test_overnight_defaults_to_false_per_document_and_listing(spark):
     plain = itinerary(layovers=[{"id": "PLAIN"}])
     flagged = itinerary(layovers=[{"id": "NIGHT", "overnight": True}], flights=[])
     bodies = [
-        document("mixed", best_flights=[plain, flagged], other_flights=[plain, itinerary(layovers=None)]),
+        document(
+            "mixed", best_flights=[plain, flagged], other_flights=[plain, itinerary(layovers=None)]
+        ),
         document("none", best_flights=[plain]),
     ]
     waits = flatten.layovers(documents(spark, *bodies))

@@ -36,7 +36,8 @@ def area_under_curve(rows):
 def test_fare_model_beats_the_median_by_far(spark, small_dir):
     rows = rows_of(queries.fare_model(spark, small_dir))
     priced = f"FROM {OFFERS} WHERE price > 0 AND seen_ts"
-    later = sql_rows(small_dir, f"SELECT search_id, departure_token, price {priced} >= '2025-09-01'")
+    scored = f"SELECT search_id, departure_token, price {priced} >= '2025-09-01'"
+    later = sql_rows(small_dir, scored)
     [(median,)] = sql_rows(small_dir, f"SELECT median(price) {priced} < '2025-09-01'")
     assert_same_rows([row[:3] for row in rows], later)
     _, _, prices, predicted = zip(*rows, strict=True)
@@ -45,7 +46,8 @@ def test_fare_model_beats_the_median_by_far(spark, small_dir):
 
 def test_best_offers_score_higher(spark, small_dir):
     rows = rows_of(queries.best_offer_classifier(spark, small_dir))
-    later = f"SELECT search_id, departure_token, is_best FROM {OFFERS} WHERE seen_ts >= '2025-09-01'"
+    columns = "search_id, departure_token, is_best"
+    later = f"SELECT {columns} FROM {OFFERS} WHERE seen_ts >= '2025-09-01'"
     assert_same_rows([row[:3] for row in rows], sql_rows(small_dir, later))
     assert area_under_curve(rows) >= 0.85
 
@@ -71,7 +73,9 @@ def test_flagged_flights_score_higher(spark, large_dir):
         (predictions.score_delay_warnings, "often_delayed", "true"),
     ],
 )
-def test_later_outcomes_and_repeated_rows_bear_on_no_prediction(spark, messy_dir, model, outcome, forged):
+def test_later_outcomes_and_repeated_rows_bear_on_no_prediction(
+    spark, messy_dir, model, outcome, forged
+):
     flights = read_table(spark, messy_dir, "flights")
     # An offer or a flight with rows on both sides of the cutoff would have its training changed.
     early = flights.where("search_timestamp < '2025-08-01'")
@@ -136,7 +140,8 @@ def test_level_shifts_are_told_from_noise_sales_and_the_usual_rise(spark):
     }
 
     def fare(event, day):
-        return 300 * event(day) * math.exp(0.6 * math.exp((day - 120) / 25) + chance.gauss(0, 0.015))
+        usual_rise = 0.6 * math.exp((day - 120) / 25)
+        return 300 * event(day) * math.exp(usual_rise + chance.gauss(0, 0.015))
 
     outbound = str(first + timedelta(120))
     fares = [
@@ -186,8 +191,10 @@ def test_fare_coefficients_are_null_unless_unique(spark, lead_per_offer):
 
 @pytest.mark.parametrize("folder", ["small_dir", "large_dir"])
 def test_route_segments_are_a_tight_fixed_point_of_k_means(spark, request, folder):
-    routes = np.array([row[2:] for row in rows_of(queries.route_segments(spark, request.getfixturevalue(folder)))])
-    points, segments = np.column_stack([np.log(routes[:, :2]), routes[:, 2]]), routes[:, 3].astype(int)
+    segmented = queries.route_segments(spark, request.getfixturevalue(folder))
+    routes = np.array([row[2:] for row in rows_of(segmented)])
+    points = np.column_stack([np.log(routes[:, :2]), routes[:, 2]])
+    segments = routes[:, 3].astype(int)
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     assert set(segments) == set(range(5))
     centres = np.array([points[segments == segment].mean(axis=0) for segment in range(5)])

@@ -43,7 +43,8 @@ def test_airport_scores_solve_the_pagerank_equations(spark, data_dir):
     ids=["mostly dead ends", "swinging cycle"],
 )
 def test_pagerank_converges_on_awkward_graphs(spark, weights):
-    edges = frame(spark, "source int, target int, weight bigint", [(*e, w) for e, w in weights.items()])
+    rows = [(*edge, weight) for edge, weight in weights.items()]
+    edges = frame(spark, "source int, target int, weight bigint", rows)
     assert_same_rows(rows_of(graph.pagerank(edges)), solved_pagerank(weights), tolerance=1e-7)
 
 
@@ -71,7 +72,8 @@ def test_ticket_chains_equal_dijkstra(spark, data_dir):
 
 def test_cheapest_paths_prefer_fewer_hops_only_at_equal_cost(spark):
     chain = [(node, node + 1, 1) for node in range(6)]
-    edges = frame(spark, "source int, target int, cost bigint", [*chain, (0, 2, 2), (0, 6, 7), (3, 3, 1)])
+    shortcuts = [(0, 2, 2), (0, 6, 7), (3, 3, 1)]
+    edges = frame(spark, "source int, target int, cost bigint", [*chain, *shortcuts])
     paths = graph.cheapest_paths(edges).where("source = 0 AND target IN (2, 6)")
     assert_same_rows(rows_of(paths), [(0, 2, 2, 1), (0, 6, 6, 5)])
 
@@ -86,7 +88,8 @@ def test_earliest_arrivals_equal_a_search_over_all_journeys(spark, data_dir):
             landings[airport].append((arrival, flown))
         hour = timedelta(hours=1)
         boarded = {f for f in waiting if any(f[2] >= t + hour for t, _ in landings.get(f[0], []))}
-    expected = [(a, *map(min, zip(*seen, strict=True))) for a, seen in landings.items() if a != "CDG"]
+    landings.pop("CDG", None)
+    expected = [(code, *map(min, zip(*seen, strict=True))) for code, seen in landings.items()]
     assert_same_rows(rows_of(queries.earliest_arrival(spark, data_dir)), expected)
 
 
@@ -116,7 +119,9 @@ def test_partner_groups_equal_merging_sets(spark, data_dir):
             partners[following].add(airline)
             merged = groups[airline] | groups[following]
             groups |= dict.fromkeys(merged, merged)
-    expected = [(name, min(group), len(group), len(partners[name])) for name, group in groups.items()]
+    expected = [
+        (name, min(group), len(group), len(partners[name])) for name, group in groups.items()
+    ]
     assert_same_rows(rows_of(queries.airline_partner_groups(spark, data_dir)), expected)
 
 

@@ -95,7 +95,11 @@ def test_quantiles_are_the_values_at_their_ranks(spark):
     found = ordered.exact_quantiles(frame(spark, "key string, v int", rows), ["key"], "v", **levels)
     groups = by_key(row for row in rows if row[1] is not None)
     expected = [
-        (key, len(group), *[sorted(group)[math.ceil(q * len(group)) - 1][0] for q in levels.values()])
+        (
+            key,
+            len(group),
+            *[sorted(group)[math.ceil(q * len(group)) - 1][0] for q in levels.values()],
+        )
         for key, group in groups.items()
     ]
     assert_same_rows(rows_of(found), expected)
@@ -115,7 +119,8 @@ def test_many_to_many_join_forms_every_pair_once(spark):
 def test_attach_matches_null_keys(spark):
     rows = frame(spark, "key string", [("a",), (None,), ("",)])
     labels = frame(spark, "key string, label int", [("a", 1), (None, 2)])
-    assert_same_rows(rows_of(attach(rows, labels, ["key"], "left")), [("a", 1), (None, 2), ("", None)])
+    labelled = attach(rows, labels, ["key"], "left")
+    assert_same_rows(rows_of(labelled), [("a", 1), (None, 2), ("", None)])
 
 
 @pytest.mark.usefixtures("any_group_size")
@@ -124,7 +129,8 @@ def test_pareto_front_equals_comparing_all_pairs(spark, trade_off):
     rows = random_rows(600, range(12), range(17), range(3))
     if trade_off:
         rows = [(key, a, b, 40 - a - b + c) for key, a, b, c in rows]
-    front = pareto_front(frame(spark, "key string, a int, b bigint, c int", rows), ["key"], ("a", "b", "c"))
+    points = frame(spark, "key string, a int, b bigint, c int", rows)
+    front = pareto_front(points, ["key"], ("a", "b", "c"))
 
     def beats(rival, point):
         return rival != point and all(r <= p for r, p in zip(rival, point, strict=True))

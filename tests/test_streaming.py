@@ -84,7 +84,9 @@ def test_a_batch_that_crashed_counts_once(job, monkeypatch, published):
     assert load.rows(offers.read_offers, "stops_count") == [(2,)]
 
 
-def test_cleansing_finishes_a_half_written_batch_and_idles_without_input(spark, job, tmp_path, monkeypatch):
+def test_cleansing_finishes_a_half_written_batch_and_idles_without_input(
+    spark, job, tmp_path, monkeypatch
+):
     start = partial(answer_jobs.start_cleansing, checkpoint=str(tmp_path / "checkpoint"))
     ingest, append = job(start, "raw_answers"), CleansingRun.append
 
@@ -101,7 +103,8 @@ def test_cleansing_finishes_a_half_written_batch_and_idles_without_input(spark,
         ingest.deliver()
         assert read_table(spark, ingest.folder, "search_metadata").count() == 3
         assert read_table(spark, ingest.folder, "flights").count() == 6
-    assert rows_of(spark.read.parquet(f"{ingest.folder}/quarantine"), "verdict") == [("too_few_keys",)]
+    quarantine = spark.read.parquet(f"{ingest.folder}/quarantine")
+    assert rows_of(quarantine, "verdict") == [("too_few_keys",)]
 
 
 def test_an_earlier_answer_that_arrives_later_is_the_one_kept(job):
@@ -128,7 +131,8 @@ def test_the_monitor_counts_a_route_once_across_deliveries(job):
 
 def test_offers_find_their_requests_whichever_comes_first(job):
     enrichment = job(offers.start_offer_enrichment, "flights", "search_parameters")
-    shown = partial(enrichment.rows, offers.read_enriched_offers, "search_id", "matched", "arrival_id")
+    columns = ("search_id", "matched", "arrival_id")
+    shown = partial(enrichment.rows, offers.read_enriched_offers, *columns)
 
     enrichment.deliver(flights=[leg("a"), leg("a"), leg(None)], search_parameters=[request("b")])
     assert_same_rows(shown(), [("a", False, None)] * 2 + [(None, False, None)])
@@ -154,7 +158,8 @@ def test_a_late_quote_lowers_the_record_but_not_the_latest_fare(job):
     board = job(fares.start_fare_board, "flights")
     board.deliver(flights=[quote(5, 200, airline=None), quote(5, 300, airline="Alpha")])
     board.deliver(flights=[quote(1, 50), quote(5, 200, airline="Zulu")])
-    assert [row[3:] for row in board.rows(fares.read_fare_board)] == [(at("2025-07-05"), 200, "Zulu", 50)]
+    [row] = board.rows(fares.read_fare_board)
+    assert row[3:] == (at("2025-07-05"), 200, "Zulu", 50)
 
 
 def test_late_quotes_raise_and_withdraw_alerts(job):

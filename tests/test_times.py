@@ -23,7 +23,8 @@ def test_iso_times_are_read_unshifted_and_anything_else_is_null(spark):
         "2026-03-08 02:30": at("2026-03-08 02:30"),
         "2026-03-15T10:05:07+02:00": at("2026-03-15 10:05:07"),
     }
-    invalid = [None, "", "2025", "10:05", "2025-02-30 10:05", "2025-10-12 25:10", "0000-01-01 00:00"]
+    impossible = ["2025-02-30 10:05", "2025-10-12 25:10", "0000-01-01 00:00"]
+    invalid = [None, "", "2025", "10:05", *impossible]
     assert_maps(spark, times.parse_iso_time, "string", valid | dict.fromkeys(invalid))
 
 
@@ -40,10 +41,15 @@ def test_folder_dates_are_days_and_not_text(spark):
 
 def test_epoch_seconds_cover_the_years_1_to_9999(spark):
     first, last = times.EPOCH_RANGE
-    valid = {first: at("0001-01-01"), -1: at("1969-12-31 23:59:59"), last: at("9999-12-31 23:59:59")}
+    valid = {
+        first: at("0001-01-01"),
+        -1: at("1969-12-31 23:59:59"),
+        last: at("9999-12-31 23:59:59"),
+    }
     outside = dict.fromkeys([first - 1, last + 1, 2**63 - 1, None])
     assert_maps(spark, times.from_epoch, "bigint", valid | outside)
-    assert_maps(spark, times.epoch_date, "bigint", {s: t.date() for s, t in valid.items()} | outside)
+    days = {seconds: time.date() for seconds, time in valid.items()}
+    assert_maps(spark, times.epoch_date, "bigint", days | outside)
     assert_maps(spark, times.to_epoch, "timestamp_ntz", {t: s for s, t in valid.items()})
 
 

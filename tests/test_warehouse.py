@@ -56,7 +56,8 @@ def test_every_looked_up_key_points_to_exactly_one_row(messy_star):
 
 def test_reports_from_the_star_equal_their_sql(messy_star, messy_dir):
     for name, report in reports.standard_reports(messy_star, ReportScope()).items():
-        assert assert_matches_sql(report, messy_dir, load_sql(name)) or name == "route_value_ranking"
+        rows = assert_matches_sql(report, messy_dir, load_sql(name))
+        assert rows or name == "route_value_ranking"
 
 
 def test_resolving_offers_directly_equals_loading_them(spark, messy_star, messy_dir):
@@ -173,7 +174,8 @@ def test_a_second_writer_cannot_publish_the_same_version(spark, tmp_path):
 def test_null_ranks_above_every_value_when_legs_tie(spark):
     untimed = leg(route="AAA-BBB", departure_datetime=None, arrival_datetime=None)
     rolled_up = staging.itineraries(table(spark, "flights", [untimed, leg(route="CDG-NSI")]))
-    assert rows_of(rolled_up, "origin_airport_id", "dest_airport_id", "stops_count") == [("CDG", "BBB", 1)]
+    ends = rows_of(rolled_up, "origin_airport_id", "dest_airport_id", "stops_count")
+    assert ends == [("CDG", "BBB", 1)]
 
 
 def test_reports_follow_their_scope_and_round_halves_up(spark):
