@@ -22,6 +22,8 @@ from faremart.sources.scratch import materialize
 RISE_WEEKS = 18
 # Weeks with few observed daily changes are drawn towards no rise by this many imagined ones.
 _PRIOR_CHANGES = 10
+# In learning, no change of the log fare counts for more than this, so stray prices teach little.
+_MAX_CHANGE = 0.1
 
 
 def daily_fares(price_history: DataFrame, search_parameters: DataFrame) -> DataFrame:
@@ -34,6 +36,10 @@ def _by_day() -> WindowSpec:
     return Window.partitionBy(*TRIP).orderBy(F.unix_date("price_date"))
 
 
+def _capped(change: Column) -> Column:
+    return F.signum(change) * F.least(F.abs(change), F.lit(_MAX_CHANGE))
+
+
 def _lead(day: str) -> Column:
     return F.datediff(times.parse_iso_date("outbound_date"), day)
 
@@ -48,9 +54,10 @@ class UsualRise:
     def learn(cls, fares: DataFrame) -> "UsualRise":
         """Average the day-to-day changes of all trips by the weeks left until departure."""
         consecutive = F.datediff("price_date", F.lag("price_date").over(_by_day())) == 1
+        step = _capped(F.log(F.col("fare") / F.lag("fare").over(_by_day())))
         changes = fares.select(
             F.floor(_lead("price_date") / 7).alias("week"),
-            F.when(consecutive, F.log(F.col("fare") / F.lag("fare").over(_by_day()))).alias("step"),
+            F.when(consecutive, step).alias("step"),
         )
         weeks = changes.dropna().where(F.col("week").between(0, RISE_WEEKS - 1)).groupBy("week")
         rates = dict(weeks.agg(F.sum("step") / (F.count("*") + _PRIOR_CHANGES)).collect())
@@ -99,8 +106,9 @@ def _return_shares(past: DataFrame, horizon: int) -> list[float]:
     """For 1 to `horizon` days ahead, the share of its `pull` that a level has usually followed."""
     ahead = F.collect_list(F.struct("price_date", "level")).over(_by_day().rangeBetween(1, horizon))
     outcomes = past.withColumn("ahead", ahead).withColumn("later", F.explode("ahead"))
+    pull, move = _capped(F.col("pull")), _capped(F.col("later.level") - F.col("level"))
     slopes = outcomes.groupBy(F.datediff("later.price_date", "price_date")).agg(
-        F.expr("try_divide(sum(pull * (later.level - level)), sum(pull * pull))")
+        F.try_divide(F.sum(pull * move), F.sum(pull * pull))
     )
     fitted = dict(slopes.collect())
     return [min(max(fitted.get(days) or 0.0, 0.0), 1.0) for days in range(1, horizon + 1)]
@@ -113,33 +121,27 @@ def level_shifts(
 
     The `days` from that day on are compared with those before it. Their median levels must differ
     by the fraction `min_change`, and by `min_contrast` times their interquartile range, which a
-    short sale or a steady drift doesn't reach. Of neighbouring days the sharpest break counts.
+    short sale doesn't reach. A step must also fit these days better than a straight line, which
+    rules out a steady drift. Of neighbouring days the one where the step fits best counts.
     `change` is the move beyond the usual rise, as a fraction.
     """
     fares = materialize(fares)
     rise = UsualRise.learn(fares)
-    before, after = _by_day().rangeBetween(-days, -1), _by_day().rangeBetween(0, days - 1)
-    sides = {"before": before, "after": after}
-    compared = rise.with_level(fares).withColumns(
-        {
-            **{name: F.sort_array(F.collect_list("level").over(w)) for name, w in sides.items()},
-            "break": F.abs(F.avg("level").over(after) - F.avg("level").over(before)),
-        }
-    )
 
     def quartile(side: str, quarters: int) -> Column:
         return F.get(side, F.round((F.size(side) - 1) * quarters / 4).cast("int"))
 
     step = quartile("after", 2) - quartile("before", 2)
-    noise = sum(quartile(side, 3) - quartile(side, 1) for side in sides) / 2
+    noise = sum(quartile(side, 3) - quartile(side, 1) for side in ("before", "after")) / 2
     well_observed = F.least(F.size("before"), F.size("after")) * 3 >= days * 2
-    candidates = compared.where(
+    candidates = _with_surroundings(rise.with_level(fares), days).where(
         well_observed
         & (F.abs(step) >= math.log1p(min_change))
         & (F.abs(step) >= min_contrast * noise)
+        & (F.col("step_fit") > F.col("line_fit"))
     )
 
-    sharpness = F.struct("break", "price_date")
+    sharpness = F.struct("step_fit", "price_date")
     sharpest = F.max(sharpness).over(_by_day().rangeBetween(1 - days, days - 1))
     usual = rise.still_to_come("price_date")
     return (
@@ -154,3 +156,22 @@ def level_shifts(
             F.expm1(step).alias("change"),
         )
     )
+
+
+def _with_surroundings(levels: DataFrame, days: int) -> DataFrame:
+    """Add the sorted levels `before` each day and `after` its start, `days` of them at most.
+
+    `step_fit` and `line_fit` are how much of their variance a step and a straight line explain.
+    """
+    before, after = _by_day().rangeBetween(-days, -1), _by_day().rangeBetween(0, days - 1)
+    both, day = _by_day().rangeBetween(-days, days - 1), F.unix_date("price_date")
+    level, covariance = F.avg("level"), F.covar_pop(day, "level").over(both)
+    middle = level.over(both)
+    return levels.withColumns(
+        {
+            "before": F.sort_array(F.collect_list("level").over(before)),
+            "after": F.sort_array(F.collect_list("level").over(after)),
+            "step_fit": (level.over(after) - middle) * (middle - level.over(before)),
+            "line_fit": F.try_divide(covariance**2, F.var_pop(day).over(both)),
+        }
+    )

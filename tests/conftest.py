@@ -1,5 +1,6 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,8 @@ from faremart.session import build_session
 from tests.builders import settings, write_tables
 from tests.messy_tables import write_messy_copy
 
+_OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -20,6 +23,8 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "6g",
+            # The tests' queries are too short to repay the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
         },
     )
     session.sparkContext.setLogLevel("FATAL")
@@ -68,3 +73,22 @@ def small_crowds(spark: SparkSession) -> Iterator[None]:
 def any_group_size(request: pytest.FixtureRequest) -> None:
     if request.param == "crowded":
         request.getfixturevalue("small_crowds")
+
+
+@pytest.fixture
+def side_by_side(request: pytest.FixtureRequest, name: str) -> Callable:
+    """Give the outcome of `check(name)`, having run it for all of the test's names at once.
+
+    A query over small tables occupies about one core, so several of them fit next to each other.
+    """
+
+    def outcome_of(check: Callable[[str], object]) -> object:
+        tests = [test for test in request.session.items if test.function is request.function]
+        cases = {test.callspec.params["name"]: test for test in tests}
+        if _OUTCOME not in cases[name].stash:
+            with ThreadPoolExecutor(max_workers=6) as pool:
+                for other, test in cases.items():
+                    test.stash[_OUTCOME] = pool.submit(check, other)
+        return cases[name].stash[_OUTCOME].result()
+
+    return outcome_of

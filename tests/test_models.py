@@ -137,6 +137,8 @@ def test_level_shifts_are_told_from_noise_sales_and_the_usual_rise(spark):
         "SALE": lambda day: 0.6 if 50 <= day < 54 else 1,
         "DRIFT": lambda day: 1.007**day,
         **{f"CALM{n}": lambda day: 1 for n in range(30)},
+        **{f"CLIMB{n}": lambda day: 1.007**day for n in range(3)},
+        **{f"SLIDE{n}": lambda day: 0.993**day for n in range(3)},
     }
 
     def fare(event, day):

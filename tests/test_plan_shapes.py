@@ -3,11 +3,16 @@
 import pytest
 from pyspark.sql import functions as F
 
+from faremart.operators.keys import DerivedKeys
 from faremart.operators.skew import attach
 from faremart.plans.catalog import NAMED_QUERIES
 from faremart.plans.quality.upkeep import compact_flights
+from faremart.plans.warehouse.reports import DEFAULT_SCOPE
+from faremart.schemas import ITINERARY_KEY
 from faremart.sources.cleansed_zone import read_city, write_by_city
-from faremart.sources.scratch import CHECKPOINT_SETTING, materialize
+from faremart.sources.scratch import materialize
+from faremart.sources.table_set import TableSet
+from faremart.sources.tables import read_table
 from tests.builders import leg, settings, table
 from tests.comparing import assert_same_rows, rows_of
 
@@ -63,10 +68,18 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark):
     assert "skew=true" in plan_of(totals)
 
 
-def test_intermediate_tables_lie_in_the_configured_shared_folder(spark):
-    [path, *_] = materialize(spark.range(3)).inputFiles()
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or "faremart-"
-    assert shared in path
+def test_legs_get_their_offer_keys_without_a_shuffle(spark, tiny_dir):
+    flights = read_table(spark, tiny_dir, "flights")
+    offers = materialize(flights.select(*ITINERARY_KEY).distinct())
+    keyed = DerivedKeys(offers, ITINERARY_KEY, taken=spark.range(0)).add_to(flights)
+    assert "Exchange" not in plan_of(keyed)
+
+
+def test_reading_a_report_range_filters_the_scan_of_the_offer_fact(spark, tmp_path):
+    tables = TableSet(spark, str(tmp_path))
+    tables.replace("offers", spark.range(5).selectExpr("int(id) AS departure_date_key"))
+    plan = plan_of(tables.read("offers").where(DEFAULT_SCOPE.departs_in_range()))
+    assert "GreaterThanOrEqual(departure_date_key,20251001)" in plan
 
 
 def test_reading_a_city_touches_no_other(spark, tmp_path):

@@ -34,7 +34,13 @@ SORTED_BY = {
     "direct_offers": ["duration_min", "price_eur"],
     "lowest_co2_offers": ["total_co2", "price_eur", "search_id", "departure_token"],
 }
-ROWS_WITHOUT_INPUT = {"ingest_counts": 11, "warehouse_build": 11, "warehouse_key_audit": 21}
+ROWS_WITHOUT_INPUT = {
+    "ingest_counts": 11,
+    "warehouse_build": 11,
+    "warehouse_key_audit": 21,
+    "departure_day_fares": 1826,
+    "departure_minute_fares": 1440,
+}
 
 
 def check(spark, name, data_dir):
@@ -47,19 +53,20 @@ def check(spark, name, data_dir):
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_regular_tables(spark, small_dir, name):
-    assert check(spark, name, small_dir)
+def test_on_regular_tables(spark, small_dir, side_by_side):
+    assert side_by_side(lambda name: check(spark, name, small_dir))
 
 
 @pytest.mark.usefixtures("small_crowds")
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_messy_tables_with_crowded_groups(spark, messy_dir, name):
-    check(spark, name, messy_dir)
+def test_on_messy_tables_with_crowded_groups(spark, messy_dir, side_by_side):
+    side_by_side(lambda name: check(spark, name, messy_dir))
 
 
 @pytest.mark.parametrize("name", NAMED_QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert len(NAMED_QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_on_empty_tables(spark, empty_dir, side_by_side, name):
+    rows = side_by_side(lambda query: NAMED_QUERIES[query](spark, empty_dir).collect())
+    assert len(rows) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 @pytest.mark.usefixtures("any_group_size")

@@ -13,6 +13,7 @@ from faremart.sources.table_set import TableSet
 from faremart.sources.tables import read_table, stream_table
 from faremart.streaming import answers as answer_jobs
 from faremart.streaming import fares, offers, sink
+from faremart.streaming.catalog import LIVE_TABLES
 from tests.builders import answers, at, document, leg, request, table, write_table
 from tests.comparing import assert_same_rows, rows_of
 
@@ -67,9 +68,25 @@ def test_offers_follow_late_legs_and_keep_their_keys_through_compaction(spark, j
     assert len(TableSet(spark, load.folder).parts("offers")) <= 2
 
 
+def test_small_batches_are_merged_without_rewriting_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sink, "MAX_PARTS", 4)
+    tables = TableSet(spark, str(tmp_path))
+    sink.append_batch(tables, "numbers", spark.range(100))
+    [large] = tables.parts("numbers")
+    for number in range(100, 108):
+        sink.append_batch(tables, "numbers", spark.range(number, number + 1))
+    assert tables.parts("numbers")[0] == large
+    assert len(tables.parts("numbers")) <= 4
+    assert sorted(rows_of(tables.read("numbers"))) == [(number,) for number in range(108)]
+
+
+@pytest.mark.parametrize(
+    ("name", "column", "expected"),
+    [("offers", "stops_count", [(2,)]), ("fare_windows", "quotes", [(3,)] * 4)],
+)
 @pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
-def test_a_batch_that_crashed_counts_once(job, monkeypatch, published):
-    load, publish = job(offers.start_offer_load, "flights"), TableSet.publish
+def test_a_batch_that_crashed_counts_once(job, monkeypatch, published, name, column, expected):
+    load, publish = job(LIVE_TABLES[name].start, "flights"), TableSet.publish
 
     def crash(tables, **notes):
         if published:
@@ -79,9 +96,9 @@ def test_a_batch_that_crashed_counts_once(job, monkeypatch, published):
     load.deliver(flights=[leg()])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(TableSet, "publish", crash)
-        load.deliver(flights=[leg(number=1)])
-    load.deliver(flights=[leg(number=2)])
-    assert load.rows(offers.read_offers, "stops_count") == [(2,)]
+        load.deliver(flights=[leg()])
+    load.deliver(flights=[leg()])
+    assert load.rows(LIVE_TABLES[name].read, column) == expected
 
 
 def test_cleansing_finishes_a_half_written_batch_and_idles_without_input(
