@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from faremart.functions import times
 from faremart.functions.ordering import nulls_last
 from faremart.operators.ordered import fold_in_order, group_sum, sum_before
+from faremart.operators.skew import attach
 from faremart.schemas import AMOUNT, ITINERARY_KEY
 from faremart.session import shared
 from faremart.sources.scratch import materialize
@@ -200,7 +201,9 @@ class Staging:
         ids = [self.table(name).select("search_id") for name in STAGED_TABLES]
         staged = materialize(reduce(DataFrame.union, ids).distinct())
         known = materialize(loaded.select("search_id").join(staged, "search_id", "semi").distinct())
-        return Staging(lambda name: self.table(name).join(known, "search_id", "anti"))
+        # Plain joins would leave both price tables partitioned by search. Spark 4.1 then groups
+        # their union without a shuffle, and can return a search twice.
+        return Staging(lambda name: attach(self.table(name), known, ["search_id"], "anti"))
 
     def legs(self) -> DataFrame:
         """One row per leg."""

@@ -10,13 +10,15 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-# No result depends on these settings; they only suit the jobs' shape.
+# No result of the library depends on these settings, so a caller's own session serves as well.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Both zones consist of small files, of which Spark would give a task no more than 32.
     "spark.sql.files.openCostInBytes": "512k",
+    # With this, Spark 4.1 can skip a shuffle that a union in a user's own SQL needs.
+    "spark.sql.unionOutputPartitioning": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -22,6 +22,8 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
+            # As in a session that the caller brings along.
+            "spark.sql.unionOutputPartitioning": "true",
             "spark.driver.memory": "6g",
             # The tests' queries are too short to repay the JVM's optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
@@ -69,6 +71,14 @@ def small_crowds(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Plan as for large tables: nothing is broadcast, and nothing fits into one partition."""
+    monkeypatch.setattr("faremart.sources.tables.FEW_ROWS", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture(params=["ordinary", "crowded"])
 def any_group_size(request: pytest.FixtureRequest) -> None:
     if request.param == "crowded":

@@ -57,6 +57,12 @@ def test_on_regular_tables(spark, small_dir, side_by_side):
     assert side_by_side(lambda name: check(spark, name, small_dir))
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_with_the_plans_of_large_tables(spark, tiny_dir, side_by_side):
+    side_by_side(lambda name: check(spark, name, tiny_dir))
+
+
 @pytest.mark.usefixtures("small_crowds")
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_on_messy_tables_with_crowded_groups(spark, messy_dir, side_by_side):

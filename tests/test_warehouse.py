@@ -19,7 +19,7 @@ from faremart.plans.warehouse.star import CALENDARS, DIMENSIONS, FACTS, STAR_TAB
 from faremart.sources.table_set import TableSet
 from faremart.sources.tables import read_table
 from faremart.sql_text import load_sql
-from tests.builders import RUN_TIME, at, layover, leg, point, table, write_tables
+from tests.builders import RUN_TIME, at, layover, leg, point, request, table, write_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 FIRST_LEGS = [leg("s1", route="CDG-HUB"), leg("s1", number=1, route="HUB-NSI")]
@@ -114,6 +114,17 @@ def test_extending_adds_each_new_search_once_and_rewrites_no_fact(spark, zones,
     assert_same_rows(airlines, [("s1", "Air Abc"), ("s2", "New Air")])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_search_with_both_kinds_of_observation_is_added_once(spark, tmp_path):
+    for count in (2, 20):
+        searches = [f"s{n}" for n in range(count)]
+        rows = {"flights": leg, "price_history": point, "search_parameters": request}
+        rows = {name: list(map(row_of, searches)) for name, row_of in rows.items()}
+        zone = write_tables(tmp_path / f"zone-{count}", **rows)
+        star = extend_warehouse(spark, zone, str(tmp_path / "warehouse"), RUN_TIME)
+    assert_same_rows(rows_of(star.table("dim_search"), "search_id"), zip(searches))
+
+
 def test_added_offers_never_take_the_keys_of_stored_ones(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keys, "HASH_BITS", 3)
     flights = [leg(f"s{n}", flight_number=f"s{n}") for n in range(12)]
