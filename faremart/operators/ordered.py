@@ -102,7 +102,7 @@ def _fold_by_ranges(
     carries = {
         f"_carried_{name}": replace(fold, value=f"_carried_{name}") for name, fold in folds.items()
     }
-    carried = _fold_by_window(summaries, keys, [_RANGE], carries)
+    carried = materialize(_fold_by_window(summaries, keys, [_RANGE], carries))
     running = {name: fold for name, fold in folds.items() if not fold.whole_group}
     within_ranges = _fold_by_window(ranged.repartition(tasks, _RANGE), range_key, order, running)
     joined = attach(within_ranges, carried, range_key)

@@ -55,7 +55,8 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
     a table that was just grouped by the keys doesn't. A null-safe join partitions by expressions
-    of its own, so it always qualifies. Small tables are broadcast by their size as usual.
+    of its own, so it always qualifies. Small tables are broadcast by their size as usual;
+    `materialize` one that is much smaller than its source, so that Spark knows that in time.
     """
     renamed = {key: f"_{key}_of_table" for key in keys}
     same_key = reduce(and_, [F.equal_null(key, other) for key, other in renamed.items()])

@@ -40,7 +40,7 @@ def self_transfer_connections(
     tiles = materialize(_in_tiles(materialize(_movements(flights)), min_wait, max_wait))
 
     # A tile with many departures is sliced by destination, and each slice gets all its landings.
-    departures = tiles.where("NOT is_landing").groupBy(*_TILE).count()
+    departures = materialize(tiles.where("NOT is_landing").groupBy(*_TILE).count())
     slices = F.ceil(F.col("count") / crowd_rows(flights.sparkSession))
     every_slice, own_slice = F.sequence(F.lit(0), slices - 1), F.pmod(F.xxhash64("airport"), slices)
     slices_of_row = F.when(F.col("is_landing"), every_slice).otherwise(F.array(own_slice))

@@ -26,6 +26,7 @@ def consolidate_histories(price_history: DataFrame, search_parameters: DataFrame
     """
     points = dated_points(price_history).where("search_id IS NOT NULL")
     reach = points.groupBy("search_id").agg(F.max("timestamp").alias("reach"))
+    searches = materialize(with_trips(reach, search_parameters))
     search_days = points.groupBy("search_id", "price_date").agg(
         F.min(F.struct((-F.col("timestamp")).alias("age"), "price")).alias("latest"),
         F.min("price").alias("low_price"),
@@ -33,7 +34,7 @@ def consolidate_histories(price_history: DataFrame, search_parameters: DataFrame
     )
     preference = F.struct("latest.age", -F.col("reach"), "latest.price")
     return (
-        attach(search_days, with_trips(reach, search_parameters), ["search_id"])
+        attach(search_days, searches, ["search_id"])
         .groupBy(*TRIP, "price_date")
         .agg(
             F.min(preference)["price"].alias("price"),

@@ -29,8 +29,8 @@ def _offer_figures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offers by destination, airline and cabin, with every subtotal."""
-    figures = ["search_id", "stops_count", "price_eur"]
-    return dashboards.fare_rollup(resolve_offers(read_table(spark, data_dir, "flights"), figures))
+    columns = ["search_id", "dest_id", "airline_name", "cabin_name", "stops_count", "price_eur"]
+    return dashboards.fare_rollup(resolve_offers(read_table(spark, data_dir, "flights"), columns))
 
 
 def departure_slot_fares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +52,8 @@ def departure_minute_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer prices against the price snapshots of their searches, per destination and month."""
-    offers = resolve_offers(read_table(spark, data_dir, "flights"), ["search_id", "price_eur"])
+    columns = ["search_id", "dest_id", "price_eur"]
+    offers = resolve_offers(read_table(spark, data_dir, "flights"), columns)
     return dashboards.snapshot_price_gap(offers, Staging.over(spark, data_dir).observations())
 
 

@@ -65,7 +65,7 @@ def fare_outliers(flights: DataFrame, factor: int = 3, min_offers: int = 20) ->
         .select(*ITINERARY_KEY, *ROUTE, F.upper("cabin").alias("cabin"), "price")
     )
     medians = exact_quantiles(fares, market, "price", median_price=MEDIAN)
-    medians = medians.where(F.col("value_count") >= min_offers).drop("value_count")
+    medians = materialize(medians.where(F.col("value_count") >= min_offers).drop("value_count"))
 
     price, median = F.col("price"), F.col("median_price")
     kind = F.when(price * factor < median, "low").when(price > median * factor, "high")

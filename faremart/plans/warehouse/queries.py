@@ -3,6 +3,8 @@
 Those that load tables do so into a fresh scratch warehouse, and read their result back from it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,9 +39,10 @@ def _merged_into(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return merged.select(key, F.when(was_stored, F.col(key)).alias("stored_key"), *values)
 
 
-def _offers(spark: SparkSession, data_dir: str, scope: ReportScope) -> DataFrame:
-    flights = read_table(spark, data_dir, "flights")
-    return resolve_offers(flights, reports.FIGURES, scope.departs_in_range())
+def _offers(
+    spark: SparkSession, data_dir: str, scope: ReportScope, columns: Sequence[str]
+) -> DataFrame:
+    return resolve_offers(read_table(spark, data_dir, "flights"), columns, scope.departs_in_range())
 
 
 def stg_flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,18 +145,21 @@ def route_value_ranking(
     spark: SparkSession, data_dir: str, scope: ReportScope = DEFAULT_SCOPE
 ) -> DataFrame:
     """The offers of one route and range of days by price per minute."""
-    return reports.route_value_ranking(_offers(spark, data_dir, scope), scope)
+    offers = _offers(spark, data_dir, scope, reports.ROUTE_LIST_COLUMNS)
+    return reports.route_value_ranking(offers, scope)
 
 
 def direct_offers(
     spark: SparkSession, data_dir: str, scope: ReportScope = DEFAULT_SCOPE
 ) -> DataFrame:
     """The non-stop offers of a range of days, fastest first."""
-    return reports.direct_offers(_offers(spark, data_dir, scope), scope)
+    offers = _offers(spark, data_dir, scope, reports.ROUTE_LIST_COLUMNS)
+    return reports.direct_offers(offers, scope)
 
 
 def lowest_co2_offers(
     spark: SparkSession, data_dir: str, scope: ReportScope = DEFAULT_SCOPE
 ) -> DataFrame:
     """The offers of a range of days with the lowest summed carbon."""
-    return reports.lowest_co2_offers(_offers(spark, data_dir, scope), scope)
+    offers = _offers(spark, data_dir, scope, reports.CARBON_LIST_COLUMNS)
+    return reports.lowest_co2_offers(offers, scope)

@@ -17,15 +17,16 @@ from faremart.schemas import ITINERARY_KEY
 from faremart.session import run_together
 from faremart.sources.table_set import TableSet
 
-# What the reports read of an offer, besides its resolved names.
-FIGURES = (
+# What the two lists of routes, and the list by carbon, read of an offer.
+_LISTED = (
     *ITINERARY_KEY,
+    "airline_name",
     "departure_date_key",
     "total_itinerary_duration",
-    "stops_count",
     "price_eur",
-    "total_co2",
 )
+ROUTE_LIST_COLUMNS = (*_LISTED, "origin_id", "dest_id", "stops_count")
+CARBON_LIST_COLUMNS = (*_LISTED, "total_co2")
 
 
 @dataclass(frozen=True)

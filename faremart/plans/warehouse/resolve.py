@@ -1,6 +1,7 @@
 """Offers as a fresh warehouse would show them, for questions that don't justify building one."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,40 +12,64 @@ from faremart.plans.warehouse import facts, staging
 from faremart.plans.warehouse.dimensions import AIRPORT_COLUMNS, airport_names
 from faremart.plans.warehouse.star import summed_carbon
 from faremart.schemas import ITINERARY_KEY
+from faremart.session import run_together
 from faremart.sources.scratch import materialize
 
+# Each resolved column, and the columns of the staged itineraries that decide it.
+_DECIDED_BY = {
+    "origin_id": AIRPORT_COLUMNS,
+    "dest_id": AIRPORT_COLUMNS,
+    "airline_name": ("airline_name",),
+    "cabin_name": ("cabin_name",),
+}
+
 
 def resolve_offers(
-    flights: DataFrame, figures: Sequence[str] | None = None, wanted: Column | None = None
+    flights: DataFrame, columns: Sequence[str] | None = None, wanted: Column | None = None
 ) -> DataFrame:
     """The rows of `Star.offers` after a first load of `flights`, with `total_co2` and no keys.
 
     All offers decide how names resolve, so they are stored in between. That is cheaper for a
-    caller who names the `figures` that it reads besides the resolved names, and the condition on
-    them that its `wanted` offers meet. Spark drops each lookup whose result isn't used.
+    caller who names the `columns` that it reads, and a condition on the dates or prices of the
+    offers that are `wanted`.
     """
     wanted = F.lit(True) if wanted is None else wanted
-    names = [*AIRPORT_COLUMNS, "airline_name", "cabin_name"]
+    resolved = [name for name in _DECIDED_BY if columns is None or name in columns]
+    names = sorted({column for name in resolved for column in _DECIDED_BY[name]})
     itineraries = staging.itineraries(flights, total_co2=summed_carbon())
     offers = itineraries.select(*names, *ITINERARY_KEY, *facts.offer_figures(), "total_co2")
-    figures = figures or offers.drop(*names).columns
+    figures = [name for name in offers.drop(*names).columns if columns is None or name in columns]
     kept = [F.when(wanted, F.col(name)).alias(name) for name in figures]
     offers = materialize(offers.select(*names, *kept, wanted.alias("wanted")))
 
-    resolved = look_up(
-        offers.where("wanted"),
-        _current_airports(offers),
-        origin_id=F.col("origin_airport_id"),
-        dest_id=F.col("dest_airport_id"),
-    )
-    resolved = _respelled(resolved, "airline_name", offers)
-    resolved = _respelled(resolved, "cabin_name", flights.selectExpr("travel_class AS cabin_name"))
-    return resolved.select(*figures, "origin_id", "dest_id", "airline_name", "cabin_name")
+    rows = offers.where("wanted")
+    for name, index in _indexes(offers, flights).items():
+        if name == "airport":
+            probes = {"origin_id": F.col("origin_airport_id"), "dest_id": F.col("dest_airport_id")}
+        else:
+            probes = {name: F.upper(name)}
+        rows = look_up(rows, index, **probes)
+    return rows.select(*figures, *resolved)
+
+
+def _indexes(offers: DataFrame, flights: DataFrame) -> dict[str, DataFrame]:
+    """What stands in for the dimensions of those names that the offers have.
+
+    They are stored, or else Spark would take them for as large as their source.
+    """
+    indexes = {}
+    if "origin_airport_id" in offers.columns:
+        indexes["airport"] = _current_airports(offers)
+    if "airline_name" in offers.columns:
+        indexes["airline_name"] = _least_spellings(offers, "airline_name")
+    if "cabin_name" in offers.columns:
+        indexes["cabin_name"] = _least_spellings(flights, "travel_class")
+    jobs = {name: partial(materialize, index) for name, index in indexes.items()}
+    return run_together(offers.sparkSession, jobs)
 
 
-def _respelled(offers: DataFrame, name: str, source: DataFrame) -> DataFrame:
-    index = spellings(source, name).select(F.upper(name).alias("match"), F.col(name).alias("found"))
-    return look_up(offers, index, **{name: F.upper(name)})
+def _least_spellings(rows: DataFrame, name: str) -> DataFrame:
+    return spellings(rows, name).select(F.upper(name).alias("match"), F.col(name).alias("found"))
 
 
 def _current_airports(itineraries: DataFrame) -> DataFrame:

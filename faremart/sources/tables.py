@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 from faremart.schemas import TABLES
 from faremart.sources import files
 
-# One task gets through this many rows faster than Spark can set up a shuffle of them.
+# One task gets through a table within both limits faster than Spark can set up a shuffle of it.
 FEW_ROWS = 20_000
+FEW_BYTES = 512 * 1024
 
 
 def table_location(spark: SparkSession, folder: str, name: str) -> str:
@@ -52,9 +53,10 @@ def write_counted(rows: DataFrame, location: str) -> int:
 def read_counted(
     spark: SparkSession, schema: StructType, locations: Sequence[str], row_count: int
 ) -> DataFrame:
-    """Scan written folders. `FEW_ROWS` come as one partition, which groups without a shuffle."""
+    """Scan written folders. A tiny table comes as one partition, which groups without a shuffle."""
     scan = spark.read.schema(schema).parquet(*locations)
-    return scan.coalesce(1) if row_count <= FEW_ROWS else scan
+    sizes = (files.size(spark, location) for location in locations)
+    return scan.coalesce(1) if row_count <= FEW_ROWS and sum(sizes) <= FEW_BYTES else scan
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 
 from faremart.session import run_together, shared
 from faremart.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
+from faremart.sources.tables import FEW_ROWS
 from tests.builders import settings
 
 
@@ -24,6 +25,16 @@ def test_intermediate_tables_lie_in_the_configured_shared_folder(spark, shared_f
     assert str(shared_folder) in path
 
 
+def test_only_a_table_of_few_rows_and_few_bytes_becomes_one_partition(spark):
+    def partitions(rows, *columns):
+        table = spark.range(0, rows, numPartitions=4).selectExpr("id", *columns)
+        return materialize(table).rdd.getNumPartitions()
+
+    assert partitions(100) == 1
+    assert partitions(FEW_ROWS + 1) > 1
+    assert partitions(100, "transform(sequence(1, 2000), n -> xxhash64(id, n)) AS wide") > 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
