@@ -14,7 +14,7 @@ from typing import NoReturn
 from pyspark.sql import SparkSession
 
 from faremart.plans.catalog import NAMED_QUERIES
-from faremart.plans.ingest import cleansing
+from faremart.plans.ingest import cleansing, metrics
 from faremart.plans.ingest.cleansing import ExitCode
 from faremart.plans.ingest.landing import land_answers
 from faremart.plans.quality.upkeep import compact_flights
@@ -40,6 +40,13 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
     land_answers(cleansing.read_answers(spark, args.input, "parquet"), args.raw_zone, args.log)
 
 
+def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Log the first rows and print the row counts that cleansing some answers would give."""
+    answers = cleansing.read_answers(spark, args.input, args.format)
+    metrics.log_previews(answers, args.time)
+    metrics.count_cleansed_rows(answers).show()
+
+
 def _cleanse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append answers to the cleansed zone. The same input and --time again finish a failed run."""
     report = cleansing.run_cleansing(spark, args.input, args.cleansed, args.time, args.format)
@@ -165,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
 
     one_of = {"metavar": "NAME", "help": "one of %(choices)s"}
     command("land", _land, "--input --raw-zone --log")
+    command("inspect", _inspect, "--input", "time", "format")
     command("cleanse", _cleanse, "--input --cleansed", "time", "format")
     ingest = command("ingest", _ingest, "--raw-zone --cleansed --checkpoint", "every")
     ingest.add_argument("--max-files", type=int, help="files per micro-batch")

@@ -115,12 +115,15 @@ def broken_itineraries(flights: DataFrame, layovers: DataFrame) -> DataFrame:
     return verdicts.unpivot(ITINERARY_KEY, None, "rule", "broken").where("broken").drop("broken")
 
 
-def audit_keys(star: Star) -> DataFrame:
+def audit_keys(star: Star, **stand_ins: DataFrame) -> DataFrame:
     """Per fact and dimension key, the rows that have no key and those whose key leads nowhere.
 
-    Each fact is scanned once and reduced to a count per key value before anything is joined.
+    Each fact is scanned once and reduced to a count per key value before anything is joined. A
+    fact that isn't stored can be given by its name, as rows with their number of `copies`.
     """
-    usage = reduce(DataFrame.union, [_key_usage(star, fact) for fact in FOREIGN_KEYS])
+    stored = [fact for fact in FOREIGN_KEYS if fact not in stand_ins]
+    facts = {fact: star.table(fact).withColumn("copies", F.lit(1)) for fact in stored} | stand_ins
+    usage = reduce(DataFrame.union, [_key_usage(fact, rows) for fact, rows in facts.items()])
     known = reduce(DataFrame.union, [_known_keys(star, dimension) for dimension in DIMENSIONS])
     orphaned = F.isnotnull("key") & F.isnull("known")
     return (
@@ -134,9 +137,13 @@ def audit_keys(star: Star) -> DataFrame:
     )
 
 
-def _key_usage(star: Star, fact: str) -> DataFrame:
-    table, keys = star.table(fact), FOREIGN_KEYS[fact]
-    uses = table.unpivot([], list(keys), "key_column", "key").groupBy("key_column", "key").count()
+def _key_usage(fact: str, table: DataFrame) -> DataFrame:
+    keys = FOREIGN_KEYS[fact]
+    uses = (
+        table.unpivot("copies", list(keys), "key_column", "key")
+        .groupBy("key_column", "key")
+        .agg(F.sum("copies").alias("count"))
+    )
     # A zero for every key column keeps it in the audit when the fact is empty.
     zeros = table.sparkSession.range(1).select(F.explode(F.lit(list(keys))), F.lit(None), F.lit(0))
     dimension_of = F.map_from_arrays(F.lit(list(keys)), F.lit(list(keys.values())))

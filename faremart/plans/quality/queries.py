@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faremart.plans import DEFAULT_RUN_TIME
 from faremart.plans.quality import audits, monitoring, profiles, upkeep
-from faremart.plans.warehouse.load import build_warehouse
+from faremart.plans.warehouse.facts import counted_snapshots
+from faremart.plans.warehouse.load import WarehouseLoad
+from faremart.plans.warehouse.staging import Staging
+from faremart.plans.warehouse.star import STAR_TABLES
 from faremart.schemas import CLEANSED_TABLES, ITINERARY_KEY
 from faremart.sources import files
 from faremart.sources.cleansed_zone import write_by_city
 from faremart.sources.scratch import scratch_folder
+from faremart.sources.table_set import TableSet
 from faremart.sources.tables import across_cores, read_table, read_tables
 
 
@@ -66,9 +70,16 @@ def itinerary_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def warehouse_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a warehouse, and count the null and the orphaned keys of its facts."""
-    star = build_warehouse(spark, data_dir, scratch_folder(spark, "warehouse"), DEFAULT_RUN_TIME)
-    return audits.audit_keys(star)
+    """Load a warehouse on trial, and count the null and the orphaned keys of its facts.
+
+    The snapshot fact, by far its largest table, is counted without being written.
+    """
+    staging, tables = Staging.over(spark, data_dir), TableSet(spark, scratch_folder(spark, "trial"))
+    written = set(STAR_TABLES) - {"fact_price_snapshot"}
+    load = WarehouseLoad(staging, tables, DEFAULT_RUN_TIME, only=written)
+    star = load.run()
+    snapshots = counted_snapshots(staging.observations(), load.offers())
+    return audits.audit_keys(star, fact_price_snapshot=snapshots)
 
 
 def fetch_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

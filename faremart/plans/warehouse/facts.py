@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from faremart.functions import times
 from faremart.operators.keys import DerivedKeys, look_up
-from faremart.operators.skew import join_many_to_many
+from faremart.operators.skew import attach, join_many_to_many
 from faremart.schemas import AMOUNT, ITINERARY_KEY
 
 OFFER_KEY = "itinerary_offer_key"
@@ -139,7 +139,19 @@ def itinerary_layovers(layovers: DataFrame, offers: DataFrame, dim_airport: Data
 
 def price_snapshots(observations: DataFrame, offers: DataFrame) -> DataFrame:
     """The snapshot fact, whose grain is one price observation and one offer of the same search."""
-    keyed = observations.select(
+    offers = offers.select("search_id", OFFER_KEY)
+    return join_many_to_many(offers, _snapshot_figures(observations), "search_id").drop("search_id")
+
+
+def counted_snapshots(observations: DataFrame, offers: DataFrame) -> DataFrame:
+    """The snapshot fact without its pairs: each observation once, with its number of `copies`."""
+    searches = offers.dropna(subset="search_id").groupBy("search_id")
+    copies = searches.agg(F.count("*").alias("copies"))
+    return attach(_snapshot_figures(observations), copies, ["search_id"]).drop("search_id")
+
+
+def _snapshot_figures(observations: DataFrame) -> DataFrame:
+    return observations.select(
         "search_id",
         times.date_key("snapshot_ts").alias("snapshot_date_key"),
         times.time_key("snapshot_ts").alias("snapshot_time_key"),
@@ -147,5 +159,3 @@ def price_snapshots(observations: DataFrame, offers: DataFrame) -> DataFrame:
         "snapshot_ts",
         "source",
     )
-    snapshots = join_many_to_many(offers.select("search_id", OFFER_KEY), keyed, "search_id")
-    return snapshots.drop("search_id")

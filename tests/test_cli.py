@@ -42,6 +42,12 @@ def test_answers_travel_through_all_jobs_to_the_reports(spark, tmp_path):
     assert rows_of(spark.read.parquet(str(tmp_path / "fares")), "lowest_price") == [(100,)]
 
 
+def test_inspecting_a_file_prints_its_counts(spark, tmp_path, capsys):
+    (tmp_path / "answer.json").write_text(document())
+    assert call(spark, tmp_path, "inspect --input @answer.json") == 0
+    assert "|total_flights|2|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_a_build_takes_over_the_keys_of_stored_dimensions(spark, tmp_path):
     cabins = [{"cabin_key": 41, "cabin_name": "ECONOMY"}]
     write_tables(tmp_path / "data", flights=[leg()], stored_cabins=cabins)

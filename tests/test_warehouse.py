@@ -54,6 +54,10 @@ def test_every_looked_up_key_points_to_exactly_one_row(messy_star):
     assert_keys_are_sound(messy_star)
 
 
+def test_the_audit_of_the_stored_facts_equals_its_sql(messy_star, messy_dir):
+    assert_matches_sql(audit_keys(messy_star), messy_dir, load_sql("warehouse_key_audit"))
+
+
 def test_reports_from_the_star_equal_their_sql(messy_star, messy_dir):
     for name, report in reports.standard_reports(messy_star, ReportScope()).items():
         rows = assert_matches_sql(report, messy_dir, load_sql(name))
