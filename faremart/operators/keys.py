@@ -32,7 +32,8 @@ class DerivedKeys:
 
         The one column of `taken` names the key, and holds the keys that other rows already have.
         """
-        self._identity, [self._key] = list(identity), taken.columns
+        self._identity = list(identity)
+        [self._key] = taken.columns
         # Spark's hash skips nulls, and so wouldn't tell (a, null) from (null, a).
         hashed = F.xxhash64(*identity, *map(F.isnull, identity))
         self._hash = F.shiftrightunsigned(hashed, 64 - HASH_BITS)

@@ -17,7 +17,7 @@ from faremart.plans.ingest.documents import (
 from faremart.sources import files
 from faremart.sources.cleansed_zone import CleansingRun, run_record
 from faremart.sources.table_set import TableSet
-from faremart.streaming.sink import KeyedTable, append_batch, for_each_batch, maintain
+from faremart.streaming.sink import KeyedTable, append_batch, for_each_batch, maintain, query_id
 
 NO_SEARCH_ID = "no_search_id"
 
@@ -40,8 +40,7 @@ def start_cleansing(
 
 def _run_of_batch(spark: SparkSession, zone: str, checkpoint: str, batch_id: int) -> CleansingRun:
     """The run of a micro-batch. Its time is recorded first, so a replay fills the same folders."""
-    query_id = files.read_record(spark, files.join(checkpoint, "metadata"))["id"]
-    run_id = f"{query_id}-{batch_id}"
+    run_id = f"{query_id(spark, checkpoint)}-{batch_id}"
     location = run_record(zone, run_id, "started.json")
     started = files.read_record(spark, location)
     if started is None:

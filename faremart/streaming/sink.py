@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,6 +39,11 @@ def for_each_batch(
     )
 
 
+def query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a started query keeps across restarts. Batch numbers count within it."""
+    return files.read_record(spark, files.join(checkpoint, "metadata"))["id"]
+
+
 def maintain(
     stream: DataFrame,
     folder: str,
@@ -50,18 +55,22 @@ def maintain(
     The batch's number is published with the tables. A batch that Spark replays after a crash is
     therefore either not in them at all, or recognised and skipped.
     """
+    checkpoint = files.join(folder, "checkpoint")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tables = TableSet(batch.sparkSession, folder)
+        spark = batch.sparkSession
+        tables, query = TableSet(spark, folder), query_id(spark, checkpoint)
+        if tables.notes.get("query_id", query) != query:
+            raise ValueError(f"The tables in {folder} belong to another checkpoint")
         if batch_id > tables.notes.get("batch_id", -1):
-            with scratch_scope(batch.sparkSession):
+            with scratch_scope(spark):
                 update(tables, batch)
-            tables.publish(batch_id=batch_id)
+            tables.publish(query_id=query, batch_id=batch_id)
         else:
             # The state of an aggregation only moves on if the batch is computed.
             batch.write.format("noop").mode("append").save()
 
-    return for_each_batch(stream, files.join(folder, "checkpoint"), handle, interval)
+    return for_each_batch(stream, checkpoint, handle, interval)
 
 
 def append_batch(tables: TableSet, name: str, rows: DataFrame) -> DataFrame:
@@ -124,8 +133,10 @@ class KeyedTable:
             tables.append(self.name, changes)
 
     def _merge(self, versions: DataFrame) -> DataFrame:
-        # Every version of a row draws a higher number. Its first counts, so none is looked up.
-        aggregates = {**self.combined, self.surrogate_key: F.min}
+        aggregates = dict(self.combined)
+        if self.surrogate_key:
+            # Every version of a row draws a higher number. Its first counts, so none is looked up.
+            aggregates[self.surrogate_key] = F.min
         values = [
             (aggregates[name](name) if name in aggregates else F.max_by(name, _VERSION)).alias(name)
             for name in versions.columns

@@ -101,6 +101,13 @@ def test_a_batch_that_crashed_counts_once(job, monkeypatch, published, name, col
     assert load.rows(LIVE_TABLES[name].read, column) == expected
 
 
+def test_tables_of_another_checkpoint_stop_the_job_instead_of_swallowing_batches(spark, job):
+    board = job(fares.start_fare_board, "flights")
+    TableSet(spark, board.folder).publish(query_id="an earlier query", batch_id=7)
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        board.deliver(flights=[leg()])
+
+
 def test_cleansing_finishes_a_half_written_batch_and_idles_without_input(
     spark, job, tmp_path, monkeypatch
 ):
