@@ -17,7 +17,14 @@ from faremart.plans.ingest.documents import (
 from faremart.sources import files
 from faremart.sources.cleansed_zone import CleansingRun, run_record
 from faremart.sources.table_set import TableSet
-from faremart.streaming.sink import KeyedTable, append_batch, for_each_batch, maintain, query_id
+from faremart.streaming.sink import (
+    KeyedTable,
+    append_batch,
+    for_each_batch,
+    maintain,
+    maintain_aggregation,
+    query_id,
+)
 
 NO_SEARCH_ID = "no_search_id"
 
@@ -109,7 +116,7 @@ def start_fetch_monitor(
             F.count_if(is_accepted() & (F.col("fetched_at") > due)).alias("late"),
         )
     )
-    return maintain(counts, folder, _SLOT_ROUTES.upsert, interval)
+    return maintain_aggregation(counts, folder, _SLOT_ROUTES, interval)
 
 
 def read_fetch_monitor(spark: SparkSession, folder: str) -> DataFrame:

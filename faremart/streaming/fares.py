@@ -14,7 +14,7 @@ from faremart.operators.ordered import with_previous
 from faremart.plans.analytics.entities import ROUTE, quotes
 from faremart.sources.scratch import materialize
 from faremart.sources.table_set import TableSet
-from faremart.streaming.sink import KeyedTable, in_span_of, maintain
+from faremart.streaming.sink import KeyedTable, in_span_of, maintain, maintain_aggregation
 
 _ROUTE_DAY = (*ROUTE, "departure_date")
 
@@ -48,7 +48,7 @@ def start_fare_windows(
             mean("price").alias("avg_price"),
         )
     )
-    return maintain(figures.drop("window"), folder, _WINDOWS.upsert, interval)
+    return maintain_aggregation(figures.drop("window"), folder, _WINDOWS, interval)
 
 
 def read_fare_windows(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,7 +71,7 @@ def start_fare_board(
         latest["airline"].alias("airline"),
         F.min("price").alias("lowest_price"),
     )
-    return maintain(board, folder, _BOARD.upsert, interval)
+    return maintain_aggregation(board, folder, _BOARD, interval)
 
 
 def read_fare_board(spark: SparkSession, folder: str) -> DataFrame:

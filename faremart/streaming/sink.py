@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from faremart.sources.table_set import TableSet
 MAX_PARTS = 24
 
 _VERSION = "_version"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_starting = Lock()
 
 
 def for_each_batch(
@@ -143,3 +146,22 @@ class KeyedTable:
             if name not in self.keys
         ]
         return versions.groupBy(*self.keys).agg(*values).select(*versions.columns)
+
+
+def maintain_aggregation(
+    groups: DataFrame, folder: str, table: KeyedTable, interval: str | None = None
+) -> StreamingQuery:
+    """Keep the rows of a streaming aggregation in a table.
+
+    Its state gets at most one partition per core. Spark would give it the session's shuffle
+    partitions, which are sized for large batch jobs, and write files for each in every batch.
+    A query copies its settings as it starts, so the session's own are put back at once.
+    """
+    spark = groups.sparkSession
+    with _starting:
+        configured = int(spark.conf.get(_SHUFFLE_PARTITIONS))
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(configured, spark.sparkContext.defaultParallelism))
+        try:
+            return maintain(groups, folder, table.upsert, interval)
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, configured)

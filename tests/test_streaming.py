@@ -14,7 +14,7 @@ from faremart.sources.tables import read_table, stream_table
 from faremart.streaming import answers as answer_jobs
 from faremart.streaming import fares, offers, sink
 from faremart.streaming.catalog import LIVE_TABLES
-from tests.builders import answers, at, document, leg, request, table, write_table
+from tests.builders import answers, at, document, leg, request, settings, table, write_table
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -186,6 +186,14 @@ def test_a_late_quote_lowers_the_record_but_not_the_latest_fare(job):
     assert row[3:] == (at("2025-07-05"), 200, "Zulu", 50)
 
 
+def test_state_is_sized_by_cores_and_the_session_keeps_its_settings(spark, job, tmp_path):
+    with settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        job(fares.start_fare_board, "flights").deliver(flights=[leg()])
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    stores = list(tmp_path.glob("output/checkpoint/state/0/[0-9]*"))
+    assert len(stores) == spark.sparkContext.defaultParallelism
+
+
 def test_late_quotes_raise_and_withdraw_alerts(job):
     watch = job(fares.start_price_watch, "flights")
     alerts = partial(watch.rows, fares.read_price_drops, "previous_price", "price")
