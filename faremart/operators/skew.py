@@ -1,6 +1,6 @@
 """Finding groups that are too large for one task, and joining in spite of them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -45,6 +45,19 @@ def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
     return rows.where(~group.isin(crowds)), rows.where(group.isin(crowds))
 
 
+def within_groups(
+    rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply steps that each group by `keys` and further columns, with one shuffle for all of them.
+
+    Crowded groups are instead reduced and shuffled anew for each step, which spreads them out.
+    `rows` is read more than once and should be a scan.
+    """
+    ordinary, crowded = split_crowded(rows, keys)
+    result = steps(ordinary.repartition(*keys))
+    return result if crowded is None else result.unionByName(steps(crowded))
+
+
 def _with_row_ids(rows: DataFrame) -> DataFrame:
     """Tell even wholly equal rows apart. The ids are stored, so retried tasks see the same ones."""
     return materialize(rows.withColumn(ROW_ID, F.monotonically_increasing_id()))

@@ -4,10 +4,12 @@ The cleansed zone holds copies, because searches are delivered and cleansed more
 entities here fold those copies into one row and take the greatest non-null value of each column.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faremart.operators.skew import attach
+from faremart.operators.skew import attach, within_groups
 from faremart.schemas import ITINERARY_KEY
 
 ROUTE = ("origin", "destination")
@@ -35,6 +37,11 @@ def identified(rows: DataFrame) -> DataFrame:
     return rows.where("search_id IS NOT NULL AND departure_token IS NOT NULL")
 
 
+def per_search(flights: DataFrame, steps: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Roll up the identified rows of each search in several steps that share one shuffle."""
+    return within_groups(identified(flights), ["search_id"], steps)
+
+
 def offers(flights: DataFrame) -> DataFrame:
     """One row per identified itinerary, from the rows of its first leg only."""
     first_legs = identified(flights).where("leg_number = 0")

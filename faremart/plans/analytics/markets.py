@@ -12,6 +12,7 @@ from faremart.plans.analytics.entities import (
     lead_days,
     offers,
     offers_with_stops,
+    per_search,
     priced,
     with_trips,
 )
@@ -66,11 +67,22 @@ def booking_lead_time_curve(flights: DataFrame) -> DataFrame:
 
 def direct_flight_premium(flights: DataFrame) -> DataFrame:
     """Per route, the cheapest non-stop against the cheapest connecting offer of the same search."""
+    return _direct_and_connecting(flights).groupBy(*ROUTE).agg(
+        F.count("*").alias("searches"),
+        mean("direct.price").alias("avg_direct_price"),
+        mean("connecting.price").alias("avg_connecting_price"),
+        F.expr("avg(connecting.duration_min - direct.duration_min)").alias("avg_minutes_saved"),
+        F.expr("count_if(direct.price < connecting.price)").alias("direct_cheaper"),
+    )
+
+
+def _direct_and_connecting(flights: DataFrame) -> DataFrame:
+    """The cheapest offer of either kind, per search and route that has both."""
 
     def cheapest(condition: Column) -> Column:
         return F.min(F.when(condition, F.struct("price", "duration_min")))
 
-    searches = (
+    return (
         priced(offers_with_stops(flights))
         .where("duration_min > 0")
         .groupBy("search_id", *ROUTE)
@@ -80,12 +92,17 @@ def direct_flight_premium(flights: DataFrame) -> DataFrame:
         )
         .dropna(subset=["direct", "connecting"])
     )
-    return searches.groupBy(*ROUTE).agg(
-        F.count("*").alias("searches"),
-        mean("direct.price").alias("avg_direct_price"),
-        mean("connecting.price").alias("avg_connecting_price"),
-        F.expr("avg(connecting.duration_min - direct.duration_min)").alias("avg_minutes_saved"),
-        F.expr("count_if(direct.price < connecting.price)").alias("direct_cheaper"),
+
+
+def _airline_bids(flights: DataFrame) -> DataFrame:
+    """Per search, route and airline: its offers, and whether no other airline is cheaper."""
+    lowest = F.min("price").over(Window.partitionBy("search_id", *ROUTE))
+    return (
+        priced(offers(flights))
+        .where("airline IS NOT NULL")
+        .groupBy("search_id", *ROUTE, F.upper("airline").alias("airline"))
+        .agg(F.count("*").alias("offers"), F.min("price").alias("price"))
+        .withColumn("is_cheapest", F.col("price") == lowest)
     )
 
 
@@ -94,15 +111,8 @@ def route_airline_share(flights: DataFrame) -> DataFrame:
 
     Both windows see rows that are already reduced to one per airline.
     """
-    bids = (
-        priced(offers(flights))
-        .where("airline IS NOT NULL")
-        .groupBy("search_id", *ROUTE, F.upper("airline").alias("airline"))
-        .agg(F.count("*").alias("offers"), F.min("price").alias("price"))
-    )
-    lowest = F.min("price").over(Window.partitionBy("search_id", *ROUTE))
     airlines = (
-        bids.withColumn("is_cheapest", F.col("price") == lowest)
+        per_search(flights, _airline_bids)
         .groupBy(*ROUTE, "airline")
         .agg(F.sum("offers").alias("offers"), F.count_if("is_cheapest").alias("cheapest_searches"))
     )

@@ -10,7 +10,14 @@ from faremart.operators import graph
 from faremart.operators.ordered import MEDIAN, exact_quantiles
 from faremart.operators.skew import attach
 from faremart.plans.analytics.connections import MIN_TRANSFER_MINUTES
-from faremart.plans.analytics.entities import ROUTE, dated_flights, distinct_legs, offers, priced
+from faremart.plans.analytics.entities import (
+    ROUTE,
+    dated_flights,
+    distinct_legs,
+    offers,
+    per_search,
+    priced,
+)
 from faremart.schemas import AMOUNT, ITINERARY_KEY, UNKNOWN_CITY
 from faremart.sources.scratch import materialize
 
@@ -93,18 +100,7 @@ def earliest_arrival(
 
 def airline_partner_groups(flights: DataFrame) -> DataFrame:
     """Every airline with its group: those linked to it by flying consecutive legs of an offer."""
-    # A leg touches the stop before it and the one after it. Partners meet at a stop, and the two
-    # ends of an itinerary pair an airline with itself, which lists those without partners too.
-    leg = F.col("leg_number").cast("bigint")
-    pairs = materialize(
-        distinct_legs(flights)
-        .where("airline IS NOT NULL")
-        .withColumn("stop", F.explode(F.array(leg - 1, leg)))
-        .groupBy(*ITINERARY_KEY, "stop")
-        .agg(F.min("airline").alias("source"), F.max("airline").alias("target"))
-        .select("source", "target")
-        .distinct()
-    )
+    pairs = materialize(per_search(flights, _airlines_at_stops).distinct())
     airlines = (
         pairs.withColumn("airline", F.explode(F.array("source", "target")))
         .groupBy("airline")
@@ -117,3 +113,19 @@ def airline_partner_groups(flights: DataFrame) -> DataFrame:
     sizes = members.groupBy("group_name").agg(F.count("*").alias("group_size"))
     sized = attach(members, sizes, ["group_name"])
     return sized.select("airline", "group_name", "group_size", "partners")
+
+
+def _airlines_at_stops(flights: DataFrame) -> DataFrame:
+    """The two airlines that meet at each stop, a leg touching the stops before and after it.
+
+    The ends of an itinerary pair an airline with itself, which lists those without partners too.
+    """
+    leg = F.col("leg_number").cast("bigint")
+    return (
+        distinct_legs(flights)
+        .where("airline IS NOT NULL")
+        .withColumn("stop", F.explode(F.array(leg - 1, leg)))
+        .groupBy(*ITINERARY_KEY, "stop")
+        .agg(F.min("airline").alias("source"), F.max("airline").alias("target"))
+        .select("source", "target")
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from faremart.operators.ordered import with_previous
 from faremart.operators.skew import attach
-from faremart.plans.analytics.entities import LEG_KEY, TRIP, identified, with_trips
+from faremart.plans.analytics.entities import LEG_KEY, TRIP, per_search, with_trips
 from faremart.schemas import ITINERARY_KEY
 from faremart.sources.scratch import materialize
 
@@ -18,13 +18,9 @@ _SEARCH_ORDER = ("seen_ts", "search_id")
 
 def _routings(flights: DataFrame) -> DataFrame:
     """One row per search and routing, with its least real price if it has one."""
-    legs = (
-        identified(flights)
-        .groupBy(*LEG_KEY)
-        .agg(
-            F.max("flight_number").alias("flight_number"),
-            F.min(F.when(F.col("price_euros") > 0, F.col("price_euros"))).alias("price"),
-        )
+    legs = flights.groupBy(*LEG_KEY).agg(
+        F.max("flight_number").alias("flight_number"),
+        F.min(F.when(F.col("price_euros") > 0, F.col("price_euros"))).alias("price"),
     )
     # Copies are folded by now, so the list has one entry per leg, like the routing itself.
     in_leg_order = F.sort_array(F.collect_list(F.struct("leg_number", "flight_number")))
@@ -45,7 +41,7 @@ def _searches(flights: DataFrame, search_parameters: DataFrame) -> DataFrame:
 
 def itinerary_price_changes(flights: DataFrame, search_parameters: DataFrame) -> DataFrame:
     """Each search in which a routing cost something else than in the last one that priced it."""
-    prices = _routings(flights).where("price IS NOT NULL")
+    prices = per_search(flights, _routings).where("price IS NOT NULL")
     sightings = attach(prices, _searches(flights, search_parameters), ["search_id"])
     return (
         with_previous(sightings, [*TRIP, "routing"], _SEARCH_ORDER, ["price"])
@@ -63,7 +59,7 @@ def itinerary_price_changes(flights: DataFrame, search_parameters: DataFrame) ->
 
 def offer_churn(flights: DataFrame, search_parameters: DataFrame) -> DataFrame:
     """Per search, the routings kept, added and removed since its trip was last searched."""
-    routings = materialize(_routings(flights).select("search_id", "routing"))
+    routings = materialize(per_search(flights, _routings).select("search_id", "routing"))
     sizes = routings.groupBy("search_id").agg(F.count("*").alias("size"))
     searches = sizes.join(_searches(flights, search_parameters), "search_id")
     steps = (

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faremart.operators.skew import within_groups
 from faremart.plans.warehouse.star import DIMENSIONS, Star
 from faremart.schemas import ITINERARY_KEY
 
@@ -84,22 +85,22 @@ def broken_itineraries(flights: DataFrame, layovers: DataFrame) -> DataFrame:
     waits = layovers.selectExpr(
         *ITINERARY_KEY, "bigint(layover_number)", "'wait'", "NULL", "layover_duration", "NULL"
     )
+    calls = leg_calls.union(waits).where("search_id IS NOT NULL AND departure_token IS NOT NULL")
+    return within_groups(calls, ["search_id"], _broken_rules)
+
+
+def _broken_rules(calls: DataFrame) -> DataFrame:
     kind = F.col("kind")
     landed_at, left_from = (
         F.max(F.when(kind == name, F.col("airport"))) for name in ("landing", "take-off")
     )
-    stops = (
-        leg_calls.union(waits)
-        .dropna(subset=ITINERARY_KEY)
-        .groupBy(*ITINERARY_KEY, "stop")
-        .agg(
-            F.count_if(kind == "landing").alias("legs"),
-            F.count_if(kind == "wait").alias("waits"),
-            (landed_at != left_from).alias("changes_airport"),
-            F.sum(F.col("minutes").cast("decimal(20,0)")).alias("minutes"),
-            F.bool_and(F.isnotnull("minutes")).alias("timed"),
-            F.max("total").alias("total"),
-        )
+    stops = calls.groupBy(*ITINERARY_KEY, "stop").agg(
+        F.count_if(kind == "landing").alias("legs"),
+        F.count_if(kind == "wait").alias("waits"),
+        (landed_at != left_from).alias("changes_airport"),
+        F.sum(F.col("minutes").cast("decimal(20,0)")).alias("minutes"),
+        F.bool_and(F.isnotnull("minutes")).alias("timed"),
+        F.max("total").alias("total"),
     )
     itineraries = stops.groupBy(*ITINERARY_KEY).agg(
         F.expr("sum(legs) = 0").alias("no_legs"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faremart.functions import times
+from faremart.operators.skew import attach
 from faremart.sources import files
 from faremart.sources.cleansed_zone import read_city, write_by_city
 from faremart.sources.scratch import materialize
@@ -23,7 +24,7 @@ def latest_runs(flights: DataFrame) -> DataFrame:
         .where("first < latest")
         .select("search_id", "latest")
     )
-    kept = flights.join(repeated, "search_id", "left")
+    kept = attach(flights, repeated, ["search_id"], "left")
     return kept.where("latest IS NULL OR search_timestamp = latest").drop("latest").distinct()
 
 

@@ -37,6 +37,12 @@ def test_itineraries_take_one_combined_shuffle_and_no_window(spark, tiny_dir):
     assert "Window" not in plan
 
 
+def test_the_steps_within_a_search_share_one_shuffle(spark, tiny_dir):
+    plan = plan_of(NAMED_QUERIES["route_airline_share"](spark, tiny_dir))
+    assert plan.count("Exchange hashpartitioning(search_id") == 1
+    assert "(leg_number" in plan.split("Exchange hashpartitioning(search_id")[1]
+
+
 def test_top_offers_are_cut_before_the_shuffle(spark, tiny_dir):
     plan = plan_of(NAMED_QUERIES["best_value_per_route"](spark, tiny_dir))
     assert "row_number(), 3, Partial" in plan
