@@ -21,7 +21,7 @@ def while_improving(state: DataFrame, step: Callable[[DataFrame, int], DataFrame
     for pass_number in count(1):
         progress = Observation()
         stepped = step(state, pass_number).observe(progress, F.count_if("improved").alias("rows"))
-        state = materialize(stepped)
+        state = materialize(stepped, replacing=state if pass_number > 1 else None)
         if not progress.get["rows"]:
             break
     return state.drop("improved")
@@ -62,10 +62,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
             (handed_out + F.sum(F.col("score") * F.col("share"))).alias("score"),
             F.max(F.when(is_stay, F.col("score"))).alias("before"),
         ]
+        stored = ranks
         for _ in range(_STEPS_PER_PASS):
             flows = attach(moves, ranks.select("source", "score"), ["source"])
             ranks = flows.groupBy(F.col("target").alias("source")).agg(*step)
-        ranks = materialize(ranks)
+        ranks = materialize(ranks, replacing=stored)
 
 
 def cheapest_paths(edges: DataFrame) -> DataFrame:
@@ -110,7 +111,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     links = materialize(links.distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(_small_star(_large_star(links)), replacing=links)
     return links.selectExpr("high AS node", "low AS component")
 
 

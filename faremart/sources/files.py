@@ -51,12 +51,6 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def size(spark: SparkSession, location: str) -> int:
-    """The bytes of all files at or below the location."""
-    file_system, path = resolve(spark, location)
-    return file_system.getContentSummary(path).getLength()
-
-
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, path = resolve(spark, location)

@@ -5,7 +5,7 @@ outside that folder is ever removed.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from threading import Lock
@@ -16,11 +16,11 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from faremart.sources import files
-from faremart.sources.tables import read_counted, write_counted
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _own_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
+_folder_of_scan: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _lock = Lock()
 _tables_of_scope: ContextVar[list[str]] = ContextVar("tables_of_scope")
 
@@ -54,15 +54,23 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return files.join(_own_folder(spark), f"{label}-{uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
     """Compute rows once into a scratch Parquet table, and return a scan of it.
 
-    Later readers get column pruning, and Spark knows the true size when it chooses a join.
+    Later readers get column pruning, and Spark knows the true size when it chooses a join. If
+    `replacing` is such a scan, its table is dropped afterwards, so that a loop keeps only one.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "table")
-    _tables_of_scope.get([]).append(folder)
-    return read_counted(spark, rows.schema, [folder], write_counted(rows, folder))
+    scan = _store(rows, _tables_of_scope.get([]))
+    if replacing is not None and replacing in _folder_of_scan:
+        _drop(rows.sparkSession, _folder_of_scan.pop(replacing))
+    return scan
+
+
+def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the rows that `build` returns, and drop the tables that it made on the way."""
+    outer = _tables_of_scope.get([])
+    with scratch_scope(spark):
+        return _store(build(), outer)
 
 
 @contextmanager
@@ -75,5 +83,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _tables_of_scope.reset(outer)
         for folder in made:
-            file_system, path = files.resolve(spark, folder)
-            file_system.delete(path, True)
+            _drop(spark, folder)
+
+
+def _store(rows: DataFrame, scope: list[str]) -> DataFrame:
+    folder = scratch_folder(rows.sparkSession, "table")
+    scope.append(folder)
+    rows.write.parquet(folder, compression="snappy")
+    scan = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    _folder_of_scan[scan] = folder
+    return scan
+
+
+def _drop(spark: SparkSession, own_folder: str) -> None:
+    file_system, path = files.resolve(spark, own_folder)
+    file_system.delete(path, True)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from faremart.sources import files
-from faremart.sources.tables import read_counted, write_counted
+from faremart.sources.tables import write_counted
 
 _MANIFESTS = "manifests"
 _PART_NAME = re.compile(r"/v(?P<version>\d+)-[0-9a-f]{32}$")
@@ -114,4 +114,4 @@ class TableSet:
     def _scan(self, name: str, parts: list[Part]) -> DataFrame:
         schema = StructType.fromJson(self._tables[name]["schema"])
         folders = [files.join(self.folder, part.folder) for part in parts]
-        return read_counted(self.spark, schema, folders, sum(part.rows for part in parts))
+        return self.spark.read.schema(schema).parquet(*folders)

@@ -1,7 +1,5 @@
 """Reading and writing Parquet tables. No schema is ever inferred."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,10 +7,6 @@ from pyspark.sql.types import StructType
 from faremart.schemas import TABLES
 from faremart.sources import files
 
-# One task gets through a table within both limits faster than Spark can set up a shuffle of it.
-FEW_ROWS = 20_000
-FEW_BYTES = 512 * 1024
-
 
 def table_location(spark: SparkSession, folder: str, name: str) -> str:
     """Where a folder keeps a table: `<name>.parquet` if that exists, else `<name>`."""
@@ -50,15 +44,6 @@ def write_counted(rows: DataFrame, location: str) -> int:
     return written.get["rows"]
 
 
-def read_counted(
-    spark: SparkSession, schema: StructType, locations: Sequence[str], row_count: int
-) -> DataFrame:
-    """Scan written folders. A tiny table comes as one partition, which groups without a shuffle."""
-    scan = spark.read.schema(schema).parquet(*locations)
-    sizes = (files.size(spark, location) for location in locations)
-    return scan.coalesce(1) if row_count <= FEW_ROWS and sum(sizes) <= FEW_BYTES else scan
-
-
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, in a form that lets the optimizer drop joins against it."""
     nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]

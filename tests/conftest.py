@@ -36,6 +36,8 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -72,9 +74,8 @@ def small_crowds(spark: SparkSession) -> Iterator[None]:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Plan as for large tables: nothing is broadcast, and nothing fits into one partition."""
-    monkeypatch.setattr("faremart.sources.tables.FEW_ROWS", 0)
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Plan as for large tables, of which none is broadcast."""
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
 

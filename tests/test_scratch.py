@@ -6,8 +6,13 @@ from types import SimpleNamespace
 import pytest
 
 from faremart.session import run_together, shared
-from faremart.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder, scratch_scope
-from faremart.sources.tables import FEW_ROWS
+from faremart.sources.scratch import (
+    CHECKPOINT_SETTING,
+    materialize,
+    materialize_only,
+    scratch_folder,
+    scratch_scope,
+)
 from tests.builders import settings
 
 
@@ -25,14 +30,24 @@ def test_intermediate_tables_lie_in_the_configured_shared_folder(spark, shared_f
     assert str(shared_folder) in path
 
 
-def test_only_a_table_of_few_rows_and_few_bytes_becomes_one_partition(spark):
-    def partitions(rows, *columns):
-        table = spark.range(0, rows, numPartitions=4).selectExpr("id", *columns)
-        return materialize(table).rdd.getNumPartitions()
+def test_a_small_table_is_not_forced_into_one_partition(spark):
+    assert materialize(spark.range(0, 100, numPartitions=4)).rdd.getNumPartitions() > 1
 
-    assert partitions(100) == 1
-    assert partitions(FEW_ROWS + 1) > 1
-    assert partitions(100, "transform(sequence(1, 2000), n -> xxhash64(id, n)) AS wide") > 1
+
+def test_a_loop_keeps_only_its_last_table_and_never_drops_its_input(spark, shared_folder):
+    spark.range(3).write.parquet(str(shared_folder / "input"))
+    state = spark.read.parquet(str(shared_folder / "input"))
+    for _ in range(3):
+        state = materialize(state.selectExpr("id + 1 AS id"), replacing=state)
+    assert sorted(row.id for row in state.collect()) == [3, 4, 5]
+    assert len(list(shared_folder.glob("*/table-*"))) == 1
+    assert (shared_folder / "input").exists()
+
+
+def test_only_the_result_of_several_steps_can_be_kept(spark, shared_folder):
+    result = materialize_only(spark, lambda: materialize(spark.range(5)).where("id > 2"))
+    assert len(list(shared_folder.glob("*/table-*"))) == 1
+    assert result.count() == 2
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
