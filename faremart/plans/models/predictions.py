@@ -12,9 +12,6 @@ from faremart.plans.models.linear import category, classify, examples, regress
 from faremart.schemas import ITINERARY_KEY
 from faremart.sources.scratch import materialize
 
-# Fares rise in the last weeks before departure; earlier than this the lead makes no difference.
-LEAD_WEEKS_THAT_MATTER = 16
-
 
 def _seen_before(cutoff: datetime) -> Column:
     return F.col("seen_ts") < times.moment(cutoff)
@@ -30,7 +27,6 @@ def predict_fares(flights: DataFrame, cutoff: datetime) -> DataFrame:
     The model is linear in the logarithm of the price, so each feature acts as a factor.
     """
     offers = offers_with_stops(flights).where("price > 0")
-    lead_weeks = F.least(F.floor(lead_days() / 7), F.lit(LEAD_WEEKS_THAT_MATTER))
     features = {
         "route": category(*ROUTE),
         "origin": category("origin"),
@@ -39,7 +35,7 @@ def predict_fares(flights: DataFrame, cutoff: datetime) -> DataFrame:
         "cabin": category(_name("cabin")),
         "trip_type": category("trip_type"),
         "stops": category("stops"),
-        "lead_weeks": category(lead_weeks),
+        "lead_weeks": category(F.floor(lead_days() / 7)),
         "month": category(F.month("departure")),
         "weekday": category(F.weekday("departure")),
         "log_duration": F.log(F.col("duration_min") / 480),

@@ -19,11 +19,10 @@ from faremart.plans.analytics.entities import TRIP, with_trips
 from faremart.plans.analytics.history import dated_points
 from faremart.sources.scratch import materialize
 
+# The last of these weeks stands for all earlier ones too.
 RISE_WEEKS = 18
 # Weeks with few observed daily changes are drawn towards no rise by this many imagined ones.
 _PRIOR_CHANGES = 10
-# In learning, no change of the log fare counts for more than this, so stray prices teach little.
-_MAX_CHANGE = 0.1
 
 
 def daily_fares(price_history: DataFrame, search_parameters: DataFrame) -> DataFrame:
@@ -36,10 +35,6 @@ def _by_day() -> WindowSpec:
     return Window.partitionBy(*TRIP).orderBy(F.unix_date("price_date"))
 
 
-def _capped(change: Column) -> Column:
-    return F.signum(change) * F.least(F.abs(change), F.lit(_MAX_CHANGE))
-
-
 def _lead(day: str) -> Column:
     return F.datediff(times.parse_iso_date("outbound_date"), day)
 
@@ -54,20 +49,21 @@ class UsualRise:
     def learn(cls, fares: DataFrame) -> "UsualRise":
         """Average the day-to-day changes of all trips by the weeks left until departure."""
         consecutive = F.datediff("price_date", F.lag("price_date").over(_by_day())) == 1
-        step = _capped(F.log(F.col("fare") / F.lag("fare").over(_by_day())))
+        step = F.log(F.col("fare") / F.lag("fare").over(_by_day()))
         changes = fares.select(
             F.floor(_lead("price_date") / 7).alias("week"),
             F.when(consecutive, step).alias("step"),
         )
-        weeks = changes.dropna().where(F.col("week").between(0, RISE_WEEKS - 1)).groupBy("week")
+        weeks = changes.dropna().where("week >= 0").groupBy(F.least("week", F.lit(RISE_WEEKS - 1)))
         rates = dict(weeks.agg(F.sum("step") / (F.count("*") + _PRIOR_CHANGES)).collect())
         return cls(tuple(rates.get(week, 0.0) for week in range(RISE_WEEKS)))
 
     def still_to_come(self, day: str) -> Column:
         """The rise between a day and the trip's departure; none if that is past or unknown."""
         by_lead = [0.0, *accumulate(rate for rate in self.per_day for _ in range(7))]
-        lead = F.least(F.greatest(_lead(day), F.lit(0)), F.lit(len(by_lead) - 1))
-        return F.get(F.lit(by_lead), lead)
+        lead = F.greatest(_lead(day), F.lit(0))
+        tabled = F.least(lead, F.lit(len(by_lead) - 1))
+        return F.get(F.lit(by_lead), tabled) + (lead - tabled) * self.per_day[-1]
 
     def with_level(self, fares: DataFrame) -> DataFrame:
         """Add `level`: the logarithm of the fare that each day points to for the departure."""
@@ -106,7 +102,7 @@ def _return_shares(past: DataFrame, horizon: int) -> list[float]:
     """For 1 to `horizon` days ahead, the share of its `pull` that a level has usually followed."""
     ahead = F.collect_list(F.struct("price_date", "level")).over(_by_day().rangeBetween(1, horizon))
     outcomes = past.withColumn("ahead", ahead).withColumn("later", F.explode("ahead"))
-    pull, move = _capped(F.col("pull")), _capped(F.col("later.level") - F.col("level"))
+    pull, move = F.col("pull"), F.col("later.level") - F.col("level")
     slopes = outcomes.groupBy(F.datediff("later.price_date", "price_date")).agg(
         F.try_divide(F.sum(pull * move), F.sum(pull * pull))
     )

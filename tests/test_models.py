@@ -211,3 +211,32 @@ def test_fewer_routes_than_segments_still_get_one(spark, prices):
     segments = rows_of(structure.route_segments(table(spark, "flights", flights)), "segment")
     assert len(segments) == len(prices)
     assert len(set(segments)) == len(set(prices))
+
+
+def test_the_usual_rise_is_learned_from_fares_at_any_lead(spark):
+    first = date(2025, 1, 1)
+    fares = [("CDG", "NSI", "2026-01-01", None, first + timedelta(n), 1.2**n) for n in range(91)]
+    rise = series.UsualRise.learn(frame(spark, FARES, fares))
+    assert rise.per_day[-1] == pytest.approx(0.9 * math.log(1.2))
+
+
+def test_each_level_shift_of_the_stored_fares_shows_in_them(spark, large_dir):
+    fares = series.daily_fares(*read_tables(spark, large_dir, "price_history", "search_parameters"))
+    by_day = {row[:-1]: row[-1] for row in rows_of(fares)}
+    shifts = rows_of(queries.fare_level_shifts(spark, large_dir))
+    assert shifts
+    for *trip, day, direction, before, after, change in shifts:
+        assert after / before - 1 == pytest.approx(change)
+        assert abs(math.log1p(change)) >= math.log(1.08) and (change > 0) == (direction == "up")
+        for level, offsets in ((before, range(-14, 0)), (after, range(14))):
+            seen = [by_day[key] for n in offsets if (key := (*trip, day + timedelta(n))) in by_day]
+            assert len(seen) >= 10 and level == pytest.approx(np.median(seen), rel=0.25)
+
+
+def test_the_figures_of_route_segments_equal_their_sql(spark, small_dir):
+    figures = f"""
+        SELECT origin, destination, avg(price), avg(duration_min), avg((stops = 0)::INT)
+        FROM {OFFERS} WHERE origin IS NOT NULL AND price > 0 AND duration_min > 0 GROUP BY ALL
+    """
+    segmented = queries.route_segments(spark, small_dir).drop("segment")
+    assert_same_rows(rows_of(segmented), sql_rows(small_dir, figures))
