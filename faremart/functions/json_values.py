@@ -7,13 +7,15 @@ objects, arrays and text, and checks numbers and booleans one by one afterwards.
 """
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Both parsers stop after the first value. They reach this mark only if nothing trails the text.
-_END_MARK = "end of text"
+# It is drawn at random, so that no text can bring it along.
+_END_MARK = f"end of text {uuid4().hex}"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from faremart.functions import times
 from faremart.plans.ingest.documents import with_content
@@ -23,15 +24,29 @@ ANSWER_HEADLINES = {
 
 # Spark's own casts would take a bare year for a date or a time.
 _STRICT_PARSERS = {"date": times.parse_iso_date, "timestamp_ntz": times.parse_iso_time}
+_LONG_DIGITS, _MAX_DIGITS = 20, 38
 
 
 def extract_paths(answers: DataFrame, columns: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """Add one column per (path, type); it is null where the value is missing or doesn't convert."""
+    """Add one column per (path, type); it is null where the value is missing or doesn't convert.
+
+    A number, or a text that spells one, converts only if nothing of it is lost. Booleans and
+    numbers never convert into each other.
+    """
     values = {name: _value_at(path, kind) for name, (path, kind) in columns.items()}
     return with_content(answers).withColumns(values).drop("content")
 
 
 def _value_at(path: str, kind: str) -> Column:
+    text, declared = F.try_variant_get("content", path, "string"), T.DataType.fromDDL(kind)
     if kind in _STRICT_PARSERS:
-        return _STRICT_PARSERS[kind](F.try_variant_get("content", path, "string"))
+        return _STRICT_PARSERS[kind](text)
+    if isinstance(declared, T.BooleanType):
+        return F.when(text.isin("true", "false"), text == "true")
+    if isinstance(declared, T.IntegralType | T.DecimalType):
+        whole_digits = getattr(declared, "precision", _LONG_DIGITS) - getattr(declared, "scale", 0)
+        exact = text.try_cast(T.DecimalType(_MAX_DIGITS, _MAX_DIGITS - whole_digits))
+        return F.when(exact.try_cast(kind) == exact, exact.try_cast(kind))
+    if isinstance(declared, T.NumericType):
+        return text.try_cast(kind)
     return F.try_variant_get("content", path, kind)

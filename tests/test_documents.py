@@ -25,6 +25,9 @@ VERDICTS = {
     '{"a": 1, "b": 2}]': "malformed",
     '{"a": 1, "b": 2}, {"a": 1, "b": 2}': "malformed",
     '{"a": 1, "b": 2}\n{"a": 1, "b": 2}': "malformed",
+    '{"a": 1, "b": 2}, "end of text"': "malformed",
+    '{"a": 1, "b": 2}, "end of text"]': "malformed",
+    document() + ', {"end of text": true}]}': "malformed",
     "{'a': 1, 'b': 2}": "malformed",
     '{"a": NaN, "b": 2}': "malformed",
     document() + " trailing": "malformed",
@@ -155,3 +158,22 @@ def test_paths_match_case_exactly_and_fail_one_by_one(spark):
         "overflows": ("$.n[1]", "bigint"),
     }
     assert rows_of(extract_paths(fetched, columns), *columns) == [("n", None, None, 7, None)]
+
+
+def test_paths_convert_only_what_loses_nothing(spark):
+    cases = {
+        "99": (99, 99, None),
+        "99.0": (99, 99, None),
+        "99.9": (None, Decimal("99.9"), None),
+        "99.999": (None, None, None),
+        '"12"': (12, 12, None),
+        '"12 EUR"': (None, None, None),
+        "1": (1, 1, None),
+        "123456789012": (123456789012, None, None),
+        "true": (None, None, True),
+        '"false"': (None, None, False),
+    }
+    fetched = table(spark, "raw_answers", answers(*(f'{{"v": {value}}}' for value in cases)))
+    kinds = {"whole": "bigint", "price": "decimal(10,2)", "flag": "boolean"}
+    found = extract_paths(fetched, {name: ("$.v", kind) for name, kind in kinds.items()})
+    assert rows_of(found, *kinds) == list(cases.values())
