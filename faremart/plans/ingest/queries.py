@@ -60,7 +60,7 @@ def flatten_layovers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """What cleansing the answers reads and produces; a preview of each table goes to the log."""
-    metrics.log_previews(read_table(spark, data_dir, "raw_answers"), DEFAULT_RUN_TIME)
+    metrics.preview_answers(read_table(spark, data_dir, "raw_answers"), DEFAULT_RUN_TIME)
     return metrics.count_cleansed_rows(_answers(spark, data_dir))
 
 

@@ -1,12 +1,2 @@
-SELECT table_name, arrival_city, '15-10-2025' AS "date", '06-00' AS "time",
-    count(*) AS row_count, count(DISTINCT search_id) AS searches
-FROM (
-    SELECT 'search_metadata' AS table_name, arrival_city, search_id
-    FROM (SELECT DISTINCT * FROM $cleansed_search_metadata)
-    UNION ALL SELECT 'search_parameters', arrival_city, search_id
-    FROM (SELECT DISTINCT * FROM $cleansed_search_parameters)
-    UNION ALL SELECT 'price_history', arrival_city, search_id FROM $cleansed_price_history
-    UNION ALL SELECT 'flights', arrival_city, search_id FROM $cleansed_flights
-    UNION ALL SELECT 'layovers', arrival_city, search_id FROM $cleansed_layovers
-)
-GROUP BY table_name, arrival_city
+SELECT table_name, arrival_city, '15-10-2025' AS "date", '06-00' AS "time", row_count, searches
+FROM $cleansed_row_counts

@@ -1,37 +1,63 @@
-"""Upkeep of the cleansed flights table, which half-hourly runs leave in many small files."""
+"""Upkeep of the cleansed zone, which half-hourly runs leave in many small files."""
 
+from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faremart.functions import times
 from faremart.operators.skew import attach
+from faremart.schemas import CLEANSED_TABLES
+from faremart.session import run_together
 from faremart.sources import files
 from faremart.sources.cleansed_zone import read_city, write_by_city
-from faremart.sources.scratch import materialize
+from faremart.sources.scratch import materialize, scratch_scope
 from faremart.sources.tables import read_table
 
 
-def latest_runs(flights: DataFrame) -> DataFrame:
-    """The distinct rows of each search's latest run; rows without a search id have no older run."""
+def latest_runs(rows: DataFrame) -> DataFrame:
+    """The distinct rows of each search's latest run; rows without a search id have no older run.
+
+    Flights carry the time of their run. The other tables know it to the minute, by their folders.
+    """
+    if "search_timestamp" in rows.columns:
+        run = F.col("search_timestamp")
+    else:
+        run = times.parse_folder_time("date", "time")
     # Few searches are cleansed twice. Knowing the true size of their list, Spark can mostly join
-    # it without shuffling the flights.
+    # it without shuffling the rows.
     repeated = materialize(
-        flights.dropna(subset="search_id")
+        rows.dropna(subset="search_id")
         .groupBy("search_id")
-        .agg(F.min("search_timestamp").alias("first"), F.max("search_timestamp").alias("latest"))
+        .agg(F.min(run).alias("first"), F.max(run).alias("latest"))
         .where("first < latest")
         .select("search_id", "latest")
     )
-    kept = attach(flights, repeated, ["search_id"], "left")
-    return kept.where("latest IS NULL OR search_timestamp = latest").drop("latest").distinct()
+    kept = attach(rows, repeated, ["search_id"], "left")
+    return kept.where(F.isnull("latest") | (run == F.col("latest"))).drop("latest").distinct()
+
+
+def compact_zone(
+    spark: SparkSession, cleansed: str, target: str, names: Collection[str] = CLEANSED_TABLES
+) -> None:
+    """Write the `latest_runs` of a zone's tables as a new zone, with one folder per city.
+
+    They go to `<table>.parquet`, so later runs can append to `<table>` with its deeper folders.
+    """
+
+    def compact(name: str) -> None:
+        rows = latest_runs(read_table(spark, cleansed, name))
+        write_by_city(rows, files.join(target, f"{name}.parquet"))
+
+    with scratch_scope(spark):
+        run_together(spark, {name: partial(compact, name) for name in names})
 
 
 def compact_flights(spark: SparkSession, cleansed: str, target: str) -> DataFrame:
-    """Write the `latest_runs` of a zone as the flights table of a new one, and return it."""
-    flights = read_table(spark, cleansed, "flights")
-    write_by_city(latest_runs(flights), files.join(target, "flights"))
+    """Compact only the flights of a zone, and return them as written."""
+    compact_zone(spark, cleansed, target, ["flights"])
     # Spark reads an empty folder value as null.
     return read_table(spark, target, "flights").fillna("", ["arrival_city"])
 

@@ -1,6 +1,7 @@
 """Small file operations through the session's Hadoop file systems. No table data passes here."""
 
 import json
+import os
 import re
 from collections.abc import Sequence
 from typing import Any
@@ -33,9 +34,14 @@ def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def hadoop_path(spark: SparkSession, location: str) -> JavaObject:
+    """The location as a Hadoop path."""
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+
+
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system of a location, and the location as a fully qualified Hadoop path."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = hadoop_path(spark, location)
     file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(path)
 
@@ -53,8 +59,12 @@ def exists(spark: SparkSession, location: str) -> bool:
 
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents, unless they exist."""
-    file_system, path = resolve(spark, location)
-    file_system.mkdirs(path)
+    if location.startswith("file:/"):
+        # Without its native library, Hadoop starts a process for each local folder that it makes.
+        os.makedirs(location.removeprefix("file:"), exist_ok=True)
+    else:
+        file_system, path = resolve(spark, location)
+        file_system.mkdirs(path)
 
 
 def matches(spark: SparkSession, pattern: str) -> list[str]:

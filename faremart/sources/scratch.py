@@ -54,13 +54,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return files.join(_own_folder(spark), f"{label}-{uuid4().hex}")
 
 
-def materialize(rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, replacing: DataFrame | None = None, partition_by: str | None = None
+) -> DataFrame:
     """Compute rows once into a scratch Parquet table, and return a scan of it.
 
     Later readers get column pruning, and Spark knows the true size when it chooses a join. If
     `replacing` is such a scan, its table is dropped afterwards, so that a loop keeps only one.
     """
-    scan = _store(rows, _tables_of_scope.get([]))
+    scan = _store(rows, _tables_of_scope.get([]), partition_by)
     if replacing is not None and replacing in _folder_of_scan:
         _drop(rows.sparkSession, _folder_of_scan.pop(replacing))
     return scan
@@ -86,10 +88,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _drop(spark, folder)
 
 
-def _store(rows: DataFrame, scope: list[str]) -> DataFrame:
+def _store(rows: DataFrame, scope: list[str], partition_by: str | None = None) -> DataFrame:
     folder = scratch_folder(rows.sparkSession, "table")
     scope.append(folder)
-    rows.write.parquet(folder, compression="snappy")
+    rows.write.parquet(folder, partitionBy=partition_by, compression="snappy")
     scan = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     _folder_of_scan[scan] = folder
     return scan

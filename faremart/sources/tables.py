@@ -1,5 +1,7 @@
 """Reading and writing Parquet tables. No schema is ever inferred."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,10 +10,18 @@ from faremart.schemas import TABLES
 from faremart.sources import files
 
 
+def table_locations(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """Where a folder keeps a table: in `<name>.parquet`, in `<name>`, or in both.
+
+    A compacted zone has its compacted rows in the first, and those of later runs in the second.
+    """
+    candidates = [files.join(folder, f"{name}.parquet"), files.join(folder, name)]
+    return [location for location in candidates if files.exists(spark, location)] or candidates[1:]
+
+
 def table_location(spark: SparkSession, folder: str, name: str) -> str:
-    """Where a folder keeps a table: `<name>.parquet` if that exists, else `<name>`."""
-    suffixed = files.join(folder, f"{name}.parquet")
-    return suffixed if files.exists(spark, suffixed) else files.join(folder, name)
+    """Where a folder keeps a table that lies in one place."""
+    return table_locations(spark, folder, name)[0]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,7 +29,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
     Folder values such as `arrival_city=NSI` become columns, and filters on them skip folders.
     """
-    return spark.read.schema(TABLES[name]).parquet(table_location(spark, folder, name))
+    scans = map(spark.read.schema(TABLES[name]).parquet, table_locations(spark, folder, name))
+    return reduce(DataFrame.unionByName, scans)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
@@ -37,10 +48,11 @@ def stream_table(
     return reader.parquet(location)
 
 
-def write_counted(rows: DataFrame, location: str) -> int:
+def write_counted(rows: DataFrame, location: str, partition_by: str | None = None) -> int:
     """Write rows into a new folder, and return how many there were."""
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.parquet(location, compression="snappy")
+    writer = rows.observe(written, F.count("*").alias("rows")).write
+    writer.parquet(location, partitionBy=partition_by, compression="snappy")
     return written.get["rows"]
 
 
