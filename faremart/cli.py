@@ -8,25 +8,28 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime
+from functools import reduce
 from pathlib import Path
 from typing import NoReturn
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from faremart.plans.catalog import NAMED_QUERIES
 from faremart.plans.ingest import cleansing, metrics
 from faremart.plans.ingest.cleansing import ExitCode
 from faremart.plans.ingest.landing import land_answers
-from faremart.plans.quality.upkeep import compact_flights
+from faremart.plans.quality.upkeep import compact_zone
 from faremart.plans.warehouse.end_to_end import run_all_stages
-from faremart.plans.warehouse.load import build_warehouse, extend_warehouse, refresh_warehouse
+from faremart.plans.warehouse.increment import extend_warehouse
+from faremart.plans.warehouse.load import build_warehouse, refresh_warehouse
+from faremart.plans.warehouse.published import publish_names
 from faremart.plans.warehouse.reports import ReportScope, write_reports
 from faremart.plans.warehouse.staging import Staging
 from faremart.plans.warehouse.star import Star
 from faremart.session import build_session
-from faremart.sources.raw_zone import stream_raw_zone
+from faremart.sources.raw_zone import Selection, stream_raw_zone
 from faremart.sources.table_set import TableSet
-from faremart.sources.tables import stream_table, table_location
+from faremart.sources.tables import stream_table, table_locations
 from faremart.streaming.answers import start_cleansing
 from faremart.streaming.catalog import LIVE_TABLES
 
@@ -42,20 +45,21 @@ def _land(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _inspect(spark: SparkSession, args: argparse.Namespace) -> None:
     """Log the first rows and print the row counts that cleansing some answers would give."""
-    answers = cleansing.read_answers(spark, args.input, args.format)
-    metrics.log_previews(answers, args.time)
+    answers = cleansing.read_answers(spark, args.input, args.format, _selection(args))
+    metrics.preview_answers(answers, args.time)
     metrics.count_cleansed_rows(answers).show()
 
 
 def _cleanse(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append answers to the cleansed zone. The same input and --time again finish a failed run."""
-    report = cleansing.run_cleansing(spark, args.input, args.cleansed, args.time, args.format)
-    report.require_complete()
+    cleansing.run_cleansing(
+        spark, args.input, args.cleansed, args.time, args.format, _selection(args)
+    ).require_complete()
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Cleanse the files that have newly landed in the raw zone, once or at an interval."""
-    answers = stream_raw_zone(spark, args.raw_zone, args.max_files)
+    answers = stream_raw_zone(spark, args.raw_zone, args.max_files, _selection(args))
     start_cleansing(answers, args.cleansed, args.checkpoint, args.every).awaitTermination()
 
 
@@ -70,23 +74,28 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _extend(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add only the searches that the warehouse doesn't have yet, without rewriting its facts."""
+    """Load only the searches that have new rows, and leave the facts of the others alone."""
     extend_warehouse(spark, args.cleansed, args.warehouse, args.time, args.since)
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Give the star schema and the staging views lasting names in a schema of the catalog."""
+    publish_names(spark, args.cleansed, args.warehouse, args.schema)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the five standard reports from the warehouse."""
     write_reports(Star.open(spark, args.warehouse), TableSet(spark, args.output), _scope(args))
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Cleanse answers, refresh the warehouse and write the reports, all under one folder."""
+    """Cleanse answers, extend the warehouse and write the reports, all under one folder."""
     run_all_stages(spark, args.input, args.output, args.time, _scope(args), args.format)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy the cleansed flights into a new zone with few files and no repeated runs."""
-    compact_flights(spark, args.cleansed, args.output)
+    """Copy the cleansed tables into a new zone with few files and no repeated runs."""
+    compact_zone(spark, args.cleansed, args.output)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -104,12 +113,14 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a live table up to date with newly arrived files, once or at an interval."""
+
+    def stream(name: str) -> DataFrame:
+        locations = table_locations(spark, args.data, name)
+        parts = [stream_table(spark, location, name, args.max_bytes) for location in locations]
+        return reduce(DataFrame.unionByName, parts)
+
     table = LIVE_TABLES[args.name]
-    streams = [
-        stream_table(spark, table_location(spark, args.data, name), name, args.max_bytes)
-        for name in table.follows
-    ]
-    table.start(*streams, args.table, args.every).awaitTermination()
+    table.start(*map(stream, table.follows), args.table, args.every).awaitTermination()
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -127,6 +138,10 @@ def _scope(args: argparse.Namespace) -> ReportScope:
     return ReportScope(**{field.name: getattr(args, field.name) for field in fields(ReportScope)})
 
 
+def _selection(args: argparse.Namespace) -> Selection:
+    return Selection(args.departure, args.arrival, args.fetched_from, args.fetched_until)
+
+
 class _SettingsError(ValueError):
     pass
 
@@ -143,7 +158,14 @@ def _utc_time(text: str) -> datetime:
 
 def _common_options() -> dict[str, argparse.ArgumentParser]:
     """The groups of options that several subcommands take."""
-    groups = {name: _Parser(add_help=False) for name in ("time", "format", "scope", "every")}
+    names = ("time", "format", "scope", "every", "selection")
+    groups = {name: _Parser(add_help=False) for name in names}
+    for flag in ("--departure", "--arrival"):
+        groups["selection"].add_argument(
+            flag, metavar="CODE", help="read only this airport's files"
+        )
+    for flag in ("--fetched-from", "--fetched-until"):
+        groups["selection"].add_argument(flag, type=date.fromisoformat, metavar="DAY")
     now = datetime.now(UTC).isoformat(timespec="seconds")
     groups["time"].add_argument("--time", type=_utc_time, default=now, help="in UTC; default: now")
     groups["format"].add_argument("--format", choices=cleansing.INPUT_FORMATS, default="json")
@@ -172,15 +194,18 @@ def _parser() -> argparse.ArgumentParser:
 
     one_of = {"metavar": "NAME", "help": "one of %(choices)s"}
     command("land", _land, "--input --raw-zone --log")
-    command("inspect", _inspect, "--input", "time", "format")
-    command("cleanse", _cleanse, "--input --cleansed", "time", "format")
-    ingest = command("ingest", _ingest, "--raw-zone --cleansed --checkpoint", "every")
+    command("inspect", _inspect, "--input", "time", "format", "selection")
+    command("cleanse", _cleanse, "--input --cleansed", "time", "format", "selection")
+    ingest = command("ingest", _ingest, "--raw-zone --cleansed --checkpoint", "every", "selection")
     ingest.add_argument("--max-files", type=int, help="files per micro-batch")
     build = command("build", _build, "--cleansed --warehouse", "time")
     build.add_argument("--adopt", metavar="URI", help="start from the stored_* dimensions here")
     command("refresh", _refresh, "--cleansed --warehouse", "time")
     extend = command("extend", _extend, "--cleansed --warehouse", "time")
-    extend.add_argument("--since", type=date.fromisoformat, help="read no runs before this day")
+    extend.add_argument(
+        "--since", type=date.fromisoformat, help="look only at runs from this day on"
+    )
+    command("publish", _publish, "--cleansed --warehouse").add_argument("--schema", required=True)
     command("report", _report, "--warehouse --output", "scope")
     command("run", _run, "--input --output", "time", "format", "scope")
     command("compact", _compact, "--cleansed --output")

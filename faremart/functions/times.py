@@ -17,7 +17,7 @@ FETCH_SLOT_SECONDS = 30 * 60
 
 _DAY = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _ISO_DATE = rf"\A({_DAY})\z"
-_ISO_TIME = rf"\A({_DAY}[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)(?:Z|[+-]\d\d:?\d\d)?\z"
+ISO_TIME = rf"\A({_DAY}[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)(?:Z|[+-]\d\d:?\d\d)?\z"
 _SERVICE_TIME = rf"\A({_DAY} \d\d:\d\d:\d\d) UTC\z"
 _FOLDER_TIME = r"\A(\d\d)-(\d\d)-((?!0000)\d{4})/(\d\d)-(\d\d)\z"
 
@@ -29,7 +29,7 @@ def moment(value: datetime) -> Column:
 
 def parse_iso_time(text: Column | str) -> Column:
     """Read `2026-03-15 10:05`, seconds optional, as it is written: an offset shifts nothing."""
-    return F.regexp_extract(text, _ISO_TIME, 1).try_cast("timestamp_ntz")
+    return F.regexp_extract(text, ISO_TIME, 1).try_cast("timestamp_ntz")
 
 
 def parse_iso_date(text: Column | str) -> Column:
@@ -53,11 +53,6 @@ def parse_folder_date(date: Column | str) -> Column:
     return parse_folder_time(date, F.lit("00-00")).cast("date")
 
 
-def sortable_folder_date(date: Column | str) -> Column:
-    """The folder value `dd-MM-yyyy` as the text `yyyyMMdd`. It is cheap, and checks nothing."""
-    return F.concat(F.substring(date, 7, 4), F.substring(date, 4, 2), F.substring(date, 1, 2))
-
-
 def date_folder(timestamp: Column | str) -> Column:
     """The `dd-MM-yyyy` folder value of a timestamp."""
     return F.format_string(

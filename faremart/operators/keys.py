@@ -4,7 +4,7 @@ Except for `DerivedKeys`, new keys depend on where a row happens to be computed.
 but only settled once the rows are written, so always read them back from the written table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -82,13 +82,23 @@ def with_keys_above(rows: DataFrame, key: str, highest: Column) -> DataFrame:
     return fill_keys(rows.select(F.lit(None).cast("bigint").alias(key), "*"), key, highest)
 
 
-def append_numbered(tables: TableSet, name: str, rows: DataFrame, key: str) -> DataFrame:
-    """Append rows under keys above all earlier ones. The highest is noted, so none is read."""
+def write_numbered(
+    tables: TableSet, rows: DataFrame, key: str, write: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Write rows, giving those without a key one above all earlier keys of that name.
+
+    The highest key is noted with the tables, so none is read.
+    """
     note, written = f"highest_{key}", Observation()
-    highest = tables.notes[note] if name in tables else 0
-    numbered = with_keys_above(rows, key, F.lit(highest)) if highest else with_new_keys(rows, key)
-    added = tables.append(name, numbered.observe(written, F.max(key).alias("highest")))
-    tables.notes[note] = written.get["highest"] or highest
+    highest = tables.notes.get(note, 0)
+    if key in rows.columns:
+        numbered = fill_keys(rows, key, F.lit(highest))
+    else:
+        numbered = with_keys_above(
+            rows, key, F.lit(highest)
+        ) if highest else with_new_keys(rows, key)
+    added = write(numbered.observe(written, F.max(key).alias("highest")))
+    tables.notes[note] = max(written.get["highest"] or 0, highest)
     return added
 
 

@@ -8,7 +8,7 @@ from faremart.plans import DEFAULT_RUN_TIME
 from faremart.plans.quality import audits, monitoring, profiles, upkeep
 from faremart.plans.warehouse.facts import counted_snapshots
 from faremart.plans.warehouse.load import WarehouseLoad
-from faremart.plans.warehouse.staging import Staging
+from faremart.plans.warehouse.staging import Staging, run_month
 from faremart.plans.warehouse.star import STAR_TABLES
 from faremart.schemas import CLEANSED_TABLES, ITINERARY_KEY
 from faremart.sources import files
@@ -78,7 +78,7 @@ def warehouse_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     written = set(STAR_TABLES) - {"fact_price_snapshot"}
     load = WarehouseLoad(staging, tables, DEFAULT_RUN_TIME, only=written)
     star = load.run()
-    snapshots = counted_snapshots(staging.observations(), load.offers())
+    snapshots = counted_snapshots(staging.observations(run_month()), load.offers())
     return audits.audit_keys(star, fact_price_snapshot=snapshots)
 
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from faremart.plans.ingest.cleansing import run_cleansing
-from faremart.plans.warehouse.load import refresh_warehouse
+from faremart.plans.warehouse.increment import extend_warehouse
 from faremart.plans.warehouse.reports import ReportScope, write_reports
 from faremart.sources import files
 from faremart.sources.table_set import TableSet
@@ -22,11 +22,11 @@ def run_all_stages(
     """Fill `cleansed`, `warehouse` and `reports` under `output`, and return the reports.
 
     Each stage reads what the one before it has written. Later calls add their answers to the
-    same zone and refresh the same warehouse.
+    same zone and load only those into the same warehouse.
     """
     cleansed, warehouse = files.join(output, "cleansed"), files.join(output, "warehouse")
     run_cleansing(spark, source, cleansed, run_time, input_format).require_complete()
-    star = refresh_warehouse(spark, cleansed, warehouse, run_time)
+    star = extend_warehouse(spark, cleansed, warehouse, run_time)
     reports = TableSet(spark, files.join(output, "reports"))
     write_reports(star, reports, scope)
     return reports

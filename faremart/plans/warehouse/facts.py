@@ -3,6 +3,9 @@
 `offers` are the staged itineraries with their `itinerary_offer_key`. A dimension lookup never adds
 or drops a row: what a dimension doesn't know, or knows only as a closed row, gets a null key.
 Legs and snapshots get their own keys when they are written.
+
+Offers are stored by their month of departure, which reports select by. The other facts are stored
+by the month of the cleansing run, which each of their staged rows brings along.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,9 +14,14 @@ from pyspark.sql import functions as F
 from faremart.functions import times
 from faremart.operators.keys import DerivedKeys, look_up
 from faremart.operators.skew import attach, join_many_to_many
+from faremart.plans.warehouse.dimensions import AIRPORT_COLUMNS
+from faremart.plans.warehouse.staging import RUN_MONTH
 from faremart.schemas import AMOUNT, ITINERARY_KEY
 
 OFFER_KEY = "itinerary_offer_key"
+DEPARTURE_MONTH = "departure_month"
+# What the stored facts hold for the sake of later loads, beyond their declared columns.
+WORKING_COLUMNS = (*AIRPORT_COLUMNS, DEPARTURE_MONTH, RUN_MONTH)
 
 
 def _index(dimension: DataFrame, match: Column, key: str) -> DataFrame:
@@ -86,7 +94,9 @@ def itinerary_offers(
         "airline_key",
         "cabin_key",
         *offer_figures(),
-    ).sortWithinPartitions("departure_date_key")
+        *AIRPORT_COLUMNS,
+        F.zeroifnull(times.month_key("origin_departure_ts")).alias(DEPARTURE_MONTH),
+    ).sortWithinPartitions(DEPARTURE_MONTH, "departure_date_key")
 
 
 def flight_legs(
@@ -126,6 +136,7 @@ def flight_legs(
         "carbon_emissions",
         "typical_carbon_emissions",
         F.col("carbon_difference_percent").alias("carbon_diff_percent"),
+        RUN_MONTH,
     )
 
 
@@ -133,7 +144,12 @@ def itinerary_layovers(layovers: DataFrame, offers: DataFrame, dim_airport: Data
     """The bridge from offers to their layovers; layovers without an offer are left out."""
     keyed = _with_airport_keys(layovers, dim_airport, layover_airport_key="layover_airport_id")
     return keyed.join(offers.select(OFFER_KEY, *ITINERARY_KEY), list(ITINERARY_KEY)).select(
-        OFFER_KEY, "layover_seq", "layover_airport_key", "layover_duration", "is_overnight"
+        OFFER_KEY,
+        "layover_seq",
+        "layover_airport_key",
+        "layover_duration",
+        "is_overnight",
+        RUN_MONTH,
     )
 
 
@@ -158,4 +174,5 @@ def _snapshot_figures(observations: DataFrame) -> DataFrame:
         "price_amount",
         "snapshot_ts",
         "source",
+        RUN_MONTH,
     )

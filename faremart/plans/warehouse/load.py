@@ -1,17 +1,16 @@
 """The warehouse job: one load of a cleansed zone into the star schema."""
 
 from collections.abc import Collection
-from datetime import date, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from faremart.functions.times import parse_folder_date
-from faremart.operators.keys import DerivedKeys, append_numbered
+from faremart.operators.keys import DerivedKeys, write_numbered
 from faremart.plans.warehouse import dimensions, facts
-from faremart.plans.warehouse.staging import Staging
+from faremart.plans.warehouse.published import update_names
+from faremart.plans.warehouse.staging import RUN_MONTH, Staging, run_month
 from faremart.plans.warehouse.star import CALENDARS, DIMENSIONS, FACTS, STAR_TABLES, Star
 from faremart.schemas import BIGINT, ITINERARY_KEY, MERGED_DIMENSIONS, STORED_DIMENSIONS
 from faremart.session import run_together, shared
@@ -19,6 +18,9 @@ from faremart.sources.scratch import materialize, scratch_scope
 from faremart.sources.table_set import TableSet
 from faremart.sources.tables import empty_table, read_table
 
+# The table in which a warehouse counts the cleansed rows that it has loaded.
+LEDGER = "loaded_rows"
+
 # The dimensions that each fact looks its keys up in.
 _LOOKUPS = {
     "fact_itinerary_offer": ("dim_search", "dim_airport", "dim_airline", "dim_cabin"),
@@ -44,7 +46,7 @@ class WarehouseLoad:
     nothing, and the next one applies each merge to that same state, hence exactly once.
 
     A data mart that needs `only` some of the tables gets those and the dimensions behind them.
-    With `keep_facts`, the staged searches must be new ones, and are added to the stored facts.
+    With `ledger_changes`, the staged searches are added to stored facts that lack them.
     """
 
     def __init__(
@@ -54,7 +56,7 @@ class WarehouseLoad:
         load_time: datetime,
         *,
         only: Collection[str] = STAR_TABLES,
-        keep_facts: bool = False,
+        ledger_changes: DataFrame | None = None,
     ) -> None:
         if unknown := set(only) - set(STAR_TABLES):
             raise ValueError(f"The star schema has no table {', '.join(sorted(unknown))}")
@@ -62,9 +64,13 @@ class WarehouseLoad:
         self.tables = tables
         self.load_time = load_time
         self._due = set(only).union(*[_LOOKUPS.get(name, ()) for name in only])
-        if not keep_facts:
-            for name in self._due.intersection(FACTS):
+        if ledger_changes is None and (reloaded := self._due.intersection(FACTS)):
+            for name in (*reloaded, LEDGER):
                 tables.drop(name)
+        if self._due.issuperset(STAR_TABLES):
+            self._due.add(LEDGER)
+        self._ledger_changes = ledger_changes
+        self._kept_offers = tables.read(FACTS[0]) if FACTS[0] in tables else None
         self._adopted: dict[str, DataFrame] = {}
         self._itineraries = shared(self._roll_up)
         self._offer_keys = shared(self._settle_offer_keys)
@@ -78,6 +84,7 @@ class WarehouseLoad:
         """Write and publish the tables."""
         self.write(self._due)
         self.tables.publish(load_time=self.load_time.isoformat())
+        update_names(self.tables)
         return Star(self.tables)
 
     def write(self, names: Collection[str]) -> None:
@@ -93,13 +100,14 @@ class WarehouseLoad:
         if "fact_itinerary_offer" not in self._due:
             needed = {column for name in self._due for column in _ITINERARY_COLUMNS.get(name, ())}
             itineraries = itineraries.select(*sorted(needed))
-        return materialize(itineraries)
+        # Dimensions need only the distinct values, which are far fewer than the itineraries.
+        return materialize(itineraries.distinct() if self._due.isdisjoint(FACTS) else itineraries)
 
     def _settle_offer_keys(self) -> DerivedKeys:
-        if "fact_itinerary_offer" in self.tables:
-            taken = self.tables.read("fact_itinerary_offer").select(facts.OFFER_KEY)
-        else:
+        if self._kept_offers is None:
             taken = empty_table(self.tables.spark, StructType().add(facts.OFFER_KEY, BIGINT))
+        else:
+            taken = self._kept_offers.select(facts.OFFER_KEY)
         return DerivedKeys(self._itineraries(), ITINERARY_KEY, taken)
 
     def _write(self, name: str) -> DataFrame:
@@ -107,9 +115,22 @@ class WarehouseLoad:
             return self.tables.read(name)
         if name in DIMENSIONS:
             return self.tables.replace(name, self._dimension(name))
+        month = facts.DEPARTURE_MONTH if name == "fact_itinerary_offer" else RUN_MONTH
+        append = partial(self.tables.replace_partitions, name, column=month)
+        if name == LEDGER:
+            return append(
+                self.staging.ledger() if self._ledger_changes is None else self._ledger_changes
+            )
         if name in _OWN_KEYS:
-            return append_numbered(self.tables, name, self._fact(name), _OWN_KEYS[name])
-        return self.tables.append(name, self._fact(name))
+            return write_numbered(self.tables, self._fact(name), _OWN_KEYS[name], append)
+        return append(self._fact(name))
+
+    def _airport_sightings(self) -> DataFrame:
+        """The airports of all offers, since an airport's name is chosen among all of them."""
+        staged = self._itineraries().select(*dimensions.AIRPORT_COLUMNS)
+        if self._ledger_changes is None:
+            return staged
+        return staged.union(self._kept_offers.select(staged.columns))
 
     def _stored(self, name: str) -> DataFrame:
         if name in self._adopted:
@@ -125,7 +146,7 @@ class WarehouseLoad:
             return dimensions.minutes(self.tables.spark)
         stored = self._stored(name)
         if name == "dim_airport":
-            return dimensions.merge_airports(stored, self._itineraries(), self.load_time)
+            return dimensions.merge_airports(stored, self._airport_sightings(), self.load_time)
         if name == "dim_airline":
             return dimensions.merge_airlines(stored, self._itineraries(), self.load_time)
         if name == "dim_aircraft":
@@ -140,10 +161,10 @@ class WarehouseLoad:
         if name == "fact_itinerary_offer":
             return facts.itinerary_offers(offers, **lookups)
         if name == "fact_flight_leg":
-            return facts.flight_legs(self.staging.legs(), self._offer_keys(), **lookups)
+            return facts.flight_legs(self.staging.legs(run_month()), self._offer_keys(), **lookups)
         if name == "bridge_itinerary_layover":
-            return facts.itinerary_layovers(self.staging.layovers(), offers, **lookups)
-        return facts.price_snapshots(self.staging.observations(), offers)
+            return facts.itinerary_layovers(self.staging.layovers(run_month()), offers, **lookups)
+        return facts.price_snapshots(self.staging.observations(run_month()), offers)
 
 
 def build_warehouse(
@@ -174,26 +195,3 @@ def refresh_warehouse(
     load = WarehouseLoad(Staging.over(spark, cleansed), TableSet(spark, warehouse), load_time)
     with scratch_scope(spark):
         return load.run()
-
-
-def extend_warehouse(
-    spark: SparkSession,
-    cleansed: str,
-    warehouse: str,
-    load_time: datetime,
-    since: date | None = None,
-) -> Star:
-    """Add the searches that have no offers in the warehouse yet, from the runs `since` a day.
-
-    This is the cheap load between two refreshes: it rewrites no fact, and of the stored offers it
-    reads two columns. Rows without a search id, and late rows of a loaded search, wait for the
-    next refresh. Facts keep the dimension keys that they were loaded with.
-    """
-    tables = TableSet(spark, warehouse)
-    staging = Staging.over(spark, cleansed).where(F.isnotnull("search_id"))
-    if since:
-        staging = staging.where(parse_folder_date("date") >= since)
-    with scratch_scope(spark):
-        if "fact_itinerary_offer" in tables:
-            staging = staging.without_searches_of(tables.read("fact_itinerary_offer"))
-        return WarehouseLoad(staging, tables, load_time, keep_facts=True).run()

@@ -3,7 +3,8 @@
 Those that load tables do so into a fresh scratch warehouse, and read their result back from it.
 """
 
-from collections.abc import Sequence
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from faremart.plans.warehouse import reports, staging
 from faremart.plans.warehouse.airport_history import airport_history
 from faremart.plans.warehouse.end_to_end import run_all_stages
 from faremart.plans.warehouse.load import WarehouseLoad, build_warehouse
+from faremart.plans.warehouse.published import catalog_inventory, publish_names
 from faremart.plans.warehouse.reports import DEFAULT_SCOPE, ReportScope
 from faremart.plans.warehouse.resolve import resolve_offers
 from faremart.plans.warehouse.staging import Staging
@@ -39,12 +41,6 @@ def _merged_into(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return merged.select(key, F.when(was_stored, F.col(key)).alias("stored_key"), *values)
 
 
-def _offers(
-    spark: SparkSession, data_dir: str, scope: ReportScope, columns: Sequence[str]
-) -> DataFrame:
-    return resolve_offers(read_table(spark, data_dir, "flights"), columns, scope.departs_in_range())
-
-
 def stg_flight_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leg, with its position from both ends of its itinerary."""
     return staging.numbered_legs(read_table(spark, data_dir, "flights"))
@@ -124,6 +120,14 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.control_totals().drop("unresolved_offers")
 
 
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star schema and publish its names; what another session finds under each."""
+    warehouse, schema = scratch_folder(spark, "warehouse"), f"faremart_{uuid4().hex}"
+    build_warehouse(spark, data_dir, warehouse, DEFAULT_RUN_TIME)
+    publish_names(spark, data_dir, warehouse, schema)
+    return catalog_inventory(spark.newSession(), schema)
+
+
 def answers_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all stages over `raw_answers`, and return the written airline report."""
     source, output = table_location(spark, data_dir, "raw_answers"), scratch_folder(spark, "mart")
@@ -145,7 +149,10 @@ def route_value_ranking(
     spark: SparkSession, data_dir: str, scope: ReportScope = DEFAULT_SCOPE
 ) -> DataFrame:
     """The offers of one route and range of days by price per minute."""
-    offers = _offers(spark, data_dir, scope, reports.ROUTE_LIST_COLUMNS)
+    flights = read_table(spark, data_dir, "flights")
+    wanted = scope.departs_in_range() & (F.col("origin_airport_id") == scope.origin)
+    wanted &= F.col("dest_airport_id") == scope.destination
+    offers = resolve_offers(flights, reports.ROUTE_LIST_COLUMNS, wanted)
     return reports.route_value_ranking(offers, scope)
 
 
@@ -153,7 +160,9 @@ def direct_offers(
     spark: SparkSession, data_dir: str, scope: ReportScope = DEFAULT_SCOPE
 ) -> DataFrame:
     """The non-stop offers of a range of days, fastest first."""
-    offers = _offers(spark, data_dir, scope, reports.ROUTE_LIST_COLUMNS)
+    flights = read_table(spark, data_dir, "flights")
+    wanted = scope.departs_in_range() & (F.col("stops_count") == 0)
+    offers = resolve_offers(flights, reports.ROUTE_LIST_COLUMNS, wanted)
     return reports.direct_offers(offers, scope)
 
 
@@ -161,5 +170,7 @@ def lowest_co2_offers(
     spark: SparkSession, data_dir: str, scope: ReportScope = DEFAULT_SCOPE
 ) -> DataFrame:
     """The offers of a range of days with the lowest summed carbon."""
-    offers = _offers(spark, data_dir, scope, reports.CARBON_LIST_COLUMNS)
+    flights = read_table(spark, data_dir, "flights")
+    top = partial(reports.least_carbon, scope=scope)
+    offers = resolve_offers(flights, reports.CARBON_LIST_COLUMNS, scope.departs_in_range(), top)
     return reports.lowest_co2_offers(offers, scope)

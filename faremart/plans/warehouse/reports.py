@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faremart.functions.numbers import mean, price_per_minute
+from faremart.plans.warehouse.facts import DEPARTURE_MONTH
 from faremart.plans.warehouse.star import Star
 from faremart.schemas import ITINERARY_KEY
 from faremart.session import run_together
@@ -44,6 +45,11 @@ class ReportScope:
         bounds = [int(f"{day:%Y%m%d}") for day in (self.first_day, self.last_day)]
         return F.col("departure_date_key").between(*bounds)
 
+    def stored_offers(self) -> Column:
+        """`departs_in_range` for the stored offer fact, which opens only those months' folders."""
+        months = [int(f"{day:%Y%m}") for day in (self.first_day, self.last_day)]
+        return F.col(DEPARTURE_MONTH).between(*months) & self.departs_in_range()
+
 
 DEFAULT_SCOPE = ReportScope()
 
@@ -119,24 +125,29 @@ def lowest_co2_offers(offers: DataFrame, scope: ReportScope) -> DataFrame:
     That total counts the itinerary's figure once per leg, and a missing figure as zero. The
     analysis `greenest_offers_per_route` counts it once and skips offers that lack it.
     """
-    identified = F.isnotnull("search_id") & F.isnotnull("departure_token")
-    return (
-        offers.where(identified & scope.departs_in_range())
-        .select(*ITINERARY_KEY, "airline_name", "price_eur", _duration(), "total_co2")
-        .orderBy("total_co2", F.asc_nulls_last("price_eur"), *ITINERARY_KEY)
-        .limit(scope.top)
+    return least_carbon(offers, scope).select(
+        *ITINERARY_KEY, "airline_name", "price_eur", _duration(), "total_co2"
     )
 
 
+def least_carbon(offers: DataFrame, scope: ReportScope) -> DataFrame:
+    """The rows behind `lowest_co2_offers`, in order. No name has a say in them."""
+    identified = F.isnotnull("search_id") & F.isnotnull("departure_token")
+    order = ["total_co2", F.asc_nulls_last("price_eur"), *ITINERARY_KEY]
+    return offers.where(identified & scope.departs_in_range()).orderBy(*order).limit(scope.top)
+
+
 def standard_reports(star: Star, scope: ReportScope) -> dict[str, DataFrame]:
     """All five reports over a warehouse, by name."""
-    offers = star.offers()
+    offers = star.offers(scope.stored_offers())
     return {
-        "airline_price_duration": airline_price_duration(offers),
+        "airline_price_duration": airline_price_duration(star.offers()),
         "stops_impact": stops_impact(star.table("fact_itinerary_offer")),
         "route_value_ranking": route_value_ranking(offers, scope),
         "direct_offers": direct_offers(offers, scope),
-        "lowest_co2_offers": lowest_co2_offers(star.offers_with_carbon(), scope),
+        "lowest_co2_offers": lowest_co2_offers(
+            star.offers_with_carbon(scope.stored_offers()), scope
+        ),
     }
 
 

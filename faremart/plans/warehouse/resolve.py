@@ -1,6 +1,6 @@
 """Offers as a fresh warehouse would show them, for questions that don't justify building one."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -25,24 +25,30 @@ _DECIDED_BY = {
 
 
 def resolve_offers(
-    flights: DataFrame, columns: Sequence[str] | None = None, wanted: Column | None = None
+    flights: DataFrame,
+    columns: Sequence[str] | None = None,
+    wanted: Column | None = None,
+    shortlist: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The rows of `Star.offers` after a first load of `flights`, with `total_co2` and no keys.
 
-    All offers decide how names resolve, so they are stored in between. That is cheaper for a
-    caller who names the `columns` that it reads, and a condition on the dates or prices of the
-    offers that are `wanted`.
+    All offers decide how names resolve. But of those that aren't `wanted`, only the distinct names
+    are stored in between, and of the others only the named `columns`. Names are looked up for the
+    rows that `shortlist` then keeps.
     """
-    wanted = F.lit(True) if wanted is None else wanted
     resolved = [name for name in _DECIDED_BY if columns is None or name in columns]
     names = sorted({column for name in resolved for column in _DECIDED_BY[name]})
     itineraries = staging.itineraries(flights, total_co2=summed_carbon())
     offers = itineraries.select(*names, *ITINERARY_KEY, *facts.offer_figures(), "total_co2")
     figures = [name for name in offers.drop(*names).columns if columns is None or name in columns]
-    kept = [F.when(wanted, F.col(name)).alias(name) for name in figures]
-    offers = materialize(offers.select(*names, *kept, wanted.alias("wanted")))
+    if wanted is None:
+        offers = rows = materialize(offers.select(*names, *figures))
+    else:
+        figures_if_wanted = F.when(wanted, F.struct(*dict.fromkeys([*ITINERARY_KEY, *figures])))
+        offers = materialize(offers.select(*names, figures_if_wanted.alias("offer")).distinct())
+        rows = offers.where("offer IS NOT NULL").select(*names, "offer.*")
 
-    rows = offers.where("wanted")
+    rows = shortlist(rows) if shortlist else rows
     for name, index in _indexes(offers, flights).items():
         if name == "airport":
             probes = {"origin_id": F.col("origin_airport_id"), "dest_id": F.col("dest_airport_id")}

@@ -10,10 +10,8 @@ from pyspark.sql import functions as F
 from faremart.functions import times
 from faremart.functions.ordering import nulls_last
 from faremart.operators.ordered import fold_in_order, group_sum, sum_before
-from faremart.operators.skew import attach
 from faremart.schemas import AMOUNT, ITINERARY_KEY
 from faremart.session import shared
-from faremart.sources.scratch import materialize
 from faremart.sources.tables import read_table
 
 # The cleansed tables that the warehouse reads.
@@ -46,7 +44,7 @@ LEG_COLUMNS = (
     "search_timestamp",
 )
 # The first leg of an itinerary is its least row in these columns, the last its greatest in those.
-_FIRST_LEG = (
+FIRST_LEG = (
     "leg_number",
     "departure_datetime",
     "departure_airport_id",
@@ -54,9 +52,9 @@ _FIRST_LEG = (
     "airline",
     "travel_class",
 )
-_LAST_LEG = ("leg_number", "arrival_datetime", "arrival_airport_id", "arrival_airport_name")
+LAST_LEG = ("leg_number", "arrival_datetime", "arrival_airport_id", "arrival_airport_name")
 # These describe the whole itinerary and are repeated on each of its legs.
-_REPEATED = (
+REPEATED = (
     "trip_type",
     "flight_type",
     "total_itinerary_duration",
@@ -64,19 +62,60 @@ _REPEATED = (
     "itinerary_price",
     "search_timestamp",
 )
-SUMMARISED_COLUMNS = tuple(dict.fromkeys([*ITINERARY_KEY, *_FIRST_LEG, *_LAST_LEG, *_REPEATED]))
+SUMMARISED_COLUMNS = tuple(dict.fromkeys([*ITINERARY_KEY, *FIRST_LEG, *LAST_LEG, *REPEATED]))
 # What an itinerary keeps of its legs, and how the summaries of any parts of them combine.
 SUMMARY_AGGREGATES = {
     "first_leg": F.min,
     "last_leg": F.max,
     "legs": F.sum,
-    **dict.fromkeys(_REPEATED, F.max),
+    **dict.fromkeys(REPEATED, F.max),
 }
+# The staged itineraries as a projection of those summaries.
+ITINERARY_COLUMNS = (
+    *ITINERARY_KEY,
+    "trip_type",
+    "flight_type",
+    "total_itinerary_duration",
+    "price_euros AS price_eur",
+    "itinerary_price AS itinerary_price_raw",
+    "legs - 1 AS stops_count",
+    "first_leg.departure_airport_id AS origin_airport_id",
+    "first_leg.departure_airport_name AS origin_airport_name",
+    "first_leg.departure_datetime AS origin_departure_ts",
+    "last_leg.arrival_airport_id AS dest_airport_id",
+    "last_leg.arrival_airport_name AS dest_airport_name",
+    "last_leg.arrival_datetime AS dest_arrival_ts",
+    "first_leg.airline AS airline_name",
+    "first_leg.travel_class AS cabin_name",
+    "search_timestamp AS offer_created_ts",
+)
+LAYOVER_COLUMNS = (
+    *ITINERARY_KEY,
+    "layover_number AS layover_seq",
+    "layover_duration",
+    "layover_airport_id",
+    "layover_airport_name",
+    "is_overnight",
+)
+RUN_MONTH = "run_month"
+UNIT = "unit"
 
 
-def legs(flights: DataFrame) -> DataFrame:
+def run_month() -> Column:
+    """The month of a cleansed row's run as yyyyMM, or 0 if its folder value names none."""
+    digits = F.concat(F.substring("date", 7, 4), F.substring("date", 4, 2))
+    return F.zeroifnull(digits.try_cast("int")).alias(RUN_MONTH)
+
+
+def load_unit(rows: DataFrame) -> Column:
+    """A hash of what is loaded as a whole: a search, or among rows without one a token."""
+    token = F.col("departure_token") if "departure_token" in rows.columns else F.lit(None)
+    return F.xxhash64(F.coalesce("search_id", token))
+
+
+def legs(flights: DataFrame, *carried: Column) -> DataFrame:
     """The flights rows without what the warehouse has no use for."""
-    return flights.select(*LEG_COLUMNS)
+    return flights.select(*LEG_COLUMNS, *carried)
 
 
 def numbered_legs(flights: DataFrame) -> DataFrame:
@@ -109,7 +148,7 @@ def summarise_legs(flights: DataFrame, **extra_measures: Column) -> DataFrame:
     reduces its own legs before the shuffle, however many an itinerary has.
     """
     single_legs = flights.withColumns(
-        {"first_leg": nulls_last(*_FIRST_LEG), "last_leg": nulls_last(*_LAST_LEG), "legs": F.lit(1)}
+        {"first_leg": nulls_last(*FIRST_LEG), "last_leg": nulls_last(*LAST_LEG), "legs": F.lit(1)}
     )
     measures = {name: aggregate(name) for name, aggregate in SUMMARY_AGGREGATES.items()}
     return single_legs.groupBy(*ITINERARY_KEY).agg(
@@ -119,62 +158,41 @@ def summarise_legs(flights: DataFrame, **extra_measures: Column) -> DataFrame:
 
 def as_itineraries(summaries: DataFrame, *extra_columns: str) -> DataFrame:
     """Summaries of all legs of their itineraries, in the columns of the staging view."""
-    return summaries.selectExpr(
-        *ITINERARY_KEY,
-        "trip_type",
-        "flight_type",
-        "total_itinerary_duration",
-        "price_euros AS price_eur",
-        "itinerary_price AS itinerary_price_raw",
-        "legs - 1 AS stops_count",
-        "first_leg.departure_airport_id AS origin_airport_id",
-        "first_leg.departure_airport_name AS origin_airport_name",
-        "first_leg.departure_datetime AS origin_departure_ts",
-        "last_leg.arrival_airport_id AS dest_airport_id",
-        "last_leg.arrival_airport_name AS dest_airport_name",
-        "last_leg.arrival_datetime AS dest_arrival_ts",
-        "first_leg.airline AS airline_name",
-        "first_leg.travel_class AS cabin_name",
-        "search_timestamp AS offer_created_ts",
-        *extra_columns,
-    )
+    return summaries.selectExpr(*ITINERARY_COLUMNS, *extra_columns)
 
 
-def layovers(cleansed_layovers: DataFrame) -> DataFrame:
+def layovers(cleansed_layovers: DataFrame, *carried: Column) -> DataFrame:
     """The layovers as the bridge loads them."""
-    return cleansed_layovers.select(
-        *ITINERARY_KEY,
-        F.col("layover_number").alias("layover_seq"),
-        "layover_duration",
-        "layover_airport_id",
-        "layover_airport_name",
-        "is_overnight",
-    )
+    return cleansed_layovers.select(*map(F.expr, LAYOVER_COLUMNS), *carried)
 
 
-def history_points(price_history: DataFrame) -> DataFrame:
+def history_points(price_history: DataFrame, *carried: Column) -> DataFrame:
     """The points of the fare histories as price observations."""
-    return _observations(price_history, times.from_epoch(F.col("timestamp")), "PRICE_HISTORY")
+    seen = times.from_epoch(F.col("timestamp"))
+    return price_history.select(*_observation(seen, "PRICE_HISTORY"), *carried)
 
 
-def first_observations(search_parameters: DataFrame) -> DataFrame:
+def first_observations(search_parameters: DataFrame, *carried: Column) -> DataFrame:
     """Each search's own price observation; its time as text counts before its epoch seconds."""
     seen = F.coalesce(times.parse_iso_time("date_time"), times.from_epoch(F.col("timestamp")))
-    return _observations(search_parameters, seen, "SEARCH_PARAMETERS")
+    return search_parameters.select(*_observation(seen, "SEARCH_PARAMETERS"), *carried)
 
 
-def price_observations(price_history: DataFrame, search_parameters: DataFrame) -> DataFrame:
+def price_observations(
+    price_history: DataFrame, search_parameters: DataFrame, *carried: Column
+) -> DataFrame:
     """Both kinds of price observation, told apart by `source`."""
-    return history_points(price_history).unionByName(first_observations(search_parameters))
+    points = history_points(price_history, *carried)
+    return points.unionByName(first_observations(search_parameters, *carried))
 
 
-def _observations(rows: DataFrame, seen: Column, source: str) -> DataFrame:
-    return rows.select(
-        "search_id",
+def _observation(seen: Column, source: str) -> list[Column]:
+    return [
+        F.col("search_id"),
         seen.alias("snapshot_ts"),
         F.col("price").try_cast(AMOUNT).alias("price_amount"),
         F.lit(source).alias("source"),
-    )
+    ]
 
 
 @dataclass(frozen=True)
@@ -196,30 +214,30 @@ class Staging:
         """Views over the rows that meet a condition; one on folder values skips other folders."""
         return Staging(lambda name: self.table(name).where(condition))
 
-    def without_searches_of(self, loaded: DataFrame) -> "Staging":
-        """Views over the searches that `loaded`, which may be far larger, has no row of."""
-        ids = [self.table(name).select("search_id") for name in STAGED_TABLES]
-        staged = materialize(reduce(DataFrame.union, ids).distinct())
-        known = materialize(loaded.select("search_id").join(staged, "search_id", "semi").distinct())
-        # Plain joins would leave both price tables partitioned by search. Spark 4.1 then groups
-        # their union without a shuffle, and can return a search twice.
-        return Staging(lambda name: attach(self.table(name), known, ["search_id"], "anti"))
+    def ledger(self) -> DataFrame:
+        """How many `rows` the staged tables hold per `load_unit` and day of cleansing."""
+        tables = map(self.table, STAGED_TABLES)
+        units = reduce(
+            DataFrame.union, [t.select(load_unit(t).alias(UNIT), "date") for t in tables]
+        )
+        return units.groupBy(UNIT, "date").agg(F.count("*").alias("rows")).select("*", run_month())
 
-    def legs(self) -> DataFrame:
+    def legs(self, *carried: Column) -> DataFrame:
         """One row per leg."""
-        return legs(self.table("flights"))
+        return legs(self.table("flights"), *carried)
 
     def itineraries(self) -> DataFrame:
         """One row per offered itinerary."""
         return itineraries(self.table("flights"))
 
-    def layovers(self) -> DataFrame:
+    def layovers(self, *carried: Column) -> DataFrame:
         """One row per layover."""
-        return layovers(self.table("layovers"))
+        return layovers(self.table("layovers"), *carried)
 
-    def observations(self) -> DataFrame:
+    def observations(self, *carried: Column) -> DataFrame:
         """One row per price observation of either source."""
-        return price_observations(self.table("price_history"), self.table("search_parameters"))
+        sources = self.table("price_history"), self.table("search_parameters")
+        return price_observations(*sources, *carried)
 
     def register_views(self) -> None:
         """Offer the cleansed tables to `spark.sql` as `ext_*`, and the views as `vw_stg_*`."""

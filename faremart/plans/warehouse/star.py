@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faremart.plans.warehouse.facts import OFFER_KEY
+from faremart.plans.warehouse.facts import OFFER_KEY, WORKING_COLUMNS
 from faremart.schemas import ITINERARY_KEY
 from faremart.sources.table_set import TableSet
 
@@ -43,20 +43,27 @@ class Star:
         return cls(TableSet(spark, warehouse))
 
     def table(self, name: str) -> DataFrame:
-        """A dimension, a fact or the bridge, as stored."""
-        return self._tables.read(name)
+        """A dimension, a fact or the bridge, with its declared columns."""
+        return self._tables.read(name).drop(*WORKING_COLUMNS)
 
     def register_views(self) -> None:
         """Offer the eleven tables to `spark.sql` under their names."""
         for name in STAR_TABLES:
             self.table(name).createOrReplaceTempView(name)
 
-    def offers(self) -> DataFrame:
-        """The offer fact with its airport codes, its airline and its cabin."""
-        offers, airports = self.table("fact_itinerary_offer"), self.table("dim_airport")
-        offers = _show(offers, "departure_airport_key", airports, origin_id="airport_id")
-        offers = _show(offers, "arrival_airport_key", airports, dest_id="airport_id")
-        return self._show_names(offers, "dim_airline", "dim_cabin")
+    def offers(self, wanted: Column | str = "true") -> DataFrame:
+        """The `wanted` rows of the offer fact, with airport codes, airline and cabin.
+
+        An airport shows if its code has a current row, whichever row the offer was loaded with. A
+        condition on `departure_month` skips the folders of the other months.
+        """
+        offers = self._tables.read("fact_itinerary_offer").where(wanted)
+        current = self.table("dim_airport").where("is_current")
+        codes = current.selectExpr("airport_id AS code", "airport_id").distinct()
+        for role, end in (("departure", "origin"), ("arrival", "dest")):
+            key, shown = f"{role}_airport_key", {f"{end}_id": "airport_id"}
+            offers = _show(offers.withColumn(key, F.col(f"{end}_airport_id")), key, codes, **shown)
+        return self._show_names(offers.drop(*WORKING_COLUMNS), "dim_airline", "dim_cabin")
 
     def offers_with_searches(self) -> DataFrame:
         """`offers` with whether the search dimension knows their search, and since when."""
@@ -64,15 +71,16 @@ class Star:
         offers = _show(self.offers(), "search_key", self.table("dim_search"), **shown)
         return offers.withColumn("search_known", F.isnotnull("search_known"))
 
-    def offers_with_carbon(self) -> DataFrame:
-        """The `offers` that have legs, with their `total_co2`."""
-        legs = self.table("fact_flight_leg")
+    def offers_with_carbon(self, wanted: Column | str = "true") -> DataFrame:
+        """The `offers` that have legs, with their `total_co2`. No other offer's legs are summed."""
+        keys = self._tables.read("fact_itinerary_offer").where(wanted).select(OFFER_KEY)
+        legs = self.table("fact_flight_leg").join(keys, OFFER_KEY, "semi")
         carbon = legs.groupBy(OFFER_KEY).agg(summed_carbon().alias("total_co2"))
-        return self.offers().join(carbon, OFFER_KEY)
+        return self.offers(wanted).join(carbon, OFFER_KEY)
 
     def legs(self, offers: DataFrame | None = None) -> DataFrame:
         """The leg fact with its offer's search and token and its dimensions' values."""
-        legs, airports = self._with_offer("fact_flight_leg", offers), self.table("dim_airport")
+        legs, airports = self._with_offer("fact_flight_leg", offers), self._airports()
         legs = _show(legs, "departure_airport_key", airports, departure_airport_id="airport_id")
         legs = _show(legs, "arrival_airport_key", airports, arrival_airport_id="airport_id")
         return self._show_names(legs, "dim_aircraft", "dim_airline", "dim_cabin")
@@ -81,7 +89,7 @@ class Star:
         """The bridge with its offer's search and token and its airport's code and name."""
         layovers = self._with_offer("bridge_itinerary_layover", offers)
         shown = {"layover_airport_id": "airport_id", "layover_airport_name": "airport_name"}
-        return _show(layovers, "layover_airport_key", self.table("dim_airport"), **shown)
+        return _show(layovers, "layover_airport_key", self._airports(), **shown)
 
     def snapshots(self, offers: DataFrame | None = None) -> DataFrame:
         """The snapshot fact with its offer's search and token."""
@@ -105,6 +113,14 @@ class Star:
             unresolved.cast("bigint").alias("unresolved_offers"),
         )
 
+    def _airports(self) -> DataFrame:
+        """Every key of an airport that has a current row, closed ones too, with that row's name."""
+        airports = self.table("dim_airport")
+        current = airports.where("is_current").groupBy("airport_id")
+        names = current.agg(F.max_by("airport_name", "airport_key").alias("airport_name"))
+        named = airports.drop("airport_name").join(names, "airport_id")
+        return named.select("airport_key", *names.columns)
+
     def _with_offer(self, name: str, offers: DataFrame | None) -> DataFrame:
         offers = self.table("fact_itinerary_offer") if offers is None else offers
         return _show(self.table(name), OFFER_KEY, offers, **{c: c for c in ITINERARY_KEY})

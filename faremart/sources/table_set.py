@@ -6,7 +6,7 @@ are running keep their files; `superseded` lists the folders that can be expired
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from typing import Any, NamedTuple
 from uuid import uuid4
 
@@ -14,17 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from faremart.sources import files
-from faremart.sources.tables import write_counted
+from faremart.sources.tables import empty_table, write_counted
 
 _MANIFESTS = "manifests"
-_PART_NAME = re.compile(r"/v(?P<version>\d+)-[0-9a-f]{32}$")
+_PART_NAME = re.compile(r"[/=]v(?P<version>\d+)-[0-9a-f]{32}$")
 
 
 class Part(NamedTuple):
-    """One write to a table: its folder, relative to the set's own, and how many rows it holds."""
+    """One write to a table: its folder, relative to the set's own, and how many rows it wrote.
+
+    In a partitioned table, `values` names the subfolders that haven't been replaced since.
+    """
 
     folder: str
     rows: int
+    values: list[int] | None = None
+
+
+def values_of(rows: DataFrame, column: str) -> list:
+    """The distinct values of a column that the calendar bounds, such as a day or a month."""
+    return [value for [value] in rows.select(column).distinct().collect()]
 
 
 class TableSet:
@@ -49,15 +58,26 @@ class TableSet:
         """The writes that make up a table, oldest first; none if there is no such table."""
         return [Part(*part) for part in self._tables[name]["parts"]] if name in self else []
 
+    def partition_column(self, name: str) -> str | None:
+        """The column by which a table is kept in subfolders, if it is."""
+        return self._tables[name].get("partition_by")
+
+    def folders(self, name: str) -> list[str]:
+        """The folders that hold a table's files, relative to the set's own."""
+        return self._folders(name, self.parts(name))
+
     def row_count(self, name: str) -> int:
-        """How many rows a table holds, without reading it."""
+        """How many rows a table holds, without reading any."""
+        if name in self and self.partition_column(name):
+            return self.read(name).count()
         return sum(part.rows for part in self.parts(name))
 
-    def read(self, name: str) -> DataFrame:
-        """All rows of a table."""
+    def read(self, name: str, values: Collection[int] | None = None) -> DataFrame:
+        """All rows of a table, or those of some partitions, in which case no other is listed."""
         if name not in self:
             raise LookupError(f"No table {name} has been published in {self.folder}")
-        return self._scan(name, self.parts(name))
+        parts = self.parts(name)
+        return self._scan(name, parts if values is None else _only(parts, values.__contains__))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Write rows as the table's whole content, and return a scan of them."""
@@ -67,6 +87,16 @@ class TableSet:
         """Add rows to the table, and return a scan of the added rows only."""
         return self._write(name, rows, kept_parts=self.parts(name))
 
+    def replace_partitions(
+        self, name: str, rows: DataFrame, column: str, replaced: Collection[int] = ()
+    ) -> DataFrame:
+        """Add rows to a table that is partitioned by an integer column that is never null.
+
+        What the table held of the `replaced` values goes. Returns a scan of the added rows.
+        """
+        kept = _only(self.parts(name), lambda value: value not in replaced)
+        return self._write(name, rows, kept, column)
+
     def rewrite(self, name: str, newest: int, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace that many of the table's newest parts with one that holds their changed rows."""
         parts = self.parts(name)
@@ -96,7 +126,7 @@ class TableSet:
         in_use = tuple(Part(*part).folder for table in tables.values() for part in table["parts"])
         return [
             location
-            for location in files.matches(self.spark, files.join(self.folder, "*", "v*"))
+            for location in files.matches(self.spark, files.join(self.folder, "*", "*v*"))
             if (written := _PART_NAME.search(location))
             and int(written["version"]) <= oldest_kept
             and not location.endswith(in_use)
@@ -105,13 +135,40 @@ class TableSet:
     def _manifest(self, version: int) -> str:
         return files.join(self.folder, _MANIFESTS, f"{version:012d}.json")
 
-    def _write(self, name: str, rows: DataFrame, kept_parts: list[Part]) -> DataFrame:
-        folder = f"{name}/v{self.version + 1}-{uuid4().hex}"
-        part = Part(folder, write_counted(rows, files.join(self.folder, folder)))
-        self._tables[name] = {"parts": [*kept_parts, part], "schema": rows.schema.jsonValue()}
+    def _write(
+        self, name: str, rows: DataFrame, kept_parts: list[Part], column: str | None = None
+    ) -> DataFrame:
+        # Spark finds partitions only if every folder below the table's own is named like one.
+        folder = f"{name}/{'_write=' if column else ''}v{self.version + 1}-{uuid4().hex}"
+        location = files.join(self.folder, folder)
+        part = Part(folder, write_counted(rows, location, column))
+        if column:
+            found = files.matches(self.spark, files.join(location, f"{column}=*"))
+            part = part._replace(values=[int(path.rpartition("=")[2]) for path in found])
+        schema = rows.schema.jsonValue()
+        self._tables[name] = {
+            "parts": [*kept_parts, part],
+            "schema": schema,
+            "partition_by": column,
+        }
         return self._scan(name, [part])
 
+    def _folders(self, name: str, parts: list[Part]) -> list[str]:
+        if column := self.partition_column(name):
+            return [f"{part.folder}/{column}={value}" for part in parts for value in part.values]
+        return [part.folder for part in parts]
+
     def _scan(self, name: str, parts: list[Part]) -> DataFrame:
         schema = StructType.fromJson(self._tables[name]["schema"])
-        folders = [files.join(self.folder, part.folder) for part in parts]
-        return self.spark.read.schema(schema).parquet(*folders)
+        locations = [files.join(self.folder, folder) for folder in self._folders(name, parts)]
+        if not locations:
+            return empty_table(self.spark, schema)
+        reader = self.spark.read.schema(schema)
+        if self.partition_column(name):
+            reader = reader.option("basePath", files.join(self.folder, name))
+        return reader.parquet(*locations).select(schema.names)
+
+
+def _only(parts: list[Part], is_wanted: Callable[[int], bool]) -> list[Part]:
+    narrowed = (part._replace(values=[*filter(is_wanted, part.values)]) for part in parts)
+    return [part for part in narrowed if part.values]

@@ -16,21 +16,28 @@ from faremart.plans.ingest.documents import (
 )
 from faremart.sources import files
 from faremart.sources.cleansed_zone import CleansingRun, run_record
+from faremart.sources.raw_zone import SOURCE_FILE, with_listing
 from faremart.sources.table_set import TableSet
-from faremart.streaming.sink import (
-    KeyedTable,
-    append_batch,
-    for_each_batch,
-    maintain,
-    maintain_aggregation,
-    query_id,
-)
+from faremart.streaming.sink import KeyedTable, append_batch, for_each_batch, maintain, query_id
+from faremart.streaming.weeks import WEEK, read_weekly
 
 NO_SEARCH_ID = "no_search_id"
 
 _ANSWERS = "answers"
-_SEARCHES = KeyedTable("searches", ("search_id",), {"earliest": F.min, "copies": F.sum})
-_SLOT_ROUTES = KeyedTable("slot_routes", ("slot_start", "departure", "arrival"))
+_SEARCHES = KeyedTable(
+    "searches",
+    ("search_id",),
+    dated_by="earliest.fetched_at",
+    settled_per="search_id",
+    combined={"earliest": F.min, "copies": F.sum},
+)
+_SLOT_ROUTES = KeyedTable(
+    "slot_routes",
+    ("slot_start", "departure", "arrival"),
+    dated_by="slot_start",
+    combined=dict.fromkeys(["answers", "rejected", "without_offers", "late"], F.sum),
+)
+_SLOTS = "fetch_monitor"
 
 
 def start_cleansing(
@@ -42,6 +49,7 @@ def start_cleansing(
         run = _run_of_batch(batch.sparkSession, zone, checkpoint, batch_id)
         cleanse(batch, run, distinct_searches=False).require_complete()
 
+    answers = with_listing(answers) if SOURCE_FILE in answers.columns else answers
     return for_each_batch(answers.drop("date", "time"), checkpoint, handle, interval)
 
 
@@ -83,14 +91,14 @@ def _keep_earliest(tables: TableSet, batch: DataFrame) -> None:
 
 def read_searches(spark: SparkSession, folder: str) -> DataFrame:
     """One row per search: the fetch that was kept, and how many answers the search had."""
-    kept = _SEARCHES.read(TableSet(spark, folder)).select("search_id", "earliest.*", "copies")
+    kept = read_weekly(spark, folder, _SEARCHES.name).select("search_id", "earliest.*", "copies")
     return kept.select("search_id", "fetch_id", "fetched_at", "arrival", "itineraries", "copies")
 
 
 def read_kept_answers(spark: SparkSession, folder: str) -> DataFrame:
     """The one answer of each search, with its body, ready to be landed or cleansed."""
     tables = TableSet(spark, folder)
-    kept = _SEARCHES.read(tables).select("earliest.fetch_id")
+    kept = tables.read(_SEARCHES.name).select("earliest.fetch_id")
     return tables.read(_ANSWERS).join(kept, "fetch_id", "left_semi")
 
 
@@ -102,33 +110,36 @@ def read_quarantined_answers(spark: SparkSession, folder: str) -> DataFrame:
 def start_fetch_monitor(
     answers: DataFrame, folder: str, interval: str | None = None, late_after_minutes: int = 30
 ) -> StreamingQuery:
-    """Count answers, rejects, empty results and late answers per half hour and route."""
+    """Count answers, rejects, empty results and late answers per half hour.
+
+    Each batch is added to stored counts per half hour and route, so Spark holds no state.
+    """
     created = times.parse_service_time("search_metadata.created_at")
     due = F.timestamp_add("MINUTE", F.lit(late_after_minutes), created)
     slot_start = times.fetch_slot_start(times.fetch_slot("fetched_at"))
-    counts = (
-        parse_answers(answers, OFFER_SECTIONS)
-        .groupBy(slot_start.alias("slot_start"), "departure", "arrival")
-        .agg(
-            F.count("*").alias("answers"),
-            F.count_if(~is_accepted()).alias("rejected"),
-            F.count_if(is_accepted() & (itinerary_count() == 0)).alias("without_offers"),
-            F.count_if(is_accepted() & (F.col("fetched_at") > due)).alias("late"),
-        )
+    marks = {
+        "answers": F.lit(True),
+        "rejected": ~is_accepted(),
+        "without_offers": is_accepted() & (itinerary_count() == 0),
+        "late": is_accepted() & (F.col("fetched_at") > due),
+    }
+    marked = parse_answers(answers, OFFER_SECTIONS).withColumns({"slot_start": slot_start, **marks})
+    return maintain(marked.select(*_SLOT_ROUTES.keys, *marks), folder, _count_answers, interval)
+
+
+def _count_answers(tables: TableSet, batch: DataFrame) -> None:
+    counts = [F.count_if(name).alias(name) for name in _SLOT_ROUTES.combined]
+    weeks, routes = _SLOT_ROUTES.upsert(tables, batch.groupBy(*_SLOT_ROUTES.keys).agg(*counts))
+    slots = routes.groupBy("slot_start", WEEK).agg(
+        F.sum("answers").alias("answers"),
+        F.sum("rejected").alias("rejected"),
+        F.count("*").alias("routes"),
+        F.sum("without_offers").alias("without_offers"),
+        F.sum("late").alias("late"),
     )
-    return maintain_aggregation(counts, folder, _SLOT_ROUTES, interval)
+    weeks.replace(_SLOTS, slots)
 
 
 def read_fetch_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """The monitor's figures per half hour, with the number of routes that were fetched in it."""
-    return (
-        _SLOT_ROUTES.read(TableSet(spark, folder))
-        .groupBy("slot_start")
-        .agg(
-            F.sum("answers").alias("answers"),
-            F.sum("rejected").alias("rejected"),
-            F.count("*").alias("routes"),
-            F.sum("without_offers").alias("without_offers"),
-            F.sum("late").alias("late"),
-        )
-    )
+    return read_weekly(spark, folder, _SLOTS)

@@ -12,15 +12,18 @@ from faremart.functions.ordering import nulls_last
 from faremart.functions.times import moment
 from faremart.operators.ordered import with_previous
 from faremart.plans.analytics.entities import ROUTE, quotes
-from faremart.sources.scratch import materialize
 from faremart.sources.table_set import TableSet
-from faremart.streaming.sink import KeyedTable, in_span_of, maintain, maintain_aggregation
+from faremart.streaming.sink import KeyedTable, maintain, maintain_aggregation
+from faremart.streaming.weeks import WEEK, read_weekly
 
 _ROUTE_DAY = (*ROUTE, "departure_date")
 
-_WINDOWS = KeyedTable("fare_windows", ("arrival_city", "window_start"))
-_BOARD = KeyedTable("fare_board", _ROUTE_DAY)
-_OBSERVATIONS = KeyedTable("fare_observations", (*_ROUTE_DAY, "seen_ts"))
+_WINDOWS = KeyedTable("fare_windows", ("arrival_city", "window_start"), "window_start")
+_BOARD = KeyedTable("fare_board", _ROUTE_DAY, "departure_date")
+_OBSERVATIONS = KeyedTable(
+    "fare_observations", (*_ROUTE_DAY, "seen_ts"), "departure_date", combined={"price": F.min}
+)
+_ALERTS = "price_drops"
 
 
 def _dated_quotes(flights: DataFrame) -> DataFrame:
@@ -53,7 +56,7 @@ def start_fare_windows(
 
 def read_fare_windows(spark: SparkSession, folder: str) -> DataFrame:
     """One row per destination and period with quotes, the periods still open included."""
-    return _WINDOWS.read(TableSet(spark, folder))
+    return read_weekly(spark, folder, _WINDOWS.name)
 
 
 def start_fare_board(
@@ -76,47 +79,30 @@ def start_fare_board(
 
 def read_fare_board(spark: SparkSession, folder: str) -> DataFrame:
     """One row per route and day of departure."""
-    return _BOARD.read(TableSet(spark, folder))
+    return read_weekly(spark, folder, _BOARD.name)
 
 
 def start_price_watch(
-    flights: DataFrame, folder: str, interval: str | None = None
+    flights: DataFrame, folder: str, interval: str | None = None, min_drop: Decimal = Decimal("0.1")
 ) -> StreamingQuery:
-    """Keep each sighting of a route and day's lowest fare together with the sighting before it.
+    """Keep an alert for each time that a route and day's lowest fare fell by at least `min_drop`.
 
     A late quote can lower a sighting or come between two, and so raise or withdraw an alert. Each
-    batch therefore re-links the series that it touches, and stores the rows that differ.
+    batch therefore derives the alerts anew for the weeks of departure that it touches.
     """
-    sightings = _dated_quotes(flights).select(*_OBSERVATIONS.keys, "price")
-    return maintain(sightings, folder, _link_observations, interval)
-
-
-def _link_observations(tables: TableSet, batch: DataFrame) -> None:
-    arrived = materialize(batch.groupBy(*_OBSERVATIONS.keys).agg(F.min("price").alias("price")))
-    if _OBSERVATIONS.name not in tables:
-        _OBSERVATIONS.upsert(tables, with_previous(arrived, _ROUTE_DAY, ["seen_ts"], ["price"]))
-        return
-    state = F.struct("price", "previous")
-    stored = _OBSERVATIONS.read_matching(tables, arrived.select(*_ROUTE_DAY))
-    stored = stored.where(in_span_of(arrived, "departure_date"))
-    merged = (
-        arrived.unionByName(stored.withColumn("stored", state), allowMissingColumns=True)
-        .groupBy(*_OBSERVATIONS.keys)
-        .agg(F.min("price").alias("price"), F.max("stored").alias("stored"))
-    )
-    linked = with_previous(merged, _ROUTE_DAY, ["seen_ts"], ["price"])
-    _OBSERVATIONS.upsert(tables, linked.where(~F.equal_null(state, "stored")).drop("stored"))
-
-
-def read_price_drops(
-    spark: SparkSession, folder: str, min_drop: Decimal = Decimal("0.1")
-) -> DataFrame:
-    """The sightings whose fare lies at least the fraction `min_drop` below the one before."""
-    observations = _OBSERVATIONS.read(TableSet(spark, folder))
-    drops = observations.where(F.col("price") <= F.col("previous.price") * (1 - min_drop))
-    return drops.selectExpr(
-        *_OBSERVATIONS.keys,
-        "price",
-        "previous.seen_ts AS previous_ts",
-        "previous.price AS previous_price",
-    )
+
+    def update(tables: TableSet, batch: DataFrame) -> None:
+        lowest = batch.groupBy(*_OBSERVATIONS.keys).agg(F.min("price").alias("price"))
+        weeks, sightings = _OBSERVATIONS.upsert(tables, lowest)
+        linked = with_previous(sightings, _ROUTE_DAY, ["seen_ts"], ["price"])
+        drops = linked.where(F.col("price") <= F.col("previous.price") * (1 - min_drop))
+        shown = ["price", "previous.seen_ts AS previous_ts", "previous.price AS previous_price"]
+        weeks.replace(_ALERTS, drops.selectExpr(*_OBSERVATIONS.keys, *shown, WEEK))
+
+    quoted = _dated_quotes(flights).select(*_OBSERVATIONS.keys, "price")
+    return maintain(quoted, folder, update, interval)
+
+
+def read_price_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """The standing alerts: each sighting with the dearer one before it."""
+    return read_weekly(spark, folder, _ALERTS)

@@ -1,18 +1,26 @@
 """Jobs that keep offers current as cleansed rows arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from faremart.functions.times import sortable_folder_date
-from faremart.operators.skew import attach
+from faremart.functions.times import parse_folder_date
 from faremart.plans.analytics.entities import TRIP
 from faremart.plans.warehouse import staging
 from faremart.plans.warehouse.facts import OFFER_KEY
 from faremart.schemas import ITINERARY_KEY
 from faremart.sources.table_set import TableSet
-from faremart.streaming.sink import KeyedTable, append_batch, in_span_of, maintain
-
-_OFFERS = KeyedTable("offers", ITINERARY_KEY, staging.SUMMARY_AGGREGATES, OFFER_KEY)
+from faremart.streaming.sink import KeyedTable, maintain
+from faremart.streaming.weeks import WEEK, TouchedWeeks, read_weekly, week_of
+
+_OFFERS = KeyedTable(
+    "offers",
+    ITINERARY_KEY,
+    dated_by="search_timestamp",
+    settled_per="search_id",
+    combined=staging.SUMMARY_AGGREGATES,
+    surrogate_key=OFFER_KEY,
+)
 
 _RUN = ["search_id", "date", "time"]
 _OFFER_VALUES = ["departure_token", "price_euros", "search_timestamp"]
@@ -26,7 +34,7 @@ def start_offer_load(
     """Roll arriving legs up as the warehouse does, updating offers whose legs come late or again.
 
     There are too many offers to hold them as streaming state for ever. Each batch is summarised on
-    its own instead, and the table combines the summaries.
+    its own instead, and folded into the stored row of each offer.
     """
 
     def update(tables: TableSet, batch: DataFrame) -> None:
@@ -37,7 +45,7 @@ def start_offer_load(
 
 def read_offers(spark: SparkSession, folder: str) -> DataFrame:
     """The staged itineraries of all legs so far, each under a key that never changes."""
-    offers = staging.as_itineraries(_OFFERS.read(TableSet(spark, folder)), OFFER_KEY)
+    offers = staging.as_itineraries(read_weekly(spark, folder, _OFFERS.name), OFFER_KEY)
     return offers.select(OFFER_KEY, *offers.columns[:-1])
 
 
@@ -47,44 +55,24 @@ def start_offer_enrichment(
     """Give each first leg the trip that its search asked for in that run, whichever comes first.
 
     Spark's own outer join of streams needs a watermark, which would drop late rows. So both sides
-    are stored, and each batch adds only the matches in which one of its rows takes part.
+    are stored by the week of their run, and each batch joins the weeks that it touches anew.
     """
     offers = flights.where("leg_number = 0").selectExpr(*_RUN, *_OFFER_VALUES, "true AS is_offer")
     requests = search_parameters.selectExpr(*_RUN, *TRIP, "false AS is_offer")
     arrivals = offers.unionByName(requests, allowMissingColumns=True)
-    arrivals = arrivals.withColumn("run_day", sortable_folder_date("date"))
-    return maintain(arrivals, folder, _add_matches, interval)
-
-
-def _sides(arrivals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    offers = arrivals.where("is_offer").select(*_RUN, *_OFFER_VALUES)
-    requests = arrivals.where("NOT is_offer").selectExpr(*_RUN, *TRIP, "true AS matched")
-    return offers, requests.distinct()
+    arrivals = arrivals.withColumn(WEEK, week_of(parse_folder_date("date")))
+    return maintain(arrivals, folder, _enrich, interval)
 
 
-def _add_matches(tables: TableSet, batch: DataFrame) -> None:
-    earlier = tables.read(_ARRIVALS) if _ARRIVALS in tables else None
-    arrived = append_batch(tables, _ARRIVALS, batch)
-    offers, requests = _sides(arrived)
-    if earlier is None:
-        additions = offers.join(requests, _RUN, "left")
-    else:
-        same_days = earlier.where(in_span_of(arrived, "run_day"))
-        same_runs = same_days.join(arrived.select(*_RUN).distinct(), _RUN, "left_semi")
-        earlier_offers, earlier_requests = _sides(same_runs)
-        requests = attach(requests, earlier_requests, requests.columns, "left_anti")
-        additions = offers.join(requests.union(earlier_requests), _RUN, "left").union(
-            earlier_offers.join(requests, _RUN)
-        )
-    append_batch(tables, _ENRICHED, additions.fillna(False, ["matched"]))
+def _enrich(tables: TableSet, batch: DataFrame) -> None:
+    weeks = TouchedWeeks(tables, batch)
+    arrivals = weeks.replace(_ARRIVALS, weeks.with_stored(_ARRIVALS))
+    offers = arrivals.where("is_offer").select(*_RUN, *_OFFER_VALUES, WEEK)
+    requests = arrivals.where("NOT is_offer").select(*_RUN, *TRIP, "is_offer").distinct()
+    enriched = offers.join(requests, _RUN, "left").withColumn("matched", F.isnotnull("is_offer"))
+    weeks.replace(_ENRICHED, enriched.select("search_id", *_OFFER_VALUES, "matched", *TRIP, WEEK))
 
 
 def read_enriched_offers(spark: SparkSession, folder: str) -> DataFrame:
     """Each first leg once per matching request, or once unmatched while it has none."""
-    tables = TableSet(spark, folder)
-    enriched = tables.read(_ENRICHED)
-    requests = tables.read(_ARRIVALS).where("NOT is_offer AND search_id IS NOT NULL")
-    answered = requests.select(*_RUN).distinct()
-    waiting = attach(enriched.where("NOT matched"), answered, _RUN, "left_anti")
-    current = enriched.where("matched").unionByName(waiting)
-    return current.select("search_id", *_OFFER_VALUES, "matched", *TRIP)
+    return read_weekly(spark, folder, _ENRICHED)

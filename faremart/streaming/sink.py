@@ -8,16 +8,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from faremart.operators.keys import append_numbered
+from faremart.operators.keys import write_numbered
 from faremart.operators.skew import attach
 from faremart.sources import files
-from faremart.sources.scratch import scratch_scope
+from faremart.sources.scratch import materialize, scratch_scope
 from faremart.sources.table_set import TableSet
+from faremart.streaming.weeks import WEEK, TouchedWeeks, week_of
 
 # Every batch adds a part to a table. Merging them at this number bounds the work of its readers.
 MAX_PARTS = 24
 
-_VERSION = "_version"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _starting = Lock()
 
@@ -50,7 +50,7 @@ def query_id(spark: SparkSession, checkpoint: str) -> str:
 def maintain(
     stream: DataFrame,
     folder: str,
-    update: Callable[[TableSet, DataFrame], None],
+    update: Callable[[TableSet, DataFrame], object],
     interval: str | None = None,
 ) -> StreamingQuery:
     """Let `update` write each batch into the tables of a folder, and publish them afterwards.
@@ -96,56 +96,54 @@ def _limit_parts(tables: TableSet, name: str, merge: Callable[[DataFrame], DataF
         tables.rewrite(name, newest, merge)
 
 
-def in_span_of(batch: DataFrame, day: str) -> Column:
-    """A filter for the range of days in a batch, by which Parquet skips the files of other days."""
-    first, last = batch.agg(F.min(day), F.max(day)).first()
-    return F.col(day).between(first, last)
-
-
 @dataclass(frozen=True)
 class KeyedTable:
-    """A stored table with one row per key. An upsert writes only the rows that it changes.
+    """A stored table with one row per key, in folders by the week of the column `dated_by`.
 
-    A change replaces a value, unless `combined` names the aggregate that folds it into the earlier
-    ones. With a `surrogate_key`, each row also gets a unique number that it keeps for good.
+    If that column is no part of the key, all rows that agree in the key column `settled_per` stay
+    in the week in which the first of them came, and a narrow second table remembers that week.
+
+    A change replaces a value, unless `combined` names the aggregate that folds it into the stored
+    one. With a `surrogate_key`, each row also gets a unique number that it keeps for good.
     """
 
     name: str
     keys: tuple[str, ...]
+    dated_by: str
+    settled_per: str | None = None
     combined: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
     surrogate_key: str | None = None
 
-    def read(self, tables: TableSet) -> DataFrame:
-        """The current row of every key."""
-        versions = tables.read(self.name)
-        current = versions if len(tables.parts(self.name)) == 1 else self._merge(versions)
-        return current.drop(_VERSION)
-
-    def read_matching(self, tables: TableSet, wanted: DataFrame) -> DataFrame:
-        """The current rows that agree with a row of `wanted`, which has some of the key columns."""
-        versions = attach(tables.read(self.name), wanted.distinct(), wanted.columns, "left_semi")
-        return self._merge(versions).drop(_VERSION)
-
-    def upsert(self, tables: TableSet, changes: DataFrame) -> None:
-        """Insert or update rows; `changes` has at most one per key."""
-        _limit_parts(tables, self.name, self._merge)
-        changes = changes.withColumn(_VERSION, F.lit(tables.version + 1))
+    def upsert(self, tables: TableSet, changes: DataFrame) -> tuple[TouchedWeeks, DataFrame]:
+        """Insert or update rows, at most one per key; return their weeks and all rows of those."""
+        changes, aggregates = self._placed(tables, changes), dict(self.combined)
         if self.surrogate_key:
-            append_numbered(tables, self.name, changes, self.surrogate_key)
-        else:
-            tables.append(self.name, changes)
+            changes = changes.withColumn(self.surrogate_key, F.lit(None).cast("bigint"))
+            aggregates[self.surrogate_key] = F.min
+        weeks = TouchedWeeks(tables, changes.withColumn("is_change", F.lit(True)))
+
+        def newest(name: str) -> Column:
+            return F.max_by(name, F.isnotnull("is_change"))
 
-    def _merge(self, versions: DataFrame) -> DataFrame:
-        aggregates = dict(self.combined)
+        names = changes.drop(*self.keys, WEEK).columns
+        values = [aggregates.get(name, newest)(name).alias(name) for name in names]
+        merged = weeks.with_stored(self.name).groupBy(*self.keys, WEEK).agg(*values)
         if self.surrogate_key:
-            # Every version of a row draws a higher number. Its first counts, so none is looked up.
-            aggregates[self.surrogate_key] = F.min
-        values = [
-            (aggregates[name](name) if name in aggregates else F.max_by(name, _VERSION)).alias(name)
-            for name in versions.columns
-            if name not in self.keys
-        ]
-        return versions.groupBy(*self.keys).agg(*values).select(*versions.columns)
+            # Numbers are stored before the next shuffle, so that a retry can't alter them.
+            merged = write_numbered(tables, merged, self.surrogate_key, materialize)
+        return weeks, weeks.replace(self.name, merged.select(changes.columns))
+
+    def _placed(self, tables: TableSet, changes: DataFrame) -> DataFrame:
+        """Add the `week` in which each changed row is, or is to be, stored."""
+        if not self.settled_per:
+            return changes.withColumn(WEEK, week_of(self.dated_by))
+        index, by, changes = f"{self.name}_weeks", [self.settled_per], materialize(changes)
+        homes = materialize(changes.groupBy(*by).agg(F.min(week_of(self.dated_by)).alias(WEEK)))
+        if index not in tables:
+            return attach(changes, append_batch(tables, index, homes), by)
+        known = materialize(attach(tables.read(index), homes.select(*by), by, "semi"))
+        new = append_batch(tables, index, attach(homes, known.select(*by), by, "anti"))
+        return attach(changes, known.unionByName(new), by)
 
 
 def maintain_aggregation(

@@ -1,7 +1,9 @@
 """The jobs as a scheduler would call them. The answers are made up for the tests."""
 
 from faremart.cli import main
-from faremart.plans.warehouse.star import Star
+from faremart.plans.warehouse.star import FACTS, Star
+from faremart.schemas import CLEANSED_TABLES
+from faremart.sources.cleansed_zone import read_city
 from faremart.sources.table_set import TableSet
 from faremart.sources.tables import read_table
 from tests.builders import answers, document, leg, write_table, write_tables
@@ -90,3 +92,20 @@ def test_exit_codes_tell_what_went_wrong(spark, tmp_path):
     assert call(spark, tmp_path, "cleanse --input @absent.json --cleansed @zone") == 2
     assert call(spark, tmp_path, "cleanse --input @answer.json") == 3
     assert call(spark, tmp_path, "cleanse --input @answer.json --cleansed @zone --time soon") == 3
+
+
+def test_a_compacted_zone_takes_more_runs_and_feeds_a_build(spark, tmp_path):
+    for name in "ab":
+        (tmp_path / f"{name}.json").write_text(document(name))
+    for command in (
+        "cleanse --input @a.json --cleansed @zone --time 2025-10-01T06:00",
+        "cleanse --input @a.json --cleansed @zone --time 2025-10-01T07:00",
+        "compact --cleansed @zone --output @compacted",
+        "cleanse --input @b.json --cleansed @compacted",
+        "build --cleansed @compacted --warehouse @star",
+    ):
+        assert call(spark, tmp_path, command) == 0
+    zone, star = str(tmp_path / "compacted"), Star.open(spark, str(tmp_path / "star"))
+    counts = [read_city(spark, zone, name, "NSI").count() for name in CLEANSED_TABLES]
+    assert counts == [2, 2, 4, 4, 2]
+    assert [star.table(name).count() for name in FACTS] == [2, 4, 2, 6]

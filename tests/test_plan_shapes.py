@@ -1,5 +1,7 @@
 """The properties of the physical plans that large inputs depend on."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,13 +9,13 @@ from faremart.operators.keys import DerivedKeys
 from faremart.operators.skew import attach
 from faremart.plans.catalog import NAMED_QUERIES
 from faremart.plans.quality.upkeep import compact_flights
-from faremart.plans.warehouse.reports import DEFAULT_SCOPE
+from faremart.plans.warehouse.load import build_warehouse
+from faremart.plans.warehouse.reports import DEFAULT_SCOPE, standard_reports
 from faremart.schemas import ITINERARY_KEY
 from faremart.sources.cleansed_zone import read_city, write_by_city
 from faremart.sources.scratch import materialize
-from faremart.sources.table_set import TableSet
 from faremart.sources.tables import read_table
-from tests.builders import leg, settings, table
+from tests.builders import RUN_TIME, at, leg, settings, table, write_tables
 from tests.comparing import assert_same_rows, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -82,10 +84,21 @@ def test_legs_get_their_offer_keys_without_a_shuffle(spark, tiny_dir):
 
 
 def test_reading_a_report_range_filters_the_scan_of_the_offer_fact(spark, tmp_path):
-    tables = TableSet(spark, str(tmp_path))
-    tables.replace("offers", spark.range(5).selectExpr("int(id) AS departure_date_key"))
-    plan = plan_of(tables.read("offers").where(DEFAULT_SCOPE.departs_in_range()))
-    assert "GreaterThanOrEqual(departure_date_key,20251001)" in plan
+    flights = [leg("october"), leg("may", departure_datetime=at("2026-05-01"))]
+    zone = write_tables(tmp_path / "zone", flights=flights)
+    star = build_warehouse(spark, zone, str(tmp_path / "star"), RUN_TIME)
+    for name in ("route_value_ranking", "direct_offers", "lowest_co2_offers"):
+        with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            plan = plan_of(standard_reports(star, DEFAULT_SCOPE)[name])
+        assert re.search(r"PartitionFilters: \[[^]]*departure_month#\d+ >= 202510", plan)
+        assert "GreaterThanOrEqual(departure_date_key,20251001)" in plan
+
+
+def test_a_list_report_stores_no_row_per_unwanted_offer(spark, tmp_path):
+    flights = [leg("wanted"), *(leg(f"s{n}", route="CDG-DLA") for n in range(50))]
+    report = NAMED_QUERIES["route_value_ranking"](spark, write_tables(tmp_path, flights=flights))
+    assert report.count() == 1
+    assert spark.read.parquet(*report.inputFiles()).count() < 10
 
 
 def test_reading_a_city_touches_no_other(spark, tmp_path):

@@ -3,6 +3,7 @@
 from decimal import Decimal
 from functools import partial
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -64,6 +65,7 @@ def test_offers_follow_late_legs_and_keep_their_keys_through_compaction(spark, j
         assert_same_rows([row[1:] for row in rows], rows_of(in_one_go))
         assert keys <= {row[:3] for row in rows}
         keys = {row[:3] for row in rows}
+        assert TableSet(spark, load.folder).row_count("offers") == len(rows)
     assert len({key for key, *_ in keys}) == 4
     assert len(TableSet(spark, load.folder).parts("offers")) <= 2
 
@@ -142,7 +144,7 @@ def test_an_earlier_answer_that_arrives_later_is_the_one_kept(job):
     assert_same_rows(quarantined, [(3, "no_search_id"), (4, "malformed")])
 
 
-def test_the_monitor_counts_a_route_once_across_deliveries(job):
+def test_the_monitor_counts_a_route_once_across_deliveries_without_spark_state(job):
     monitor = job(answer_jobs.start_fetch_monitor, "raw_answers")
     on_time, late = (
         document(search_metadata={"created_at": f"2025-10-01 {clock} UTC"}, best_flights=None)
@@ -151,6 +153,7 @@ def test_the_monitor_counts_a_route_once_across_deliveries(job):
     monitor.deliver(raw_answers=answers(document(), None))
     monitor.deliver(raw_answers=answers(on_time) + answers(late, arrival="DLA"))
     assert monitor.rows(answer_jobs.read_fetch_monitor) == [(at("2025-10-01 08:30"), 4, 1, 2, 2, 1)]
+    assert not Path(monitor.folder, "checkpoint", "state").exists()
 
 
 def test_offers_find_their_requests_whichever_comes_first(job):
@@ -204,3 +207,45 @@ def test_late_quotes_raise_and_withdraw_alerts(job):
     assert alerts() == []
     watch.deliver(flights=[quote(3, 85.5), quote(1, 100)])
     assert alerts() == [(95, Decimal("85.5"))]
+
+
+@pytest.mark.parametrize("name", LIVE_TABLES)
+def test_a_delivery_stores_what_is_read_and_leaves_other_weeks_alone(
+    spark, tmp_path_factory, side_by_side
+):
+    def rows_of_month(month, hour):
+        time, search = at(f"2025-{month}-15 {hour:02d}:00"), f"s{month}"
+        run = {"date": f"15-{month}-2025"}
+        offer = leg(
+            search, price=1000 // hour, search_timestamp=time, departure_datetime=time, **run
+        )
+        return {
+            "flights": [
+                offer,
+                offer | {"search_timestamp": time.replace(minute=1), "price_euros": 1},
+            ],
+            "search_parameters": [request(search, **run)] * (hour > 1),
+            "raw_answers": answers(document(search), fetched_at=time),
+        }
+
+    def check(name):
+        live, folder = LIVE_TABLES[name], root / name
+        folder.mkdir()
+        job = Job(spark, folder, live.start, *live.follows)
+        may, july, late = rows_of_month("05", 1), rows_of_month("07", 1), rows_of_month("07", 2)
+        job.deliver(**{table: may[table] + july[table] for table in live.follows})
+
+        of_may = {
+            path: path.read_bytes() for path in Path(job.folder).rglob("week=202505*/*.parquet")
+        }
+        for path in of_may:
+            path.write_bytes(b"unreadable while the test delivers more of July")
+        job.deliver(**{table: late[table] for table in live.follows})
+        for path, content in of_may.items():
+            path.write_bytes(content)
+
+        assert of_may and set(Path(job.folder).rglob("week=202505*/*.parquet")) == set(of_may)
+        assert TableSet(spark, job.folder).row_count(name) == len(job.rows(live.read)) >= 2
+
+    root = tmp_path_factory.mktemp("weeks")
+    side_by_side(check)

@@ -6,12 +6,9 @@ import pytest
 from faremart.operators import keys
 from faremart.plans.quality.audits import audit_keys
 from faremart.plans.warehouse import reports, staging
-from faremart.plans.warehouse.load import (
-    WarehouseLoad,
-    build_warehouse,
-    extend_warehouse,
-    refresh_warehouse,
-)
+from faremart.plans.warehouse.increment import extend_warehouse
+from faremart.plans.warehouse.load import WarehouseLoad, build_warehouse, refresh_warehouse
+from faremart.plans.warehouse.published import STAGING_VIEWS, publish_names
 from faremart.plans.warehouse.reports import ReportScope
 from faremart.plans.warehouse.resolve import resolve_offers
 from faremart.plans.warehouse.staging import Staging
@@ -206,3 +203,66 @@ def test_reports_follow_their_scope_and_round_halves_up(spark):
     assert ranking == [("half", Decimal("1.01")), ("instant", None)]
     assert rows_of(reports.direct_offers(offers, scope), "duration_min") == [(0,), (200,)]
     assert rows_of(reports.lowest_co2_offers(offers, scope), "total_co2") == [(0,)]
+
+
+def test_extending_by_late_rows_ends_as_a_refresh_does(spark, tmp_path):
+    june, august = {"date": "01-06-2025"}, {"date": "02-08-2025"}
+    in_june = {**june, "departure_datetime": at("2025-06-20")}
+    first = {
+        "flights": [
+            leg("old", route="LYS-CDG", **in_june),
+            leg("calm"),
+            leg("late leg", number=1, route="HUB-NSI"),
+            leg("late history", route="CDG-DLA"),
+            leg(None, "t1"),
+            leg(None, "t2"),
+        ],
+        "price_history": [point("old", **june), point("late history"), point("early history")],
+        "layovers": [layover("early history")],
+    }
+    more = {
+        "flights": [
+            leg("late leg", route="CDG-HUB", departure_airport_name="Renamed", **august),
+            leg("early history", route="NSI-CDG", arrival_airport_name="Renamed", **august),
+            leg(None, "t1", price=7, **august),
+            leg(None, None, **august),
+        ],
+        "price_history": [point("late history", 1_700_000_000), point(None, **august)],
+        "layovers": [layover("late leg", **august)],
+    }
+    before = write_tables(tmp_path / "before", **first)
+    after = write_tables(tmp_path / "after", **{name: first[name] + more[name] for name in first})
+    stars = []
+    for load in (extend_warehouse, refresh_warehouse):
+        folder = str(tmp_path / load.__name__)
+        build_warehouse(spark, before, folder, at("2025-08-01"))
+        stars.append(load(spark, after, folder, RUN_TIME))
+
+    def shown(star):
+        tables = [star.control_totals().drop("unresolved_offers"), star.offers_with_searches()]
+        tables += [star.legs().drop("flight_leg_key"), star.snapshots().drop("price_snapshot_key")]
+        return map(rows_of, [*tables, *reports.standard_reports(star, ReportScope()).values()])
+
+    for extended, refreshed in zip(*map(shown, stars), strict=True):
+        assert_same_rows(extended, refreshed)
+    assert rows_of(stars[0].offers("search_id = 'calm'"), "origin_id") == [("CDG",)]
+    assert not list((tmp_path / "extend_warehouse").glob("*/*v2-*/*_month=202506"))
+
+
+def test_published_names_serve_another_session_and_follow_later_loads(
+    spark, messy_dir, zones, tmp_path
+):
+    folder, reader = str(tmp_path / "warehouse"), spark.newSession()
+    spark.sql(f"CREATE SCHEMA published LOCATION '{tmp_path}/schema'")
+    build_warehouse(spark, zones[0], folder, RUN_TIME)
+    for _ in range(2):
+        publish_names(spark, messy_dir, folder, "published")
+    assert TableSet(spark, folder).version == 2
+    assert reader.table("published.fact_flight_leg").count() == 2
+
+    star = extend_warehouse(spark, zones[1], folder, RUN_TIME)
+    star.register_views()
+    Staging.over(spark, messy_dir).register_views()
+    for name in (*STAR_TABLES, *STAGING_VIEWS):
+        assert reader.table(f"published.{name}").dtypes == spark.table(name).dtypes
+        assert_same_rows(rows_of(reader.table(f"published.{name}")), rows_of(spark.table(name)))
