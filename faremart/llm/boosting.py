@@ -93,7 +93,7 @@ def fit_additive_model(
     rate: float = 0.05,
     ridge: float = 10.0,
 ) -> AdditiveModel:
-    """Boost shallow trees on one feature at a time, then on the pairs that explain most of the rest.
+    """Boost shallow trees on one feature at a time, then on the most promising pairs.
 
     Visiting the terms in turn with small steps shares the credit among features that agree.
     """
@@ -145,7 +145,7 @@ def _quadrants(histogram: np.ndarray, ridge: float) -> np.ndarray:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Log-odds as a sum of full binary trees. A tree is its levels' features and cuts, and leaves."""
+    """Log-odds as a sum of full binary trees: each level's features and cuts, and the leaves."""
 
     edges: list[np.ndarray]
     intercept: float
@@ -163,7 +163,9 @@ class BoostedTrees:
         return margins
 
 
-def _descend(nodes: np.ndarray, bins: np.ndarray, asked: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+def _descend(
+    nodes: np.ndarray, bins: np.ndarray, asked: np.ndarray, cuts: np.ndarray
+) -> np.ndarray:
     return 2 * nodes + (bins[asked[nodes], np.arange(len(nodes))] > cuts[nodes])
 
 

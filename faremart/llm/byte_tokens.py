@@ -1,4 +1,4 @@
-"""Token ids of many texts under a byte-level BPE, with each distinct word of a batch encoded once."""
+"""Token ids under a byte-level BPE, with each distinct word of a batch encoded once."""
 
 import json
 from itertools import chain

@@ -44,9 +44,9 @@ def unescape(text: Column) -> Column:
 def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
     """One row per `conv_id`: the `formatted` text, and `loss_spans` over the trained role's texts.
 
-    Rows are ordered by `turn`, nulls last, and ties by `role` and `text`. A null role or text counts
-    as empty, repeated rows stay, and the rows without a `conv_id` form one conversation. As each
-    conversation becomes one string, it has to fit into a task's memory.
+    Rows are ordered by `turn`, nulls last, and ties by `role` and `text`. A null role or text
+    counts as empty, repeated rows stay, and the rows without a `conv_id` form one conversation. As
+    each conversation becomes one string, it has to fit into a task's memory.
     """
     turn = F.struct(
         F.isnull("turn").alias("unnumbered"),
@@ -105,7 +105,9 @@ def _loss_spans(blocks: Column, rendered: Column, trained_role: str) -> Column:
         starts = running(F.array_prepend(steps, block_start + F.length(_opener(block["role"]))))
         spans = bind(
             starts,
-            lambda at: F.transform(block["texts"], lambda own, i: span(at[i], at[i] + F.length(own))),
+            lambda at: F.transform(
+                block["texts"], lambda own, i: span(at[i], at[i] + F.length(own))
+            ),
         )
         return F.when(block["role"] == trained_role, spans)
 

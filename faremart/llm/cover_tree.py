@@ -1,8 +1,9 @@
 """The highest inner products between two blocks of integer vectors, by dual-tree search.
 
-Queries and data each get a cover tree. Two nodes with centers `q` and `x` and covering radii `r` and
-`s` hold no product above `q·x + r|x| + s|q| + rs` (Curtin and Ram, 2014). Pairs of nodes are visited
-from the highest bound down, and dropped if that is below the worst kth score of the query node.
+Queries and data each get a cover tree. Two nodes with centers `q` and `x` and covering radii `r`
+and `s` hold no product above `q·x + r|x| + s|q| + rs` (Curtin and Ram, 2014). Pairs of nodes are
+visited from the highest bound down, and dropped if that is below the worst kth score of the query
+node.
 """
 
 import heapq
@@ -33,7 +34,7 @@ class Node:
 
 
 def build_tree(points: np.ndarray) -> Node:
-    """A cover tree. Children are picked farthest first, so they are farther apart than they reach."""
+    """A cover tree. Children are picked farthest first, which keeps them apart."""
 
     def cover(members: np.ndarray, center: np.ndarray, depth: int) -> Node:
         own = points[members].astype(np.float64)

@@ -67,7 +67,9 @@ def cut_pieces(
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, capacity: int) -> pa.RecordBatch:
+def _pieces(
+    doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, capacity: int
+) -> pa.RecordBatch:
     counts = -(-totals // capacity)
     piece = ragged.ranges(0, counts)
     ends = np.repeat(totals - (counts - 1) * capacity, counts) + piece * capacity
@@ -126,7 +128,9 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
         .agg(in_order)
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate(
+                "pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)
+            ).alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )
@@ -156,7 +160,7 @@ class _Planner:
         self._opened = 0
 
     def match(self, lengths: list[int]) -> None:
-        """Pair the longest piece with the longest that fits beside it; no matching has more pairs."""
+        """Pair the longest piece with the longest that fits; no matching has more pairs."""
         while lengths:
             longest = lengths[-1]
             end = len(lengths) - (self._left[longest] < 2)

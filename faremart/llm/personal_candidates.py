@@ -32,12 +32,21 @@ _CERTAIN = {
 }
 _DOT = r"(?:\.| ?[\[(]dot[\])] ?)"
 _GENERATORS = [
-    ("email", rf"(?<![\w.%+-])[\w.%+-]{{1,64}}+(?: ?@ ?| ?[\[(]at[\])] ?)[\w-]++(?:{_DOT}[\w-]++)++"),
+    (
+        "email",
+        rf"(?<![\w.%+-])[\w.%+-]{{1,64}}+(?: ?@ ?| ?[\[(]at[\])] ?)[\w-]++(?:{_DOT}[\w-]++)++",
+    ),
     ("ip", r"(?<![0-9])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9])"),
     ("ip", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?!\w)"),
     ("card", r"(?<![0-9])[0-9]{13,19}(?![0-9])"),
-    ("card", r"(?<![0-9])[0-9]{4}([ .-])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})(?![0-9])"),
-    ("phone", r"(?<![0-9])(?:\+?1[ .-]?)?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])"),
+    (
+        "card",
+        r"(?<![0-9])[0-9]{4}([ .-])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5})(?![0-9])",
+    ),
+    (
+        "phone",
+        r"(?<![0-9])(?:\+?1[ .-]?)?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}(?![0-9])",
+    ),
     ("phone", r"(?<![0-9])(?:\+|0)[0-9]{1,4}(?:[ ./-][0-9]{1,8}){1,5}(?![0-9])"),
     ("ssn", r"(?<![0-9])[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}(?![0-9])"),
     ("iban", r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?(?!\w)"),
@@ -73,7 +82,7 @@ def telling_lines(text: str) -> Iterator[tuple[int, str]]:
 
 
 def certain_spans(line: str) -> list[Span]:
-    """Each kind's leftmost non-overlapping matches that pass its test. These are always redacted."""
+    """Each kind's leftmost non-overlapping matches that pass its test."""
     return [
         Span(*match.span(), kind)
         for kind, pattern in _CERTAIN_PATTERNS.items()

@@ -2,7 +2,8 @@
 
 Plain e-mail addresses, IP addresses, card numbers and international phone numbers are always
 reported. Generous patterns propose many more spans, which may overlap. Boosted trees score each by
-its format and context, and a threshold per kind, calibrated on held-out examples, selects from them.
+its format and context, and a threshold per kind, calibrated on held-out examples, selects from
+them.
 """
 
 from collections.abc import Sequence
@@ -54,7 +55,9 @@ class SpanModel:
         """How likely each span of a line is to be personal data of its kind."""
         scores = []
         for start in range(0, len(candidates), _CANDIDATES_AT_ONCE):
-            rows = [span_features(*pair) for pair in candidates[start : start + _CANDIDATES_AT_ONCE]]
+            rows = [
+                span_features(*pair) for pair in candidates[start : start + _CANDIDATES_AT_ONCE]
+            ]
             scores += sigmoid(self.trees.margins(np.array(rows, float))).tolist()
         return scores
 
@@ -75,7 +78,7 @@ class SpanModel:
         return findings
 
     def _select(self, line: str, scores: dict[Span, float]) -> list[tuple[Span, bool, float]]:
-        """The certain spans, and then, longest first, each accepted one that covers something new."""
+        """The certain spans, and then, longest first, each accepted one that covers more."""
         selected = [(span, True, 1.0) for span in certain_spans(line)]
         covered = np.zeros(len(line), bool)
         for span, *_ in selected:

@@ -1,4 +1,4 @@
-"""Made-up lines with marked personal data and look-alikes, to train on where nothing is labelled."""
+"""Made-up lines with marked personal data and look-alikes, to train on without labels."""
 
 import string
 from random import Random
@@ -27,16 +27,46 @@ _PLAIN_SHAPES = {
         *("0N ## ## ## ##", "0N# #######", "0N# #### ####", "+33 N ## ## ## ##", "+49 N# #######"),
     ),
     "ssn": ("1##-N#-###N", "5##-N#-###N", "0N#-N#-###N", "7##-N#-###N"),
-    "iban": ("DE00 #### #### #### #### ##", "FR00#######################", "GB00 ABCD #### #### ##"),
+    "iban": (
+        "DE00 #### #### #### #### ##",
+        "FR00#######################",
+        "GB00 ABCD #### #### ##",
+    ),
 }
 # Shapes that count as personal data only after a word that announces them.
 _ANNOUNCED_SHAPES = {"phone": ("N##N######", "N## N## ####"), "ssn": ("1##N####N", "5## N# ###N")}
 _LOOK_ALIKES = (
-    *("0#.0#.20##", "0#/1#/19##", "20##-0#-1#", "20##-0#-0# 1#:##:##", "0#:##:##", "0.#####", "0# ##"),
-    *("1#########", "N#########", "#########", "1############", "978##########", "978-0-###-#####-#"),
+    *(
+        "0#.0#.20##",
+        "0#/1#/19##",
+        "20##-0#-1#",
+        "20##-0#-0# 1#:##:##",
+        "0#:##:##",
+        "0.#####",
+        "0# ##",
+    ),
+    *(
+        "1#########",
+        "N#########",
+        "#########",
+        "1############",
+        "978##########",
+        "978-0-###-#####-#",
+    ),
     *("N ### ### ###", "N.0##.###,##", "1.#.#.#.##.#", "9##.O.O.7##", "v#.#.#.##", "W@#.#.#"),
-    *("HHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHH", "HHa#########bHH", "HHcN#########dH", "He4############fH"),
-    *("0.#########", "W-N##-N##-####-W", "W_4###############", "HH:HH:HH:HH:HH:HH", "9###############"),
+    *(
+        "HHHHHHHHHHHHHHHHHHHHHHHHHHHHHHHH",
+        "HHa#########bHH",
+        "HHcN#########dH",
+        "He4############fH",
+    ),
+    *(
+        "0.#########",
+        "W-N##-N##-####-W",
+        "W_4###############",
+        "HH:HH:HH:HH:HH:HH",
+        "9###############",
+    ),
 )
 # Shapes of personal data that are something else after a word such as "order".
 _DISOWNED_SHAPES = ("N##-N##-####", "#.#.#.##", "1##-N#-###N", "0N# #######", "4############")

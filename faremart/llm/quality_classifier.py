@@ -100,9 +100,9 @@ def fit_quality_model(
 ) -> AdditiveModel:
     """Learn `labels.quality` (0 or 1) from the texts of at most `max_rows` labelled documents.
 
-    The sample goes by a hash of `doc_id`, so it doesn't depend on the order of the rows. Labels with
-    a null id or quality are ignored, repeated ones count once, and conflicting ones both count.
-    Without any labelled document nothing speaks against a text, so every score is about 1.
+    The sample goes by a hash of `doc_id`, so it doesn't depend on the order of the rows. Labels
+    with a null id or quality are ignored, repeated ones count once, and conflicting ones both
+    count. Without any labelled document nothing speaks against a text, so every score is about 1.
     """
 
     @F.arrow_udf("array<double>")
@@ -131,12 +131,16 @@ def quality_score(text: Column | str, model: AdditiveModel) -> Column:
     return score(text)
 
 
-def score_documents(docs: DataFrame, model: AdditiveModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_documents(
+    docs: DataFrame, model: AdditiveModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add `score`, and `predicted`: 1 from the threshold on, else 0. Nothing is shuffled."""
     scored = docs.withColumn("score", quality_score("text", model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_low_quality(docs: DataFrame, model: AdditiveModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: AdditiveModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that reach the threshold, with their columns unchanged."""
     return docs.where(quality_score("text", model) >= threshold)

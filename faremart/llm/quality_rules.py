@@ -1,4 +1,4 @@
-"""Rejecting documents whose statistics are unlike those of their peers, with Spark expressions only.
+"""Rejecting documents that are statistically unlike their peers, with Spark expressions only.
 
 Two fixed rules reject texts that are too short or too repetitive. Each other text becomes a vector
 of transformed statistics, and is rejected if that lies too far, by Mahalanobis distance, from the
@@ -40,8 +40,8 @@ _WHOLE_CORPUS = "all"
 class QualityRules:
     """What a document has to meet.
 
-    Its peers are the documents that agree in `peers`. With fewer than `min_peers` of them it is held
-    against the whole corpus, and if that is too small as well, only the fixed rules apply.
+    Its peers are the documents that agree in `peers`. With fewer than `min_peers` of them it is
+    held against the whole corpus, and if that is too small as well, only the fixed rules apply.
     `false_alarms` is the share of normally distributed documents that would be rejected.
     """
 
@@ -87,7 +87,9 @@ def _repeated_words(hashes: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(own: Column, i: Column) -> Column:
-            return own["window"].isin(F.get(ordered, i - 1)["window"], F.get(ordered, i + 1)["window"])
+            return own["window"].isin(
+                F.get(ordered, i - 1)["window"], F.get(ordered, i + 1)["window"]
+            )
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -105,7 +107,9 @@ def _repeated_words(hashes: Column) -> Column:
 
     firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - REPEAT_WINDOW + 1, F.lit(0)))
     windows = F.transform(
-        firsts, lambda first, i: F.xxhash64(first, *(hashes[i + k] for k in range(1, REPEAT_WINDOW)))
+        firsts, lambda first, i: F.xxhash64(
+            first, *(hashes[i + k] for k in range(1, REPEAT_WINDOW))
+        )
     )
     return bind(windows, count)
 

@@ -60,7 +60,9 @@ def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> Dat
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies among sequences of 2,048 tokens."""
     pieces = checksummed_pieces(read_documents(spark, data_dir), tokenizer_dir)
     return packing.pack(pieces.drop("ids"))
@@ -142,7 +144,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's personal data: counts and a digest of the certain spans, and a list of all."""
+    """Each document's personal data: counts and a digest of the certain spans, and all spans."""
 
     def by_kind(span: Column) -> Column:
         fields = (span[name].alias(name) for name in ("start", "end", "kind", "certain"))

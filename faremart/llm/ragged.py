@@ -96,7 +96,9 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Each sequence as one binary value, without copying."""
     bounds = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)])
+    return pa.Array.from_buffers(
+        pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)]
+    )
 
 
 def as_lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:

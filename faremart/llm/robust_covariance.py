@@ -22,7 +22,7 @@ _LEAST_GAIN = 0.05
 
 
 def chi_square_quantile(share: float, dimensions: int) -> float:
-    """The squared distance within which a share of normal points lies, after Wilson and Hilferty."""
+    """The squared distance within which a share of normal points lies (Wilson-Hilferty)."""
     return dimensions * _cube_root_distribution(dimensions).inv_cdf(share) ** 3
 
 
@@ -99,7 +99,7 @@ def fit_robust_estimates(
 
 
 def _invert(matrix: Column, size: int) -> Column:
-    """The inverse and log-determinant of a positive definite matrix, by Gauss-Jordan elimination."""
+    """The inverse and log-determinant of a positive definite matrix, after Gauss and Jordan."""
 
     def state(entries: Column, log_determinant: Column) -> Column:
         return F.struct(entries.alias("precision"), log_determinant.alias("log_determinant"))

@@ -115,7 +115,7 @@ def _find(text: Column, part: Part, rule: int) -> Column:
 
 
 def _scoped_parts(text: Column) -> Column:
-    """All parts of a text: their span, the number of their `rule`, and their paragraph as `scope`."""
+    """All parts of a text: their span, their `rule`'s number, and their paragraph as `scope`."""
 
     def number_paragraphs(marks: Column) -> Column:
         scopes = running(F.transform(marks, lambda mark: (mark["rule"] == _BREAK).cast("int")))

@@ -24,7 +24,7 @@ _SPARE_GROUPS = 1.4
 
 @dataclass(frozen=True)
 class Similarity:
-    """Texts are linked if their sets of `words`-word shingles overlap in `percent` of their union."""
+    """Texts link if their sets of `words`-word shingles overlap in `percent` of their union."""
 
     words: int = 5
     percent: int = 80
@@ -73,7 +73,9 @@ class SignedBatch:
         classes = ragged.ranges(lowest, class_counts)
         self._owners = np.repeat(signers, class_counts)
         self._groups = (_SPARE_GROUPS * similarity.max_difference(2**classes)).astype(np.int64) + 1
-        self._signatures = _sign(*ragged.take(shingles, offsets, self._owners), classes, self._groups)
+        self._signatures = _sign(
+            *ragged.take(shingles, offsets, self._owners), classes, self._groups
+        )
 
     def repeated_signatures(self, least_count: int) -> pa.RecordBatch:
         """Each `signature` that several sets have, their `count`, and the least id as `anchor`."""
@@ -92,7 +94,7 @@ class SignedBatch:
         )
 
     def profiles(self, common: CommonSignatures) -> pa.RecordBatch:
-        """Each document's size, fingerprint and first signatures, the common ones by their anchor."""
+        """Each document's size, fingerprint and first signatures, common ones by their anchor."""
         levels = ragged.look_up(common.signatures, common.levels, self._signatures, 0)
         ordered = ragged.sort_each(self._signatures | levels << _COMMONNESS_SHIFT, self._groups)
         needed = self._similarity.max_difference(self._sizes[self._owners]) + 1

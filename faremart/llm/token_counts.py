@@ -19,12 +19,12 @@ from faremart.llm import ragged
 from faremart.llm.expressions import or_empty
 
 _SPACE_MARK = "▁"
-# Symbol 0 ends each sequence, stands for unknown characters, and is what a pair without a piece gives.
+# Symbol 0 ends each sequence, stands for unknown characters, and is what unknown pairs give.
 _NOTHING = 0
 _NO_RANK = (1 << 31) - 1
 # Passes cost the square of a sequence's length, so a longer one keeps its pairs in a heap instead.
 _LONGEST_IN_PASSES = 256
-_PROBES = ["  Two  words,\tand\n more ", "ﬁ Ａ é é   \U000e0041 1234", "<s></s><unk>"]
+_PROBES = ["  Two  words,\tand\n more ", "ﬁ Ａ é e\u0301 \u00a0 \U000e0041 1234", "<s></s><unk>"]
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,9 @@ class MergeTable:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
-        spaced = [f" {text}".replace(_SPACE_MARK, " ") if text else "" for text in texts.to_pylist()]
+        spaced = [
+            f" {text}".replace(_SPACE_MARK, " ") if text else "" for text in texts.to_pylist()
+        ]
         data, offsets = ragged.text_bytes(pa.array(spaced, pa.large_string()))
         opens = (data == 32) & (np.roll(data, 1) != 32)
         pre_tokens, positions, counts = ragged.distinct_parts(data, offsets, opens)
@@ -91,7 +93,9 @@ class MergeTable:
 
         # No merge joins two characters that no piece has side by side, so sequences end there.
         adjacent = np.roll(points, 1) << 32 | points
-        is_bound = np.append(ragged.look_up(self.neighbours, self.neighbours, adjacent, -1) < 0, True)
+        is_bound = np.append(
+            ragged.look_up(self.neighbours, self.neighbours, adjacent, -1) < 0, True
+        )
         is_bound[offsets] = True
         bounds = np.flatnonzero(is_bound)
         survivors = self._survivors(symbols, bounds)

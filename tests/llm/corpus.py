@@ -17,9 +17,9 @@ ODD_TEXTS = [
     "one",
     "one",
     "It's  two   spaces,\n\nthey've gone \n",
-    "ÉCOLE école école ΟΔΟΣ İstanbul ß ﬁ",
-    "no break   em space 　wide \x85next \x1cseparator \x00nul ﻿mark",
-    "漢字かな交じり文 😀😀 👩‍👩‍👧 \U000e0041 ▁marked▁▁ ٣٤٥",
+    "ÉCOLE école e\u0301cole ΟΔΟΣ İstanbul ß ﬁ",
+    "no\u00a0break \u00a0 em\u2003space \u3000wide \x85next \x1cseparator \x00nul \ufeffmark",
+    "漢字かな交じり文 😀😀 👩\u200d👩\u200d👧 \U000e0041 ▁marked▁▁ ٣٤٥",
     "<|endoftext|> a<|endoftext|>b <|startoftext|> <|ENDOFTEXT|> <s></s><unk> <0x41>",
     "x" * 3000 + " " * 3000 + "ab" * 1500 + "=" * 777,
 ]

@@ -52,7 +52,7 @@ def test_a_conversation_is_sorted_merged_escaped_and_masked(spark):
 def test_no_text_or_role_can_forge_a_turn(spark):
     random = Random(0)
     controls = ["<s>", "</s>", "[INST]", "[/INST]", "[SEP]", "[ANS]", "[ROLE]", "[TEXT]", "[/ROLE]"]
-    fragments = [*controls, *(c[1:] for c in controls), *"[<\\\\$\n😀﻿", "user"]
+    fragments = [*controls, *(c[1:] for c in controls), *"[<\\\\$\n😀\ufeff", "user"]
 
     def forged():
         return "".join(random.choices(fragments, k=random.randint(0, 6)))

@@ -44,7 +44,8 @@ def edited(random, text, edits):
     words = text.split()
     for _ in range(edits):
         place = random.randrange(len(words) + 1)
-        words[place : place + random.randint(0, 1)] = [f"w{random.random()}"][: random.randint(0, 1)]
+        inserted = [f"w{random.random()}"][: random.randint(0, 1)]
+        words[place : place + random.randint(0, 1)] = inserted
     return " ".join(words)
 
 
@@ -68,7 +69,9 @@ def test_linked_sets_always_share_a_signature(similarity, seed):
     batch = SignedBatch(pa.record_batch({"doc_id": range(len(texts)), "text": texts}), similarity)
     repeated = batch.repeated_signatures(3).sort_by("signature")
     signatures, counts, anchors = (column.to_numpy() for column in repeated.columns)
-    common = CommonSignatures(signatures.view(np.uint64), np.log2(counts).astype(np.uint64), anchors)
+    common = CommonSignatures(
+        signatures.view(np.uint64), np.log2(counts).astype(np.uint64), anchors
+    )
     profiles, keys = batch.profiles(common).to_pylist(), defaultdict(set)
     for profile in profiles:
         keys[profile["fingerprint"]] |= {*profile["signatures"], *profile["anchors"]}
@@ -91,7 +94,8 @@ def test_the_bounds_spare_unrelated_sets_their_verification(monkeypatch):
     monkeypatch.delattr(CountTree, "_verify")
     random, everyone = Random(0), np.ones(200, bool)
     sets = shingle_sets(pa.array([prose(random, 150) for _ in everyone]), Similarity())
-    assert CountTree(*sets, np.arange(200), 80).connect(everyone, everyone).tolist() == [*range(200)]
+    labels = CountTree(*sets, np.arange(200), 80).connect(everyone, everyone)
+    assert labels.tolist() == list(range(200))
 
 
 @pytest.mark.usefixtures("as_if_large")

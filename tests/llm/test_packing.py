@@ -83,7 +83,7 @@ def test_the_plan_stays_small_for_trillions_of_pieces():
     assert len(packing.plan_placements(histogram, 2048)) < 20_000
 
 
-FRAGMENTS = [*" \n\ta'sé1.  \x85漢😀", " ", "<|endoftext|>"]
+FRAGMENTS = [*" \n\ta'sé1.\u00a0\u2003\x85漢😀", " ", "<|endoftext|>"]
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -133,5 +133,7 @@ def test_the_corpus_packs_close_to_the_fewest_possible_sequences(spark, small_di
     found = rows_of(queries.packed_pieces(spark, small_dir))
     pieces = plain_pieces(stored_rows(small_dir, "documents", "doc_id", "text"), tokenizer, 2048)
     assert_same_rows([row[:5] for row in found], [(*p[:4], zlib.crc32(p[4])) for p in pieces])
-    fills = fills_of([(sequence, offset, length) for *_, length, _, sequence, offset in found], 2048)
+    fills = fills_of(
+        [(sequence, offset, length) for *_, length, _, sequence, offset in found], 2048
+    )
     assert len(fills) <= 1.01 * sum(fills) / 2048

@@ -73,7 +73,10 @@ def test_unseen_examples_are_found_with_few_false_alarms(model):
         ("Your order 2125550142 has left", []),
         ("Invoice no. 212-555-0142 is due on 03.04.2025", []),
         ("ada [at] example [dot] org wrote", ["ada [at] example [dot] org"]),
-        ("SSN 123-45-6789, from 2001:db8::8a2e:370:7334", ["123-45-6789", "2001:db8::8a2e:370:7334"]),
+        (
+            "SSN 123-45-6789, from 2001:db8::8a2e:370:7334",
+            ["123-45-6789", "2001:db8::8a2e:370:7334"],
+        ),
         ("so +1 (212) 555-0142 4111111111111111 too", ["+1 (212) 555-0142", "4111111111111111"]),
         ("commit 3d4bc2125550142ffa8a at 12:30:45", []),
     ],

@@ -33,11 +33,15 @@ def test_each_stage_takes_effect_and_clean_documents_come_through_whole(spark, t
     folder = write_corpus(tmp_path, with_clashes(documents(spark, texts)), labels)
 
     ids = defaultdict(bytes)
-    for doc_id, _, own in sorted(rows_of(corpus_pipeline.run(spark, folder), "doc_id", "piece", "ids")):
+    for doc_id, _, own in sorted(
+        rows_of(corpus_pipeline.run(spark, folder), "doc_id", "piece", "ids")
+    ):
         ids[doc_id] += own
     tokenizer = load_tokenizer(queries.tokenizer_file(queries.BYTE_TOKENIZER))
     found = {n: tokenizer.decode(np.frombuffer(own, "<u4")[:-1].tolist()) for n, own in ids.items()}
-    assert found == dict(enumerate([*clean, leaking.replace("password=madeUpForTheTest", "<ASSIGN>")]))
+    assert found == dict(
+        enumerate([*clean, leaking.replace("password=madeUpForTheTest", "<ASSIGN>")])
+    )
 
 
 @pytest.mark.parametrize("kept_rows", ["true", "false"], ids=["odd rows", "no rows"])

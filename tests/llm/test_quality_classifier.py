@@ -43,7 +43,9 @@ def test_features_are_those_of_the_text_alone():
 
 
 def test_features_of_a_hand_worked_text():
-    features = dict(zip(FEATURES, text_features(pa.array(["Go go.\nab ab\n\nab ab"]))[0], strict=True))
+    features = dict(
+        zip(FEATURES, text_features(pa.array(["Go go.\nab ab\n\nab ab"]))[0], strict=True)
+    )
     assert features["words"] == 6
     assert features["stuttered_words"] == 3 / 6
     assert features["repeated_trigrams"] == 1 / 4
@@ -63,7 +65,9 @@ def test_only_pairs_and_deep_trees_learn_an_interaction():
 
 def test_odd_documents_all_get_a_score(spark, model):
     rows = odd_rows(prose(Random(1), 30_000))
-    scored = rows_of(score_documents(odd_documents(spark, rows), model), "text", "score", "predicted")
+    scored = rows_of(
+        score_documents(odd_documents(spark, rows), model), "text", "score", "predicted"
+    )
     scores = {text: score for text, score, _ in scored}
     assert len(scored) == len(rows)
     assert scores[None] == scores[""]
@@ -73,7 +77,9 @@ def test_odd_documents_all_get_a_score(spark, model):
 
 def test_junk_is_dropped_and_the_rest_left_unchanged(spark, model):
     random = Random(2)
-    docs = odd_documents(spark, [(n, prose(random, 90) if n % 2 else junk(random)) for n in range(20)])
+    docs = odd_documents(
+        spark, [(n, prose(random, 90) if n % 2 else junk(random)) for n in range(20)]
+    )
     assert_same_rows(rows_of(drop_low_quality(docs, model)), rows_of(docs.where("doc_id % 2 = 1")))
 
 
@@ -92,6 +98,8 @@ def test_held_out_labels_are_predicted_well_and_never_read(spark, large_dir, tmp
         assert np.mean(own) > 0.97
 
     spoiled = [1 - quality if n in held_out else quality for n, quality in labels.items()]
-    pq.write_table(pa.table({"doc_id": list(labels), "quality": spoiled}), tmp_path / "labels.parquet")
+    pq.write_table(
+        pa.table({"doc_id": list(labels), "quality": spoiled}), tmp_path / "labels.parquet"
+    )
     (tmp_path / "documents.parquet").symlink_to(f"{large_dir}/documents.parquet")
     assert_same_rows(rows_of(queries.quality_scores(spark, str(tmp_path))), scores)

@@ -56,7 +56,12 @@ def test_a_text_is_held_against_its_own_source_or_else_the_corpus(spark):
     # Some of the texts are deliberately spoiled for the test.
     ordinary = {"web": texts(300), "telex": texts(60, str.upper), None: texts(3)}
     strange = {
-        "web": [*texts(9, str.upper), *texts(9, lambda t: t.replace(" ", " | ")), "Too short.", None],
+        "web": [
+            *texts(9, str.upper),
+            *texts(9, lambda t: t.replace(" ", " | ")),
+            "Too short.",
+            None,
+        ],
         "telex": texts(3),
         None: texts(3, str.upper),
     }

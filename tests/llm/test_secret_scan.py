@@ -37,7 +37,16 @@ def scanned(docs, **options):
 
 def test_strong_spans_are_those_of_plain_matching(spark):
     random = Random(0)
-    fragments = [*"=: \"'\n😀é", "ToKen", "ſecret", "api_key=", "token=", "AKIA", "0123abcd", "Z9" * 4]
+    fragments = [
+        *"=: \"'\n😀é",
+        "ToKen",
+        "ſecret",
+        "api_key=",
+        "token=",
+        "AKIA",
+        "0123abcd",
+        "Z9" * 4,
+    ]
     texts = ["".join(random.choices(fragments, k=40)) + "0123abcd" * (n % 3) for n in range(600)]
     for text, spans in scanned(documents(spark, texts)):
         assert [span for span in spans if span[2] in STRONG] == plain_strong_spans(text)
@@ -52,7 +61,7 @@ def test_weak_parts_count_only_beside_their_complement(spark):
         f"id {ACCESS}, key {RANDOM_KEY}!": "id <ACCESS>, key <RANDOM_KEY>!",
         "see db://ada:short@db.example/x now": "see <ENDPOINT> now",
         "see https://docs.example/x now": "see https://docs.example/x now",
-        "﻿a token=0123456789abcdef﻿ b": "﻿a <ASSIGN>﻿ b",
+        "\ufeffa token=0123456789abcdef\ufeff b": "\ufeffa <ASSIGN>\ufeff b",
     }
     docs = documents(spark, list(cases)).withColumn("size", F.lit(-1))
     found = rows_of(redact_secrets(docs, length_column="size"), "text", "size")

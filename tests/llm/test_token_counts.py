@@ -60,4 +60,6 @@ def test_no_documents_give_no_counts(spark, path):
 
 def test_the_corpus_has_the_librarys_counts(spark, small_dir, library):
     rows = stored_rows(small_dir, "documents", "doc_id", "text")
-    assert_same_rows(rows_of(queries.token_counts(spark, small_dir)), expected_counts(rows, library))
+    assert_same_rows(
+        rows_of(queries.token_counts(spark, small_dir)), expected_counts(rows, library)
+    )

@@ -41,7 +41,8 @@ def test_every_node_covers_its_points_and_hands_each_to_one_child():
     points = SHAPES["flat"](np.random.default_rng(1))
     nodes = [build_tree(points)]
     for node in nodes:
-        assert np.linalg.norm(points[node.members] - node.center, axis=1).max() <= node.radius + 1e-9
+        distances = np.linalg.norm(points[node.members] - node.center, axis=1)
+        assert distances.max() <= node.radius + 1e-9
         if node.children:
             assert (node.children[0].center == node.center).all()
             assert sorted(n for child in node.children for n in child.members) == [*node.members]
@@ -53,7 +54,13 @@ def test_odd_vectors_over_many_blocks(spark):
     usable = [(n, random.normal(size=3).tolist()) for n in range(-20, 60)]
     usable += [(n, [0.5, 0.5, -0.01]) for n in range(60, 110)]
     usable += [(200, [9.0]), (200, [9.0]), (210, [])]
-    unusable = [(220, None), (230, [1.0, None]), (240, [math.nan]), (250, [-math.inf]), (None, [1.0])]
+    unusable = [
+        (220, None),
+        (230, [1.0, None]),
+        (240, [math.nan]),
+        (250, [-math.inf]),
+        (None, [1.0]),
+    ]
     vectors = quantize(with_clashes(embeddings_of(spark, usable + unusable)))
     found = top_inner_products(vectors.where("vec_id % 10 = 0"), vectors, k=5, block_numbers=30)
 

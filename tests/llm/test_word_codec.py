@@ -32,7 +32,8 @@ def test_blocks_that_are_equal_or_have_no_words_lose_no_row(spark, path):
     rows = [(1, "same text")] * 8 + [(2, None)] * 4
     ids, texts = zip(*rows, strict=True)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
-        encoded = word_codec.encode(documents(spark, texts, ids), path).selectExpr("*", "ids AS own")
+        encoded = word_codec.encode(documents(spark, texts, ids), path)
+        encoded = encoded.selectExpr("*", "ids AS own")
         assert_same_rows(rows_of(word_codec.decode(encoded, path)), round_trips(rows, path))
 
 
