@@ -4,17 +4,19 @@ Each stage takes all that its predecessor kept. Every stage but the last returns
 `documents`, and is written to the cluster's shared folder before the next one reads it.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from faremart.llm.jaccard_join import drop_near_duplicates
-from faremart.llm.packing import pack
+from faremart.llm.packing import assemble_sequences, pack
 from faremart.llm.quality_classifier import drop_low_quality
 from faremart.llm.quality_rules import drop_rejected
 from faremart.llm.queries import checksummed_pieces, learn_quality, read_documents
 from faremart.llm.secret_scan import redact_secrets
 from faremart.llm.shingle_sets import Similarity
+from faremart.session import build_session
 from faremart.sources.scratch import materialize_only
 
 
@@ -63,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return STAGES[-1][1](spark, docs, sf_dir)
 
     return materialize_only(spark, all_stages)
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, metavar="URI", help="holds documents and labels")
+    parser.add_argument("--output", required=True, metavar="URI", help="a new folder")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
