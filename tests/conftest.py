@@ -12,6 +12,13 @@ from tests.builders import settings, write_tables
 from tests.messy_tables import write_messy_copy
 
 _OUTCOME = pytest.StashKey[Future]()
+# The tests' queries are too short to repay the optimising compiler, and Hadoop starts a process
+# for every local file that it writes.
+_JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=1g",
+    "-Djdk.lang.Process.launchMechanism=VFORK",
+)
 
 
 @pytest.fixture(scope="session")
@@ -25,8 +32,10 @@ def spark() -> Iterator[SparkSession]:
             # As in a session that the caller brings along.
             "spark.sql.unionOutputPartitioning": "true",
             "spark.driver.memory": "6g",
-            # The tests' queries are too short to repay the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            # Many tests run the same plans, which then needn't be compiled again.
+            "spark.sql.codegen.cache.maxEntries": "10000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.driver.extraJavaOptions": " ".join(_JVM_OPTIONS),
         },
     )
     session.sparkContext.setLogLevel("FATAL")
