@@ -28,7 +28,7 @@ from faremart.llm.expressions import words
 from faremart.operators.skew import task_count
 
 _SHARDS_PER_TASK = 4
-_WORDS_AT_ONCE = 250_000
+_WORDS_AT_ONCE = 50_000
 _PROBE = "Two  words,\tthen\n\r\x0b\x0cmore"
 
 
@@ -70,13 +70,10 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
             "asker binary, shard long, word_ids binary",
         )
     )
-    return (
-        blocks.groupBy("block")
-        .cogroup(replies.groupBy("asker"))
-        .applyInArrow(
-            lambda block, answers: _join_by_position(block, answers, shards, word_end),
-            f"doc_id {id_type}, ids array<int>",
-        )
+    by_shard = F.sort_array(F.collect_list(F.struct("shard", "word_ids")))
+    answers = replies.groupBy("asker").agg(by_shard["word_ids"].alias("answers"))
+    return blocks.join(answers, F.col("block") == F.col("asker"), "left").mapInArrow(
+        lambda batches: _encoded_blocks(batches, shards, word_end), f"doc_id {id_type}, ids array<int>"
     )
 
 
@@ -108,9 +105,12 @@ def _sharded_words(listed: pa.Scalar, shards: int) -> tuple[pa.Array, np.ndarray
     """A block's distinct words, and the shard of the table that holds each."""
     text = zstandard.decompress(listed.as_py()).decode()
     distinct = pc.split_pattern(pa.array([text] if text else [], pa.string()), " ").flatten()
-    data, offsets = ragged.text_bytes(distinct)
-    hashes = ragged.hash_spans(data, offsets[:-1], np.diff(offsets))
-    return distinct, (hashes % np.uint64(shards)).astype(np.int64)
+    homes = np.zeros(len(distinct), np.int64)
+    for start in range(0, len(distinct), _WORDS_AT_ONCE):
+        data, offsets = ragged.text_bytes(distinct[start : start + _WORDS_AT_ONCE])
+        hashes = ragged.hash_spans(data, offsets[:-1], np.diff(offsets))
+        homes[start : start + _WORDS_AT_ONCE] = hashes % np.uint64(shards)
+    return distinct, homes
 
 
 def _requests(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
@@ -126,6 +126,8 @@ def _requests(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Rec
 
 def _answer(requests: pa.Table, tokenizer: Tokenizer, word_end: np.integer) -> pa.Table:
     """Encode each distinct word of a shard once, and answer all blocks from that table."""
+    # Equal blocks have one name, and share one answer.
+    requests = requests.take(np.unique(requests["asker"].to_numpy(), return_index=True)[1])
     asked = pc.split_pattern(requests["asked"], " ").combine_chunks()
     coded = asked.flatten().dictionary_encode()
     encoded = ((*_ids(word, tokenizer), word_end) for word in coded.dictionary.to_pylist())
@@ -137,30 +139,32 @@ def _answer(requests: pa.Table, tokenizer: Tokenizer, word_end: np.integer) -> p
     return requests.select(["asker", "shard"]).append_column("word_ids", word_ids)
 
 
+def _encoded_blocks(
+    batches: Iterator[pa.RecordBatch], shards: int, word_end: np.integer
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in batch.to_struct_array():
+            asked_in_order = np.argsort(_sharded_words(block["words"], shards)[1], kind="stable")
+            pa.default_memory_pool().release_unused()
+            yield from _join_by_position(block, np.argsort(asked_in_order), word_end)
+
+
 def _join_by_position(
-    blocks: pa.Table, replies: pa.Table, shards: int, word_end: np.integer
-) -> pa.Table:
-    """Put each word's ids wherever the word stands in a block. Blocks of one name are copies."""
-    _, once = np.unique(replies["shard"].to_numpy(), return_index=True)
-    answered = np.frombuffer(b"".join(replies["word_ids"].take(once).to_pylist()), word_end.dtype)
-    ends = np.flatnonzero(answered == word_end)
-    word_ids = np.delete(answered, ends).astype(np.int32)
-    offsets = np.append(0, ends - np.arange(len(ends)))
-
-    _, homes = _sharded_words(blocks["words"][0], shards)
-    place_in_replies = np.argsort(np.argsort(homes, kind="stable"))
-    byte_planes = np.frombuffer(zstandard.decompress(blocks["positions"][0].as_py()), np.uint8)
-    positions = np.frombuffer(byte_planes.reshape(4, -1).T.tobytes(), np.int32)
-    doc_ids, word_counts = blocks["doc_ids"][0].values, blocks["word_counts"][0].values.to_numpy()
+    block: pa.StructScalar, place_in_answers: np.ndarray, word_end: np.integer
+) -> Iterator[pa.RecordBatch]:
+    """Put each word's ids wherever the word stands in a block, a few documents at a time."""
+    answers = np.frombuffer(b"".join(block["answers"].as_py() or []), word_end.dtype)
+    offsets = np.append(0, np.flatnonzero(answers == word_end) + 1)
+    byte_planes = np.frombuffer(zstandard.decompress(block["positions"].as_buffer()), np.uint8)
+    word_counts = block["word_counts"].values.to_numpy()
     first_words = ragged.offsets_of(word_counts)
-
-    parts = []
     for rows in ragged.slices(word_counts, _WORDS_AT_ONCE):
-        used = place_in_replies[positions[first_words[rows.start] : first_words[rows.stop]]]
-        ids, lengths = ragged.take(word_ids, offsets, used)
-        lists = ragged.as_lists(ids, ragged.sums(lengths, word_counts[rows]))
-        parts.append(pa.record_batch({"doc_id": doc_ids[rows], "ids": lists}))
-    return pa.Table.from_batches(parts * len(blocks))
+        own_planes = byte_planes.reshape(4, -1)[:, first_words[rows.start] : first_words[rows.stop]]
+        positions = np.frombuffer(own_planes.T.tobytes(), np.int32)
+        ids, lengths = ragged.take(answers, offsets, place_in_answers[positions])
+        per_text = ragged.sums(lengths - 1, word_counts[rows])
+        lists = ragged.as_lists(ids[ids != word_end].astype(np.int32), per_text)
+        yield pa.record_batch({"doc_id": block["doc_ids"].values[rows], "ids": lists})
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
