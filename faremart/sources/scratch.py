@@ -63,11 +63,17 @@ def materialize(
     `replacing` is such a scan, its table is dropped afterwards, so that a loop keeps only one.
     """
     scan = _store(rows, _tables_of_scope.get([]), partition_by)
-    if replacing is not None and replacing in _folder_of_scan:
-        _drop(rows.sparkSession, _folder_of_scan.pop(replacing))
+    if replacing is not None:
+        discard(replacing)
     return scan
 
 
+def discard(scan: DataFrame) -> None:
+    """Drop the scratch table behind a scan that this module returned; leave any other alone."""
+    if scan in _folder_of_scan:
+        _drop(scan.sparkSession, _folder_of_scan.pop(scan))
+
+
 def materialize_only(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Materialize the rows that `build` returns, and drop the tables that it made on the way."""
     outer = _tables_of_scope.get([])

@@ -123,14 +123,23 @@ class TableSet:
         if oldest_kept < 1:
             return []
         tables = files.read_record(self.spark, self._manifest(oldest_kept))["tables"]
-        in_use = tuple(Part(*part).folder for table in tables.values() for part in table["parts"])
-        return [
-            location
-            for location in files.matches(self.spark, files.join(self.folder, "*", "*v*"))
-            if (written := _PART_NAME.search(location))
-            and int(written["version"]) <= oldest_kept
-            and not location.endswith(in_use)
-        ]
+        in_use = {Part(*part).folder: Part(*part) for t in tables.values() for part in t["parts"]}
+        unused = []
+        for location in files.matches(self.spark, files.join(self.folder, "*", "*v*")):
+            written = _PART_NAME.search(location)
+            if not written or int(written["version"]) > oldest_kept:
+                continue
+            part = in_use.get("/".join(location.split("/")[-2:]))
+            if part is None:
+                unused.append(location)
+            elif part.values is not None:
+                subfolders = self._subfolders(location)
+                unused += [path for value, path in subfolders.items() if value not in part.values]
+        return unused
+
+    def _subfolders(self, location: str) -> dict[int, str]:
+        found = files.matches(self.spark, files.join(location, "*=*"))
+        return {int(path.rpartition("=")[2]): path for path in found}
 
     def _manifest(self, version: int) -> str:
         return files.join(self.folder, _MANIFESTS, f"{version:012d}.json")
@@ -143,8 +152,7 @@ class TableSet:
         location = files.join(self.folder, folder)
         part = Part(folder, write_counted(rows, location, column))
         if column:
-            found = files.matches(self.spark, files.join(location, f"{column}=*"))
-            part = part._replace(values=[int(path.rpartition("=")[2]) for path in found])
+            part = part._replace(values=list(self._subfolders(location)))
         schema = rows.schema.jsonValue()
         self._tables[name] = {
             "parts": [*kept_parts, part],

@@ -73,6 +73,17 @@ def test_only_folders_that_no_kept_version_uses_are_listed_as_superseded(spark,
     assert tables.superseded(keep_versions=4) == []
 
 
+def test_a_replaced_partition_is_superseded_while_its_neighbour_is_not(spark, tmp_path):
+    tables = TableSet(spark, str(tmp_path))
+    for months in ([1, 2], [2]):
+        rows = spark.range(months[0], 3).selectExpr("id", "int(id) AS month")
+        tables.replace_partitions("numbers", rows, "month", months)
+        tables.publish()
+    first_write = tables.parts("numbers")[0].folder
+    assert tables.superseded(keep_versions=1) == [f"file:{tmp_path}/{first_write}/month=2"]
+    assert sorted(rows_of(tables.read("numbers"))) == [(1, 1), (2, 2)]
+
+
 def test_each_run_adds_its_file_to_the_same_reports(spark, tmp_path):
     for name in ("a", "b"):
         (tmp_path / f"{name}.json").write_text(document(name))

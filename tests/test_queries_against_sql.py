@@ -37,6 +37,7 @@ SORTED_BY = {
 ROWS_WITHOUT_INPUT = {
     "ingest_counts": 11,
     "warehouse_build": 11,
+    "warehouse_catalog": 16,
     "warehouse_key_audit": 21,
     "departure_day_fares": 1826,
     "departure_minute_fares": 1440,
