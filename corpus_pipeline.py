@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes all that its predecessor kept. Every stage but the last returns the columns of
-`documents`, and is written to the cluster's shared folder before the next one reads it.
+`documents`, and is written to the cluster's shared folder before the next one reads it. Further
+columns pass through whatever their names, and no rows give no rows.
 """
 
 import argparse
@@ -17,31 +18,46 @@ from faremart.llm.queries import checksummed_pieces, learn_quality, read_documen
 from faremart.llm.secret_scan import redact_secrets
 from faremart.llm.shingle_sets import Similarity
 from faremart.session import build_session
-from faremart.sources.scratch import materialize_only
+from faremart.sources.scratch import discard, materialize_only
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, fitted to the folder's `labels`, rejects."""
+    """Drop the documents that a classifier, fitted to the folder's `labels`, rejects.
+
+    A null text scores as an empty one, and equal texts share a verdict. Without labels, all stay.
+    """
     return drop_low_quality(docs, learn_quality(docs, sf_dir))
 
 
 def keep_ordinary(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, too repetitive, or outliers among their peers."""
+    """Drop the documents that are too short, too repetitive, or outliers among their peers.
+
+    Null and empty texts go. A null language or source is a value like any other.
+    """
     return drop_rejected(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents linked by 80% of their five-word shingles."""
+    """Keep the first of each group of documents linked by 80% of their five-word shingles.
+
+    Texts without words and rows without an id stay, and of rows that share an id one stays.
+    """
     return drop_near_duplicates(docs, Similarity(words=5, percent=80))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by marks, and correct `n_chars` where that changed a text."""
+    """Replace credentials by marks, and correct `n_chars` where that changed a text.
+
+    Every row stays, whatever its id, and a null text stays null.
+    """
     return redact_secrets(docs, length_column="n_chars")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each document with its place in a sequence, and its token `ids` last."""
+    """Each piece of each document with its place in a sequence, and its token `ids` last.
+
+    Every row is packed, a long text in several pieces and a null or empty one as its end token.
+    """
     packed = pack(checksummed_pieces(docs))
     return packed.select(*packed.drop("ids").columns, "ids")
 
@@ -61,7 +77,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     def all_stages() -> DataFrame:
         docs = read_documents(spark, sf_dir)
         for _, stage in STAGES[:-1]:
-            docs = materialize_only(spark, partial(stage, spark, docs, sf_dir))
+            kept = materialize_only(spark, partial(stage, spark, docs, sf_dir))
+            discard(docs)
+            docs = kept
         return STAGES[-1][1](spark, docs, sf_dir)
 
     return materialize_only(spark, all_stages)
