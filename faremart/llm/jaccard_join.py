@@ -19,17 +19,18 @@ from pyspark.sql import functions as F
 
 from faremart.llm import ragged
 from faremart.llm.count_tree import CountTree
-from faremart.llm.expressions import unused_name
+from faremart.llm.expressions import WORD, unused_name
 from faremart.llm.shingle_sets import CommonSignatures, SignedBatch, Similarity, shingle_sets
 from faremart.operators.graph import connected_components
 from faremart.operators.skew import attach, task_count
 from faremart.sources.scratch import materialize, materialize_only
 
-# These bound a task's memory and the broadcast. No result depends on them.
+# These bound a task's memory and the broadcasts. No result depends on them.
 SLICE_SETS = 512
 _SLICE_SHINGLES = 500_000
 _MAX_COMMON_SIGNATURES = 500_000
 _COMMON_IN_BATCH = 3
+_SIEVE_HOLES = 1 << 22
 
 
 def similarity_components(
@@ -121,21 +122,12 @@ def _cells(profiles: DataFrame, originals: DataFrame, slice_sets: int) -> DataFr
 
 def _links(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges that connect the same distinct sets as all links do."""
-
-    @F.arrow_udf("binary")
-    def shingles_of(batch: pa.Array) -> pa.Array:
-        parts = (shingle_sets(batch[rows], similarity) for rows in ragged.text_slices(batch))
-        return pa.concat_arrays([ragged.as_binary(s, ragged.offsets_of(n)) for s, n in parts])
-
-    involved = texts.join(members.select("doc_id").distinct(), "doc_id", "semi")
-    sets = involved.distinct().select("doc_id", shingles_of("text").alias("shingles"))
-    sets = materialize(sets).where(F.length("shingles") > 0)
-
-    links = materialize(_link_tiles(_within_slices(members), sets, similarity))
+    links = materialize(_link_tiles(_within_slices(members), texts, similarity))
     crowded = members.where("slices > 1")
     if crowded.isEmpty():
         return links
-    return links.union(_link_tiles(_across_slices(_with_labels(crowded, links)), sets, similarity))
+    seats = materialize(_across_slices(_with_labels(crowded, links)))
+    return links.union(_link_tiles(seats, texts, similarity))
 
 
 def _with_labels(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -183,17 +175,24 @@ def _across_slices(members: DataFrame) -> DataFrame:
     return _seats(rows.withColumn("other", F.explode(others)), own, F.col("other"), "label")
 
 
-def _link_tiles(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _link_tiles(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Search each tile's R-tree, and give an edge from each label to the least that it reaches."""
 
     def link(tile: pa.Table) -> pa.Table:
-        data, offsets = ragged.text_bytes(tile["shingles"].combine_chunks())
         labels = tile["label"].to_numpy()
-        tree = CountTree(data.view(np.uint64), np.diff(offsets) // 8, labels, similarity.percent)
+        sets = shingle_sets(tile["text"].combine_chunks(), similarity)
+        tree = CountTree(*sets, labels, similarity.percent)
         reached = tree.connect(tile["is_indexed"].to_numpy(), tile["is_probe"].to_numpy())
         moved = reached != labels
         return pa.table({"source": labels[moved], "target": reached[moved]})
 
+    # Most texts have no seat. A sieve of a fixed size keeps them out of the exact join's shuffle.
+    hole = F.pmod(F.xxhash64("doc_id"), F.lit(_SIEVE_HOLES)).alias("hole")
+    sieved = texts.select("*", hole).join(F.broadcast(seats.select(hole).distinct()), "hole", "semi")
+    own = sieved.where(F.col("text").rlike(WORD)).groupBy("doc_id")
+    seated = seats.join(own.agg(F.collect_set("text").alias("text")), "doc_id")
+
     tile = ["cell", "low", "high"]
-    tiles = seats.join(sets, "doc_id").repartition(task_count(seats.sparkSession), *tile)
-    return tiles.groupBy(*tile).applyInArrow(link, "source long, target long")
+    tiles = seated.withColumn("text", F.explode("text"))
+    tiles = tiles.repartition(task_count(seats.sparkSession), *tile).groupBy(*tile)
+    return tiles.applyInArrow(link, "source long, target long")
