@@ -6,8 +6,8 @@ Any two linked sets meet in some cell, while a set that resembles no other is in
 
 Copies are folded before that, and rare signatures are preferred, so neither copies nor boilerplate
 crowd a cell. A cell that near copies do crowd is cut into slices. These are first linked within
-themselves, and only the sets that this leaves outside the cell's largest group are then held against
-all slices. No link is lost that way, and the pairs of a group are never listed.
+themselves, and only the sets that this leaves outside the cell's largest group are then held
+against all slices. No link is lost that way, and the pairs of a group are never listed.
 """
 
 from collections.abc import Iterator
@@ -40,8 +40,8 @@ def similarity_components(
 
     Words lie between ASCII white space, with A to Z in lower case. A text with too few words has
     them all as its one shingle. A null or blank text has none and links to nothing. A similarity
-    exactly at the threshold links. Ids are integers: rows that share one are in one component, and a
-    row without one links to nothing and has a null component.
+    exactly at the threshold links. Ids are integers: rows that share one are in one component, and
+    a row without one links to nothing and has a null component.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
@@ -80,7 +80,9 @@ def _signed(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
 def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Learn from all texts which signatures are common, and let each choose its rarest ones."""
     repeated = texts.mapInArrow(
-        lambda batches: (b.repeated_signatures(_COMMON_IN_BATCH) for b in _signed(batches, similarity)),
+        lambda batches: (
+            b.repeated_signatures(_COMMON_IN_BATCH) for b in _signed(batches, similarity)
+        ),
         "signature long, count long, anchor long",
     )
     totals = [F.sum("count").alias("count"), F.min("anchor").alias("anchor")]
@@ -188,7 +190,8 @@ def _link_tiles(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> D
 
     # Most texts have no seat. A sieve of a fixed size keeps them out of the exact join's shuffle.
     hole = F.pmod(F.xxhash64("doc_id"), F.lit(_SIEVE_HOLES)).alias("hole")
-    sieved = texts.select("*", hole).join(F.broadcast(seats.select(hole).distinct()), "hole", "semi")
+    sieve = F.broadcast(seats.select(hole).distinct())
+    sieved = texts.select("*", hole).join(sieve, "hole", "semi")
     own = sieved.where(F.col("text").rlike(WORD)).groupBy("doc_id")
     seated = seats.join(own.agg(F.collect_set("text").alias("text")), "doc_id")
 

@@ -73,7 +73,9 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     by_shard = F.sort_array(F.collect_list(F.struct("shard", "word_ids")))
     answers = replies.groupBy("asker").agg(by_shard["word_ids"].alias("answers"))
     return blocks.join(answers, F.col("block") == F.col("asker"), "left").mapInArrow(
-        lambda batches: _encoded_blocks(batches, shards, word_end), f"doc_id {id_type}, ids array<int>"
+        lambda batches: _encoded_blocks(
+            batches, shards, word_end
+        ), f"doc_id {id_type}, ids array<int>"
     )
 
 
