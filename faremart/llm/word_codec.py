@@ -29,6 +29,8 @@ from faremart.operators.skew import task_count
 
 _SHARDS_PER_TASK = 4
 _WORDS_AT_ONCE = 50_000
+# Handing a row to Python costs several times as much as a join, so each row joins several ids.
+_IDS_PER_ROW = 8
 _PROBE = "Two  words,\tthen\n\r\x0b\x0cmore"
 
 
@@ -184,13 +186,20 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     )
     others = encoded.drop("ids", "decoded")
     row = F.struct(*(f"`{name}`" for name in others.columns) if others.columns else [F.lit(0)])
-    tokens = encoded.select(row.alias("row"), F.posexplode_outer("ids").alias("position", "id"))
+    firsts = F.sequence(F.lit(1), F.greatest(F.size("ids"), F.lit(1)), F.lit(_IDS_PER_ROW))
+    runs = F.posexplode(F.transform(firsts, lambda first: F.slice("ids", first, _IDS_PER_ROW)))
+    tokens = encoded.select(row.alias("row"), runs.alias("position", "run"))
 
     # A broadcast join leaves the tokens in their order, so they are gathered without a shuffle.
-    # Only the first token of a text carries the text's other columns.
-    opens_text = F.coalesce("position", F.lit(0)) == 0
-    pieces = tokens.join(F.broadcast(vocabulary), "id", "left")
-    pieces = pieces.select(F.when(opens_text, F.col("row")).alias("row"), "piece")
+    names = [f"piece_{place}" for place in range(_IDS_PER_ROW)]
+    for place, name in enumerate(names):
+        tokens = tokens.withColumn("id", F.get("run", place))
+        tokens = tokens.join(F.broadcast(vocabulary.toDF("id", name)), "id", "left")
+    # Only the first row of a text carries the text's other columns.
+    pieces = tokens.select(
+        F.when(F.col("position") == 0, F.col("row")).alias("row"),
+        F.when(F.isnotnull(F.coalesce(*names)), F.concat_ws(" ", *names)).alias("piece"),
+    )
     schema = StructType([pieces.schema["row"]]).add("decoded", StringType())
     gathered = pieces.mapInArrow(_gather_pieces, schema)
     return gathered.select(*(F.col("row")[name].alias(name) for name in others.columns), "decoded")
