@@ -55,7 +55,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         docs.sortWithinPartitions("doc_id", "text")
         .select("doc_id", words("text").alias("words"))
         .mapInArrow(
-            lambda batches: map(_index_block, batches),
+            _index_blocks,
             f"block binary, doc_ids array<{id_type}>, word_counts array<int>, "
             "words binary, positions binary",
         )
@@ -85,6 +85,18 @@ def _ids(text: str, tokenizer: Tokenizer) -> list[int]:
     return tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def _give_back_memory() -> None:
+    """Workers outlive their tasks, and would otherwise keep all that their largest block took."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _index_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in map(_index_block, batches):
+        _give_back_memory()
+        yield block
+
+
 def _index_block(docs: pa.RecordBatch) -> pa.RecordBatch:
     """One row for a batch of documents, named by its content."""
     coded = docs["words"].flatten().dictionary_encode()
@@ -126,6 +138,7 @@ def _requests(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Rec
             lists = ragged.as_lists(distinct.take(np.argsort(homes, kind="stable")), counts)
             columns = [pa.repeat(block, len(counts)), asked_shards, pc.binary_join(lists, " ")]
             yield pa.record_batch(columns, names=["asker", "shard", "asked"])
+    _give_back_memory()
 
 
 def _answer(requests: pa.Table, tokenizer: Tokenizer, word_end: np.integer) -> pa.Table:
@@ -149,8 +162,9 @@ def _encoded_blocks(
     for batch in batches:
         for block in batch.to_struct_array():
             asked_in_order = np.argsort(_sharded_words(block["words"], shards)[1], kind="stable")
-            pa.default_memory_pool().release_unused()
+            _give_back_memory()
             yield from _join_by_position(block, np.argsort(asked_in_order), word_end)
+    _give_back_memory()
 
 
 def _join_by_position(
@@ -206,6 +220,7 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def _gather_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    _give_back_memory()
     unfinished: list[pa.RecordBatch] = []
     for batch in batches:
         openings = pc.indices_nonzero(batch["row"].is_valid())
