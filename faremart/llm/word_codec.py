@@ -6,25 +6,26 @@ each word of the whole corpus is encoded once. The ids come back to the blocks t
 joined to the positions there.
 
 A word so travels once per block instead of once per use. That keeps the shuffles smaller than the
-corpus, and leaves even the commonest word no hot key.
+corpus, and leaves even the commonest word no hot key. The requests stream past a shard, so its task
+holds the shard's distinct words and no more, however many blocks ask for them.
 """
 
 import hashlib
 from collections.abc import Iterator
-from itertools import chain
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 from tokenizers import Tokenizer
 
 from faremart.llm import ragged
 from faremart.llm.byte_tokens import load_tokenizer
-from faremart.llm.expressions import words
+from faremart.llm.expressions import bind, words
 from faremart.operators.skew import task_count
 
 _SHARDS_PER_TASK = 4
@@ -64,23 +65,32 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     requests = blocks.mapInArrow(
         lambda batches: _requests(batches, shards), "asker binary, shard long, asked string"
     )
+
+    def answer(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _answer(shard, shared.value, word_end)
+
     replies = (
         requests.repartition(tasks, "shard")
         .groupBy("shard")
-        .applyInArrow(
-            lambda shard: _answer(shard, shared.value, word_end),
-            "asker binary, shard long, word_ids binary",
-        )
+        .applyInArrow(answer, "asker binary, shard long, word_ids binary")
     )
     by_shard = F.sort_array(F.collect_list(F.struct("shard", "word_ids")))
-    answers = replies.groupBy("asker").agg(by_shard["word_ids"].alias("answers"))
+    answers = replies.groupBy("asker").agg(bind(by_shard, _one_per_shard).alias("answers"))
     return blocks.join(answers, F.col("block") == F.col("asker"), "left").mapInArrow(
-        lambda batches: _encoded_blocks(
-            batches, shards, word_end
-        ), f"doc_id {id_type}, ids array<int>"
+        lambda batches: _encoded_blocks(batches, shards, word_end),
+        f"doc_id {id_type}, ids array<int>",
     )
 
 
+def _one_per_shard(replies: Column) -> Column:
+    """Equal blocks have one name, under which each shard has answered them all alike."""
+
+    def is_first(reply: Column, place: Column) -> Column:
+        return ~F.equal_null(reply["shard"], F.get(replies, place - 1)["shard"])
+
+    return F.filter(replies, is_first)["word_ids"]
+
+
 def _ids(text: str, tokenizer: Tokenizer) -> list[int]:
     return tokenizer.encode(text, add_special_tokens=False).ids
 
@@ -141,19 +151,18 @@ def _requests(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.Rec
     _give_back_memory()
 
 
-def _answer(requests: pa.Table, tokenizer: Tokenizer, word_end: np.integer) -> pa.Table:
+def _answer(
+    requests: Iterator[pa.RecordBatch], tokenizer: Tokenizer, word_end: np.integer
+) -> Iterator[pa.RecordBatch]:
     """Encode each distinct word of a shard once, and answer all blocks from that table."""
-    # Equal blocks have one name, and share one answer.
-    requests = requests.take(np.unique(requests["asker"].to_numpy(), return_index=True)[1])
-    asked = pc.split_pattern(requests["asked"], " ").combine_chunks()
-    coded = asked.flatten().dictionary_encode()
-    encoded = ((*_ids(word, tokenizer), word_end) for word in coded.dictionary.to_pylist())
-    table = np.fromiter(chain.from_iterable(encoded), word_end.dtype)
-    offsets = np.append(0, np.flatnonzero(table == word_end) + 1)
-    ids, lengths = ragged.take(table, offsets, coded.indices.to_numpy())
-    per_request = ragged.sums(lengths, pc.list_value_length(asked).to_numpy())
-    word_ids = ragged.as_binary(ids, ragged.offsets_of(per_request))
-    return requests.select(["asker", "shard"]).append_column("word_ids", word_ids)
+
+    @cache
+    def entry(word: str) -> bytes:
+        return np.array([*_ids(word, tokenizer), word_end], word_end.dtype).tobytes()
+
+    for batch in requests:
+        word_ids = [b"".join(map(entry, asked.as_py().split(" "))) for asked in batch["asked"]]
+        yield batch.select(["asker", "shard"]).append_column("word_ids", pa.array(word_ids))
 
 
 def _encoded_blocks(
