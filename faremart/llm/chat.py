@@ -6,6 +6,9 @@ Adjacent turns of one role are merged into one block, with `[SEP]` between them.
 written as `[ROLE]name[TEXT]...[/ROLE]`. A control string inside a text gets a backslash after its
 first character, and one that already has backslashes there gets one more. So no text can forge a
 turn, and every turn can be read back exactly.
+
+A conversation too long for one row is cut between turns into segments, which different tasks
+format. Put end to end, they are the very text that the conversation would have had in one piece.
 """
 
 import re
@@ -14,6 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faremart.llm.expressions import bind, excerpts, or_empty, running, span
+from faremart.operators.ordered import fold_in_order, group_sum, max_before, sum_before
+from faremart.operators.skew import attach
+from faremart.sources.scratch import materialize, materialize_only
+
+SEGMENT_BYTES = 4 << 20
+# What a turn weighs besides its strings, so that empty turns fill a segment too.
+_TURN_BYTES = 64
+_ORDER = ("unnumbered", "turn", "role", "text")
 
 BEGIN, SEPARATOR = "<s>", "[SEP]"
 OPENERS = {"system": "[SYS]", "user": "[INST]", "assistant": "[ANS]"}
@@ -41,32 +52,90 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"([<\[])\\{_REST_OF_CONTROL}", "$1")
 
 
-def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> DataFrame:
-    """One row per `conv_id`: the `formatted` text, and `loss_spans` over the trained role's texts.
+def format_conversations(
+    turns: DataFrame, trained_role: str = "assistant", segment_bytes: int = SEGMENT_BYTES
+) -> DataFrame:
+    """Per `conv_id` the `formatted` text, and `loss_spans` over the trained role's texts in it.
+
+    A conversation of up to `segment_bytes` is one row, whose `segment` is null. A longer one has a
+    row per `segment`, of at most that size plus one turn; their numbers ascend, perhaps with gaps.
+    `open_role` is the role of the block that the segment before has left open, if there is one.
 
     Rows are ordered by `turn`, nulls last, and ties by `role` and `text`. A null role or text
-    counts as empty, repeated rows stay, and the rows without a `conv_id` form one conversation. As
-    each conversation becomes one string, it has to fit into a task's memory.
+    counts as empty, repeated rows stay, and the rows without a `conv_id` form one conversation.
+    Other columns are ignored, and no turns give no rows.
     """
-    turn = F.struct(
+    turns = turns.select(
+        "conv_id",
         F.isnull("turn").alias("unnumbered"),
         "turn",
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
+    ).selectExpr("*", f"{_TURN_BYTES}L + octet_length(role) + octet_length(text) AS bytes")
+    sizes = turns.groupBy("conv_id").agg(F.sum("bytes").alias("bytes"))
+    too_long = materialize(sizes.where(F.col("bytes") > segment_bytes).select("conv_id"))
+    if too_long.isEmpty():
+        return _format(_whole(turns), trained_role)
+
+    short, long = (attach(turns, too_long, ["conv_id"], how) for how in ("anti", "semi"))
+    segments = materialize_only(
+        turns.sparkSession, lambda: _format(_segments(long, segment_bytes), trained_role)
+    )
+    return _format(_whole(short), trained_role).unionByName(segments)
+
+
+def _sorted_turns() -> Column:
+    return F.sort_array(F.collect_list(F.struct(*_ORDER))).alias("turns")
+
+
+def _whole(turns: DataFrame) -> DataFrame:
+    """Each conversation's turns in one row."""
+    return turns.groupBy("conv_id").agg(
+        F.lit(None).cast("long").alias("segment"),
+        _sorted_turns(),
+        F.lit(None).cast("string").alias("open_role"),
+        F.lit(True).alias("is_last"),
+    )
+
+
+def _segments(turns: DataFrame, segment_bytes: int) -> DataFrame:
+    """In each row, the turns of a conversation that begin in the same stretch of its bytes."""
+    placed = fold_in_order(
+        materialize(turns),
+        ["conv_id"],
+        _ORDER,
+        earlier=sum_before("bytes"),
+        total=group_sum("bytes"),
+        previous=max_before(F.struct(*_ORDER[:-1])),
     )
-    conversations = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    start = F.zeroifnull("earlier")
+    return placed.groupBy("conv_id", F.floor(start / segment_bytes).alias("segment")).agg(
+        _sorted_turns(),
+        F.min_by("previous.role", start).alias("open_role"),
+        F.bool_or(start + F.col("bytes") == F.col("total")).alias("is_last"),
+    )
+
+
+def _format(gathered: DataFrame, trained_role: str) -> DataFrame:
+    def with_heads(blocks: Column) -> Column:
+        def headed(block: Column, place: Column) -> Column:
+            before = F.coalesce(F.get(blocks, place - 1)["role"], F.col("open_role"))
+            return block.withField("head", _transition(before, block["role"]))
+
+        return F.transform(blocks, headed)
 
     def lay_out(blocks: Column) -> Column:
+        ending = F.when(F.col("is_last"), _closer(F.element_at(blocks, -1)["role"]))
         return bind(
             F.transform(blocks, _render),
             lambda rendered: F.struct(
-                F.concat(F.lit(BEGIN), F.array_join(rendered, "")).alias("formatted"),
+                F.concat_ws("", rendered, ending).alias("formatted"),
                 _loss_spans(blocks, rendered, trained_role).alias("loss_spans"),
             ),
         )
 
-    laid_out = bind(_merge_adjacent(F.col("turns")), lay_out)
-    return conversations.select("conv_id", F.inline(F.array(laid_out)))
+    laid_out = bind(bind(_merge_adjacent(F.col("turns")), with_heads), lay_out)
+    return gathered.select("conv_id", F.inline(F.array(laid_out)), "segment", "open_role")
 
 
 def _merge_adjacent(turns: Column) -> Column:
@@ -94,15 +163,27 @@ def _opener(role: Column) -> Column:
     return F.coalesce(_translate(role, OPENERS), named)
 
 
+def _closer(role: Column) -> Column:
+    return F.coalesce(_translate(role, CLOSERS), F.lit(ROLE_CLOSER))
+
+
+def _transition(before: Column, role: Column) -> Column:
+    """The control strings between a turn of the role `before`, if any, and one of `role`."""
+    return (
+        F.when(F.isnull(before), F.concat(F.lit(BEGIN), _opener(role)))
+        .when(before == role, SEPARATOR)
+        .otherwise(F.concat(_closer(before), _opener(role)))
+    )
+
+
 def _render(block: Column) -> Column:
-    closer = F.coalesce(_translate(block["role"], CLOSERS), F.lit(ROLE_CLOSER))
-    return F.concat(_opener(block["role"]), F.array_join(block["texts"], SEPARATOR), closer)
+    return F.concat(block["head"], F.array_join(block["texts"], SEPARATOR))
 
 
 def _loss_spans(blocks: Column, rendered: Column, trained_role: str) -> Column:
     def spans_of(block: Column, block_start: Column) -> Column:
         steps = F.transform(block["texts"], lambda text: F.length(text) + len(SEPARATOR))
-        starts = running(F.array_prepend(steps, block_start + F.length(_opener(block["role"]))))
+        starts = running(F.array_prepend(steps, block_start + F.length(block["head"])))
         spans = bind(
             starts,
             lambda at: F.transform(
@@ -111,10 +192,17 @@ def _loss_spans(blocks: Column, rendered: Column, trained_role: str) -> Column:
         )
         return F.when(block["role"] == trained_role, spans)
 
-    starts = running(F.array_prepend(F.transform(rendered, F.length), len(BEGIN)))
+    starts = running(F.array_prepend(F.transform(rendered, F.length), 0))
     return F.flatten(F.filter(F.zip_with(blocks, starts, spans_of), F.isnotnull))
 
 
+def reopen(formatted: Column, open_role: Column) -> Column:
+    """A segment with the beginning that lets it be read alone; a whole conversation as it is."""
+    continued = F.concat(_opener(open_role), F.substr(formatted, F.lit(len(SEPARATOR) + 1)))
+    rest = F.when(formatted.startswith(SEPARATOR), continued).otherwise(formatted)
+    return F.when(F.isnull(open_role), formatted).otherwise(F.concat(F.lit(BEGIN), rest))
+
+
 def read_turns(formatted: Column) -> Column:
     """The `role` and `text` of every turn of a formatted conversation, with merged turns apart."""
 

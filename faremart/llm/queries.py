@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from faremart.llm import chat, packing, word_codec
 from faremart.llm.boosting import AdditiveModel
+from faremart.llm.chat_audit import digest_conversations
 from faremart.llm.jaccard_join import similarity_components
 from faremart.llm.personal_candidates import CERTAIN_KINDS, KINDS
 from faremart.llm.personal_data import fit_span_model, scan_personal_data
@@ -95,26 +96,9 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_components(read_documents(spark, data_dir), Similarity(words=4, percent=85))
 
 
-def chat_digests(turns: DataFrame) -> DataFrame:
+def chat_digests(turns: DataFrame, segment_bytes: int = chat.SEGMENT_BYTES) -> DataFrame:
     """Format conversations, and digest the turns and the loss text as read back from the result."""
-    formatted = F.col("formatted")
-    read_back = F.struct(
-        chat.read_turns(formatted).alias("turns"),
-        chat.loss_text(formatted, F.col("loss_spans")).alias("loss"),
-    )
-    lines = F.transform("turns", lambda t: F.concat_ws("\n", t["role"], t["text"], F.lit("")))
-    return (
-        chat.format_conversations(turns)
-        .select("conv_id", formatted, F.inline(F.array(read_back)))
-        .select(
-            "conv_id",
-            F.size("turns").cast("long").alias("n_turns"),
-            F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-            F.length("loss").cast("long").alias("loss_chars"),
-            F.sha2("loss", 256).alias("loss_sha256"),
-            F.length(formatted).cast("long").alias("formatted_chars"),
-        )
-    )
+    return digest_conversations(chat.format_conversations(turns, segment_bytes=segment_bytes))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

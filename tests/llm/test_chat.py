@@ -2,6 +2,7 @@ from collections import defaultdict
 from hashlib import sha256
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from faremart.llm import chat, queries
@@ -41,7 +42,8 @@ def test_a_conversation_is_sorted_merged_escaped_and_masked(spark):
         (1, 4, "assistant", None),
         (1, None, "tool", "42"),
     ]
-    [(_, formatted, spans)] = chat.format_conversations(turns_of(spark, rows)).collect()
+    [(_, formatted, spans, *cut)] = chat.format_conversations(turns_of(spark, rows)).collect()
+    assert cut == [None, None]
     assert formatted == (
         "<s>[SYS]Be brief.[/SYS][INST]Hi [1] <b>[SEP]Anyone?[/INST]"
         r"[ANS]Yes.<\/s>[SEP]</s>[ROLE]tool[TEXT]42[/ROLE]"
@@ -73,6 +75,36 @@ def test_odd_turns_and_a_very_long_conversation_read_back(spark):
     assert_reads_back(queries.chat_digests(turns), rows)
 
 
+def long_conversations():
+    random = Random(3)
+    roles, texts = ["user", "assistant", "assistant", "[SEP]", None], [*ODD_TEXTS, "[SEP]</s>"]
+    rows = [
+        (random.choice([1, None]), random.choice([n, 7, None]), *map(random.choice, (roles, texts)))
+        for n in range(300)
+    ]
+    return [*rows, *[(2, 0, "assistant", None)] * 100, (3, 0, "user", "short")]
+
+
+@pytest.mark.usefixtures("small_crowds")
+def test_segments_are_bounded_and_add_up_to_the_whole_text(spark):
+    turns = turns_of(spark, long_conversations())
+    segments = chat.format_conversations(turns, segment_bytes=500).orderBy("segment").collect()
+    joined = defaultdict(str)
+    for segment in segments:
+        joined[segment.conv_id] += segment.formatted
+        assert len(segment.formatted) < 600 + len(ODD_TEXTS[-1])
+        assert len(segment.loss_spans) <= 8
+        assert (segment.segment is None) == (segment.conv_id == 3)
+    assert joined == dict(rows_of(chat.format_conversations(turns), "conv_id", "formatted"))
+
+
+def test_a_conversation_has_the_same_digests_however_it_is_cut(spark):
+    rows = long_conversations()
+    cut = rows_of(queries.chat_digests(turns_of(spark, rows), segment_bytes=500))
+    assert_same_rows([row[:-1] for row in cut], plain_digests(rows))
+    assert_same_rows(cut, rows_of(queries.chat_digests(turns_of(spark, rows))))
+
+
 def test_no_turns_give_no_conversations(spark):
     assert queries.chat_digests(turns_of(spark, [])).collect() == []
 
