@@ -49,14 +49,33 @@ class CountTree:
 
         Sets that have the same label are connected already, and are never compared.
         """
+        for member, others in self._links(is_indexed, is_probe):
+            linked = self._labels[np.append(others, member)]
+            self._labels[np.isin(self._labels, linked)] = linked.min()
+        return self._labels
+
+    def count(
+        self, is_indexed: np.ndarray, is_probe: np.ndarray, weights: np.ndarray
+    ) -> np.ndarray:
+        """Join the probes with the indexed sets, and sum the weights of each set's partners."""
+        totals = np.zeros_like(weights)
+        for member, others in self._links(is_indexed, is_probe):
+            totals[member] += weights[others].sum()
+            totals[others] += weights[member]
+        return totals
+
+    def _links(
+        self, is_indexed: np.ndarray, is_probe: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Indexed sets with their similar probes of other labels. No pair comes twice."""
+        if not is_indexed.any():
+            return
         root = self._build(np.flatnonzero(is_indexed))
         for member, probes in self._search(root, np.flatnonzero(is_probe)):
             if is_probe[member]:
                 probes = probes[(probes != member) & ~(is_indexed[probes] & (probes < member))]
             if len(probes):
-                linked = self._labels[np.append(self._verify(member, probes), member)]
-                self._labels[np.isin(self._labels, linked)] = linked.min()
-        return self._labels
+                yield member, self._verify(member, probes)
 
     def _build(self, members: np.ndarray) -> _Node:
         """Bulk-load a node, keeping together sets that are close in size and in the widest axis."""

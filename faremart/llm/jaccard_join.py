@@ -8,19 +8,28 @@ Copies are folded before that, and rare signatures are preferred, so neither cop
 crowd a cell. A cell that near copies do crowd is cut into slices. These are first linked within
 themselves, and only the sets that this leaves outside the cell's largest group are then held
 against all slices. No link is lost that way, and the pairs of a group are never listed.
+
+Every link lies within a group. To count them all, each slice of a group's distinct sets meets each
+other slice once, and only sums leave the tasks.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from faremart.llm import ragged
 from faremart.llm.count_tree import CountTree
 from faremart.llm.expressions import WORD, unused_name
-from faremart.llm.shingle_sets import CommonSignatures, SignedBatch, Similarity, shingle_sets
+from faremart.llm.shingle_sets import (
+    CommonSignatures,
+    SignedBatch,
+    Similarity,
+    fingerprints,
+    shingle_sets,
+)
 from faremart.operators.graph import connected_components
 from faremart.operators.skew import attach, task_count
 from faremart.sources.scratch import materialize, materialize_only
@@ -32,6 +41,8 @@ _MAX_COMMON_SIGNATURES = 500_000
 _COMMON_IN_BATCH = 3
 _SIEVE_HOLES = 1 << 22
 
+_CAN_LINK = "doc_id IS NOT NULL AND n_shingles > 0"
+
 
 def similarity_components(
     docs: DataFrame, similarity: Similarity = Similarity(), slice_sets: int = SLICE_SETS
@@ -43,19 +54,35 @@ def similarity_components(
     exactly at the threshold links. Ids are integers: rows that share one are in one component, and
     a row without one links to nothing and has a null component.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return materialize_only(
+        docs.sparkSession,
+        lambda: _components(_texts(docs), similarity, slice_sets).drop("fingerprint"),
+    )
+
+
+def count_links(
+    docs: DataFrame, similarity: Similarity = Similarity(), slice_sets: int = SLICE_SETS
+) -> DataFrame:
+    """The rows of `similarity_components` with `n_links`, the exact number of similar other rows.
+
+    Copies and repeated rows each count. A row without words or without an id has no links and is
+    nobody's link. Copies cost nothing, but the time grows with the square of the number of
+    different texts in one component, while that of `similarity_components` mostly doesn't.
+    """
+    texts = _texts(docs)
 
-    def components() -> DataFrame:
-        profiles = materialize(_profiles(texts, similarity))
-        named = profiles.where("doc_id IS NOT NULL AND n_shingles > 0")
-        originals = materialize(named.groupBy("fingerprint").agg(F.min("doc_id").alias("label")))
-        copies = attach(named, originals, ["fingerprint"]).where("doc_id != label")
-        links = _links(texts, _cells(named, originals, slice_sets), similarity)
-        links = links.unionByName(copies.selectExpr("doc_id AS source", "label AS target"))
-        labelled = _with_labels(profiles.select("doc_id", "n_shingles"), links)
-        return labelled.withColumnRenamed("label", "component_id")
+    def counted() -> DataFrame:
+        rows = materialize(_components(texts, similarity, slice_sets))
+        sets = rows.where(_CAN_LINK).groupBy("fingerprint", "n_shingles", "component_id")
+        sets = materialize(sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
+        links = sets.selectExpr("fingerprint", "copies - 1 AS links")
+        links = links.union(_count_tiles(_all_slices(sets, slice_sets), texts, similarity))
+        totals = links.groupBy("fingerprint").agg(F.sum("links").alias("links"))
+        return attach(rows, totals, ["fingerprint"], "left").selectExpr(
+            "doc_id", "n_shingles", "component_id", f"if({_CAN_LINK}, links, 0) AS n_links"
+        )
 
-    return materialize_only(docs.sparkSession, components)
+    return materialize_only(docs.sparkSession, counted)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -71,6 +98,22 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return docs.where("doc_id IS NULL").unionByName(kept)
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+
+
+def _components(texts: DataFrame, similarity: Similarity, slice_sets: int) -> DataFrame:
+    """Each row's `doc_id`, `n_shingles`, `fingerprint` and `component_id`."""
+    profiles = materialize(_profiles(texts, similarity))
+    named = profiles.where(_CAN_LINK)
+    originals = materialize(named.groupBy("fingerprint").agg(F.min("doc_id").alias("label")))
+    copies = attach(named, originals, ["fingerprint"]).where("doc_id != label")
+    links = _links(texts, _cells(named, originals, slice_sets), similarity)
+    links = links.unionByName(copies.selectExpr("doc_id AS source", "label AS target"))
+    labelled = _with_labels(profiles.select("doc_id", "n_shingles", "fingerprint"), links)
+    return labelled.withColumnRenamed("label", "component_id")
+
+
 def _signed(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[SignedBatch]:
     for batch in batches:
         for rows in ragged.text_slices(batch["text"]):
@@ -115,11 +158,15 @@ def _cells(profiles: DataFrame, originals: DataFrame, slice_sets: int) -> DataFr
     member = ["cell", "doc_id", "n_shingles"]
     members = by_rare.select(member).union(by_common.select(member)).distinct()
     members = materialize(members.join(originals.selectExpr("label AS doc_id"), "doc_id", "semi"))
+    return materialize(_sized(members, slice_sets).select("cell", "doc_id", "sets", "slices"))
+
 
+def _sized(members: DataFrame, slice_sets: int) -> DataFrame:
+    """The members that aren't alone in their cell, with its numbers of `sets` and of `slices`."""
     load = F.greatest(F.count("*") / slice_sets, F.sum("n_shingles") / _SLICE_SHINGLES)
     slices = F.least(F.ceil(load), F.count("*")).alias("slices")
     cells = members.groupBy("cell").agg(F.count("*").alias("sets"), slices).where("sets > 1")
-    return materialize(attach(members, cells, ["cell"]).select("cell", "doc_id", "sets", "slices"))
+    return attach(members, cells, ["cell"])
 
 
 def _links(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -139,14 +186,14 @@ def _with_labels(rows: DataFrame, links: DataFrame) -> DataFrame:
     return labelled.withColumn("label", F.coalesce("label", "doc_id"))
 
 
-def _seats(rows: DataFrame, own: Column, other: Column, label: str) -> DataFrame:
+def _seats(rows: DataFrame, own: Column, other: Column, *carried: Column | str) -> DataFrame:
     """Seat sets in the tile where their own slice meets another; the lesser slice probes."""
     return rows.select(
         "cell",
         F.least(own, other).alias("low"),
         F.greatest(own, other).alias("high"),
         "doc_id",
-        F.col(label).alias("label"),
+        *carried,
         (own >= other).alias("is_indexed"),
         (own <= other).alias("is_probe"),
     )
@@ -156,7 +203,8 @@ def _within_slices(members: DataFrame) -> DataFrame:
     """Each slice with itself. A crowded cell is dealt twice, so that its slices hang together."""
     deals = F.sequence(F.lit(0), (F.col("slices") > 1).cast("int"))
     own = F.expr("deal * slices + pmod(xxhash64(cell, doc_id, deal), slices)")
-    return _seats(members.withColumn("deal", F.explode(deals)), own, own, "doc_id")
+    dealt = members.withColumn("deal", F.explode(deals))
+    return _seats(dealt, own, own, F.col("doc_id").alias("label"))
 
 
 def _across_slices(members: DataFrame) -> DataFrame:
@@ -177,6 +225,31 @@ def _across_slices(members: DataFrame) -> DataFrame:
     return _seats(rows.withColumn("other", F.explode(others)), own, F.col("other"), "label")
 
 
+def _all_slices(sets: DataFrame, slice_sets: int) -> DataFrame:
+    """Each slice of a component's distinct sets with itself and with every other."""
+    members = materialize(_sized(sets.withColumnRenamed("component_id", "cell"), slice_sets))
+    paired = members.withColumn("other", F.explode(F.expr("sequence(0, slices - 1)")))
+    own = F.expr("pmod(xxhash64(fingerprint), slices)")
+    return _seats(paired, own, F.col("other"), "fingerprint", "copies")
+
+
+def _count_tiles(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Search each tile's R-tree, and give each `fingerprint` the `links` that it has there."""
+
+    def count(tile: pa.Table) -> pa.Table:
+        # An id with several texts brings them all to each of its seats; one that fits is meant.
+        found = fingerprints(*shingle_sets(tile["text"].combine_chunks(), similarity))
+        wanted = tile["fingerprint"].to_pylist()
+        tile = tile.take([*{own: n for n, own in enumerate(found) if own == wanted[n]}.values()])
+        sets = shingle_sets(tile["text"].combine_chunks(), similarity)
+        tree = CountTree(*sets, np.arange(len(tile)), similarity.percent)
+        sides = tile["is_indexed"].to_numpy(), tile["is_probe"].to_numpy()
+        links = tree.count(*sides, tile["copies"].to_numpy())
+        return pa.table({"fingerprint": tile["fingerprint"], "links": links}).filter(links > 0)
+
+    return _tiles(seats, texts).applyInArrow(count, "fingerprint binary, links long")
+
+
 def _link_tiles(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Search each tile's R-tree, and give an edge from each label to the least that it reaches."""
 
@@ -188,6 +261,11 @@ def _link_tiles(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> D
         moved = reached != labels
         return pa.table({"source": labels[moved], "target": reached[moved]})
 
+    return _tiles(seats, texts).applyInArrow(link, "source long, target long")
+
+
+def _tiles(seats: DataFrame, texts: DataFrame) -> GroupedData:
+    """The seats with their texts, grouped by tile."""
     # Most texts have no seat. A sieve of a fixed size keeps them out of the exact join's shuffle.
     hole = F.pmod(F.xxhash64("doc_id"), F.lit(_SIEVE_HOLES)).alias("hole")
     sieve = F.broadcast(seats.select(hole).distinct())
@@ -197,5 +275,4 @@ def _link_tiles(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> D
 
     tile = ["cell", "low", "high"]
     tiles = seated.withColumn("text", F.explode("text"))
-    tiles = tiles.repartition(task_count(seats.sparkSession), *tile).groupBy(*tile)
-    return tiles.applyInArrow(link, "source long, target long")
+    return tiles.repartition(task_count(seats.sparkSession), *tile).groupBy(*tile)

@@ -52,6 +52,12 @@ def shingle_sets(texts: pa.Array, similarity: Similarity) -> tuple[np.ndarray, n
     return ragged.distinct(*ragged.hash_windows(words, counts, similarity.words))
 
 
+def fingerprints(shingles: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """A 128-bit digest of each of the sets that `shingle_sets` gives."""
+    sets = np.split(shingles, ragged.offsets_of(sizes)[1:-1])
+    return [blake2b(own, digest_size=16).digest() for own in sets]
+
+
 class SignedBatch:
     """The sets of a batch of documents. Of those with equal sets, only the least id signs."""
 
@@ -60,9 +66,7 @@ class SignedBatch:
         self._ids, self._similarity = docs["doc_id"], similarity
         shingles, self._sizes = shingle_sets(docs["text"], similarity)
         offsets = ragged.offsets_of(self._sizes)
-        self._fingerprints = [
-            blake2b(own, digest_size=16).digest() for own in np.split(shingles, offsets[1:-1])
-        ]
+        self._fingerprints = fingerprints(shingles, self._sizes)
         signers = np.sort(np.unique(np.array(self._fingerprints), return_index=True)[1])
         has_id = self._ids.is_valid().to_numpy(zero_copy_only=False)
         signers = signers[has_id[signers] & (self._sizes[signers] > 0)]

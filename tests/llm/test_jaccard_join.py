@@ -1,5 +1,5 @@
-from collections import defaultdict
-from itertools import combinations
+from collections import Counter, defaultdict
+from itertools import chain, combinations
 from random import Random
 
 import numpy as np
@@ -8,7 +8,7 @@ import pytest
 
 from faremart.llm import queries
 from faremart.llm.count_tree import CountTree
-from faremart.llm.jaccard_join import drop_near_duplicates, similarity_components
+from faremart.llm.jaccard_join import count_links, drop_near_duplicates, similarity_components
 from faremart.llm.shingle_sets import CommonSignatures, SignedBatch, Similarity, shingle_sets
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import documents, odd_documents, odd_rows, prose, stored_rows
@@ -98,6 +98,23 @@ def test_the_bounds_spare_unrelated_sets_their_verification(monkeypatch):
     assert labels.tolist() == list(range(200))
 
 
+def test_a_tile_whose_indexed_slice_got_no_set_links_nothing():
+    sets, probes = shingle_sets(pa.array(["a b", "a b"]), Similarity()), np.ones(2, bool)
+    assert CountTree(*sets, np.arange(2), 80).connect(~probes, probes).tolist() == [0, 1]
+
+
+def test_links_are_counted_as_comparing_all_pairs_counts_them(spark):
+    random = Random(7)
+    original = prose(random, 100)
+    near = [edited(random, original, random.randint(0, 3)) for _ in range(40)]
+    rows = odd_rows(*families(8), *near)
+    rows += [(None, original), (900, original), (900, original.upper()), (900, f"{original} more")]
+    numbered = [(n, text) for n, (doc_id, text) in enumerate(rows) if doc_id is not None]
+    links = Counter(chain.from_iterable(plain_links(numbered, Similarity())))
+    expected = [(*row, links[n]) for n, row in enumerate(plain_components(rows, Similarity()))]
+    assert_same_rows(rows_of(count_links(odd_documents(spark, rows), slice_sets=2)), expected)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_crowded_cells_lose_no_link_when_cut_into_slices(spark):
     random, similarity = Random(5), Similarity(4, 85)
@@ -128,6 +145,7 @@ def test_one_document_of_each_group_stays_unchanged(spark):
 
 def test_no_documents_give_no_components(spark):
     assert similarity_components(documents(spark, [])).count() == 0
+    assert count_links(documents(spark, [])).count() == 0
 
 
 def test_the_corpus_has_the_components_of_comparing_all_pairs(spark, small_dir):
