@@ -107,9 +107,8 @@ def _repeated_words(hashes: Column) -> Column:
 
     firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - REPEAT_WINDOW + 1, F.lit(0)))
     windows = F.transform(
-        firsts, lambda first, i: F.xxhash64(
-            first, *(hashes[i + k] for k in range(1, REPEAT_WINDOW))
-        )
+        firsts,
+        lambda first, i: F.xxhash64(first, *(hashes[i + k] for k in range(1, REPEAT_WINDOW))),
     )
     return bind(windows, count)
 
