@@ -11,8 +11,8 @@ holds the shard's distinct words and no more, however many blocks ask for them.
 """
 
 import hashlib
-from collections.abc import Iterator
-from functools import cache
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,10 @@ _SHARDS_PER_TASK = 4
 _WORDS_AT_ONCE = 50_000
 # Handing a row to Python costs several times as much as a join, so each row joins several ids.
 _IDS_PER_ROW = 8
+# Those rows are drawn from runs of ids, which bounds what a row costs where Spark has to copy it.
+_IDS_PER_RUN = 4096
+# Words share a call of the tokenizer, with a word between them that texts hardly ever hold.
+_WORDS_PER_CALL, _DIVIDER = 256, "\x01"
 _PROBE = "Two  words,\tthen\n\r\x0b\x0cmore"
 
 
@@ -92,7 +96,8 @@ def _one_per_shard(replies: Column) -> Column:
 
 
 def _ids(text: str, tokenizer: Tokenizer) -> list[int]:
-    return tokenizer.encode(text, add_special_tokens=False).ids
+    # A batch of one text keeps the library to the task's own core.
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _give_back_memory() -> None:
@@ -155,16 +160,32 @@ def _answer(
     requests: Iterator[pa.RecordBatch], tokenizer: Tokenizer, word_end: np.integer
 ) -> Iterator[pa.RecordBatch]:
     """Encode each distinct word of a shard once, and answer all blocks from that table."""
+    table: dict[str, bytes] = {}
 
-    @cache
-    def entry(word: str) -> bytes:
-        return np.array([*_ids(word, tokenizer), word_end], word_end.dtype).tobytes()
+    def look_up(asked: list[str]) -> bytes:
+        unknown = [word for word in asked if word not in table]
+        for start in range(0, len(unknown), _WORDS_PER_CALL):
+            new = unknown[start : start + _WORDS_PER_CALL]
+            table.update(zip(new, _entries(new, tokenizer, word_end), strict=True))
+        return b"".join(map(table.get, asked))
 
     for batch in requests:
-        word_ids = [b"".join(map(entry, asked.as_py().split(" "))) for asked in batch["asked"]]
+        word_ids = [look_up(asked.as_py().split(" ")) for asked in batch["asked"]]
         yield batch.select(["asker", "shard"]).append_column("word_ids", pa.array(word_ids))
 
 
+def _entries(new: Sequence[str], tokenizer: Tokenizer, word_end: np.integer) -> list[bytes]:
+    """The ids of each word, followed by `word_end`."""
+    divider = _ids(_DIVIDER, tokenizer)
+    ids = np.array(_ids(f" {_DIVIDER} ".join([*new, ""]), tokenizer), word_end.dtype)
+    ends = np.flatnonzero(np.isin(ids, divider))
+    if len(divider) != 1 or len(ends) != len(new):
+        return [np.array([*_ids(w, tokenizer), word_end], word_end.dtype).tobytes() for w in new]
+    ids[ends] = word_end
+    data, bounds = ids.tobytes(), (ends + 1) * ids.itemsize
+    return [data[start:end] for start, end in pairwise([0, *bounds.tolist()])]
+
+
 def _encoded_blocks(
     batches: Iterator[pa.RecordBatch], shards: int, word_end: np.integer
 ) -> Iterator[pa.RecordBatch]:
@@ -209,18 +230,21 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     )
     others = encoded.drop("ids", "decoded")
     row = F.struct(*(f"`{name}`" for name in others.columns) if others.columns else [F.lit(0)])
-    firsts = F.sequence(F.lit(1), F.greatest(F.size("ids"), F.lit(1)), F.lit(_IDS_PER_ROW))
-    runs = F.posexplode(F.transform(firsts, lambda first: F.slice("ids", first, _IDS_PER_ROW)))
-    tokens = encoded.select(row.alias("row"), runs.alias("position", "run"))
+    firsts = F.sequence(F.lit(1), F.size("ids"), F.lit(_IDS_PER_RUN))
+    sliced = F.transform(firsts, lambda first: F.slice("ids", first, _IDS_PER_RUN))
+    runs = F.when(F.size("ids") > _IDS_PER_RUN, sliced).otherwise(F.array("ids"))
+    starts = F.sequence(F.lit(0), F.greatest(F.size("run") - 1, F.lit(0)), F.lit(_IDS_PER_ROW))
+    tokens = encoded.select(row.alias("row"), F.posexplode(runs).alias("run_number", "run"))
+    tokens = tokens.withColumn("start", F.explode(starts))
 
     # A broadcast join leaves the tokens in their order, so they are gathered without a shuffle.
     names = [f"piece_{place}" for place in range(_IDS_PER_ROW)]
     for place, name in enumerate(names):
-        tokens = tokens.withColumn("id", F.get("run", place))
+        tokens = tokens.withColumn("id", F.get("run", F.col("start") + place))
         tokens = tokens.join(F.broadcast(vocabulary.toDF("id", name)), "id", "left")
     # Only the first row of a text carries the text's other columns.
     pieces = tokens.select(
-        F.when(F.col("position") == 0, F.col("row")).alias("row"),
+        F.when(F.expr("run_number = 0 AND start = 0"), F.col("row")).alias("row"),
         F.when(F.isnotnull(F.coalesce(*names)), F.concat_ws(" ", *names)).alias("piece"),
     )
     schema = StructType([pieces.schema["row"]]).add("decoded", StringType())

@@ -37,6 +37,12 @@ def test_blocks_that_are_equal_or_have_no_words_lose_no_row(spark, path):
         assert_same_rows(rows_of(word_codec.decode(encoded, path)), round_trips(rows, path))
 
 
+def test_words_that_hold_the_divider_keep_their_ids(spark, path):
+    texts = [f"a \x01 b\x01 \x01c \x01\x01 \u0301d {prose(Random(2), 2000)}"]
+    encoded = word_codec.encode(documents(spark, texts), path)
+    assert_same_rows(rows_of(encoded), [row[:2] for row in round_trips(enumerate(texts), path)])
+
+
 def test_null_and_unknown_ids_are_skipped(spark, path):
     arrays = spark.sql("SELECT explode(array(array(320, NULL, 999999, 321), array(), NULL)) AS ids")
     assert rows_of(word_codec.decode(arrays, path)) == [("a</w> b</w>",), ("",), ("",)]
