@@ -18,6 +18,7 @@ from faremart.plans.catalog import NAMED_QUERIES
 from faremart.plans.ingest import cleansing, metrics
 from faremart.plans.ingest.cleansing import ExitCode
 from faremart.plans.ingest.landing import land_answers
+from faremart.plans.quality.retention import archive_old_searches
 from faremart.plans.quality.upkeep import compact_zone
 from faremart.plans.warehouse.end_to_end import run_all_stages
 from faremart.plans.warehouse.increment import extend_warehouse
@@ -98,6 +99,11 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     compact_zone(spark, args.cleansed, args.output)
 
 
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the searches from before the cutoff to an archive, and copy the others to a new zone."""
+    archive_old_searches(spark, args.cleansed, args.archive, args.cutoff, args.output)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the result of a named query over a cleansed zone or a folder of tables as Parquet."""
     NAMED_QUERIES[args.name](spark, args.data).write.parquet(args.output)
@@ -209,6 +215,8 @@ def _parser() -> argparse.ArgumentParser:
     command("report", _report, "--warehouse --output", "scope")
     command("run", _run, "--input --output", "time", "format", "scope")
     command("compact", _compact, "--cleansed --output")
+    archive = command("archive", _archive, "--cleansed --archive --output")
+    archive.add_argument("--cutoff", required=True, type=date.fromisoformat, metavar="DAY")
     query = command("query", _query, "--data --output")
     query.add_argument("name", choices=NAMED_QUERIES, **one_of)
     sql = command("sql", _sql, "--warehouse --output")

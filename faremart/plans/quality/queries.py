@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from faremart.plans import DEFAULT_RUN_TIME
-from faremart.plans.quality import audits, monitoring, profiles, upkeep
+from faremart.plans.quality import audits, monitoring, profiles, retention, upkeep
 from faremart.plans.warehouse.facts import counted_snapshots
 from faremart.plans.warehouse.load import WarehouseLoad
 from faremart.plans.warehouse.staging import Staging, run_month
@@ -49,6 +49,15 @@ def cleansed_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cleansed_retention(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 8, 1)
+) -> DataFrame:
+    """Split the cleansed tables into an archive of old searches and a fresh zone, and list both."""
+    zone, archive = scratch_folder(spark, "cleansed"), scratch_folder(spark, "archive")
+    retention.archive_old_searches(spark, data_dir, archive, cutoff, successor=zone)
+    return retention.store_inventory(spark, {"zone": zone, "archive": archive})
+
+
 def cleansed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five cleansed tables compared search by search."""
     return audits.reconcile_searches(_cleansed_tables(spark, data_dir))
