@@ -33,7 +33,10 @@ class Part(NamedTuple):
 
 _IS = r"""["']?\x20*+[:=]\x20*+["']?"""
 _VALUE = "[A-Za-z0-9+/_.=-]"
+_BASE64 = "[A-Za-z0-9+/]"
 _SECRET_NAMES = "password|passwd|secret|token|api_?key"
+_PASSWORD_NAMES = f"{_SECRET_NAMES}|pwd|passphrase|(?:access|secret)_?key"
+_HOST_NAMES = "host(?:name)?|server|endpoint"
 _ACCOUNT_NAMES = "user(?:_?name|_?id)?|uid|login|account|(?:client|app|key)_?id"
 _LONG_ASSIGNMENT = rf"(?i)(?:{_SECRET_NAMES}){_IS}{_VALUE}{{12}}"
 _SIGNS = (":", "=")
@@ -46,21 +49,31 @@ STRONG_PARTS = {
 WEAK_PARTS = {
     "password": Part(
         True,
-        f"(?i)(?:{_SECRET_NAMES}|pwd|passphrase|(?:access|secret)_?key){_IS}{_VALUE}{{4,}}",
+        f"(?i)(?:{_PASSWORD_NAMES}){_IS}{_VALUE}{{4,}}",
         f"^(?!{_LONG_ASSIGNMENT})",
         _SIGNS,
     ),
     "url_login": Part(True, r"(?<=://)[^\s/:@]++:[^\s/@]++(?=@)", clues=("://",)),
-    "random_key": Part(True, "[A-Za-z0-9+/]{32,}={0,2}", "^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])"),
+    "random_key": Part(True, _BASE64 + "{32,}={0,2}", "^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])"),
     "account": Part(False, rf"(?i)(?<![a-z])(?:{_ACCOUNT_NAMES}){_IS}[\w@.+-]{{2,}}", clues=_SIGNS),
     "endpoint": Part(
         False,
-        rf"""(?i)(?<![a-z])(?:(?:host(?:name)?|server|endpoint){_IS}|[a-z][a-z0-9+]{{1,15}}://)"""
+        rf"""(?i)(?<![a-z])(?:(?:{_HOST_NAMES}){_IS}|[a-z][a-z0-9+]{{1,15}}://)"""
         r"""[^\s"'<>,;]+""",
         clues=_SIGNS,
     ),
 }
 _PARTS = STRONG_PARTS | WEAK_PARTS
+# Every part but a hex run leaves one of these traces around a character that is rare in prose. A
+# look-behind has to be bounded, so two spaces before a sign count as a name.
+_TRACES = (
+    rf"""(?<=(?i:{_PASSWORD_NAMES}|{_ACCOUNT_NAMES}|{_HOST_NAMES})["']?\x20?[:=])""",
+    r"(?<=\x20\x20[:=])",
+    "(?<=:)//",
+    "(?<=AK)IA",
+    f"(?<=[0-9])(?:{_BASE64}{{15}}|(?<={_BASE64}{{16}}))",
+)
+_ANY_TRACE = f"[:=K0-9](?:{'|'.join(_TRACES)})"
 _PARAGRAPH_BREAK = r"\n[\x20\t\r]*+\n"
 _BREAK = -1
 
@@ -72,7 +85,7 @@ def scan_secrets(docs: DataFrame, reach: int = REACH, column: str = "secrets") -
     spans. Each row is answered for its own text, also where ids are null or repeat.
     """
     identity = F.struct("doc_id", F.xxhash64("text").alias("content"))
-    parts = docs.select(identity.alias("document"), F.inline(_scoped_parts(or_empty("text"))))
+    parts = docs.select(identity.alias("document"), F.inline(scoped_parts(or_empty("text"))))
     parts = materialize(parts)
     is_strong = F.col("rule") < len(STRONG_PARTS)
     reported = parts.where(is_strong).unionByName(_linked(parts.where(~is_strong), parts, reach))
@@ -114,7 +127,7 @@ def _find(text: Column, part: Part, rule: int) -> Column:
     return F.when(has_clue, _numbered(passed, rule)).otherwise(F.array())
 
 
-def _scoped_parts(text: Column) -> Column:
+def scoped_parts(text: Column) -> Column:
     """All parts of a text: their span, their `rule`'s number, and their paragraph as `scope`."""
 
     def number_paragraphs(marks: Column) -> Column:
@@ -127,7 +140,9 @@ def _scoped_parts(text: Column) -> Column:
         return F.when(F.size(parts) > 0, bind(marks, number_paragraphs))
 
     found = (_find(text, part, rule) for rule, part in enumerate(_PARTS.values()))
-    return bind(F.concat(*found), place)
+    # Two quick passes spare most texts the passes of all patterns.
+    may_hold_parts = text.rlike(_ANY_TRACE) | text.rlike(STRONG_PARTS["hex"].pattern)
+    return F.when(may_hold_parts, bind(F.concat(*found), place))
 
 
 def _linked(candidates: DataFrame, parts: DataFrame, reach: int) -> DataFrame:

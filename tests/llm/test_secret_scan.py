@@ -1,11 +1,18 @@
 import re
 from hashlib import sha256
+from itertools import product
 from random import Random
 
 from pyspark.sql import functions as F
 
 from faremart.llm import queries
-from faremart.llm.secret_scan import redact_secrets, scan_secrets
+from faremart.llm.secret_scan import (
+    STRONG_PARTS,
+    WEAK_PARTS,
+    redact_secrets,
+    scan_secrets,
+    scoped_parts,
+)
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import documents, odd_documents, odd_rows, runs_python, stored_rows
 
@@ -52,6 +59,23 @@ def test_strong_spans_are_those_of_plain_matching(spark):
         assert [span for span in spans if span[2] in STRONG] == plain_strong_spans(text)
 
 
+def test_a_part_is_found_where_nothing_else_hints_at_it(spark):
+    names = "Password passwd SECRET token apikey api_key pwd passphrase access_key secretkey user"
+    names += " user_name userid uid login account client_id appid key_id host hostname server"
+    forms = [*names.split(), "endpoint", "colour"], ["", '"'], ["", " ", "   "], ":=", [4, 12]
+    texts = [f"é {''.join(opening)} {'x' * length}" for *opening, length in product(*forms)]
+    texts += [("xY" * 16)[:place] + "7" + ("xY" * 16)[place + 1 :] for place in range(32)]
+    texts += [ACCESS, "abcdef" * 3, "db://db.example", "://ada:short@"]
+    found = documents(spark, texts).select("text", scoped_parts(F.col("text")))
+    for text, parts in rows_of(found):
+        assert {(part.start, part.end, part.rule) for part in parts or []} == {
+            (*match.span(), rule)
+            for rule, part in enumerate((STRONG_PARTS | WEAK_PARTS).values())
+            for match in re.finditer(part.pattern, text, re.ASCII)
+            if re.search(part.test.replace("(?i)", ""), match[0], re.I * ("(?i)" in part.test))
+        }
+
+
 def test_weak_parts_count_only_beside_their_complement(spark):
     cases = {
         "user=ada and host=db.example": "user=ada and host=db.example",
