@@ -2,8 +2,9 @@
 
 Two fixed rules reject texts that are too short or too repetitive. Each other text becomes a vector
 of transformed statistics, and is rejected if that lies too far, by Mahalanobis distance, from the
-robust estimate of its language and source. Junk can't pull that estimate towards itself as long as
-it makes up less than a quarter of its group.
+robust estimate of its language and source. That estimate counts each distinct text once, so exact
+copies add no weight however many they are. It rests on the closest half of those texts, and so
+withstands junk, near copies included, until that approaches half of them.
 """
 
 from dataclasses import dataclass
@@ -40,8 +41,9 @@ _WHOLE_CORPUS = "all"
 class QualityRules:
     """What a document has to meet.
 
-    Its peers are the documents that agree in `peers`. With fewer than `min_peers` of them it is
-    held against the whole corpus, and if that is too small as well, only the fixed rules apply.
+    Its peers are the distinct texts that agree in `peers`. With fewer than `min_peers` of them it
+    is held against the whole corpus, and if that is too small as well, only the fixed rules apply.
+    `support` is the share of the peers that an estimate rests on; a half withstands the most junk.
     `false_alarms` is the share of normally distributed documents that would be rejected.
     """
 
@@ -49,7 +51,7 @@ class QualityRules:
     max_repeat_percent: int = 20
     peers: tuple[str, ...] = ("lang", "source")
     min_peers: int = 50
-    support: float = 0.75
+    support: float = 0.5
     false_alarms: float = 1e-6
 
 
@@ -118,7 +120,7 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
 
     A null or empty text has no words and so fails the fixed rules. `distance` is null for a text
     that fails them, and in a corpus too small for an estimate. A null language or source is a value
-    like any other, and repeated rows each count and get the same verdict.
+    like any other. Repeated rows each get the same verdict, and count once towards an estimate.
     """
     return _verdicts(docs, rules).select("doc_id", *STATISTICS, "base_failed", "kept", "distance")
 
@@ -144,6 +146,7 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
         "doc_id",
         _identity(rules).alias("identity"),
         _group(rules).alias("group"),
+        F.xxhash64("text").alias("text_hash"),
         F.inline(F.array(text_statistics("text"))),
     )
     base_failed = F.expr(
@@ -163,9 +166,14 @@ def _verdicts(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _estimates(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """The `center` and `precision` that each group is held against."""
+    """The `center` and `precision` that each group is held against.
+
+    A text counts once in each group that holds it, and once in the whole corpus. Texts are told
+    apart by a 64-bit hash together with their statistics.
+    """
     both_groups = F.explode(F.array("group", F.lit(_WHOLE_CORPUS))).alias("group")
-    points = measured.where("NOT base_failed").select(both_groups, "point")
+    texts = measured.where("NOT base_failed").select(both_groups, "text_hash", "point")
+    points = materialize(texts.distinct().drop("text_hash"))
     fitted = fit_robust_estimates(points, list(_AXES.values()), rules.support)
     is_large = F.col("size") >= rules.min_peers
     corpus = fitted.where(is_large & (F.col("group") == _WHOLE_CORPUS)).first()

@@ -3,6 +3,7 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from faremart.llm import queries
@@ -75,6 +76,29 @@ def test_a_text_is_held_against_its_own_source_or_else_the_corpus(spark):
     assert_same_rows(rows_of(filtered, "source", "text"), kept)
 
 
+@pytest.mark.parametrize(
+    ("copied_to", "exact"),
+    [
+        pytest.param(["web", "news"] * 52, True, id="a third of all rows"),
+        pytest.param(["web", "news"] * 52, False, id="near copies as a third of all rows"),
+        pytest.param(["web"] * 1000, True, id="most of one source"),
+        pytest.param(["mirror"] * 100, True, id="a source of their own"),
+        pytest.param([f"mirror{n}" for n in range(300)], True, id="one in each of many sources"),
+    ],
+)
+def test_copies_of_junk_hide_neither_themselves_nor_similar_junk(spark, copied_to, exact):
+    random = Random(2)
+    clean = [(source, prose(random, random.randint(80, 300))) for source in ["web", "news"] * 100]
+    # The junk is made up for the test, by deliberately spoiling clean texts.
+    junk = [(source, prose(random, 200).replace(" ", "## ")) for source in ["web", "news"] * 4]
+    original = junk[0][1]
+    copies = [(to, original if exact else f"{original} {n}") for n, to in enumerate(copied_to)]
+    sources, texts = zip(*clean, *junk, *copies, strict=True)
+    verdicts = judge_documents(documents(spark, texts, source=sources))
+    expected = [(n, False, n < len(clean)) for n in range(len(texts))]
+    assert_same_rows(rows_of(verdicts, "doc_id", "base_failed", "kept"), expected)
+
+
 def test_in_a_tiny_odd_corpus_only_the_fixed_rules_apply(spark):
     at_limit = "a b c d e " * 2 + " ".join(f"w{n}" for n in range(40))
     rows = odd_rows(prose(Random(1), 30_000), "spam " * 100_000, at_limit, at_limit[:-4])
