@@ -18,6 +18,8 @@ HASH_BITS = 63
 
 # monotonically_increasing_id() keeps a row's position in its partition in the low 33 bits.
 _POSITION_MASK = (1 << 33) - 1
+# So many tasks can number the rows of a large table without being merged into fewer, larger ones.
+_NUMBERING_TASKS = 1 << 14
 
 
 class DerivedKeys:
@@ -65,13 +67,14 @@ def highest_key(table: DataFrame, key: str) -> Column:
     return table.select(F.zeroifnull(F.max(key))).scalar()
 
 
-def fill_keys(rows: DataFrame, key: str, highest: Column) -> DataFrame:
+def fill_keys(rows: DataFrame, key: str, highest: Column, tasks: int = 1) -> DataFrame:
     """Give each row whose `key` is null a unique one above `highest`.
 
     Tasks take turns (task 0 hands out 1, n + 1, ...; task 1 hands out 2, n + 2, ...), so keys
-    grow with the number of rows and any number of loads fits into a bigint.
+    grow with the number of rows and any number of loads fits into a bigint. There are turns for
+    `tasks` tasks, or for as many as keep the cluster busy.
     """
-    tasks = task_count(rows.sparkSession)
+    tasks = max(tasks, task_count(rows.sparkSession))
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     numbered = rows.coalesce(tasks).withColumn("_turn", position * tasks + F.spark_partition_id())
     return numbered.withColumn(key, F.coalesce(key, highest + F.col("_turn") + 1)).drop("_turn")
@@ -92,7 +95,7 @@ def write_numbered(
     note, written = f"highest_{key}", Observation()
     highest = tables.notes.get(note, 0)
     if key in rows.columns:
-        numbered = fill_keys(rows, key, F.lit(highest))
+        numbered = fill_keys(rows, key, F.lit(highest), _NUMBERING_TASKS)
     else:
         numbered = with_keys_above(
             rows, key, F.lit(highest)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from math import ceil
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,6 +14,9 @@ from faremart.sources.scratch import materialize
 # Where it is unset, that is one task's even share of all rows, but at least MIN_CROWD_ROWS.
 CROWD_SETTING = "spark.faremart.crowdedGroupRows"
 MIN_CROWD_ROWS = 20_000
+# The number of rows that a task is meant to sort or group in memory. No result depends on it.
+TASK_ROWS_SETTING = "spark.faremart.taskRows"
+TASK_ROWS = 250_000
 ROW_ID = "_row_id"
 
 
@@ -21,7 +25,19 @@ def crowd_rows(spark: SparkSession, even_share: int = 0) -> int:
     return int(spark.conf.get(CROWD_SETTING, None) or max(MIN_CROWD_ROWS, even_share))
 
 
-def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+def task_rows(spark: SparkSession) -> int:
+    """How many rows a task should get."""
+    return int(spark.conf.get(TASK_ROWS_SETTING, None) or TASK_ROWS)
+
+
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """How many tasks use all cores and keep to `task_rows`, so that none grows with the input."""
+    return max(spark.sparkContext.defaultParallelism, ceil(row_count / task_rows(spark)))
+
+
+def split_crowded(
+    rows: DataFrame, keys: Sequence[str], tasks: int | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """Separate the rows of ordinary groups from those of crowded ones, if there are any.
 
     Groups are counted by a hash of their keys, so the count shuffles a few bytes per group. Fewer
@@ -29,7 +45,7 @@ def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
     `rows` is read more than once and should be a scan.
     """
     spark, group, everything = rows.sparkSession, F.xxhash64(*keys), Observation()
-    tasks = task_count(spark)
+    tasks = tasks or task_count(spark)
     largest = (
         rows.groupBy(group)
         .count()
@@ -76,6 +92,13 @@ def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def broadcast_if_few(table: DataFrame) -> DataFrame:
+    """Broadcast a narrow, stored table that has at most `task_rows`, unless broadcasts are off."""
+    spark = table.sparkSession
+    allowed = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return F.broadcast(table) if allowed and table.count() <= task_rows(spark) else table
+
+
 def join_many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """An inner join whose output is spread evenly even if one key has many rows on both sides.
 

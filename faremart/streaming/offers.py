@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from faremart.functions.times import parse_folder_date
+from faremart.operators.skew import within_groups
 from faremart.plans.analytics.entities import TRIP
 from faremart.plans.warehouse import staging
 from faremart.plans.warehouse.facts import OFFER_KEY
 from faremart.schemas import ITINERARY_KEY
+from faremart.sources.scratch import materialize
 from faremart.sources.table_set import TableSet
 from faremart.streaming.sink import KeyedTable, maintain
 from faremart.streaming.weeks import WEEK, TouchedWeeks, read_weekly, week_of
@@ -38,7 +40,7 @@ def start_offer_load(
     """
 
     def update(tables: TableSet, batch: DataFrame) -> None:
-        _OFFERS.upsert(tables, staging.summarise_legs(batch))
+        _OFFERS.upsert(tables, within_groups(batch, ["search_id"], staging.summarise_legs))
 
     return maintain(flights.select(*staging.SUMMARISED_COLUMNS), folder, update, interval)
 
@@ -65,7 +67,7 @@ def start_offer_enrichment(
 
 
 def _enrich(tables: TableSet, batch: DataFrame) -> None:
-    weeks = TouchedWeeks(tables, batch)
+    weeks = TouchedWeeks(tables, materialize(batch))
     arrivals = weeks.replace(_ARRIVALS, weeks.with_stored(_ARRIVALS))
     offers = arrivals.where("is_offer").select(*_RUN, *_OFFER_VALUES, WEEK)
     requests = arrivals.where("NOT is_offer").select(*_RUN, *TRIP, "is_offer").distinct()

@@ -2,14 +2,16 @@
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from faremart.operators.folders import merge_by_folder
 from faremart.operators.keys import write_numbered
-from faremart.operators.skew import attach
+from faremart.operators.skew import attach, broadcast_if_few
 from faremart.sources import files
 from faremart.sources.scratch import materialize, scratch_scope
 from faremart.sources.table_set import TableSet
@@ -126,24 +128,37 @@ class KeyedTable:
             return F.max_by(name, F.isnotnull("is_change"))
 
         names = changes.drop(*self.keys, WEEK).columns
-        values = [aggregates.get(name, newest)(name).alias(name) for name in names]
-        merged = weeks.with_stored(self.name).groupBy(*self.keys, WEEK).agg(*values)
+        values = {name: aggregates.get(name, newest)(name) for name in names}
+        together = [self.settled_per] if self.settled_per else self.keys
+        merged = merge_by_folder(
+            weeks.with_stored(self.name), WEEK, together, **values, is_change=F.max("is_change")
+        ).select(changes.columns)
+        write = partial(weeks.replace, self.name, arranged=True)
         if self.surrogate_key:
-            # Numbers are stored before the next shuffle, so that a retry can't alter them.
-            merged = write_numbered(tables, merged, self.surrogate_key, materialize)
-        return weeks, weeks.replace(self.name, merged.select(changes.columns))
+            # No shuffle follows the numbering, so a retried task can't double another's numbers.
+            return weeks, write_numbered(tables, merged, self.surrogate_key, write)
+        return weeks, write(merged)
 
     def _placed(self, tables: TableSet, changes: DataFrame) -> DataFrame:
-        """Add the `week` in which each changed row is, or is to be, stored."""
+        """Store the changed rows, and add the `week` in which each is, or is to be, kept."""
+        changes, own_week = materialize(changes), week_of(self.dated_by)
         if not self.settled_per:
-            return changes.withColumn(WEEK, week_of(self.dated_by))
-        index, by, changes = f"{self.name}_weeks", [self.settled_per], materialize(changes)
-        homes = materialize(changes.groupBy(*by).agg(F.min(week_of(self.dated_by)).alias(WEEK)))
-        if index not in tables:
-            return attach(changes, append_batch(tables, index, homes), by)
-        known = materialize(attach(tables.read(index), homes.select(*by), by, "semi"))
-        new = append_batch(tables, index, attach(homes, known.select(*by), by, "anti"))
-        return attach(changes, known.unionByName(new), by)
+            return changes.withColumn(WEEK, own_week)
+        index, by = f"{self.name}_weeks", [self.settled_per]
+        spans = materialize(
+            changes.groupBy(*by).agg(F.min(own_week).alias("first"), F.max(own_week).alias("last"))
+        )
+        firsts = spans.select(*by, F.col("first").alias(WEEK))
+        if index in tables:
+            known = materialize(attach(tables.read(index), spans.select(*by), by, "semi"))
+            new = append_batch(tables, index, attach(firsts, known.select(*by), by, "anti"))
+            homes = known.unionByName(new)
+        else:
+            homes = append_batch(tables, index, firsts)
+        # Most rows are kept in their own week. Only the others are listed, which spares a shuffle.
+        strays = attach(spans, homes, by).where(f"first != {WEEK} OR last != {WEEK}")
+        strays = broadcast_if_few(materialize(strays.select(*by, WEEK)))
+        return attach(changes, strays, by, "left").withColumn(WEEK, F.coalesce(WEEK, own_week))
 
 
 def maintain_aggregation(

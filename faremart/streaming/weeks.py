@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faremart.functions.times import date_key
-from faremart.sources.scratch import materialize
 from faremart.sources.table_set import TableSet, values_of
 
 WEEK = "week"
@@ -21,11 +20,14 @@ def read_weekly(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class TouchedWeeks:
-    """A batch whose rows each have a `week`, and the stored tables' folders of those weeks."""
+    """A batch whose rows each have a `week`, and the stored tables' folders of those weeks.
+
+    The batch is read more than once and should be a scan.
+    """
 
     def __init__(self, tables: TableSet, batch: DataFrame) -> None:
         self._tables = tables
-        self._batch = materialize(batch)
+        self._batch = batch
         self._weeks = values_of(self._batch, WEEK)
 
     def with_stored(self, name: str) -> DataFrame:
@@ -35,8 +37,10 @@ class TouchedWeeks:
         stored = self._tables.read(name, self._weeks)
         return self._batch.unionByName(stored, allowMissingColumns=True)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write rows as all that a table holds of these weeks, and return a scan of them."""
-        return self._tables.replace_partitions(
-            name, rows.hint("rebalance", WEEK), WEEK, self._weeks
-        )
+    def replace(self, name: str, rows: DataFrame, *, arranged: bool = False) -> DataFrame:
+        """Write rows as all that a table holds of these weeks, and return a scan of them.
+
+        They are shuffled by week first, unless they are `arranged` that way.
+        """
+        rows = rows if arranged else rows.hint("rebalance", WEEK)
+        return self._tables.replace_partitions(name, rows, WEEK, self._weeks)

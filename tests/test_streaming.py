@@ -249,3 +249,28 @@ def test_a_delivery_stores_what_is_read_and_leaves_other_weeks_alone(
 
     root = tmp_path_factory.mktemp("weeks")
     side_by_side(check)
+
+
+def test_offers_are_merged_numbered_and_stored_with_one_shuffle(spark, tmp_path, monkeypatch):
+    plans, replace = [], TableSet.replace_partitions
+
+    def replace_and_note(tables, name, rows, *arguments):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return replace(tables, name, rows, *arguments)
+
+    monkeypatch.setattr(TableSet, "replace_partitions", replace_and_note)
+    job = Job(spark, tmp_path, offers.start_offer_load, "flights")
+    searches, keys = [f"s{n}" for n in range(60)], []
+    with settings(spark, {"spark.faremart.taskRows": "5"}):
+        for number, (count, day) in enumerate([(40, "2025-07-01"), (60, "2025-08-01")]):
+            legs = [leg(search, number=number, search_timestamp=at(day)) for search in searches]
+            job.deliver(flights=legs[:count])
+            stored = offers.read_offers(spark, job.folder)
+            keys.append(dict(rows_of(stored, "search_id", "itinerary_offer_key")))
+
+    expected = [(search, int(n < 40)) for n, search in enumerate(searches)]
+    assert_same_rows(rows_of(stored, "search_id", "stops_count"), expected)
+    assert keys[0].items() < keys[1].items() and len(set(keys[1].values())) == 60
+    for plan in plans:
+        assert "min(first_leg" in plan and plan.count("- Exchange") == 1
+    assert len(plans) == 2
