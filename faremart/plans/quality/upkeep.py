@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faremart.functions import times
-from faremart.operators.skew import attach
+from faremart.operators.folders import merge_by_folder
+from faremart.operators.skew import attach, broadcast_if_few
 from faremart.schemas import CLEANSED_TABLES
 from faremart.session import run_together
 from faremart.sources import files
@@ -21,13 +22,13 @@ def latest_runs(rows: DataFrame) -> DataFrame:
     """The distinct rows of each search's latest run; rows without a search id have no older run.
 
     Flights carry the time of their run. The other tables know it to the minute, by their folders.
+    The rows come arranged by city, so writing them takes no further shuffle.
     """
     if "search_timestamp" in rows.columns:
         run = F.col("search_timestamp")
     else:
         run = times.parse_folder_time("date", "time")
-    # Few searches are cleansed twice. Knowing the true size of their list, Spark can mostly join
-    # it without shuffling the rows.
+    # Few searches are cleansed twice, so their list can mostly be joined without a shuffle.
     repeated = materialize(
         rows.dropna(subset="search_id")
         .groupBy("search_id")
@@ -35,8 +36,9 @@ def latest_runs(rows: DataFrame) -> DataFrame:
         .where("first < latest")
         .select("search_id", "latest")
     )
-    kept = attach(rows, repeated, ["search_id"], "left")
-    return kept.where(F.isnull("latest") | (run == F.col("latest"))).drop("latest").distinct()
+    marked = attach(rows, broadcast_if_few(repeated), ["search_id"], "left")
+    kept = marked.where(F.isnull("latest") | (run == F.col("latest"))).drop("latest")
+    return merge_by_folder(kept, "arrival_city", ["search_id"])
 
 
 def compact_zone(
@@ -49,7 +51,7 @@ def compact_zone(
 
     def compact(name: str) -> None:
         rows = latest_runs(read_table(spark, cleansed, name))
-        write_by_city(rows, files.join(target, f"{name}.parquet"))
+        write_by_city(rows, files.join(target, f"{name}.parquet"), arranged=True)
 
     with scratch_scope(spark):
         run_together(spark, {name: partial(compact, name) for name in names})

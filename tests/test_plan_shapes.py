@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from faremart.operators.keys import DerivedKeys
 from faremart.operators.skew import attach
 from faremart.plans.catalog import NAMED_QUERIES
-from faremart.plans.quality.upkeep import compact_flights
+from faremart.plans.quality.upkeep import compact_flights, latest_runs
 from faremart.plans.warehouse.load import build_warehouse
 from faremart.plans.warehouse.reports import DEFAULT_SCOPE, standard_reports
 from faremart.schemas import ITINERARY_KEY
@@ -19,6 +19,7 @@ from tests.builders import RUN_TIME, at, leg, settings, table, write_tables
 from tests.comparing import assert_same_rows, rows_of
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_TASKS = {"spark.faremart.taskRows": "100"}
 
 
 def plan_of(frame):
@@ -117,3 +118,18 @@ def test_compacting_again_changes_nothing(spark, messy_dir, tmp_path):
     twice = compact_flights(spark, str(tmp_path / "once"), str(tmp_path / "twice"))
     assert_same_rows(rows_of(twice), rows_of(once))
     assert len(once.inputFiles()) == once.select("arrival_city").distinct().count()
+
+
+def test_compaction_shuffles_once_and_divides_only_large_cities(spark, tmp_path, any_group_size):
+    kept = [leg(f"s{n}", search_timestamp=at("2025-07-02")) for n in range(400)]
+    kept += [leg(None, f"t{n}", route="CDG-DLA") for n in range(30)]
+    zone = write_tables(tmp_path / "zone", flights=[leg("s0", price=1), *kept, *kept])
+    with settings(spark, SMALL_TASKS | {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        plan = plan_of(latest_runs(read_table(spark, zone, "flights")))
+        compacted = compact_flights(spark, zone, str(tmp_path / "compacted"))
+
+    assert plan.count("- Exchange") == 1
+    expected = table(spark, "flights", kept)
+    assert_same_rows(rows_of(compacted, *expected.columns), rows_of(expected))
+    assert sum("arrival_city=DLA" in path for path in compacted.inputFiles()) == 1
+    assert max(rows_of(compacted.groupBy(F.input_file_name()).count(), "count")) <= (100,)
