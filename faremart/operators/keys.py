@@ -80,9 +80,9 @@ def fill_keys(rows: DataFrame, key: str, highest: Column, tasks: int = 1) -> Dat
     return numbered.withColumn(key, F.coalesce(key, highest + F.col("_turn") + 1)).drop("_turn")
 
 
-def with_keys_above(rows: DataFrame, key: str, highest: Column) -> DataFrame:
+def with_keys_above(rows: DataFrame, key: str, highest: Column, tasks: int = 1) -> DataFrame:
     """Put a unique key above `highest` in front of each row."""
-    return fill_keys(rows.select(F.lit(None).cast("bigint").alias(key), "*"), key, highest)
+    return fill_keys(rows.select(F.lit(None).cast("bigint").alias(key), "*"), key, highest, tasks)
 
 
 def write_numbered(
@@ -96,10 +96,10 @@ def write_numbered(
     highest = tables.notes.get(note, 0)
     if key in rows.columns:
         numbered = fill_keys(rows, key, F.lit(highest), _NUMBERING_TASKS)
+    elif highest:
+        numbered = with_keys_above(rows, key, F.lit(highest), _NUMBERING_TASKS)
     else:
-        numbered = with_keys_above(
-            rows, key, F.lit(highest)
-        ) if highest else with_new_keys(rows, key)
+        numbered = with_new_keys(rows, key)
     added = write(numbered.observe(written, F.max(key).alias("highest")))
     tables.notes[note] = max(written.get["highest"] or 0, highest)
     return added

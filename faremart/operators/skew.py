@@ -19,6 +19,9 @@ TASK_ROWS_SETTING = "spark.faremart.taskRows"
 TASK_ROWS = 250_000
 ROW_ID = "_row_id"
 
+# Joined pairs are narrow: about so many of them take the memory of one row of a wide table.
+_PAIRS_PER_ROW = 10
+
 
 def crowd_rows(spark: SparkSession, even_share: int = 0) -> int:
     """The most rows of one group that a task should get."""
@@ -104,24 +107,31 @@ def join_many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
     Adaptive execution judges skew by input bytes and so overlooks a key whose output is huge.
     Such a key is cut into a grid of tiles here, and every pair of rows meets in exactly one tile.
+    The number of tasks follows the number of pairs, so that each can sort its own in memory.
     Both sides are read more than once and should be scans.
     """
-    tile_side = max(crowd_rows(left.sparkSession) // 10, 1)
+    spark = left.sparkSession
+    tile_side = max(crowd_rows(spark) // 10, 1)
     sides = left.select(key, F.lit(True).alias("_is_left")).union(right.select(key, F.lit(False)))
+    lefts, rights = F.count_if("_is_left"), F.count_if(~F.col("_is_left"))
     grids = (
         sides.dropna(subset=key)
         .groupBy(key)
         .agg(
-            F.ceil(F.count_if("_is_left") / tile_side).alias("_height"),
-            F.ceil(F.count_if(~F.col("_is_left")) / tile_side).alias("_width"),
+            F.ceil(lefts / tile_side).alias("_height"),
+            F.ceil(rights / tile_side).alias("_width"),
+            (lefts * rights).alias("_pairs"),
         )
-        .where("_height > 1 OR _width > 1")
     )
-    if grids.isEmpty():
-        return _join_in_all_tasks(left, right, [key])
-
-    grids = materialize(grids)
-    ordinary = _join_in_all_tasks(*[side.join(grids, key, "anti") for side in (left, right)], [key])
+    is_tiled = F.expr("_height > 1 OR _width > 1")
+    pairs, tiled_keys = grids.agg(F.zeroifnull(F.sum("_pairs")), F.count_if(is_tiled)).first()
+    tasks = max(task_count(spark), tasks_for(spark, pairs // _PAIRS_PER_ROW))
+    if not tiled_keys:
+        return _join_in_tasks(left, right, [key], tasks)
+
+    grids = materialize(grids.where(is_tiled).drop("_pairs"))
+    untiled = [side.join(grids, key, "anti") for side in (left, right)]
+    ordinary = _join_in_tasks(*untiled, [key], tasks)
     grids = grids.where("_height > 0 AND _width > 0")
     left_tiles = _with_row_ids(left.join(grids, key)).select(
         *left.columns, _one_of("_height").alias("_row"), _each_of("_width").alias("_column")
@@ -129,13 +139,12 @@ def join_many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     right_tiles = _with_row_ids(right.join(grids, key)).select(
         *right.columns, _each_of("_height").alias("_row"), _one_of("_width").alias("_column")
     )
-    tiled = _join_in_all_tasks(left_tiles, right_tiles, [key, "_row", "_column"])
+    tiled = _join_in_tasks(left_tiles, right_tiles, [key, "_row", "_column"], tasks)
     return ordinary.unionByName(tiled.drop("_row", "_column"))
 
 
-def _join_in_all_tasks(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _join_in_tasks(left: DataFrame, right: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
     """An inner join that yields far more than it reads, and so must not be sized by its input."""
-    tasks = task_count(left.sparkSession)
     left, right = (side.repartition(tasks, *keys) for side in (left, right))
     return left.join(right.hint("merge"), list(keys))
 

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from faremart.operators.keys import DerivedKeys, write_numbered
+from faremart.operators.skew import within_groups
 from faremart.plans.warehouse import dimensions, facts
 from faremart.plans.warehouse.published import update_names
-from faremart.plans.warehouse.staging import RUN_MONTH, Staging, run_month
+from faremart.plans.warehouse.staging import RUN_MONTH, Staging, itineraries, run_month
 from faremart.plans.warehouse.star import CALENDARS, DIMENSIONS, FACTS, STAR_TABLES, Star
 from faremart.schemas import BIGINT, ITINERARY_KEY, MERGED_DIMENSIONS, STORED_DIMENSIONS
 from faremart.session import run_together, shared
@@ -96,12 +97,13 @@ class WarehouseLoad:
         return self._offer_keys().add_to(self._itineraries())
 
     def _roll_up(self) -> DataFrame:
-        itineraries = self.staging.itineraries()
+        # Legs are sorted only after the shuffle, and a search's offers stay side by side.
+        rolled_up = within_groups(self.staging.legs(), ["search_id"], itineraries)
         if "fact_itinerary_offer" not in self._due:
             needed = {column for name in self._due for column in _ITINERARY_COLUMNS.get(name, ())}
-            itineraries = itineraries.select(*sorted(needed))
+            rolled_up = rolled_up.select(*sorted(needed))
         # Dimensions need only the distinct values, which are far fewer than the itineraries.
-        return materialize(itineraries.distinct() if self._due.isdisjoint(FACTS) else itineraries)
+        return materialize(rolled_up.distinct() if self._due.isdisjoint(FACTS) else rolled_up)
 
     def _settle_offer_keys(self) -> DerivedKeys:
         if self._kept_offers is None:

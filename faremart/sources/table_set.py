@@ -150,7 +150,8 @@ class TableSet:
         # Spark finds partitions only if every folder below the table's own is named like one.
         folder = f"{name}/{'_write=' if column else ''}v{self.version + 1}-{uuid4().hex}"
         location = files.join(self.folder, folder)
-        part = Part(folder, write_counted(rows, location, column))
+        # Much of these tables is running keys, which Snappy hardly shrinks.
+        part = Part(folder, write_counted(rows, location, column, compression="zstd"))
         if column:
             part = part._replace(values=list(self._subfolders(location)))
         schema = rows.schema.jsonValue()

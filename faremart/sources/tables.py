@@ -48,11 +48,13 @@ def stream_table(
     return reader.parquet(location)
 
 
-def write_counted(rows: DataFrame, location: str, partition_by: str | None = None) -> int:
+def write_counted(
+    rows: DataFrame, location: str, partition_by: str | None = None, compression: str = "snappy"
+) -> int:
     """Write rows into a new folder, and return how many there were."""
     written = Observation()
     writer = rows.observe(written, F.count("*").alias("rows")).write
-    writer.parquet(location, partitionBy=partition_by, compression="snappy")
+    writer.parquet(location, partitionBy=partition_by, compression=compression)
     return written.get["rows"]
 
 

@@ -5,8 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from faremart.operators.keys import DerivedKeys
-from faremart.operators.skew import attach
+from faremart.operators.keys import DerivedKeys, write_numbered
+from faremart.operators.skew import attach, join_many_to_many
 from faremart.plans.catalog import NAMED_QUERIES
 from faremart.plans.quality.upkeep import compact_flights, latest_runs
 from faremart.plans.warehouse.load import build_warehouse
@@ -14,6 +14,7 @@ from faremart.plans.warehouse.reports import DEFAULT_SCOPE, standard_reports
 from faremart.schemas import ITINERARY_KEY
 from faremart.sources.cleansed_zone import read_city, write_by_city
 from faremart.sources.scratch import materialize
+from faremart.sources.table_set import TableSet
 from faremart.sources.tables import read_table
 from tests.builders import RUN_TIME, at, leg, settings, table, write_tables
 from tests.comparing import assert_same_rows, rows_of
@@ -133,3 +134,17 @@ def test_compaction_shuffles_once_and_divides_only_large_cities(spark, tmp_path,
     assert_same_rows(rows_of(compacted, *expected.columns), rows_of(expected))
     assert sum("arrival_city=DLA" in path for path in compacted.inputFiles()) == 1
     assert max(rows_of(compacted.groupBy(F.input_file_name()).count(), "count")) <= (100,)
+
+
+def test_more_pairs_get_more_tasks_also_when_a_later_load_numbers_them(spark, tmp_path):
+    left, right = (spark.range(8000).selectExpr("id % 800 AS key", f"id AS {n}") for n in "ab")
+    tables = TableSet(spark, str(tmp_path))
+    tables.notes["highest_number"] = 7
+
+    def store(rows):
+        return materialize(rows.withColumn("task", F.spark_partition_id()))
+
+    with settings(spark, SMALL_TASKS):
+        pairs = write_numbered(tables, join_many_to_many(left, right, "key"), "number", store)
+    assert pairs.where("number > 7").select("number").distinct().count() == pairs.count() == 80_000
+    assert max(rows_of(pairs.groupBy("task").count(), "count")) <= (2500,)
