@@ -69,11 +69,13 @@ def within_groups(
 ) -> DataFrame:
     """Apply steps that each group by `keys` and further columns, with one shuffle for all of them.
 
+    More rows get more tasks, so the memory of a task doesn't grow with the input.
     Crowded groups are instead reduced and shuffled anew for each step, which spreads them out.
     `rows` is read more than once and should be a scan.
     """
-    ordinary, crowded = split_crowded(rows, keys)
-    result = steps(ordinary.repartition(*keys))
+    tasks = tasks_for(rows.sparkSession, rows.count())
+    ordinary, crowded = split_crowded(rows, keys, tasks)
+    result = steps(ordinary.repartition(tasks, *keys))
     return result if crowded is None else result.unionByName(steps(crowded))
 
 

@@ -1,6 +1,7 @@
 """The properties of the physical plans that large inputs depend on."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from faremart.operators.keys import DerivedKeys, write_numbered
 from faremart.operators.skew import attach, join_many_to_many
 from faremart.plans.catalog import NAMED_QUERIES
+from faremart.plans.quality.audits import broken_itineraries
 from faremart.plans.quality.upkeep import compact_flights, latest_runs
 from faremart.plans.warehouse.load import build_warehouse
 from faremart.plans.warehouse.reports import DEFAULT_SCOPE, standard_reports
@@ -148,3 +150,13 @@ def test_more_pairs_get_more_tasks_also_when_a_later_load_numbers_them(spark, tm
         pairs = write_numbered(tables, join_many_to_many(left, right, "key"), "number", store)
     assert pairs.where("number > 7").select("number").distinct().count() == pairs.count() == 80_000
     assert max(rows_of(pairs.groupBy("task").count(), "count")) <= (2500,)
+
+
+@pytest.mark.parametrize("searches", [500, 2000])
+def test_an_audit_task_gets_no_more_itineraries_from_a_larger_table(spark, searches):
+    legs = [leg(f"s{n}", total_itinerary_duration=1) for n in range(searches)]
+    with settings(spark, SMALL_TASKS):
+        broken = broken_itineraries(table(spark, "flights", legs), table(spark, "layovers", []))
+        per_task = Counter(rows_of(broken.select(F.spark_partition_id())))
+    assert per_task.total() == searches
+    assert max(per_task.values()) <= 100
